@@ -1,4 +1,4 @@
-"""Track a shop's prices: run a job on a warehouse, or a query on the input tables."""
+"""Track a shop's prices: run a job or a stream on a warehouse, or a query on the input tables."""
 
 from __future__ import annotations
 
@@ -6,44 +6,75 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox
-from pricetide.operators.days import list_days
-from pricetide.plans import (
-    baskets,
-    catalog,
-    interchange,
-    loading,
-    pages,
-    products,
-    reporting,
-    streams,
-    upkeep,
-)
+from pricetide.commands import COMMANDS
+from pricetide.plans.registry import QUERIES
 from pricetide.session import build_session
 from pricetide.sources.shop import ShopData
-from pricetide.sources.text_files import read_lines
 from pricetide.sources.warehouse import Warehouse
-from pricetide.streaming.loading import append_prices, ingest_pages
-from pricetide.streaming.prices import raise_alerts, track_current_prices, track_month_to_date
-from pricetide.streaming.scraper import monitor_captures
 
-QUERY_MODULES = (baskets, reporting, products, catalog, pages, loading, upkeep, interchange, streams)
+# A command gets the options that its function has parameters for.
+_OPTIONS = {
+    "run_date": {"type": date.fromisoformat, "help": "the day to work on, as YYYY-MM-DD"},
+    "path": {"help": "text files to read instead of the input table of lines"},
+    "url": {"help": "the database's JDBC address"},
+    "table": {"help": "the table's name in the database"},
+    "every": {"help": "keep running at this interval, like '5 minutes', instead of once"},
+}
 
 
-def public_functions(module: ModuleType) -> dict[str, Callable]:
-    """The functions that a module itself defines and exports, by name."""
-    return {
-        name: member
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-    }
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    options = vars(_parser().parse_args(arguments))
+    options.pop("handle")(**options)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made query by name."""
-    return {name: run for module in QUERY_MODULES for name, run in public_functions(module).items()}
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pricetide", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    reads = argparse.ArgumentParser(add_help=False)
+    reads.add_argument("--data", required=True, help="the folder of the shop's input tables")
+
+    for job in COMMANDS:
+        name = job.__name__.replace("_", "-")
+        command = commands.add_parser(name, parents=[reads], help=job.__doc__)
+        command.set_defaults(handle=_run_job, job=job)
+        command.add_argument("--warehouse", required=True, help="the folder of the output tables")
+        for option in list(inspect.signature(job).parameters.values())[2:]:
+            flag = "--" + option.name.replace("_", "-")
+            required = option.default is option.empty
+            command.add_argument(flag, required=required, **_OPTIONS[option.name])
+
+    query = commands.add_parser("query", parents=[reads], help=_run_query.__doc__)
+    query.set_defaults(handle=_run_query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the `list` command")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    commands.add_parser("list", help=_list_queries.__doc__).set_defaults(handle=_list_queries)
+    return parser
+
+
+def _run_job(job: Callable, data: str, warehouse: str, **options: object) -> None:
+    spark = build_session()
+    result = job(ShopData(spark, data), Warehouse(spark, warehouse), **options)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif isinstance(result, DataFrame):
+        result.show(truncate=False)
+
+
+def _run_query(name: str, data: str, output: str | None) -> None:
+    """Run a ready-made query, and show its first rows or write all of them."""
+    result = QUERIES[name](build_session(), data)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:<26}{query.__doc__}")

@@ -102,5 +102,19 @@ def day_array(days: Iterable[date]) -> Column:
     return F.expr(f"array({_literals(days)})").cast("array<date>")
 
 
+def count_days_reached(column: str, days: Iterable[date]) -> Column:
+    """How many of the distinct days lie on or before a date, found by bisection."""
+    ordered = sorted(set(days))
+
+    def between(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        is_earlier = f"`{column}` < {_literals([ordered[middle]])}"
+        return f"if({is_earlier}, {between(low, middle)}, {between(middle + 1, high)})"
+
+    return F.expr(between(0, len(ordered)))
+
+
 def _literals(days: Iterable[date]) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))

@@ -12,15 +12,19 @@ from pricetide.functions.money import to_amount
 from pricetide.jobs.history import IMPORTED, PAGE, ensure_history
 from pricetide.jobs.ingest import ingest_day
 from pricetide.jobs.outbox import queue_digests
-from pricetide.operators.days import with_month_starts
+from pricetide.operators.days import day_table, with_month_starts
 from pricetide.operators.observations import KEY
 from pricetide.operators.reports import daily_report
+from pricetide.sources.csv_files import export_prices
 from pricetide.sources.shop import ShopData
 from pricetide.sources.snapshots import read_snapshots, write_snapshot
 from pricetide.sources.warehouse import Warehouse
 
 SNAPSHOTS = "snapshots"
 
+# Beyond this many unavailable products the digest leaves their names to its attachment.
+MAX_NAMES_IN_MAIL = 100_000
+
 
 def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> date:
     """Snapshot everything known from before the run date, and return the snapshot's label.
@@ -32,6 +36,15 @@ def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> da
     return write_snapshot(rows, run_date, warehouse.path(SNAPSHOTS))
 
 
+def report_day(sent: DataFrame, warehouse: Warehouse, run_date: date) -> None:
+    """Queue the day's mail digest, with all of its unavailable products as a CSV attachment."""
+    today = day_table(warehouse.spark, [run_date])
+    prices = warehouse.prices(with_month_starts([run_date]))
+    attachment = warehouse.path("outbox", "attachments", f"unavailable_{run_date}.csv")
+    export_prices(warehouse.prices([run_date]).where(F.col("cents") == 0), attachment)
+    queue_digests(daily_report(prices, today, max_listed=MAX_NAMES_IN_MAIL), sent, warehouse)
+
+
 def daily_run(
     shop: ShopData, warehouse: Warehouse, run_date: date, wide_products: Sequence[str]
 ) -> DataFrame:
@@ -41,9 +54,7 @@ def daily_run(
     label = back_up(raw_history, warehouse, run_date)
     ensure_history(raw_history, warehouse)
     ingest_day(shop.table("product_pages"), shop.tracked(), warehouse, run_date, wide_products)
-    today = spark.range(1).select(F.lit(run_date).alias("as_of"))
-    report = daily_report(warehouse.prices(with_month_starts([run_date])), today)
-    queue_digests(report, shop.table("sent_ledger"), warehouse)
+    report_day(shop.table("sent_ledger"), warehouse, run_date)
 
     backup = read_snapshots(spark, warehouse.path(SNAPSHOTS)).where(F.col("snapshot_date") == label)
     added = warehouse.history.read([run_date]).where(F.col("source") == PAGE)

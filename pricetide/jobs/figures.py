@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import dates
 from pricetide.operators.basket import month_to_date
-from pricetide.operators.days import days_depending_on, with_month_starts
+from pricetide.operators.days import (
+    calendar_days,
+    day_table,
+    days_depending_on,
+    list_days,
+    with_month_starts,
+)
 from pricetide.scratch import materialize
 from pricetide.sources.warehouse import Warehouse
 
@@ -18,8 +24,11 @@ HEADLINE = ("status", "n_products", "change_pct")
 
 
 def store_figures(prices: DataFrame, warehouse: Warehouse) -> None:
-    """Compute and store the month-to-date figures of every day of the history."""
-    warehouse.daily_figures.upsert(month_to_date(prices))
+    """Store the month-to-date figures of the history's days that have none yet."""
+    due = calendar_days(prices).join(warehouse.daily_figures.read(), "as_of", "left_anti")
+    days = list_days(due, "as_of")
+    needed = prices.where(dates.on_days("price_date", with_month_starts(days)))
+    warehouse.daily_figures.insert_absent(month_to_date(needed, day_table(warehouse.spark, days)))
 
 
 def restate_figures(

@@ -44,7 +44,7 @@ _HASH_BUCKETS = 4096
 def amounts_on(page: Page) -> list[tuple[str, str, list[str]]]:
     """Each amount on a page in order, as its token, the `place` that shows it and its `cues`."""
     texts = [unescape(text) for text in page.texts]
-    blocks = [element for element in page.elements if element.name not in _STYLING]
+    blocks = [element for element in page.outline.elements if element.name not in _STYLING]
     for block in blocks:
         texts[block.start] += "\0"
         texts[block.end] += "\0"
@@ -60,7 +60,7 @@ def amounts_on(page: Page) -> list[tuple[str, str, list[str]]]:
         seen[path] += 1
         label = content[read_to : amount.start()].rpartition("\0")[2]
         read_to = amount.end()
-        own = sorted(page.selectors(around[-1])) if around else []
+        own = sorted(around[-1].selectors) if around else []
         tag = around[-1].name if around else ""
         cues = [
             f"tag {tag}",
@@ -68,7 +68,7 @@ def amounts_on(page: Page) -> list[tuple[str, str, list[str]]]:
             f"path {path} at depth {len(around)} no {min(seen[path], 4)}",
             *(f"word {word}" for word in _LETTERS.findall(label.lower()) or [""]),
             *(f"{_NAMED} {tag}{name}" for name in own),
-            *(f"{_NAMED} in {name}" for block in around[:-1] for name in sorted(page.selectors(block))),
+            *(f"{_NAMED} in {name}" for block in around[:-1] for name in sorted(block.selectors)),
         ]
         found.append((amount[1], path + "".join(own), cues))
     return found

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import percent_change, to_amount, to_cents
+from pricetide.operators.days import list_days
 from pricetide.operators.observations import KEY, known, positive
 from pricetide.operators.series import with_previous_price
 from pricetide.operators.skew import SALT, with_salt
@@ -42,11 +43,10 @@ def price_alerts(observations: DataFrame, prices: DataFrame, threshold_pct: int
     arrived = positive(observations.select("seq", *KEY, to_cents(F.col("price")).alias("cents")))
     arrived = with_salt(arrived.distinct(), spread_by="seq")
     probes = arrived.groupBy(*KEY).agg(F.collect_set(SALT).alias(SALT))
-    relevant = positive(prices).join(probes.select("product").distinct(), "product", "left_semi")
-    bases = with_previous_price(probes, relevant).withColumn(SALT, F.explode(SALT))
+    bases = with_previous_price(probes, positive(prices), list_days(observations))
     cents, base = F.col("cents"), F.col("previous_cents")
     return (
-        arrived.join(bases, [*KEY, SALT])
+        arrived.join(bases.withColumn(SALT, F.explode(SALT)), [*KEY, SALT])
         .where(F.abs(cents - base) * 100 >= base * threshold_pct)
         .select(
             "seq",

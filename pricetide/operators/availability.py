@@ -23,12 +23,13 @@ def unavailable_products(prices: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request gives rows only if both of its dates have data.
     """
-    at_ends = unavailable(prices).where(dates.on_days("price_date", list_days(requests, "end_date")))
+    ends = list_days(requests, "end_date")
+    at_ends = unavailable(prices).where(dates.on_days("price_date", ends))
     answerable = requests.join(
         F.broadcast(observed_days(prices, "start_date")), "start_date", "left_semi"
     )
     return (
-        with_previous_price(at_ends, priced(prices))
+        with_previous_price(at_ends, priced(prices), ends)
         .withColumnRenamed("price_date", "end_date")
         .join(answerable, "end_date")
         .select(
@@ -49,18 +50,19 @@ def unavailable_counts(prices: DataFrame) -> DataFrame:
     )
 
 
-def unavailable_lists(prices: DataFrame) -> DataFrame:
+def unavailable_lists(prices: DataFrame, max_listed: int | None = None) -> DataFrame:
     """The sorted names as one text `unavailable`, for each day `as_of` that has such products.
 
-    The text grows with the catalog. It is kept apart from the counts so that only the reports
-    that print it build it; `unavailable` gives the same names as rows.
+    The text grows with the catalog, so it is kept apart from the counts and built only by the
+    reports that print it. A day with more than `max_listed` names gets none; `unavailable` gives
+    them as rows.
     """
+    rows = unavailable(prices).withColumnRenamed("price_date", "as_of")
+    if max_listed is not None:
+        short_days = unavailable_counts(prices).where(F.col("n_unavailable") <= max_listed)
+        rows = rows.join(F.broadcast(short_days), "as_of", "left_semi")
     names = F.array_join(F.sort_array(F.collect_list("product")), LIST_SEPARATOR)
-    return (
-        unavailable(prices)
-        .groupBy(F.col("price_date").alias("as_of"))
-        .agg(names.alias("unavailable"))
-    )
+    return rows.groupBy("as_of").agg(names.alias("unavailable"))
 
 
 def stockout_spells(prices: DataFrame) -> DataFrame:

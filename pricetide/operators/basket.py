@@ -46,9 +46,9 @@ def month_pairs(prices: DataFrame) -> DataFrame:
     return pairs_since(prices, dates.month_start)
 
 
-def basket_totals(pairs: DataFrame) -> DataFrame:
+def basket_totals(pairs: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
     """Per period: `n_products` and the basket's `start_cents` and `end_cents`."""
-    return pairs.groupBy(*PERIOD).agg(
+    return pairs.groupBy(*by).agg(
         F.count("*").alias("n_products"),
         F.sum("start_cents").alias("start_cents"),
         F.sum("end_cents").alias("end_cents"),
@@ -56,12 +56,12 @@ def basket_totals(pairs: DataFrame) -> DataFrame:
 
 
 def with_figures(periods: DataFrame, totals: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the `FIGURES` to every period.
+    """Add the `FIGURES` to every period, from totals keyed by the columns that both share.
 
     The status is `missing_day` if either date has no row at all, `empty_basket` if no product
     is priced on both, and otherwise `ok`.
     """
-    marked = periods.join(totals, PERIOD, "left")
+    marked = periods.join(totals, [c for c in periods.columns if c in totals.columns], "left")
     for end in PERIOD:
         observed = observed_days(prices, end).withColumn(f"has_{end}", F.lit(True))
         marked = marked.join(F.broadcast(observed), end, "left")
@@ -93,8 +93,8 @@ def month_to_date(prices: DataFrame, days: DataFrame | None = None) -> DataFrame
     periods = days.withColumns(
         {"start_date": dates.month_start("as_of"), "end_date": F.col("as_of")}
     )
-    figures = with_figures(periods, basket_totals(month_pairs(prices)), prices)
-    return figures.select("as_of", *FIGURES)
+    totals = basket_totals(month_pairs(prices), by=["end_date"])
+    return with_figures(periods, totals, prices).select("as_of", *FIGURES)
 
 
 def trailing_changes(prices: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

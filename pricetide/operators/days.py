@@ -6,7 +6,7 @@ from calendar import monthrange
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import dates
@@ -33,6 +33,11 @@ def list_days(rows: DataFrame, column: str = "price_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def day_table(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """The days as a table with the column `as_of`."""
+    return spark.range(1, numPartitions=1).select(F.explode(dates.day_array(days)).alias("as_of"))
+
+
 def last_day(rows: DataFrame) -> date | None:
     """The latest date of the rows, if there are any."""
     return rows.agg(F.max("price_date")).first()[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.money import is_valid, to_amount, to_cents
 from pricetide.functions.text import product_key
 from pricetide.operators.catalog import keyed_lines
+from pricetide.operators.components import connected_components
 from pricetide.operators.skew import lookup, salted_join, with_group_aggregates
 from pricetide.scratch import materialize
 
@@ -16,7 +17,8 @@ def resolve_aliases(aliases: DataFrame) -> DataFrame:
     """The `final_name` at the end of each alias chain and its `hops`, or the status `loop`.
 
     Every pass joins the chains to themselves and so doubles their reach. Finite chains come in
-    every length up to the longest, so once a pass finishes none, only loops remain.
+    every length up to the longest, so once a pass finishes none, only loops remain. Both sides of
+    the join are plain tables, which lets adaptive execution split a name that many chains reach.
     """
     continued = aliases.select(F.col("raw_name").alias("target"), F.lit(True).alias("open"))
     chains = materialize(
@@ -48,7 +50,8 @@ def resolve_aliases(aliases: DataFrame) -> DataFrame:
 def key_repairs(aliases: DataFrame) -> DataFrame:
     """The `new_product` for each stored `product` key that an alias repairs."""
     return (
-        aliases.select(product_key("raw_name").alias("product"), product_key("fixed_name").alias("new"))
+        aliases.select(product_key("raw_name"), product_key("fixed_name"))
+        .toDF("product", "new")
         .where(F.col("product") != F.col("new"))
         .groupBy("product")
         .agg(F.min("new").alias("new_product"))
@@ -109,39 +112,3 @@ def identity_groups(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.max_by("product", last_named).alias("current_product"),
     ).select("line_no", "group_id", "n_lines", "current_product")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node, root` for every node of a two-column edge list but its component's lowest, the root.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), which flatten a chain in about log2(length) passes.
-    """
-    one, other = edges.columns
-    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while True:
-        links = materialize(_small_star(_large_star(links.select("node", "root"))))
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link to that end's own lowest neighbour."""
-    parents = links.groupBy("node").agg(F.min("root")).toDF("root", "parent")
-    return salted_join(links, parents, "root", "node", "left").select(
-        "node", F.coalesce("parent", "root").alias("root"), F.isnotnull("parent").alias("moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and each of its lower neighbours, to the lowest of these."""
-    is_lowest = F.col("root") == F.col("lowest")
-    return (
-        with_group_aggregates(links, "node", "root", F.min("root").alias("lowest"))
-        .groupBy(
-            F.when(is_lowest, F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.col("lowest").alias("root"),
-        )
-        .agg(F.bool_or(F.col("moved") | ~is_lowest).alias("moved"))
-    )

@@ -37,41 +37,31 @@ def extremes(pairs: DataFrame, size: int) -> DataFrame:
     return _short_lists(pairs, size) if size <= limit else _long_lists(pairs, size)
 
 
+def top_movers(pairs: DataFrame, size: int = DEFAULT_LIST_SIZE) -> DataFrame:
+    """The top and bottom `size` products of each period. The largest fall comes last."""
+    return _cut(extremes(pairs, size).withColumn("list_size", F.lit(size)), PERIOD)
+
+
 def period_movers(prices: DataFrame, requests: DataFrame) -> DataFrame:
-    """The top and bottom `list_size` products of each request. The largest fall comes last."""
+    """The same for requests, each of which has its own period and `list_size`."""
     requests = requests.fillna(DEFAULT_LIST_SIZE, ["list_size"])
     longest = requests.agg(F.max("list_size")).first()[0] or 0
     pairs = price_pairs(endpoint_prices(prices, requests), requests)
-    position = F.when(F.col("side") == "top", F.col("depth")).otherwise(
-        F.least("list_size", "n_listed") - F.col("depth") + 1
-    )
-    return (
-        extremes(pairs, longest)
-        .join(requests, PERIOD)
-        .where(F.col("depth") <= F.col("list_size"))
-        .select("request_id", "side", position.cast("int").alias("position"), "product", *_change())
-    )
+    return _cut(extremes(pairs, longest).join(requests, PERIOD), ["request_id"])
 
 
-def mover_lists(pairs: DataFrame, size: int = DEFAULT_LIST_SIZE) -> DataFrame:
-    """Per period, `risers` and `fallers` as ordered arrays of `(product, change_pct)`.
+def mover_lists(movers: DataFrame, key: str) -> DataFrame:
+    """Per key, `risers` and `fallers` as ordered arrays of `(product, change_pct)`.
 
-    Products whose change rounds to zero are dropped after the lists are cut, without refill.
+    Products whose change rounds to zero are dropped from the cut lists, without refill.
     """
-    moved = (
-        extremes(pairs, size)
-        .withColumn("change_pct", percent_change("start_cents", "end_cents"))
-        .where(F.col("change_pct") != 0)
-    )
-
-    def in_order(side: str, place: Column) -> Column:
-        entry = F.struct(place.alias("place"), F.struct("product", "change_pct").alias("mover"))
-        return F.sort_array(F.collect_list(F.when(F.col("side") == side, entry)))["mover"]
-
-    return moved.groupBy(*PERIOD).agg(
-        in_order("top", F.col("depth")).alias("risers"),
-        in_order("bottom", -F.col("depth")).alias("fallers"),
+    entry = F.struct("position", F.struct("product", "change_pct").alias("mover"))
+    risers, fallers = (
+        F.sort_array(F.collect_list(F.when(F.col("side") == side, entry)))["mover"]
+        for side in ("top", "bottom")
     )
+    moved = movers.where(F.col("change_pct") != 0)
+    return moved.groupBy(key).agg(risers.alias("risers"), fallers.alias("fallers"))
 
 
 def movers_text(movers: Column | str) -> Column:
@@ -89,7 +79,7 @@ def movers_text(movers: Column | str) -> Column:
 
 def _short_lists(pairs: DataFrame, size: int) -> DataFrame:
     """Spark cuts each task's rows to `size` per period before it shuffles for these windows."""
-    period = Window.partitionBy(*PERIOD)
+    period = Window.partitionBy("end_date", "start_date")
     top, bottom = (
         pairs.withColumn("depth", F.row_number().over(period.orderBy(*_order(side))))
         .where(F.col("depth") <= size)
@@ -114,6 +104,16 @@ def _long_lists(pairs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _cut(ends: DataFrame, key: list[str]) -> DataFrame:
+    """Keep `list_size` of the `extremes`, and number both sides in the basket's order."""
+    position = F.when(F.col("side") == "top", F.col("depth")).otherwise(
+        F.least("list_size", "n_listed") - F.col("depth") + 1
+    )
+    return ends.where(F.col("depth") <= F.col("list_size")).select(
+        *key, "side", position.cast("int").alias("position"), "product", *_change()
+    )
+
+
 def _order(side: str) -> list[Column]:
     keys = ratio_sort_keys("start_cents", "end_cents")
     if side == "top":

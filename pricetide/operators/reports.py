@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pricetide.functions import dates
 from pricetide.functions.text import escape_html, fill, format_percent
 from pricetide.operators.availability import unavailable_counts, unavailable_lists
-from pricetide.operators.basket import month_pairs, month_to_date
-from pricetide.operators.movers import DEFAULT_LIST_SIZE, mover_lists, movers_text
+from pricetide.operators.basket import endpoint_prices, month_pairs, month_to_date, period_changes
+from pricetide.operators.movers import (
+    DEFAULT_LIST_SIZE,
+    mover_lists,
+    movers_text,
+    period_movers,
+    top_movers,
+)
 from pricetide.operators.wording import SPANISH, Wording
 
 FEED = "feed"
@@ -23,14 +29,16 @@ def daily_report(
     prices: DataFrame,
     days: DataFrame | None = None,
     list_size: int = DEFAULT_LIST_SIZE,
+    max_listed: int | None = None,
     wording: Wording = SPANISH,
 ) -> DataFrame:
     """The month's change, movers and unavailable products as of each day, by default of all.
 
     `branch` is `no_data`, `month_end` or `month_to_date`. Without data the lists are null; with
-    data but no entries they are empty.
+    data but no entries they are empty. More than `max_listed` unavailable products are referred
+    to instead of named.
     """
-    movers = mover_lists(month_pairs(prices), list_size).select(
+    movers = mover_lists(top_movers(month_pairs(prices), list_size), "end_date").select(
         F.col("end_date").alias("as_of"), *[movers_text(side).alias(side) for side in _SIDES]
     )
     has_data = F.col("status") != "missing_day"
@@ -39,12 +47,14 @@ def daily_report(
         .when(dates.is_month_end("as_of"), "month_end")
         .otherwise("month_to_date")
     )
+    too_many = F.when(F.isnotnull("n_unavailable"), wording.too_many)
     blanks = {"risers": "", "fallers": "", "unavailable": "", "n_unavailable": 0}
     return (
         month_to_date(prices, days)
         .join(movers, "as_of", "left")
         .join(unavailable_counts(prices), "as_of", "left")
-        .join(unavailable_lists(prices), "as_of", "left")
+        .join(unavailable_lists(prices, max_listed), "as_of", "left")
+        .withColumn("unavailable", F.coalesce("unavailable", too_many))
         .fillna(blanks)
         .select(
             "as_of",
@@ -58,6 +68,26 @@ def daily_report(
     )
 
 
+def period_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
+    """The daily report's figures and mover lists for any requested period and list size."""
+    movers = mover_lists(period_movers(prices, requests), "request_id")
+    missing = unavailable_counts(endpoint_prices(prices, requests))
+    has_data = F.col("status") != "missing_day"
+    lists = {side: F.coalesce(movers_text(side), F.lit("")) for side in _SIDES}
+    lists["n_unavailable"] = F.coalesce("n_unavailable", F.lit(0))
+    return (
+        period_changes(prices, requests)
+        .join(movers, "request_id", "left")
+        .join(missing, F.col("as_of") == F.col("end_date"), "left")
+        .select(
+            "request_id",
+            "status",
+            "change_pct",
+            *[F.when(has_data, value).alias(name) for name, value in lists.items()],
+        )
+    )
+
+
 def unsent(rows: DataFrame, ledger: DataFrame, channel: str) -> DataFrame:
     """The rows whose day `as_of` the ledger does not hold for the channel."""
     return rows.join(_sent_days(ledger, channel), "as_of", "left_anti")

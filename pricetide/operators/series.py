@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.days import observed_days
 from pricetide.operators.observations import known, positive, priced
@@ -17,17 +19,22 @@ def by_product() -> WindowSpec:
     return Window.partitionBy("product").orderBy("price_date")
 
 
-def with_previous_price(probes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the product's latest price strictly before each probe's `price_date`.
+def with_previous_price(probes: DataFrame, prices: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add the product's latest price strictly before each probe's `price_date`, one of `days`.
 
-    The new columns are `previous_date` and `previous_cents`. Probes are sorted in among the
-    prices rather than joined to all earlier ones, so a product must have few probes per day.
+    The new columns are `previous_date` and `previous_cents`. Of a product's prices between two
+    of the days only the last can be an answer. Those few are sorted in among its probes, of
+    which it must have few per day.
     """
-    earlier = known(prices).select(
-        "product",
-        "price_date",
-        F.col("price_date").alias("previous_date"),
-        F.col("cents").alias("previous_cents"),
+    earlier = (
+        known(prices)
+        .groupBy("product", dates.count_days_reached("price_date", days).alias("stretch"))
+        .agg(
+            F.max("price_date").alias("price_date"),
+            F.max("price_date").alias("previous_date"),
+            F.max_by("cents", "price_date").alias("previous_cents"),
+        )
+        .drop("stretch")
     )
     probes_first = Window.partitionBy("product").orderBy("price_date", F.desc_nulls_last("_probe"))
     so_far = probes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -130,16 +137,22 @@ def price_outliers(
     """Prices more than `factor` times above or below the median of their positive neighbours."""
     cents, count = F.col("cents"), F.col("n_neighbours")
     nearby = F.collect_list(F.when(cents > 0, cents)).over(_days_around(-reach_days, reach_days))
-    # A price within the factor of both extremes is within it of the median, and needs no sort.
-    suspect = (cents > F.array_min("nearby") * factor) | (cents * factor < F.array_max("nearby"))
+    # Most products never leave that range at all, and need not go through the window.
+    erratic = (
+        priced(prices)
+        .groupBy("product")
+        .agg((F.max(cents) > F.min(cents) * factor).alias("erratic"))
+        .where("erratic")
+    )
     own_place = F.array_position("nearby", cents) - 1
     neighbours = F.sort_array(F.filter("nearby", lambda _, place: place != own_place))
     lower, upper = (F.get("neighbours", F.shiftright(n, 1)) for n in (count - 1, count))
     twice_median = lower + upper
     return (
         _with_day_number(priced(prices))
+        .join(erratic, "product", "left_semi")
         .withColumn("nearby", nearby)
-        .where(suspect)
+        .where((cents > F.array_min("nearby") * factor) | (cents * factor < F.array_max("nearby")))
         .withColumn("neighbours", neighbours)
         .withColumn("n_neighbours", F.size("nearby") - (cents > 0).cast("int"))
         .where(count >= min_neighbours)

@@ -33,7 +33,13 @@ def similar_names(products: DataFrame, crowded_above: int = 32) -> DataFrame:
     members = materialize(keys.join(shared, "key"))
     crowded = F.col("count") > crowded_above
     recut = _deletion_keys(_spread(members.where(crowded).select("product")))
-    return _close_pairs(members.where(~crowded)).unionByName(_close_pairs(recut)).distinct()
+    candidates = _bucket_mates(members.where(~crowded)).unionByName(_bucket_mates(recut))
+    # Two names can meet in many buckets. Written out, each pair is measured only once.
+    return (
+        materialize(candidates.distinct())
+        .withColumn("distance", F.levenshtein("product_a", "product_b", MAX_DISTANCE))
+        .where(F.col("distance") > 0)
+    )
 
 
 def _spread(names: DataFrame) -> DataFrame:
@@ -82,12 +88,6 @@ def _deletion_keys(names: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(buckets: DataFrame) -> DataFrame:
+def _bucket_mates(buckets: DataFrame) -> DataFrame:
     one, other = (buckets.select("key", F.col("product").alias(f"product_{n}")) for n in "ab")
-    distance = F.levenshtein("product_a", "product_b", MAX_DISTANCE)
-    return (
-        one.join(other, "key")
-        .where(F.col("product_a") < F.col("product_b"))
-        .select("product_a", "product_b", distance.alias("distance"))
-        .where(F.col("distance") > 0)
-    )
+    return one.join(other, "key").where(F.col("product_a") < F.col("product_b")).drop("key")

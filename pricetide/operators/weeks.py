@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.functions import dates
 from pricetide.functions.money import midpoint_cents, percent_change, to_amount
 from pricetide.functions.text import change_direction
-from pricetide.operators.basket import basket_totals, pairs_since
+from pricetide.operators.basket import basket_totals, pairs_since, period_changes
 from pricetide.operators.days import calendar_mondays
 
 
@@ -32,6 +32,20 @@ def week_figures(prices: DataFrame) -> DataFrame:
     )
 
 
+def weekly_changes(prices: DataFrame, weeks: DataFrame | None = None) -> DataFrame:
+    """The dates and basket figures of each `week_year, week_no`, by default of the whole history.
+
+    Week 1 starts on the year's first Monday.
+    """
+    if weeks is None:
+        weeks = calendar_mondays(prices).select(
+            F.year("as_of").alias("week_year"), dates.numbered_week("as_of").alias("week_no")
+        )
+    monday = dates.numbered_week_start(F.col("week_year"), F.col("week_no"))
+    periods = weeks.withColumns({"start_date": monday, "end_date": F.date_add(monday, 6)})
+    return period_changes(prices, periods)
+
+
 def weekly_report(prices: DataFrame) -> DataFrame:
     """For every Monday: the change within last week, and last week against the one before."""
     # Weeks without data have a row too, so the previous row is always the previous week.

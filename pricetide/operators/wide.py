@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import parse_iso_date
 from pricetide.functions.money import PRICE_LIMIT, to_amount, to_cents
 from pricetide.functions.text import quote_identifier
 from pricetide.operators.observations import KEY, known
@@ -35,6 +37,12 @@ def clean_prices(wide: DataFrame) -> DataFrame:
     )
 
 
+def split_by_date(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `fecha` text starts with a real date, now typed, and the others unchanged."""
+    day = parse_iso_date(F.col("fecha"))
+    return rows.withColumn("fecha", day).where(F.isnotnull("fecha")), rows.where(day.isNull())
+
+
 def to_long(wide: DataFrame) -> DataFrame:
     """One row `run_id, product, price_date, price` per cell. Zeros and nulls keep their rows."""
     cells = clean_prices(wide).unpivot(list(ROW_COLUMNS), None, "product", "price")
@@ -84,7 +92,9 @@ def reconcile(runs: DataFrame, prices: DataFrame) -> DataFrame:
     wide = to_long(first_complete_runs(runs)).select(*KEY, to_cents(F.col("price")).alias("wide"))
     long = known(prices).where(F.col("product").isin(product_columns(runs)))
     issue = (
-        F.when(F.isnull("cents"), "only_wide").when(F.isnull("wide"), "only_long").otherwise("differs")
+        F.when(F.isnull("cents"), "only_wide")
+        .when(F.isnull("wide"), "only_long")
+        .otherwise("differs")
     )
     return (
         wide.join(long, KEY, "full")
@@ -114,13 +124,12 @@ def describe_columns(wide: DataFrame) -> DataFrame:
         F.min("col.price").alias("min_price"),
         F.max("col.price").alias("max_price"),
     )
-    columns = wide.sparkSession.createDataFrame(
-        [
-            (name.lower(), position, kinds.get(dtype, dtype))
-            for position, (name, dtype) in enumerate(wide.dtypes, start=1)
-        ],
-        "column_name string, position int, kind string",
-    )
+    described = {
+        "column_name": [name.lower() for name in wide.columns],
+        "position": pa.array(range(1, len(wide.columns) + 1), pa.int32()),
+        "kind": [kinds.get(dtype, dtype) for _, dtype in wide.dtypes],
+    }
+    columns = wide.sparkSession.createDataFrame(pa.table(described))
     return (
         columns.join(statistics, "position", "left")
         .fillna(0, ["n_rows", "n_null"])

@@ -18,10 +18,11 @@ class Wording:
     fallers: str = "Cierran la tabla de {month}:{movers}"
     no_risers: str = "Por ahora ningún producto subió en {month}."
     no_fallers: str = "Por ahora ningún producto bajó en {month}."
+    too_many: str = "Son demasiados para nombrarlos; la lista completa va adjunta."
 
     greeting: str = "Buen día. Este es el resumen de precios del {day} de {month}."
     new_month: str = "Empieza {month}: los precios de hoy son la nueva base."
-    week_over_week: str = "Semana {week} frente a la {prior_week}: la canasta {direction} ({change})."
+    week_over_week: str = "Semana {week} contra la {prior_week}: la canasta {direction} {change}."
     weekly_change: str = "De lunes a domingo de la semana {week}, la canasta varió {change}."
     rose: str = "subió"
     fell: str = "bajó"

@@ -56,6 +56,11 @@ def change_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.monthly_contributions(ShopData(spark, data_dir).prices())
 
 
+def weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of every numbered week, and the basket's change from its Monday to its Sunday."""
+    return weeks.weekly_changes(ShopData(spark, data_dir).prices())
+
+
 def compare_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket of every numbered week against that of every week of the same year."""
     return weeks.compare_weeks(ShopData(spark, data_dir).prices())

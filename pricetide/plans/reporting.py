@@ -22,6 +22,12 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's change, mover lists and stock-out count for each requested period."""
+    shop = ShopData(spark, data_dir)
+    return reports.period_report(shop.prices(), shop.table("period_requests"))
+
+
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Monday's report on last week, by itself and against the week before."""
     return weeks.weekly_report(ShopData(spark, data_dir).prices())

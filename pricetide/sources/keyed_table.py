@@ -11,16 +11,36 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pricetide.functions import dates
+from pricetide.functions.text import quote_identifier
 from pricetide.scratch import cached
 from pricetide.sources import filesystem
 
 
+class Layout(Protocol):
+    """How a table's rows are divided into slots, and the slots into folders."""
+
+    folder_name: str
+
+    def slot(self) -> Column:
+        """The finest unit that a reader can ask for. There must be few of them."""
+
+    def folder(self) -> Column:
+        """The partition in which a row lies."""
+
+    def folders_of(self, slots: Collection) -> Column:
+        """A filter for the whole partitions that hold these slots."""
+
+    def rows_of(self, slots: Collection) -> Column:
+        """A filter for exactly these slots."""
+
+
 @dataclass(frozen=True)
 class ByMonth:
     """A folder per month, in which rows are clustered by day so that files can be skipped."""
@@ -29,19 +49,15 @@ class ByMonth:
     folder_name = "month"
 
     def slot(self) -> Column:
-        """The finest unit that a reader can ask for."""
         return F.col(self.column)
 
     def folder(self) -> Column:
-        """The partition in which a row lies."""
         return dates.month_start(self.column)
 
     def folders_of(self, slots: Collection[date]) -> Column:
-        """A filter for the partitions that hold these slots."""
         return dates.on_days(self.folder_name, (day.replace(day=1) for day in slots))
 
     def rows_of(self, slots: Collection[date]) -> Column:
-        """A filter for exactly these slots."""
         return self.folders_of(slots) & dates.on_days(self.column, slots)
 
 
@@ -90,7 +106,7 @@ class KeyedTable:
     path: str
     ddl: str
     key: Sequence[str]
-    layout: ByMonth | ByHash
+    layout: Layout
 
     @cached_property
     def schema(self) -> StructType:
@@ -144,13 +160,13 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({field.name if field.name in given else 'NULL'}"
-                f" AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.schema
-            ]
-        )
+
+        def typed(field: StructField) -> str:
+            name = quote_identifier(field.name)
+            value = name if field.name in given else "NULL"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {name}"
+
+        return rows.selectExpr(*map(typed, self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a slot's rows into few files, but splits a slot that is too large.
@@ -160,7 +176,6 @@ class KeyedTable:
             .withColumn("_slot", self.layout.slot())
             .hint("rebalance", "_slot")
             .withColumn(folder, self.layout.folder())
-            .sortWithinPartitions(folder, "_slot")
             .drop("_slot")
             .write.format("parquet")
             .partitionBy(folder)

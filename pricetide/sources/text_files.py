@@ -1,10 +1,11 @@
-"""UTF-8 text files as tables of numbered lines, for the parsers of catalogs and backups."""
+"""UTF-8 text files as tables: the lines of catalogs and backups, and saved pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import parse_iso_date
 from pricetide.operators.skew import rank_within
 
 
@@ -37,6 +38,25 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _logical_file(path: str):
+def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Pages saved as `YYYY-MM-DD/SEQ_URL.html` with the address percent-encoded.
+
+    The result has the columns of the `product_pages` table, with the time at which a file was
+    written as `fetched_at`. Files that are named otherwise are left out.
+    """
+    name = r"/([0-9-]{10})/([0-9]+)_([^/]+)\.html\z"
+    # Spark gives the path as a URI, so the address in it is encoded twice.
+    day, seq, url = (F.regexp_extract("_metadata.file_path", name, part) for part in (1, 2, 3))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
+    return files.select(
+        seq.try_cast("long").alias("seq"),
+        parse_iso_date(day).alias("price_date"),
+        F.try_url_decode(F.try_url_decode(url)).alias("url"),
+        F.col("value").alias("html"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    ).dropna(subset=["seq", "price_date", "url"])
+
+
+def _logical_file(path: str) -> Column:
     """A folder of `part-` files, as Spark writes them, counts as one file."""
     return F.regexp_replace(path, r"/part-[^/]*\z", "").alias("file_name")

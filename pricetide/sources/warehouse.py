@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.functions.text import quote_identifier
 from pricetide.operators.observations import KEY
 from pricetide.scratch import scratch_folder
 from pricetide.sources import filesystem
-from pricetide.sources.keyed_table import ByDay, ByHash, ByMonth, KeyedTable
+from pricetide.sources.keyed_table import ByDay, ByHash, ByMonth, KeyedTable, Layout
 
 
 class Warehouse:
@@ -31,7 +32,9 @@ class Warehouse:
         )
 
         arrival = "seq bigint, price_date date, product string, price double, received_at timestamp"
-        self.accepted_prices = self._table("accepted_prices", arrival, ["seq"], ByMonth("price_date"))
+        self.accepted_prices = self._table(
+            "accepted_prices", arrival, ["seq"], ByMonth("price_date")
+        )
         self.rejected_prices = self._table(
             "quarantine/prices", f"{arrival}, reason string", ["seq"], ByMonth("price_date")
         )
@@ -128,11 +131,17 @@ class Warehouse:
         """The stored history as `price_date, product, cents`, whole or for some days."""
         return self.history.read(days).select(*KEY, "cents")
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def wide_history(self, products: Sequence[str]) -> KeyedTable:
+        """The table of one row per date and one price column for each of the products."""
+        prices = "".join(f", {quote_identifier(product)} double" for product in products)
+        layout = ByHash("fecha", buckets=1)
+        return self._table("wide_history", f"id bigint, fecha date{prices}", ["fecha"], layout)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table as a whole, and return it as written."""
         path = self.path("derived", name)
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _table(self, name: str, ddl: str, key: Sequence[str], layout: ByMonth | ByHash) -> KeyedTable:
+    def _table(self, name: str, ddl: str, key: Sequence[str], layout: Layout) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), ddl, key, layout)
