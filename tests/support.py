@@ -51,6 +51,14 @@ def prices_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return frame(spark, rows, "price_date date, product string, cents bigint")
 
 
+def product_page(unit: str, shelf: str = "$1") -> str:
+    """A minimal page that shows a price per measure and a shelf price."""
+    return (
+        f'<div id="productInfoContainer"><div><span class="atg_store_newPrice">{shelf}</span></div>'
+        f'<br><span class="unit">{unit}</span></div>'
+    )
+
+
 def write_table(path: Path, rows: list[tuple], ddl: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, ddl), path)
@@ -61,6 +69,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, result.select(*columns or "*").collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     engine = duckdb.connect()
