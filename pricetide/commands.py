@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox, publishing
-from pricetide.operators.days import list_days
 from pricetide.sources.shop import ShopData
 from pricetide.sources.text_files import read_lines
 from pricetide.sources.warehouse import Warehouse
@@ -23,16 +22,14 @@ def daily_run(shop: ShopData, warehouse: Warehouse, run_date: date) -> DataFrame
 def load_pages(shop: ShopData, warehouse: Warehouse) -> DataFrame:
     """Load the pages of every captured day, to catch up after an outage."""
     _ensure_history(shop, warehouse)
-    return ingest.ingest_all_days(shop.table("product_pages"), shop.tracked(), warehouse)
+    tracked = files.current_products(shop, warehouse)
+    return ingest.ingest_all_days(shop.table("product_pages"), tracked, warehouse)
 
 
-def load_prices(shop: ShopData, warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
-    """Load incoming prices, of one date or all, and restate the daily figures that they change."""
+def load_prices(shop: ShopData, warehouse: Warehouse, run_date: date | None = None) -> None:
+    """Load the complete batches of incoming prices, of one date or of all."""
     _ensure_history(shop, warehouse)
-    incoming = shop.table("incoming_prices")
-    figures.store_figures(warehouse.prices(), warehouse)
-    history.load_prices(incoming, warehouse, run_date)
-    return figures.restate_figures(warehouse.prices(), list_days(incoming), warehouse)
+    history.load_prices(shop.table("incoming_prices"), warehouse, run_date)
 
 
 def repair_prices(shop: ShopData, warehouse: Warehouse) -> None:
@@ -48,6 +45,12 @@ def restore(shop: ShopData, warehouse: Warehouse, path: str | None = None) -> No
     history.restore_prices(files.accept_long_lines(lines, warehouse), warehouse)
 
 
+def refresh_figures(shop: ShopData, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored month-to-date figures up to date, and show those that were restated."""
+    _ensure_history(shop, warehouse)
+    return figures.refresh_figures(warehouse)
+
+
 def merge_catalog(shop: ShopData, warehouse: Warehouse, path: str | None = None) -> DataFrame:
     """Merge a new edition of the catalog file into the stored catalog."""
     files.ensure_catalog(shop.table("product_catalog"), warehouse)
@@ -77,7 +80,8 @@ def publish(shop: ShopData, warehouse: Warehouse, run_date: date, url: str, tabl
 def stream_pages(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Store the prices of pages as they arrive."""
     _ensure_history(shop, warehouse)
-    return loading.ingest_pages(shop.stream("product_pages"), shop.tracked(), warehouse, every)
+    tracked = files.current_products(shop, warehouse)
+    return loading.ingest_pages(shop.stream("product_pages"), tracked, warehouse, every)
 
 
 def stream_prices(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -118,6 +122,7 @@ COMMANDS = (
     load_prices,
     repair_prices,
     restore,
+    refresh_figures,
     merge_catalog,
     merge_wide_file,
     queue_messages,

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
+from pricetide.jobs.files import current_products
 from pricetide.jobs.history import IMPORTED, PAGE, ensure_history
 from pricetide.jobs.ingest import ingest_day
 from pricetide.jobs.outbox import queue_digests
-from pricetide.operators.days import day_table, with_month_starts
+from pricetide.operators.days import with_month_starts
 from pricetide.operators.observations import KEY
 from pricetide.operators.reports import daily_report
 from pricetide.sources.csv_files import export_prices
@@ -38,11 +39,10 @@ def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> da
 
 def report_day(sent: DataFrame, warehouse: Warehouse, run_date: date) -> None:
     """Queue the day's mail digest, with all of its unavailable products as a CSV attachment."""
-    today = day_table(warehouse.spark, [run_date])
     prices = warehouse.prices(with_month_starts([run_date]))
     attachment = warehouse.path("outbox", "attachments", f"unavailable_{run_date}.csv")
     export_prices(warehouse.prices([run_date]).where(F.col("cents") == 0), attachment)
-    queue_digests(daily_report(prices, today, max_listed=MAX_NAMES_IN_MAIL), sent, warehouse)
+    queue_digests(daily_report(prices, [run_date], max_listed=MAX_NAMES_IN_MAIL), sent, warehouse)
 
 
 def daily_run(
@@ -53,7 +53,8 @@ def daily_run(
     raw_history = shop.table("price_history")
     label = back_up(raw_history, warehouse, run_date)
     ensure_history(raw_history, warehouse)
-    ingest_day(shop.table("product_pages"), shop.tracked(), warehouse, run_date, wide_products)
+    tracked = current_products(shop, warehouse)
+    ingest_day(shop.table("product_pages"), tracked, warehouse, run_date, wide_products)
     report_day(shop.table("sent_ledger"), warehouse, run_date)
 
     backup = read_snapshots(spark, warehouse.path(SNAPSHOTS)).where(F.col("snapshot_date") == label)

@@ -8,16 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions import dates
 from pricetide.operators.basket import month_to_date
-from pricetide.operators.days import (
-    calendar_days,
-    day_table,
-    days_depending_on,
-    list_days,
-    with_month_starts,
-)
+from pricetide.operators.days import calendar_days, days_depending_on, list_days
 from pricetide.scratch import materialize
+from pricetide.sources import filesystem
 from pricetide.sources.warehouse import Warehouse
 
 HEADLINE = ("status", "n_products", "change_pct")
@@ -26,9 +20,7 @@ HEADLINE = ("status", "n_products", "change_pct")
 def store_figures(prices: DataFrame, warehouse: Warehouse) -> None:
     """Store the month-to-date figures of the history's days that have none yet."""
     due = calendar_days(prices).join(warehouse.daily_figures.read(), "as_of", "left_anti")
-    days = list_days(due, "as_of")
-    needed = prices.where(dates.on_days("price_date", with_month_starts(days)))
-    warehouse.daily_figures.insert_absent(month_to_date(needed, day_table(warehouse.spark, days)))
+    warehouse.daily_figures.insert_absent(month_to_date(prices, list_days(due, "as_of")))
 
 
 def restate_figures(
@@ -41,9 +33,8 @@ def restate_figures(
     """
     affected = days_depending_on(late_days)
     old = warehouse.daily_figures.read(affected).select("as_of", F.struct(*HEADLINE).alias("old"))
-    needed = prices.where(dates.on_days("price_date", with_month_starts(affected)))
     restated = materialize(
-        month_to_date(needed, old.select("as_of"))
+        month_to_date(prices, affected)
         .join(old, "as_of")
         .where(~F.struct(*HEADLINE).eqNullSafe(F.col("old")))
     )
@@ -54,3 +45,13 @@ def restate_figures(
         for column in (F.col(f"old.{name}").alias(f"old_{name}"), F.col(name).alias(f"new_{name}"))
     ]
     return restated.select("as_of", *before_and_after)
+
+
+def refresh_figures(warehouse: Warehouse) -> DataFrame:
+    """Restate the months whose history was written after their figures, then add new days."""
+    months = filesystem.months_behind(
+        warehouse.spark, warehouse.daily_figures.path, warehouse.history.path
+    )
+    restated = restate_figures(warehouse.prices(days_depending_on(months)), months, warehouse)
+    store_figures(warehouse.prices(), warehouse)
+    return restated

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.backups import parse_long_lines
-from pricetide.operators.catalog import current_entries, edition_changes, parse_catalog
+from pricetide.operators.catalog import (
+    current_entries,
+    edition_changes,
+    parse_catalog,
+    tracked_products,
+)
 from pricetide.scratch import materialize
+from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -39,8 +45,17 @@ def merge_catalog_edition(lines: DataFrame, warehouse: Warehouse) -> None:
     warehouse.catalog.upsert(materialize(edition_changes(warehouse.catalog.read(), edition)))
 
 
+def current_products(shop: ShopData, warehouse: Warehouse) -> DataFrame:
+    """The tracked products of the warehouse's catalog, or of the shop's while it has none."""
+    if not warehouse.catalog.is_written():
+        return shop.tracked()
+    active = warehouse.catalog.read().where(F.col("action") != "retired")
+    return tracked_products(active, shop.table("name_aliases"))
+
+
 def _with_quarantine(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_bad = F.col("status") != "ok"
     parsed = materialize(parsed.withColumn("line", F.when(is_bad, F.col("line"))))
-    warehouse.rejected_lines.insert_absent(parsed.where(is_bad).withColumnRenamed("status", "reason"))
+    rejected = parsed.where(is_bad).withColumnRenamed("status", "reason")
+    warehouse.rejected_lines.insert_absent(rejected)
     return parsed.drop("file_name", "line")

@@ -1,41 +1,63 @@
-"""Queueing reports for delivery. Sending them is left to whatever reads the outbox."""
+"""Queueing reports for delivery. Sending them is left to whatever reads the outbox.
+
+`sent` is a ledger from outside the warehouse. It counts together with the warehouse's own.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions import dates
 from pricetide.operators import reports
+from pricetide.operators.days import calendar_days, list_days, with_week_ends
 from pricetide.operators.weeks import weekly_report
 from pricetide.scratch import materialize
 from pricetide.sources.warehouse import Warehouse
 
 
-def queue_messages(messages: DataFrame, channel: str, sent: DataFrame, warehouse: Warehouse) -> None:
-    """Queue the messages of the days that neither `sent` nor the warehouse's ledger holds.
+def queue_messages(
+    messages: DataFrame, channel: str, sent: DataFrame, warehouse: Warehouse
+) -> None:
+    """Queue the messages of the days that are unsent on the channel.
 
     A day enters the ledger only after its messages are in the outbox, so a stop in between
     loses none, and the next run finds them there and does not add them again.
     """
-    ledger = sent.unionByName(warehouse.ledger.read())
-    due = materialize(reports.unsent(messages, ledger, channel).withColumn("channel", F.lit(channel)))
+    unsent = reports.unsent(messages, _ledger(sent, warehouse), channel)
+    due = materialize(unsent.withColumn("channel", F.lit(channel)))
     warehouse.outbox.insert_absent(due)
     warehouse.ledger.insert_absent(due.select("as_of", "channel").distinct())
 
 
 def queue_feed(prices: DataFrame, sent: DataFrame, warehouse: Warehouse) -> None:
-    """Queue the public feed of every day that is still unsent."""
-    messages = reports.feed_messages(reports.daily_report(prices), weekly_report(prices))
+    """Queue the public feed of every unsent day, reading only the prices that those need."""
+    days = _unsent_days(prices, reports.FEED, sent, warehouse)
+    weekly = weekly_report(prices.where(dates.on_days("price_date", with_week_ends(days))))
+    messages = reports.feed_messages(reports.daily_report(prices, days), weekly)
     queue_messages(messages, reports.FEED, sent, warehouse)
 
 
 def queue_chat(prices: DataFrame, sent: DataFrame, warehouse: Warehouse) -> None:
-    """Queue the chat digest of every day that is still unsent."""
-    report = reports.daily_report(prices, list_size=reports.CHAT_LIST_SIZE)
+    """Queue the chat digest of every unsent day, reading only the prices that those need."""
+    days = _unsent_days(prices, reports.CHAT, sent, warehouse)
+    report = reports.daily_report(prices, days, reports.CHAT_LIST_SIZE)
     queue_messages(reports.chat_messages(report), reports.CHAT, sent, warehouse)
 
 
 def queue_digests(report: DataFrame, sent: DataFrame, warehouse: Warehouse) -> None:
     """Store the mail digest of each day of a daily report, in place of an earlier one."""
-    ledger = sent.unionByName(warehouse.ledger.read())
-    warehouse.digests.upsert(reports.html_digest(report, ledger))
+    warehouse.digests.upsert(reports.html_digest(report, _ledger(sent, warehouse)))
+
+
+def _ledger(sent: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return sent.unionByName(warehouse.ledger.read())
+
+
+def _unsent_days(
+    prices: DataFrame, channel: str, sent: DataFrame, warehouse: Warehouse
+) -> list[date]:
+    unsent = reports.unsent(calendar_days(prices), _ledger(sent, warehouse), channel)
+    return list_days(unsent, "as_of")

@@ -48,9 +48,8 @@ def cluster_paths(
     It starts from equal bands of growth and not from random centers, which makes the result
     repeatable and never worse than those bands.
     """
-    band = F.floor((F.col("position") - 1) * n_clusters / F.col("group_size")).cast("int")
     ranked = rank_within(materialize(paths), [], ["growth", "product"])
-    cluster = band
+    cluster = _band(n_clusters)
     with cached(ranked):
         centers, _ = _means(ranked, cluster, previous=cluster)
         for _ in range(max_passes if centers else 0):
@@ -62,6 +61,13 @@ def cluster_paths(
     return ranked.select("product", "growth", cluster.alias("cluster_no"))
 
 
+def _band(n_bands: int) -> Column:
+    """The band of each `position`, from 0, as `ntile` would cut them: the larger bands first."""
+    place, size = F.col("position") - 1, F.floor(F.col("group_size") / n_bands)
+    n_larger = F.col("group_size") % n_bands
+    return F.floor(F.greatest(place / (size + 1), F.try_divide(place - n_larger, size))).cast("int")
+
+
 def _means(paths: DataFrame, cluster: Column, previous: Column) -> tuple[Centers, float]:
     """Each cluster's mean path, and the share of paths that are in their previous cluster."""
     cells = (

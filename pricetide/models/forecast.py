@@ -31,7 +31,8 @@ def forecast_prices(prices: DataFrame, cutoff: date | None) -> DataFrame:
     It covers the products priced in the four weeks up to the cutoff, and reads no later row.
     """
     cutoff_day = F.lit(cutoff).cast("date")
-    blocks = materialize(_blocks(positive(prices).withColumn("age", F.datediff(cutoff_day, "price_date"))))
+    aged = positive(prices).withColumn("age", F.datediff(cutoff_day, "price_date"))
+    blocks = materialize(_blocks(aged))
     examples, features = _with_features(blocks.select("*", F.inline("next_series")))
     examples = examples.withColumn("move", F.log("cents") - F.col("anchor"))
     move = fit_ridge(examples.where(F.abs("move") < MISREAD_JUMP), features, "move")
@@ -54,9 +55,8 @@ def backtest_forecast(prices: DataFrame) -> DataFrame:
     return (
         forecast_prices(prices, cutoff)
         .join(actual, KEY, "left")
-        .select(
-            "product", "price_date", "last_price", to_amount("cents").alias("actual_price"), "forecast"
-        )
+        .withColumn("actual_price", to_amount("cents"))
+        .select("product", "price_date", "last_price", "actual_price", "forecast")
     )
 
 

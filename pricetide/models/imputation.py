@@ -68,9 +68,9 @@ def _with_neighbours(prices: DataFrame, is_known: Column) -> DataFrame:
     trust_after = misread & (F.abs(after - F.col("usual")) < F.abs(before - F.col("usual")))
     step = F.when(misread, 0.0).otherwise(after - before)
     elapsed = F.datediff("price_date", "before_date") / F.datediff("after_date", "before_date")
-    known = {"known": F.when(is_known, F.col("cents")), "known_date": F.when(is_known, F.col("price_date"))}
     return (
-        prices.withColumns(known)
+        prices.withColumn("known", F.when(is_known, F.col("cents")))
+        .withColumn("known_date", F.when(is_known, F.col("price_date")))
         .withColumn("known_log", F.log("known"))
         .withColumns(neighbours | {"usual": F.avg("known_log").over(whole_series)})
         .select(

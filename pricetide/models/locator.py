@@ -8,156 +8,110 @@ its ids and class names, so that it still has something to go by when a redesign
 
 from __future__ import annotations
 
-import re
-import sys
-from bisect import bisect_right
-from collections import Counter
-from html import unescape
-from itertools import accumulate
-
-from pyspark import cloudpickle
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.markup import Page, read_markup
-from pricetide.functions.money import SHOP_AMOUNT, amount_cents, to_amount
+from pricetide.functions.markup import read_markup
+from pricetide.functions.money import amount_cents, to_amount
+from pricetide.models.page_cues import CUE_SEPARATOR, NAMED, amounts_on
 from pricetide.operators.observations import KEY, positive
-from pricetide.operators.skew import salted_join
+from pricetide.operators.skew import lookup, salted_join
 from pricetide.scratch import materialize
 
-# Tasks carry `amounts_on` with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Elements that only style text, so that an amount may run through them.
-_STYLING = frozenset({"b", "em", "i", "small", "strong", "sub", "sup", "u"})
-_AMOUNT = re.compile(SHOP_AMOUNT)
-_LETTERS = re.compile(r"[^\W\d_]+")
-
-_NAMED = "named"
 _HASH_BUCKETS = 4096
 
 
-def amounts_on(page: Page) -> list[tuple[str, str, list[str]]]:
-    """Each amount on a page in order, as its token, the `place` that shows it and its `cues`."""
-    texts = [unescape(text) for text in page.texts]
-    blocks = [element for element in page.outline.elements if element.name not in _STYLING]
-    for block in blocks:
-        texts[block.start] += "\0"
-        texts[block.end] += "\0"
-    text_ends, content = list(accumulate(map(len, texts))), "".join(texts)
+def locate_prices(
+    pages: DataFrame, extracted: DataFrame, prices: DataFrame, min_confidence: float = 0.5
+) -> DataFrame:
+    """The learned reading beside that of the fixed rules, for every extracted price with a page.
 
-    found, seen, around, upcoming, read_to = [], Counter(), [], blocks[::-1], 0
-    for amount in _AMOUNT.finditer(content):
-        position = bisect_right(text_ends, amount.start())
-        while upcoming and upcoming[-1].start < position:
-            around.append(upcoming.pop())
-        around = [block for block in around if block.end >= position]
-        path = ">".join(block.name for block in around[-3:])
-        seen[path] += 1
-        label = content[read_to : amount.start()].rpartition("\0")[2]
-        read_to = amount.end()
-        own = sorted(around[-1].selectors) if around else []
-        tag = around[-1].name if around else ""
-        cues = [
-            f"tag {tag}",
-            f"path {path}",
-            f"path {path} at depth {len(around)} no {min(seen[path], 4)}",
-            *(f"word {word}" for word in _LETTERS.findall(label.lower()) or [""]),
-            *(f"{_NAMED} {tag}{name}" for name in own),
-            *(f"{_NAMED} in {name}" for block in around[:-1] for name in sorted(block.selectors)),
-        ]
-        found.append((amount[1], path + "".join(own), cues))
-    return found
+    `located_price` is null where no amount is likely enough, and `recovered` marks the prices
+    that only the model found. A page that announces a stock-out is believed, and gets none.
+    """
+    stored = positive(prices).select(*KEY, F.col("cents").alias("stored_cents"))
+    rule_cents = F.when(F.col("cents") > 0, F.col("cents"))
+    read = materialize(
+        extracted.where(F.col("status") != "no_page")
+        .join(stored, KEY, "left")
+        .withColumn("true_cents", F.coalesce(rule_cents, "stored_cents"))
+    )
+    best = _best_amounts(_page_amounts(pages), read.where(F.col("status") != "unavailable"))
+    located = F.when(F.col("best.confidence") >= min_confidence, F.col("best.cents"))
+    return read.join(best, KEY, "left").select(
+        *KEY,
+        "seq",
+        F.col("status").alias("rule_status"),
+        to_amount(rule_cents).alias("rule_price"),
+        to_amount(located).alias("located_price"),
+        "best.place",
+        "best.confidence",
+        (rule_cents.isNull() & located.isNotNull()).alias("recovered"),
+    )
 
 
-def price_candidates(pages: DataFrame, extracted: DataFrame) -> DataFrame:
-    """`price_date, product, number, cents, place, cues` for each amount on each product's page."""
+def _page_amounts(pages: DataFrame) -> DataFrame:
+    """`seq, number, cents, place, cues` of each amount, and a short `context` key for its cues."""
+    found = "array<struct<token string, place string, cues string>>"
     amounts = (
-        read_markup(
-            pages.select("seq", "html"),
-            amounts_on,
-            "array<struct<token string, place string, cues array<string>>>",
-        )
-        .distinct()
-    )
-    return (
-        salted_join(extracted.select(*KEY, "pricing", "seq"), amounts, "seq", spread_by="product")
-        .select(*KEY, "pricing", F.posexplode("found").alias("number", "amount"))
+        read_markup(pages.select("seq", "html"), amounts_on, found)
+        .select("seq", F.posexplode("found").alias("number", "amount"))
         .select(
-            *KEY,
+            "seq",
             "number",
             amount_cents(F.col("amount.token")).alias("cents"),
             "amount.place",
-            F.transform("amount.cues", lambda cue: F.concat_ws(" ", "pricing", cue)).alias("cues"),
+            "amount.cues",
+            F.xxhash64("amount.cues").alias("context"),
         )
-        .transform(positive)
     )
+    return positive(materialize(amounts))
 
 
-def train_locator(candidates: DataFrame, truths: DataFrame) -> PipelineModel | None:
-    """Learn which candidates equal the `true_cents` of their key; None without both outcomes.
+def _best_amounts(amounts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `best` amount on the page of each wanted date and product.
 
-    Equal examples are counted first, so the fit sees one weighted row per page template.
+    Amounts with the same cues and pricing are one case. The model sees each case once, with its
+    counts, so its work grows with the shop's templates and not with its pages.
     """
-    unnamed = F.filter("cues", lambda cue: ~cue.contains(f" {_NAMED} "))
-    examples = materialize(
-        candidates.join(truths, KEY)
-        .groupBy("cues", (F.col("cents") == F.col("true_cents")).cast("double").alias("label"))
-        .count()
-        .withColumn("cues", F.explode(F.array("cues", unnamed)))
+    candidates = materialize(
+        salted_join(
+            wanted.select(*KEY, "pricing", "seq", "true_cents"),
+            amounts.select("seq", "number", "cents", "context").distinct(),
+            "seq",
+            spread_by="product",
+        ).withColumn("case", F.xxhash64("pricing", "context"))
     )
-    if examples.select("label").distinct().count() < 2:
-        return None
-    hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, standardization=False)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
-
-
-def best_candidates(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each key's most likely candidate: `located_cents, place, confidence`."""
-    if model is None:
-        scored = candidates.withColumn("confidence", F.lit(0.0))
-    else:
-        scored = model.transform(candidates).withColumn("confidence", vector_to_array("probability")[1])
-    merit = F.struct("confidence", (-F.col("number")).alias("earliness"), "cents", "place")
-    return (
-        scored.groupBy(*KEY)
-        .agg(F.max(merit).alias("best"))
-        .select(*KEY, F.col("best.cents").alias("located_cents"), "best.place", "best.confidence")
+    is_right = F.col("cents") == F.col("true_cents")
+    cues = F.transform(F.split("cues", CUE_SEPARATOR), lambda cue: F.concat_ws(" ", cue, "pricing"))
+    cases = materialize(
+        candidates.groupBy("case", "pricing", "context")
+        .agg(F.count_if(is_right).alias("hits"), F.count_if(~is_right).alias("misses"))
+        .join(amounts.select("context", "place", "cues").distinct(), "context")
+        .withColumn("cues", cues)
     )
-
-
-def locate_prices(
-    pages: DataFrame, extracted: DataFrame, prices: DataFrame, min_confidence: float = 0.5
-) -> DataFrame:
-    """The learned reading beside that of the fixed rules, for every extracted price with a page.
-
-    `located_price` is null where no amount is likely enough, and `recovered` marks the prices
-    that only the model found. A page that announces a stock-out is believed, and gets none.
-    """
-    read = materialize(extracted.where(F.col("status") != "no_page").drop("url"))
-    stored = positive(prices).select(*KEY, F.col("cents").alias("stored_cents"))
-    read_cents = F.when(F.col("cents") > 0, F.col("cents"))
-    on_sale = read.where(F.col("status") != "unavailable")
-    truths = (
-        on_sale.join(stored, KEY, "left")
-        .select(*KEY, F.coalesce(read_cents, "stored_cents").alias("true_cents"))
-        .dropna()
-    )
-    candidates = materialize(price_candidates(pages, on_sale))
-    best = best_candidates(candidates, train_locator(candidates, truths))
-    located = F.when(F.col("confidence") >= min_confidence, F.col("located_cents"))
-    return read.join(best, KEY, "left").select(
-        *KEY,
-        "seq",
-        F.col("status").alias("rule_status"),
-        to_amount(read_cents).alias("rule_price"),
-        to_amount(located).alias("located_price"),
-        "place",
-        "confidence",
-        (read_cents.isNull() & located.isNotNull()).alias("recovered"),
+    scores = _with_confidence(cases).select("case", "place", "confidence")
+    merit = F.struct("confidence", (-F.col("number")).alias("earliness"), "cents", "place")
+    scored = lookup(candidates, scores, "case", spread_by="product")
+    return scored.groupBy(*KEY).agg(F.max(merit).alias("best"))
+
+
+def _with_confidence(cases: DataFrame) -> DataFrame:
+    """Add the fitted chance that an amount of each case is the price."""
+    if cases.where(F.col("hits") > 0).isEmpty():
+        return cases.withColumn("confidence", F.lit(0.0))
+    unnamed = F.filter("cues", lambda cue: ~cue.startswith(NAMED))
+    examples = (
+        cases.select("cues", F.posexplode(F.array("misses", "hits")).alias("label", "weight"))
+        .where(F.col("weight") > 0)
+        .withColumn("cues", F.explode(F.array("cues", unnamed)))
     )
+    hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=_HASH_BUCKETS)
+    model = LogisticRegression(
+        weightCol="weight", regParam=1e-3, maxIter=25, standardization=False
+    ).fit(hashing.setBinary(True).transform(examples))
+    scored = model.transform(hashing.transform(cases))
+    return scored.withColumn("confidence", vector_to_array("probability")[1])

@@ -69,17 +69,17 @@ def _log_changes(prices: DataFrame) -> DataFrame:
     """Per day, the log `change` since the first, and the `steady` one that ignores misreads."""
     start, end = F.col("start_cents"), F.col("end_cents")
     plausible = (end / start).between(1 / _MISREAD_FACTOR, _MISREAD_FACTOR)
-    days = month_pairs(prices).groupBy(F.col("end_date").alias("as_of"))
-    return days.agg(
-        F.log(F.try_divide(F.sum(end), F.sum(start))).alias("change"),
-        F.log(F.try_divide(F.sum(F.when(plausible, end).otherwise(start)), F.sum(start))).alias(
-            "steady"
-        ),
-    ).dropna().withColumns(
-        {
-            "days_left": F.datediff(F.last_day("as_of"), "as_of"),
-            "month_number": F.year("as_of") * 12 + F.month("as_of"),
-        }
+    steady_end = F.when(plausible, end).otherwise(start)
+    return (
+        month_pairs(prices)
+        .groupBy(F.col("end_date").alias("as_of"))
+        .agg(
+            F.log(F.try_divide(F.sum(end), F.sum(start))).alias("change"),
+            F.log(F.try_divide(F.sum(steady_end), F.sum(start))).alias("steady"),
+        )
+        .dropna()
+        .withColumn("days_left", F.datediff(F.last_day("as_of"), "as_of"))
+        .withColumn("month_number", F.year("as_of") * 12 + F.month("as_of"))
     )
 
 

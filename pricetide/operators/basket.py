@@ -7,14 +7,21 @@ are rows, so one plan answers any number of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions import dates
 from pricetide.functions.money import midpoint_cents, percent_change, to_amount
-from pricetide.operators.days import calendar_days, list_days, observed_days
+from pricetide.operators.days import (
+    calendar_days,
+    day_table,
+    list_days,
+    observed_days,
+    with_month_starts,
+)
 from pricetide.operators.observations import priced
 
 PERIOD = ["start_date", "end_date"]
@@ -87,12 +94,20 @@ def period_changes(prices: DataFrame, periods: DataFrame) -> DataFrame:
     return with_figures(periods, basket_totals(price_pairs(prices, periods)), prices)
 
 
-def month_to_date(prices: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """The `FIGURES` since the first of the month, for each day `as_of` or for the whole history."""
-    days = calendar_days(prices) if days is None else days
-    periods = days.withColumns(
+def month_prices(prices: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The prices that the month-to-date figures of some days read, or all without days."""
+    if days is None:
+        return prices
+    return prices.where(dates.on_days("price_date", with_month_starts(days)))
+
+
+def month_to_date(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """The `FIGURES` since the first of the month, `as_of` each of the days or of all."""
+    calendar = calendar_days(prices) if days is None else day_table(prices.sparkSession, days)
+    periods = calendar.withColumns(
         {"start_date": dates.month_start("as_of"), "end_date": F.col("as_of")}
     )
+    prices = month_prices(prices, days)
     totals = basket_totals(month_pairs(prices), by=["end_date"])
     return with_figures(periods, totals, prices).select("as_of", *FIGURES)
 

@@ -117,11 +117,11 @@ def catalog_issues(
 
 
 def current_entries(lines: DataFrame) -> DataFrame:
-    """`name` and the `VALUES` of the last line of each exact name."""
+    """`name`, `line_no` and the `VALUES` of the last line of each exact name."""
     return (
         lines.where(F.isnotnull("name"))
         .groupBy("name")
-        .agg(F.max_by(F.struct(*VALUES), "line_no").alias("entry"))
+        .agg(F.max(F.struct("line_no", *VALUES)).alias("entry"))
         .select("name", "entry.*")
     )
 
@@ -132,9 +132,12 @@ def edition_changes(stored: DataFrame, edition: DataFrame) -> DataFrame:
     A retired entry keeps its stored values. `stored` has the `action` that last touched it.
     """
     old = stored.select(
-        "name", F.struct(*VALUES).alias("old"), (F.col("action") != "retired").alias("active")
+        "name",
+        F.col("line_no").alias("old_line_no"),
+        F.struct(*VALUES).alias("old"),
+        (F.col("action") != "retired").alias("active"),
     )
-    new = edition.select("name", F.struct(*VALUES).alias("new"))
+    new = edition.select("name", "line_no", F.struct(*VALUES).alias("new"))
     active = F.coalesce("active", F.lit(False))
     action = (
         F.when(F.isnull("new"), F.when(active, "retired"))
@@ -143,9 +146,9 @@ def edition_changes(stored: DataFrame, edition: DataFrame) -> DataFrame:
     )
     return (
         old.join(new, "name", "full")
-        .select("name", F.coalesce("new", "old").alias("entry"), action.alias("action"))
+        .withColumns({"entry": F.coalesce("new", "old"), "action": action})
         .where(F.isnotnull("action"))
-        .select("name", "entry.*", "action")
+        .select("name", F.coalesce("line_no", "old_line_no").alias("line_no"), "entry.*", "action")
     )
 
 

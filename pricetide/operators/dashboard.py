@@ -28,9 +28,8 @@ def requested_series(prices: DataFrame, requests: DataFrame) -> DataFrame:
 
 def price_summaries(prices: DataFrame) -> DataFrame:
     """Each product's open, close, extremes and mean per week and per month."""
-    grains = F.create_map(
-        F.lit("week"), dates.week_start("price_date"), F.lit("month"), dates.month_start("price_date")
-    )
+    starts = F.array(dates.week_start("price_date"), dates.month_start("price_date"))
+    grains = F.map_from_arrays(F.lit(["week", "month"]), starts)
     is_priced = F.col("cents") != 0
     cents, day = F.when(is_priced, F.col("cents")), F.when(is_priced, F.col("price_date"))
     return (

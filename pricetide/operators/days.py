@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +48,24 @@ def with_month_starts(days: Iterable[date]) -> set[date]:
     return {needed for day in days for needed in (day, day.replace(day=1))}
 
 
-def days_depending_on(days: Iterable[date]) -> set[date]:
+def with_week_ends(days: Iterable[date]) -> set[date]:
+    """The Mondays among the days, and both ends of the two weeks on which each reports."""
+    mondays = [day for day in days if day.weekday() == 0]
+    return {monday - timedelta(days=back) for monday in mondays for back in (0, 1, 7, 8, 14)}
+
+
+def days_of_months(firsts: Iterable[date]) -> set[date]:
+    """Every day of the months that start on these days."""
+    return {
+        first + timedelta(days=offset)
+        for first in firsts
+        for offset in range(monthrange(first.year, first.month)[1])
+    }
+
+
+def days_depending_on(days: Collection[date]) -> set[date]:
     """The days whose month-to-date figures read prices of these days."""
-    affected = set(days)
-    for first in [day for day in affected if day.day == 1]:
-        length = monthrange(first.year, first.month)[1]
-        affected.update(first.replace(day=number + 1) for number in range(length))
-    return affected
+    return set(days) | days_of_months(day for day in days if day.day == 1)
 
 
 def report_calendar(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,18 @@ def first_prices(observations: DataFrame) -> DataFrame:
     )
 
 
+def first_observations(observations: DataFrame) -> DataFrame:
+    """The one observation per key that decides its day price: the first valid, else the first.
+
+    Parts of a history can be reduced this way one by one without changing its day prices.
+    """
+    valid_seq = F.when(is_valid(F.col("price")), F.col("seq"))
+    return observations.groupBy(*KEY).agg(
+        F.coalesce(F.min(valid_seq), F.min("seq")).alias("seq"),
+        F.min_by("price", valid_seq).alias("price"),
+    )
+
+
 def day_prices(observations: DataFrame) -> DataFrame:
     """The single price per day and product on which all basket figures rest."""
     return first_prices(observations).select(*KEY, "cents")

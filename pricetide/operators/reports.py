@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import dates
 from pricetide.functions.text import escape_html, fill, format_percent
 from pricetide.operators.availability import unavailable_counts, unavailable_lists
-from pricetide.operators.basket import endpoint_prices, month_pairs, month_to_date, period_changes
+from pricetide.operators.basket import (
+    endpoint_prices,
+    month_pairs,
+    month_prices,
+    month_to_date,
+    period_changes,
+)
 from pricetide.operators.movers import (
     DEFAULT_LIST_SIZE,
     mover_lists,
@@ -27,7 +36,7 @@ _SIDES = ("risers", "fallers")
 
 def daily_report(
     prices: DataFrame,
-    days: DataFrame | None = None,
+    days: Collection[date] | None = None,
     list_size: int = DEFAULT_LIST_SIZE,
     max_listed: int | None = None,
     wording: Wording = SPANISH,
@@ -38,6 +47,7 @@ def daily_report(
     data but no entries they are empty. More than `max_listed` unavailable products are referred
     to instead of named.
     """
+    prices = month_prices(prices, days)
     movers = mover_lists(top_movers(month_pairs(prices), list_size), "end_date").select(
         F.col("end_date").alias("as_of"), *[movers_text(side).alias(side) for side in _SIDES]
     )

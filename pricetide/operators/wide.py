@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.dates import parse_iso_date
 from pricetide.functions.money import PRICE_LIMIT, to_amount, to_cents
 from pricetide.functions.text import quote_identifier
+from pricetide.operators.days import observed_days
 from pricetide.operators.observations import KEY, known
 
 ROW_COLUMNS = ("id", "fecha")
@@ -53,13 +54,13 @@ def to_long(wide: DataFrame) -> DataFrame:
 
 def to_wide(prices: DataFrame, products: Sequence[str]) -> DataFrame:
     """One row per date of the history: `fecha`, then the price of each of the products."""
-    chosen = F.when(F.col("product").isin(list(products)), F.col("product"))
-    return (
-        prices.select(F.col("price_date").alias("fecha"), chosen.alias("product"), "cents")
-        .groupBy("fecha")
+    columns = (
+        prices.where(F.col("product").isin(list(products)))
+        .groupBy(F.col("price_date").alias("fecha"))
         .pivot("product", list(products))
         .agg(F.max(to_amount("cents")))
     )
+    return observed_days(prices, "fecha").join(columns, "fecha", "left")
 
 
 def first_complete_runs(runs: DataFrame) -> DataFrame:

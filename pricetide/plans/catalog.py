@@ -30,7 +30,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
     files.ensure_catalog(shop.table("product_catalog"), warehouse)
     files.merge_catalog_edition(shop.table("catalog_lines"), warehouse)
-    return warehouse.catalog.read().withColumn("portion", F.col("portion").cast("double"))
+    merged = warehouse.catalog.read().drop("line_no")
+    return merged.withColumn("portion", F.col("portion").cast("double"))
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:

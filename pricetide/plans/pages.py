@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.functions.dates import on_days
 from pricetide.functions.money import to_amount
 from pricetide.jobs.ingest import extract_and_report
 from pricetide.models.locator import locate_prices
 from pricetide.operators import extraction
+from pricetide.operators.days import list_days
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 
@@ -44,7 +46,9 @@ def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_price_locator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices found by a model of where pages show them, as a fallback for changed markup."""
     shop = ShopData(spark, data_dir)
-    return locate_prices(shop.table("product_pages"), _extracted(shop), shop.prices())
+    pages = shop.table("product_pages")
+    prices = shop.prices().where(on_days("price_date", list_days(pages)))
+    return locate_prices(pages, _extracted(shop), prices)
 
 
 def _extracted(shop: ShopData) -> DataFrame:

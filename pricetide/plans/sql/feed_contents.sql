@@ -2,7 +2,8 @@
 WITH with_data AS (
     FROM daily_lists WHERE branch <> 'no_data'
 ), messages (as_of, place, kind, figure, movers) AS (
-    SELECT as_of, 1, 'no_data', NULL::DOUBLE, NULL::VARCHAR FROM daily_lists WHERE branch = 'no_data'
+    SELECT as_of, 1, 'no_data', NULL::DOUBLE, NULL::VARCHAR
+    FROM daily_lists WHERE branch = 'no_data'
     UNION ALL SELECT as_of, 2, 'new_month', NULL, NULL FROM with_data WHERE day(as_of) = 1
     UNION ALL SELECT as_of, 3, 'week_over_week', week_over_week_pct, NULL
               FROM weekly_report SEMI JOIN with_data USING (as_of)

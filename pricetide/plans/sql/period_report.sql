@@ -4,7 +4,8 @@ WITH lists AS (
            string_agg(entry, ', ' ORDER BY position) FILTER (side = 'top') AS top,
            string_agg(entry, ', ' ORDER BY position) FILTER (side = 'bottom') AS bottom
     FROM (
-        SELECT *, printf('%s%.2f%% para %s', chr(10), change_pct, replace(product, '_', ' ')) AS entry
+        SELECT *,
+               printf('%s%.2f%% para %s', chr(10), change_pct, replace(product, '_', ' ')) AS entry
         FROM period_movers WHERE change_pct <> 0
     )
     GROUP BY request_id

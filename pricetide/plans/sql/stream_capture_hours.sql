@@ -1,4 +1,4 @@
-SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start,
+SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour_start,
        count(*) AS n_captures, count(DISTINCT url) AS n_urls,
        count(*) FILTER (coalesce(html, '') = '') AS n_blank,
        sum(strlen(coalesce(html, '')))::BIGINT AS html_bytes

@@ -48,7 +48,10 @@ def repair_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = imported_warehouse(shop)
     history.repair_prices(shop.table("incoming_prices"), warehouse)
     return prices_from(history.REPAIR, warehouse, "replaced_cents", "seq").select(
-        *KEY, to_amount("replaced_cents").alias("old_price"), F.col("price").alias("new_price"), "seq"
+        *KEY,
+        to_amount("replaced_cents").alias("old_price"),
+        F.col("price").alias("new_price"),
+        "seq",
     )
 
 

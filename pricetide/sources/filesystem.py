@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -29,6 +32,33 @@ def has_whole_data(spark: SparkSession, path: str) -> bool:
     return len(filesystem.listStatus(location)) > 0
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but what an earlier Spark write left there."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.isDirectory(location):
+        return
+    _, written = _locate(spark, join(path, "{part-*,_*,.*}"))
+    if len(filesystem.globStatus(written) or ()) < len(filesystem.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not an export")
+
+
+def months_behind(spark: SparkSession, copy: str, source: str) -> list[date]:
+    """The months that `source` has written to since `copy` last did. Only file times are read.
+
+    Both are folders with a `month=YYYY-MM-DD` folder for each month.
+    """
+
+    def last_writes(path: str) -> dict[date, int]:
+        if not exists(spark, path):
+            return {}
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        month = F.regexp_extract("path", r"/month=([0-9-]+)/[^/]+\z", 1).try_cast("date")
+        return dict(files.groupBy(month).agg(F.max(F.unix_millis("modificationTime"))).collect())
+
+    copied, written = last_writes(copy), last_writes(source)
+    return sorted(month for month, time in written.items() if time >= copied.get(month, 0))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that did not exist, to be removed when the application ends."""
     filesystem, location = _locate(spark, path)

@@ -46,8 +46,8 @@ class Warehouse:
         )
         self.catalog = self._table(
             "catalog",
-            "name string, quantity_raw string, url string, pricing string, portion decimal(6,3),"
-            " action string",
+            "name string, line_no bigint, quantity_raw string, url string, pricing string,"
+            " portion decimal(6,3), action string",
             ["name"],
             ByHash("name"),
         )

@@ -34,8 +34,8 @@ def append_prices(
     """Store each key's first valid price. Invalid rows go to quarantine and block nothing."""
 
     def store(batch: DataFrame) -> None:
-        invalid = invalid_observations(batch).distinct()
-        warehouse.rejected_prices.insert_absent(invalid.withColumn("reason", F.lit("no_valid_price")))
+        invalid = invalid_observations(batch).withColumn("reason", F.lit("no_valid_price"))
+        warehouse.rejected_prices.insert_absent(invalid.distinct())
         add_prices(known(first_prices(batch)), INCOMING, warehouse)
 
     return start(incoming, store, warehouse, "append_prices", every)

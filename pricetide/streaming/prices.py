@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators.arrivals import current_prices, price_alerts
 from pricetide.operators.basket import month_to_date
-from pricetide.operators.days import days_depending_on, list_days, observed_days, with_month_starts
-from pricetide.operators.observations import day_prices
+from pricetide.operators.days import days_depending_on, list_days, with_month_starts
+from pricetide.operators.observations import day_prices, first_observations
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
@@ -31,10 +31,10 @@ def track_month_to_date(
     """
 
     def revise(batch: DataFrame) -> None:
-        warehouse.observation_log.insert_absent(batch)
-        days = with_month_starts(days_depending_on(list_days(batch)))
-        prices = day_prices(warehouse.observation_log.read(days))
-        warehouse.daily_figures.upsert(month_to_date(prices, observed_days(prices)))
+        warehouse.observation_log.insert_absent(first_observations(batch))
+        affected = days_depending_on(list_days(batch))
+        logged = warehouse.observation_log.read(with_month_starts(affected))
+        warehouse.daily_figures.upsert(month_to_date(day_prices(logged), list_days(logged)))
 
     return start(observations, revise, warehouse, "month_to_date", every)
 

@@ -15,7 +15,17 @@ import pyarrow.parquet as pq
 from pricetide.sources.shop import SCHEMAS
 from tests.support import INPUT_TABLES, arrow_table
 
-ODD_NAMES = ["", " padded ", 'say_"hi",_ok', "two\nlines", "back\\slash", "<b>&amp;", "🍞", "ｚ", "Kiwi"]
+ODD_NAMES = [
+    "",
+    " padded ",
+    'say_"hi",_ok',
+    "two\nlines",
+    "back\\slash",
+    "<b>&amp;",
+    "🍞",
+    "ｚ",
+    "Kiwi",
+]
 ODD_PRICES = [1.005, -2.675, 0.004, 1e9, -1e9, 1e9 + 0.01, inf, nan, None, 0.0, 0.01, 7.125, 8.0]
 
 _DAYS = ["2020-01-01", "2020-01-06", "2020-01-12", "2020-01-31", "2021-01-01", "2021-01-26"]
@@ -47,7 +57,10 @@ def _extra_rows() -> dict[str, list[tuple]]:
             ("2021-01-28", _URL + "/é", None, _NOON + pause + timedelta(microseconds=1)),
         ],
         "product_catalog": [
-            *[(name, "-", _URL, ("kilo", "unidad")[n % 2], 999) for n, name in enumerate(ODD_NAMES)],
+            *[
+                (name, "-", _URL, ("kilo", "unidad")[n % 2], 999)
+                for n, name in enumerate(ODD_NAMES)
+            ],
             ("No address", None, None, "kilo", None),
             (None, None, None, None, None),
         ],

@@ -85,6 +85,7 @@ def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order, with doubles equal to nine digits."""
     assert _signature(actual) == _signature(expected)
+    actual = actual.cast(expected.schema)
     assert actual.num_rows == expected.num_rows
     got, wanted = (_in_order(zip(*table.to_pydict().values())) for table in (actual, expected))
     for row, wanted_row in zip(got, wanted, strict=True):

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.operators import basket, indexes, movers, reports, weeks
-from pricetide.operators.days import day_table
 from pricetide.operators.observations import day_prices
 from pricetide.operators.wording import SPANISH, Wording
 from tests.support import day, frame, prices_of, rows_of, shop_table
@@ -31,7 +30,9 @@ TWO_DAYS = {
 
 
 def history(spark, days, table):
-    cells = [(d, name, cents) for name, row in table.items() for d, cents in zip(days, row, strict=True)]
+    cells = [
+        (d, name, cents) for name, row in table.items() for d, cents in zip(days, row, strict=True)
+    ]
     return prices_of(spark, [cell for cell in cells if cell[2] is not ABSENT])
 
 
@@ -79,7 +80,11 @@ def test_period_figures_and_statuses(spark, prices):
 def test_the_first_valid_observation_counts_in_any_row_order(spark):
     rows = [(3, "a", 9.0), (2, "a", 0.0), (1, "a", float("nan")), (4, "b", None), (5, "A", 1.0)]
     raw = shop_table(spark, "price_history", [(seq, FIRST, *rest) for seq, *rest in rows])
-    assert rows_of(day_prices(raw.repartition(3)), "product", "cents") == [("A", 100), ("a", 0), ("b", None)]
+    assert rows_of(day_prices(raw.repartition(3)), "product", "cents") == [
+        ("A", 100),
+        ("a", 0),
+        ("b", None),
+    ]
 
 
 @pytest.mark.parametrize("window_limit", ["1000", "1"], ids=["short lists", "long lists"])
@@ -133,7 +138,7 @@ def test_feed_follows_the_calendar_and_falls_back_on_empty_lists(two_weeks):
 
 
 def test_digest_shows_every_list_and_no_name_becomes_markup(spark, prices):
-    report = reports.daily_report(prices, day_table(spark, [day("2024-01-02"), day(MIDDLE)]), 2)
+    report = reports.daily_report(prices, [day("2024-01-02"), day(MIDDLE)], list_size=2)
     ledger = shop_table(spark, "sent_ledger", [(MIDDLE, "feed")] * 2 + [("2024-01-02", "chat")])
     (_, notice), (_, html) = rows_of(reports.html_digest(report, ledger), "as_of", "html")
     assert SPANISH.feed_pending in notice and "<h2>" not in notice
@@ -145,7 +150,7 @@ def test_digest_shows_every_list_and_no_name_becomes_markup(spark, prices):
 
 def test_wording_and_the_longest_name_list_can_be_chosen(spark, prices):
     wording = Wording(month_to_date="{change} by day {day}", too_many="see attachment")
-    report = reports.daily_report(prices, day_table(spark, [day(MIDDLE)]), max_listed=0, wording=wording)
+    report = reports.daily_report(prices, [day(MIDDLE)], max_listed=0, wording=wording)
     assert rows_of(report, "headline", "unavailable", "n_unavailable") == [
         ("7.33% by day 15", "see attachment", 1)
     ]
@@ -153,7 +158,9 @@ def test_wording_and_the_longest_name_list_can_be_chosen(spark, prices):
 
 def test_fixed_effects_equal_a_direct_least_squares_fit(spark):
     pick = random.Random(4)
-    cells = [(d, p, pick.randint(50, 500)) for d in range(8) for p in range(12) if pick.random() < 0.6]
+    cells = [
+        (d, p, pick.randint(50, 500)) for d in range(8) for p in range(12) if pick.random() < 0.6
+    ]
     design = np.zeros((len(cells), 8 + 12))
     for row, (d, p, _) in enumerate(cells):
         design[row, [d, 8 + p]] = 1
@@ -162,12 +169,19 @@ def test_fixed_effects_equal_a_direct_least_squares_fit(spark):
     islands = [(-1, 0, 0), (-1, 1, None), (20, 99, 5), (21, 99, 6), (22, 0, -4)]
     rows = [(day(FIRST) + timedelta(days=d), f"p{p}", cents) for d, p, cents in cells + islands]
     index = rows_of(indexes.fixed_effects_index(prices_of(spark, rows)))
-    assert [row[2] for row in index[:8]] == pytest.approx(100 * np.exp(effects - effects[0]), rel=1e-10)
+    assert [row[2] for row in index[:8]] == pytest.approx(
+        100 * np.exp(effects - effects[0]), rel=1e-10
+    )
     assert [row[1:] for row in index[8:]] == [(1, None), (1, None)]
 
 
 def test_indexes_across_a_complete_change_of_products(spark):
-    rows = [(FIRST, "a", 100), ("2024-02-01", "a", 150), ("2024-03-01", "b", 7), ("2024-04-01", "a", 200)]
+    rows = [
+        (FIRST, "a", 100),
+        ("2024-02-01", "a", 150),
+        ("2024-03-01", "b", 7),
+        ("2024-04-01", "a", 200),
+    ]
     prices = prices_of(spark, rows)
     chained = rows_of(indexes.chained_index(prices), "price_date", "n_products", "index_value")
     assert [row[1:] for row in chained] == [(0, 100), (1, 150), (0, 150), (0, 150)]

@@ -33,7 +33,9 @@ def half_away(value: Fraction) -> int:
 def test_cents_follow_the_written_decimal(spark):
     pick = random.Random(1)
     prices = [pick.randint(-(10**n), 10**n) / 1000 for n in (3, 6, 12) for _ in range(400)]
-    expected = [int(Decimal(repr(p)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100) for p in prices]
+    expected = [
+        int(Decimal(repr(p)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100) for p in prices
+    ]
     assert evaluate(spark, money.to_cents(F.col("x")), "x double", prices) == expected
 
 
@@ -61,17 +63,24 @@ def test_shop_amounts(spark):
 def test_changes_and_midpoints_are_rounded_exactly(spark):
     pick = random.Random(2)
     pairs = [(800, 801), (800, 799), (-800, 801), (10**17, 10**17 + 5 * 10**12), (1, -(10**11))]
-    pairs += [(pick.choice([-1, 1]) * pick.randint(1, 400), pick.randint(-400, 400)) for _ in range(500)]
+    pairs += [
+        (pick.choice([-1, 1]) * pick.randint(1, 400), pick.randint(-400, 400)) for _ in range(500)
+    ]
     both = F.array(money.percent_change("a", "b"), money.midpoint_cents("a", "b"))
     assert evaluate(spark, both, "a bigint, b bigint", [*pairs, (0, 5)]) == [
-        *[[half_away(Fraction(b - a, a) * 10_000) / 100, half_away(Fraction(a + b, 2))] for a, b in pairs],
+        *[
+            [half_away(Fraction(b - a, a) * 10_000) / 100, half_away(Fraction(a + b, 2))]
+            for a, b in pairs
+        ],
         [None, 3],
     ]
 
 
 def test_ratio_keys_separate_what_one_double_cannot(spark):
     top = 10**11
-    pairs = [(a, b) for a in (top, top - 1, top - 2, -top, 3, -7) for b in (top - 1, top - 2, 1, -1)]
+    pairs = [
+        (a, b) for a in (top, top - 1, top - 2, -top, 3, -7) for b in (top - 1, top - 2, 1, -1)
+    ]
     keys = evaluate(spark, F.struct(*money.ratio_sort_keys("a", "b")), "a bigint, b bigint", pairs)
     ratios = [Fraction(b, a) for a, b in pairs]
     assert len(set(map(float, ratios))) < len(set(ratios))
@@ -82,7 +91,9 @@ def test_ratio_keys_separate_what_one_double_cannot(spark):
 def test_calendar_matches_python_over_leap_years_and_week_53(spark):
     days = [day("2019-12-20") + timedelta(days=n) for n in range(1900)]
     monday = dates.numbered_week_start(F.year("x"), dates.numbered_week("x"))
-    facts = F.struct(dates.numbered_week("x"), dates.iso_week("x", 1), dates.is_month_end("x"), monday)
+    facts = F.struct(
+        dates.numbered_week("x"), dates.iso_week("x", 1), dates.is_month_end("x"), monday
+    )
     assert [tuple(row) for row in evaluate(spark, facts, "x date", days)] == [
         (
             int(d.strftime("%W")),
@@ -117,16 +128,24 @@ def test_hours_and_days_are_utc_in_any_session_time_zone(spark, configure):
 
 def test_fields_come_back_as_a_csv_writer_wrote_them(spark):
     pick = random.Random(3)
-    records = [["".join(pick.choices('a; "ñ\\', k=pick.randrange(5))) for _ in range(3)] for _ in range(300)]
+    records = [
+        ["".join(pick.choices('a; "ñ\\', k=pick.randrange(5))) for _ in range(3)]
+        for _ in range(300)
+    ]
     records.append(['"' * 20_000, "x;" * 20_000, ""])
     written = io.StringIO()
     csv.writer(written, delimiter=";").writerows(records)
-    split = evaluate(spark, split_fields(F.col("x"), ";", 3), "x string", written.getvalue().splitlines())
+    split = evaluate(
+        spark, split_fields(F.col("x"), ";", 3), "x string", written.getvalue().splitlines()
+    )
     assert split == [[field or None for field in record] for record in records]
 
 
 def test_broken_quoting_and_wrong_field_counts_are_refused(spark):
-    expected = {'a"b,c': ['a"b', "c"], **dict.fromkeys(['"a,b', '"a"x,b', '"a"",b', "a", "a,b,", '"a,b"'])}
+    expected = {
+        'a"b,c': ['a"b', "c"],
+        **dict.fromkeys(['"a,b', '"a"x,b', '"a"",b', "a", "a,b,", '"a,b"']),
+    }
     assert_maps(spark, lambda x: split_fields(x, ",", 2), "string", expected)
 
 

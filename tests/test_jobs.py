@@ -11,12 +11,12 @@ from pathlib import Path
 import pytest
 
 from pricetide import cli
-from pricetide.jobs import daily, exports, files, history, ingest, outbox
+from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox
 from pricetide.sources import csv_files
 from pricetide.sources.keyed_table import KeyedTable
 from pricetide.sources.shop import SCHEMAS, ShopData
 from pricetide.sources.snapshots import read_snapshots
-from tests.support import day, frame, product_page, rows_of, shop_table, write_table
+from tests.support import day, frame, prices_of, product_page, rows_of, shop_table, write_table
 
 FIRST, SECOND, THIRD = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")
 NOW = datetime(2024, 1, 3)
@@ -26,9 +26,14 @@ RUNS = "id bigint, fecha date, arroz double, yerba double"
 @pytest.fixture
 def shop(spark, tmp_path) -> ShopData:
     tables = {
-        "price_history": [(1, FIRST, "arroz", 100.0), (2, FIRST, "arroz", 5.0), (3, FIRST, "yerba", 0.0)],
+        "price_history": [
+            (1, FIRST, "arroz", 100.0),
+            (2, FIRST, "arroz", 5.0),
+            (3, FIRST, "yerba", 0.0),
+        ],
         "product_catalog": [
-            (n, name, "-", name.lower(), "kilo", 1) for n, name in enumerate(["Arroz", "Yerba", "Sal"])
+            (n, name, "-", name.lower(), "kilo", 1)
+            for n, name in enumerate(["Arroz", "Yerba", "Sal"])
         ],
         "product_pages": [
             (1, SECOND, "arroz", product_page("$110"), NOW),
@@ -93,8 +98,35 @@ def test_daily_run_resumes_after_a_stop_and_can_be_repeated(spark, shop, warehou
     assert rows_of(snapshots.groupBy("snapshot_date").count()) == [(FIRST, 3), (SECOND, 5)]
 
 
+def test_the_long_export_rewrites_only_months_that_changed(spark, warehouse):
+    folder = Path(warehouse.path(exports.LONG_EXPORT))
+
+    def add_and_export(*rows):
+        history.add_prices(prices_of(spark, list(rows)), history.PAGE, warehouse)
+        exports.export_stored_history(warehouse, ["a"])
+        return sorted(folder.glob("month=2023-12-01/part-*"))
+
+    december = add_and_export(("2023-12-31", "a", 100), (FIRST, "a", 200))
+    assert december and add_and_export((SECOND, "a", 300)) == december
+    assert rows_of(csv_files.read_long_csv(spark, str(folder)), "price") == [(1,), (2,), (3,)]
+
+
+def test_refreshing_restates_figures_and_adds_new_days(spark, warehouse):
+    def add_and_refresh(*rows):
+        history.add_prices(prices_of(spark, list(rows)), history.PAGE, warehouse)
+        return rows_of(figures.refresh_figures(warehouse), "as_of", "old_status", "new_change_pct")
+
+    assert add_and_refresh((SECOND, "a", 110)) == []
+    assert add_and_refresh((FIRST, "a", 100), (THIRD, "a", 120)) == [(SECOND, "missing_day", 10)]
+    assert rows_of(warehouse.daily_figures.read(), "change_pct") == [(0,), (10,), (20,)]
+
+
 def test_an_extracted_batch_with_a_missing_price_is_refused(spark, warehouse):
-    batch = frame(spark, [(FIRST, "a", None, "ok")], "price_date date, product string, cents bigint, status string")
+    batch = frame(
+        spark,
+        [(FIRST, "a", None, "ok")],
+        "price_date date, product string, cents bigint, status string",
+    )
     with pytest.raises(ingest.IncompleteBatchError, match="2024-01-01"):
         ingest.store_extracted(batch, warehouse)
     assert not warehouse.history.is_written()
@@ -106,7 +138,9 @@ def test_loading_and_repairing_twice_changes_nothing(shop, warehouse):
     for _ in range(2):
         history.load_prices(incoming, warehouse)
         history.repair_prices(incoming, warehouse)
-    stored = rows_of(warehouse.history.read(), "price_date", "product", "cents", "source", "replaced_cents")
+    stored = rows_of(
+        warehouse.history.read(), "price_date", "product", "cents", "source", "replaced_cents"
+    )
     assert stored == [
         (FIRST, "arroz", 10_000, "import", None),
         (FIRST, "yerba", 900, "repair", 0),
@@ -126,9 +160,11 @@ def test_batches_are_staged_or_quarantined_whole(shop, warehouse):
     assert rows_of(warehouse.rejected_prices.read(), "reason") == [("incomplete_batch",)] * 2
 
 
-def test_merging_an_edition_again_leaves_the_catalog_as_it_is(command, warehouse, tmp_path):
+def test_merging_an_edition_again_leaves_the_catalog_as_it_is(command, shop, warehouse, tmp_path):
     edition = tmp_path / "edition.csv"
-    edition.write_bytes("Arroz;-;arroz;kilo;1.0\r\nYerba;;yerba;kilo;1\r\nTé;-;t;unidad;2\r\nx;y\r\n".encode())
+    edition.write_bytes(
+        "Arroz;-;arroz;kilo;1.0\r\nYerba;;yerba;kilo;1\r\nTé;-;t;unidad;2\r\nx;y\r\n".encode()
+    )
     for _ in range(2):
         command("merge-catalog", "--path", str(edition))
         assert rows_of(warehouse.catalog.read(), "name", "quantity_raw", "action") == [
@@ -138,10 +174,14 @@ def test_merging_an_edition_again_leaves_the_catalog_as_it_is(command, warehouse
             ("Yerba", None, "updated"),
         ]
     assert rows_of(warehouse.rejected_lines.read().drop("file_name")) == [(4, "x;y", "bad_fields")]
+    tracked = files.current_products(shop, warehouse)
+    assert rows_of(tracked, "product") == [("arroz",), ("té",), ("yerba",)]
 
 
 def test_a_retired_product_can_come_back(spark, warehouse):
-    warehouse.catalog.insert_absent(frame(spark, [("Sal", "retired")], "name string, action string"))
+    warehouse.catalog.insert_absent(
+        frame(spark, [("Sal", "retired")], "name string, action string")
+    )
     files.merge_catalog_edition(shop_table(spark, "catalog_lines", [(1, "Sal;;;;")]), warehouse)
     assert rows_of(warehouse.catalog.read(), "name", "action") == [("Sal", "inserted")]
 
@@ -158,15 +198,22 @@ def test_restoring_from_files_takes_the_newest_undamaged_price(command, warehous
     for _ in range(2):
         command("restore", "--path", str(folder))
     restored = warehouse.history.read().where("source = 'backup'")
-    assert rows_of(restored, "product", "cents", "snapshot_date") == [("sal", 300, THIRD), ("té", 200, SECOND)]
-    assert rows_of(warehouse.rejected_lines.read(), "line", "reason") == [("2024-01-02,té,dos", "bad_price")]
+    assert rows_of(restored, "product", "cents", "snapshot_date") == [
+        ("sal", 300, THIRD),
+        ("té", 200, SECOND),
+    ]
+    assert rows_of(warehouse.rejected_lines.read(), "line", "reason") == [
+        ("2024-01-02,té,dos", "bad_price")
+    ]
     assert {file.name: file.read_bytes().decode() for file in folder.iterdir()} == backups
 
 
 def test_wide_file_wins_and_survives_a_replacement_that_is_cut_short(spark, warehouse, monkeypatch):
     wide_file = Path(warehouse.path(exports.WIDE_FILE))
     wide_file.parent.mkdir(parents=True)
-    wide_file.write_text("id,fecha,sal,arroz\n1,2024-01-01,nan,1\n1,2024-01-01 00:00,,1\n2,ayer,2,2\n")
+    wide_file.write_text(
+        "id,fecha,sal,arroz\n1,2024-01-01,nan,1\n1,2024-01-01 00:00,,1\n2,ayer,2,2\n"
+    )
     runs = frame(spark, [(1, FIRST, 9.0, 9.0), (2, SECOND, 3.0, 0.0)], RUNS)
     write = csv_files.write_wide_csv
 

@@ -57,7 +57,9 @@ def test_group_aggregates_equal_a_window(skewed):
 
 def test_sliced_ranking_equals_a_window(skewed):
     rows, group = skewed.dropna(), Window.partitionBy("key")
-    expected = rows.select("id", F.row_number().over(group.orderBy(F.desc("id"))), F.count("*").over(group))
+    expected = rows.select(
+        "id", F.row_number().over(group.orderBy(F.desc("id"))), F.count("*").over(group)
+    )
     ranked = rank_within(rows, ["key"], [F.desc("id")])
     assert rows_of(ranked, "id", "position", "group_size") == rows_of(expected)
 

@@ -30,7 +30,9 @@ def database_url():
     return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
 
-@pytest.mark.parametrize("layout", [ByMonth("price_date"), ByDay("price_date"), ByHash("product", 2)])
+@pytest.mark.parametrize(
+    "layout", [ByMonth("price_date"), ByDay("price_date"), ByHash("product", 2)]
+)
 def test_inserts_keep_stored_rows_and_upserts_replace_them(spark, tmp_path, layout):
     table = KeyedTable(spark, str(tmp_path / "t"), PRICES, ["price_date", "product"], layout)
     assert table.read().isEmpty()
@@ -56,7 +58,9 @@ def test_reading_one_day_prunes_folders_and_files(spark, warehouse):
 
 def test_a_snapshot_replaces_only_itself_and_only_when_it_succeeds(spark, tmp_path):
     def raw(price):
-        return shop_table(spark, "price_history", [(1, "2024-01-30", "a", price), (2, JAN, "a", None)])
+        return shop_table(
+            spark, "price_history", [(1, "2024-01-30", "a", price), (2, JAN, "a", None)]
+        )
 
     path = str(tmp_path / "snapshots")
     snapshots.write_snapshot(raw(1.0), JAN, path)
@@ -81,7 +85,16 @@ def test_long_csv_keeps_names_and_tells_null_from_zero(spark, tmp_path):
     assert rows_of(csv_files.read_long_csv(spark, str(path))) == sorted(
         (date, name, cents and cents / 100) for date, name, cents in rows
     )
-    assert all(part.read_bytes().startswith(b"fecha,producto,precio\n") for part in path.glob("part-*"))
+    assert all(
+        part.read_bytes().startswith(b"fecha,producto,precio\n") for part in path.glob("part-*")
+    )
+
+
+def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        csv_files.export_prices(prices_of(spark, []), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_pivot_export_and_unpivot_restore_a_dense_history(spark, tmp_path):
@@ -90,8 +103,12 @@ def test_pivot_export_and_unpivot_restore_a_dense_history(spark, tmp_path):
     path = tmp_path / "wide.csv"
     csv_files.write_wide_csv(wide.to_wide(prices_of(spark, rows), products), str(path))
     cells = wide.to_long(csv_files.read_wide_csv(spark, str(path))[0])
-    assert rows_of(cells, "price_date", "product", "price") == sorted((d, p, c / 100) for d, p, c in rows)
-    lines = [line for part in sorted(path.glob("part-*")) for line in part.read_text().splitlines()[1:]]
+    assert rows_of(cells, "price_date", "product", "price") == sorted(
+        (d, p, c / 100) for d, p, c in rows
+    )
+    lines = [
+        line for part in sorted(path.glob("part-*")) for line in part.read_text().splitlines()[1:]
+    ]
     assert [line[:10] for line in lines] == [str(JAN), str(FEB)]
 
 
@@ -110,7 +127,10 @@ def test_numbered_lines_keep_their_numbers_and_tabs(spark, tmp_path):
     (tmp_path / "x.csv").mkdir()
     (tmp_path / "x.csv" / "part-0").write_bytes(b"     7\ta\tb\r\n2\t\n")
     found = rows_of(text_files.read_numbered_lines(spark, str(tmp_path)))
-    assert [(n, Path(file).name, line) for n, file, line in found] == [(2, "x.csv", ""), (7, "x.csv", "a\tb\r")]
+    assert [(n, Path(file).name, line) for n, file, line in found] == [
+        (2, "x.csv", ""),
+        (7, "x.csv", "a\tb\r"),
+    ]
 
 
 def test_saved_pages_are_read_whole(spark, tmp_path):
@@ -124,7 +144,9 @@ def test_saved_pages_are_read_whole(spark, tmp_path):
 
 def test_a_wide_table_keeps_the_first_complete_run_of_a_date(spark, warehouse, database_url):
     runs = frame(spark, [(1, JAN, 1.0, None), (2, JAN, 0.0, 2.0), (3, JAN, 3.0, 3.0)], RUNS)
-    later = frame(spark, [(0, JAN, 9.0, 9.0), (4, FEB, float("nan"), 4.0), (5, FEB, 5.0, 5.0)], RUNS)
+    later = frame(
+        spark, [(0, JAN, 9.0, 9.0), (4, FEB, float("nan"), 4.0), (5, FEB, 5.0, 5.0)], RUNS
+    )
     in_database = DatabaseTable(spark, database_url, "runs", ["fecha"])
     for table in (warehouse.wide_history(wide.product_columns(runs)), in_database):
         publishing.store_wide_runs(runs, table)

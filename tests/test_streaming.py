@@ -21,11 +21,15 @@ from tests.support import assert_same_table, data_dir, sql_engine
 
 # Per stream: its input table, whether that may arrive out of order, and how to start it.
 STREAMS = {
-    "pages": ("product_pages", False, lambda s, w, shop: loading.ingest_pages(s, shop.tracked(), w)),
+    "pages": (
+        "product_pages", False, lambda s, w, shop: loading.ingest_pages(s, shop.tracked(), w)
+    ),
     "prices": ("incoming_prices", False, lambda s, w, _: loading.append_prices(s, w)),
     "current": ("incoming_prices", True, lambda s, w, _: prices.track_current_prices(s, w)),
     "figures": ("price_history", True, lambda s, w, _: prices.track_month_to_date(s, w)),
-    "alerts": ("incoming_prices", True, lambda s, w, shop: prices.raise_alerts(s, shop.prices(), w)),
+    "alerts": (
+        "incoming_prices", True, lambda s, w, shop: prices.raise_alerts(s, shop.prices(), w)
+    ),
     "scraper": ("product_pages", True, lambda s, w, _: scraper.monitor_captures(s, w)),
 }
 
