@@ -23,7 +23,7 @@ def capture_facts(pages: DataFrame) -> DataFrame:
 
 def capture_hours(captures: DataFrame) -> DataFrame:
     """Per UTC hour: captures, distinct addresses, blank answers and bytes."""
-    return captures.groupBy("fetch_day", dates.utc_hour("fetched_at").alias("hour_start")).agg(
+    return captures.groupBy(dates.utc_hour("fetched_at").alias("hour_start")).agg(
         F.count("*").alias("n_captures"),
         F.count_distinct("url").alias("n_urls"),
         F.count_if(F.col("html_bytes") == 0).alias("n_blank"),

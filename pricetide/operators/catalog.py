@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.delimited import split_fields
+from pricetide.functions.evaluation import once
 from pricetide.functions.text import display_name, product_key
-from pricetide.operators.skew import salted_join
+from pricetide.operators.skew import lookup, salted_join
 
 # The catalog's words for a product priced per measure and per item.
 PER_MEASURE = "kilo"
@@ -37,7 +38,7 @@ def parse_catalog(lines: DataFrame, header: str = CATALOG_HEADER) -> DataFrame:
     values = zip(["name", *VALUES], [*texts, portion.try_cast("decimal(6,3)")], strict=True)
     return (
         lines.where(~text.isin("", header))
-        .withColumn("fields", split_fields(text, ";", 5))
+        .withColumn("fields", once(split_fields(text, ";", 5)))
         .withColumn("status", status)
         .select(
             *lines.columns,
@@ -49,7 +50,8 @@ def parse_catalog(lines: DataFrame, header: str = CATALOG_HEADER) -> DataFrame:
 
 def keyed_lines(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add each line's `product` key, after one alias replacement, and whether it was `repaired`."""
-    return catalog.join(aliases, F.col("name") == F.col("raw_name"), "left").select(
+    repairs = aliases.withColumnRenamed("raw_name", "name")
+    return lookup(catalog, repairs, "name", spread_by="line_no").select(
         *catalog.columns,
         product_key(F.coalesce("fixed_name", "name")).alias("product"),
         F.isnotnull("fixed_name").alias("repaired"),

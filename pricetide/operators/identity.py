@@ -17,24 +17,21 @@ def resolve_aliases(aliases: DataFrame) -> DataFrame:
     """The `final_name` at the end of each alias chain and its `hops`, or the status `loop`.
 
     Every pass joins the chains to themselves and so doubles their reach. Finite chains come in
-    every length up to the longest, so once a pass finishes none, only loops remain. Both sides of
-    the join are plain tables, which lets adaptive execution split a name that many chains reach.
+    every length up to the longest, so once a pass finishes none, only loops remain.
     """
+    chains = aliases.select("raw_name", F.col("fixed_name").alias("target"), F.lit(1).alias("hops"))
     continued = aliases.select(F.col("raw_name").alias("target"), F.lit(True).alias("open"))
-    chains = materialize(
-        aliases.withColumnRenamed("fixed_name", "target")
-        .join(continued, "target", "left")
-        .select("raw_name", "target", F.lit(1).alias("hops"), F.isnotnull("open").alias("open"))
-    )
+    chains = materialize(lookup(chains, continued, "target", "raw_name").fillna(False, ["open"]))
     n_before, n_open = None, chains.where("open").count()
     while n_open and n_open != n_before:
-        onward = chains.toDF("via", "next_target", "next_hops", "next_open")
+        rest = F.struct("target", "hops", "open").alias("rest")
+        onward = chains.select(F.col("raw_name").alias("target"), rest)
         chains = materialize(
-            chains.join(onward, F.col("target") == F.col("via"), "left").select(
+            lookup(chains, onward, "target", spread_by="raw_name").select(
                 "raw_name",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-                F.coalesce("next_open", F.lit(False)).alias("open"),
+                F.coalesce("rest.target", "target").alias("target"),
+                (F.col("hops") + F.coalesce("rest.hops", F.lit(0))).alias("hops"),
+                F.coalesce("rest.open", F.lit(False)).alias("open"),
             )
         )
         n_before, n_open = n_open, chains.where("open").count()

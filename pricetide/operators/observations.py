@@ -17,7 +17,9 @@ def first_prices(observations: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     valid_seq = F.when(is_valid(price), F.col("seq"))
-    return observations.groupBy(*KEY).agg(
+    # Joins would infer this filter for some uses only. With it, all uses share one shuffle.
+    keyed = observations.where(F.isnotnull("price_date") & F.isnotnull("product"))
+    return keyed.groupBy(*KEY).agg(
         F.min_by(to_cents(price), valid_seq).alias("cents"),
         F.min(valid_seq).alias("seq"),
         F.count("*").alias("n_rows"),

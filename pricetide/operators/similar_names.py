@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.evaluation import once
 from pricetide.scratch import materialize
 from pricetide.session import shuffle_width
 
@@ -34,12 +35,8 @@ def similar_names(products: DataFrame, crowded_above: int = 32) -> DataFrame:
     crowded = F.col("count") > crowded_above
     recut = _deletion_keys(_spread(members.where(crowded).select("product")))
     candidates = _bucket_mates(members.where(~crowded)).unionByName(_bucket_mates(recut))
-    # Two names can meet in many buckets. Written out, each pair is measured only once.
-    return (
-        materialize(candidates.distinct())
-        .withColumn("distance", F.levenshtein("product_a", "product_b", MAX_DISTANCE))
-        .where(F.col("distance") > 0)
-    )
+    distance = once(F.levenshtein("product_a", "product_b", MAX_DISTANCE))
+    return candidates.distinct().withColumn("distance", distance).where(F.col("distance") > 0)
 
 
 def _spread(names: DataFrame) -> DataFrame:

@@ -24,7 +24,12 @@ def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` in which none is.
 
@@ -33,7 +38,7 @@ def salted_join(
     """
     salted = with_salt(rows, spread_by)
     copies = table.join(salted.select(key, SALT).distinct(), key)
-    return salted.join(copies, [key, SALT], how).drop(SALT)
+    return salted.join(copies, [key, SALT, *also_on], how).drop(SALT)
 
 
 def lookup(

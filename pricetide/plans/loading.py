@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.money import to_amount
 from pricetide.jobs import daily, history, ingest
 from pricetide.operators import observations
+from pricetide.operators.days import last_day
 from pricetide.operators.observations import KEY
 from pricetide.plans.trial import imported_warehouse, latest_date, prices_from
 from pricetide.sources.shop import ShopData
@@ -45,7 +46,7 @@ def append_prices(spark: SparkSession, data_dir: str, run_date: date | None = No
     """Add one day's incoming prices, by default the latest day's, to the stored history."""
     shop = ShopData(spark, data_dir)
     warehouse, incoming = imported_warehouse(shop), shop.table("incoming_prices")
-    run_date = run_date or latest_date(incoming)
+    run_date = run_date or last_day(incoming)
     history.load_prices(incoming, warehouse, run_date)
     return _stored_day(warehouse, run_date)
 
@@ -82,8 +83,8 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date | None = None)
     return daily.daily_run(shop, Warehouse.scratch(spark), run_date, shop.wide_products())
 
 
-def _stored_day(warehouse: Warehouse, day: date) -> DataFrame:
+def _stored_day(warehouse: Warehouse, day: date | None) -> DataFrame:
     origin = F.when(F.col("source") == history.IMPORTED, "stored").otherwise("added")
-    return warehouse.history.read([day]).select(
+    return warehouse.history.read([day] if day else []).select(
         *KEY, to_amount("cents").alias("price"), origin.alias("origin")
     )

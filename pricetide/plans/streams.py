@@ -51,7 +51,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_capture_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the scraper hour by hour: pages, addresses, blank answers and volume."""
-    return _monitored(spark, data_dir).capture_hours.read().drop("fetch_day")
+    return _monitored(spark, data_dir).capture_hours.read()
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

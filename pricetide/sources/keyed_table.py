@@ -1,8 +1,8 @@
 """Parquet tables with a key, written so that repeating a write changes nothing.
 
 Plain Parquet has no MERGE. An insert is therefore an anti-join and an append, and an update
-replaces the partitions that it touches. Spark commits both only when all tasks have succeeded,
-so a lost executor leaves no trace. A table must have one writer at a time.
+replaces the folders that it touches. Spark commits both only when all tasks have succeeded, so a
+lost executor leaves no trace. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Protocol
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,94 +19,26 @@ from pyspark.sql.types import StructField, StructType
 
 from pricetide.functions import dates
 from pricetide.functions.text import quote_identifier
+from pricetide.operators.days import list_days
 from pricetide.scratch import cached
 from pricetide.sources import filesystem
 
 
-class Layout(Protocol):
-    """How a table's rows are divided into slots, and the slots into folders."""
-
-    folder_name: str
-
-    def slot(self) -> Column:
-        """The finest unit that a reader can ask for. There must be few of them."""
-
-    def folder(self) -> Column:
-        """The partition in which a row lies."""
-
-    def folders_of(self, slots: Collection) -> Column:
-        """A filter for the whole partitions that hold these slots."""
-
-    def rows_of(self, slots: Collection) -> Column:
-        """A filter for exactly these slots."""
-
-
-@dataclass(frozen=True)
-class ByMonth:
-    """A folder per month, in which rows are clustered by day so that files can be skipped."""
-
-    column: str
-    folder_name = "month"
-
-    def slot(self) -> Column:
-        return F.col(self.column)
-
-    def folder(self) -> Column:
-        return dates.month_start(self.column)
-
-    def folders_of(self, slots: Collection[date]) -> Column:
-        return dates.on_days(self.folder_name, (day.replace(day=1) for day in slots))
-
-    def rows_of(self, slots: Collection[date]) -> Column:
-        return self.folders_of(slots) & dates.on_days(self.column, slots)
-
-
-class ByDay(ByMonth):
-    """A folder per day, for tables whose days are replaced one at a time."""
-
-    folder_name = "day"
-
-    def folder(self) -> Column:
-        return self.slot()
-
-    def folders_of(self, slots: Collection[date]) -> Column:
-        return dates.on_days(self.folder_name, slots)
-
-
-@dataclass(frozen=True)
-class ByHash:
-    """A fixed number of folders, chosen by a hash, for tables without a date."""
-
-    column: str
-    buckets: int = 16
-    folder_name = "bucket"
-
-    def slot(self) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("int")
-
-    def folder(self) -> Column:
-        return self.slot()
-
-    def folders_of(self, slots: Collection[int]) -> Column:
-        return F.col(self.folder_name).isin(list(slots))
-
-    def rows_of(self, slots: Collection[int]) -> Column:
-        return self.folders_of(slots)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `key`. It is created by its first write and empty until then.
 
-    Written rows must be unique by key, and a key must always fall into the same slot of the
-    layout. Columns that they lack are stored as null.
+    Written rows must be unique by key; columns that they lack are stored as null. A table that is
+    `dated_by` a column, which the key must determine, has a folder per month or per day and files
+    clustered by day. Reads and writes of some days then leave the others untouched.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     key: Sequence[str]
-    layout: Layout
+    dated_by: str | None = None
+    folder_per: Literal["month", "day"] = "month"
 
     @cached_property
     def schema(self) -> StructType:
@@ -117,9 +49,10 @@ class KeyedTable:
         """Whether an insert has ever run to its end."""
         return filesystem.is_complete(self.spark, self.path)
 
-    def read(self, slots: Collection | None = None) -> DataFrame:
-        """All rows, or those of the given days or buckets only."""
-        return self._scan(F.lit(True) if slots is None else self.layout.rows_of(slots))
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or in a dated table those of some days."""
+        rows = self._folders_holding(days)
+        return rows if days is None else rows.where(dates.on_days(self.dated_by, days))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. A stored row never changes."""
@@ -127,7 +60,7 @@ class KeyedTable:
             self._writer(rows).mode("append").save()
             return
         with cached(rows):
-            stored = self.read(self._slots(rows)).select(*self.key)
+            stored = self.read(self._days_of(rows)).select(*self.key)
             self._writer(rows.join(stored, list(self.key), "left_anti")).mode("append").save()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -136,27 +69,37 @@ class KeyedTable:
             self.insert_absent(rows)
             return
         with cached(rows):
-            neighbours = self._scan(self.layout.folders_of(self._slots(rows)))
+            neighbours = self._folders_holding(self._days_of(rows))
             kept = neighbours.join(rows.select(*self.key), list(self.key), "left_anti")
-            self.replace_partitions(kept.unionByName(self._conform(rows)))
+            self.replace_folders(kept.unionByName(self._conform(rows)))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_folders(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the folders in which they fall."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def _exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
-    def _slots(self, rows: DataFrame) -> list:
-        return [slot for (slot,) in rows.select(self.layout.slot()).distinct().collect()]
+    def _days_of(self, rows: DataFrame) -> list[date] | None:
+        return list_days(rows, self.dated_by) if self.dated_by else None
+
+    def _folder(self) -> tuple[str, Column]:
+        # An undated table has one folder too, since Spark stages a replacement only for folders.
+        if not self.dated_by:
+            return "part", F.lit("all")
+        day = F.col(self.dated_by)
+        return self.folder_per, dates.month_start(day) if self.folder_per == "month" else day
 
-    def _scan(self, wanted: Column) -> DataFrame:
-        nothing = self._conform(self.spark.range(0).limit(0).drop("id"))
+    def _folders_holding(self, days: Collection[date] | None) -> DataFrame:
         if not self._exists():
-            return nothing
-        folder = self.layout.folder_name
-        schema = nothing.withColumn(folder, self.layout.folder()).schema
-        return self.spark.read.schema(schema).parquet(self.path).where(wanted).drop(folder)
+            return self._conform(self.spark.range(0).limit(0).drop("id"))
+        name, _ = self._folder()
+        ddl = f"{self.ddl}, {name} {'date' if self.dated_by else 'string'}"
+        rows = self.spark.read.schema(ddl).parquet(self.path)
+        if days is not None:
+            firsts = [day.replace(day=1) for day in days] if self.folder_per == "month" else days
+            rows = rows.where(dates.on_days(name, firsts))
+        return rows.drop(name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -169,15 +112,8 @@ class KeyedTable:
         return rows.selectExpr(*map(typed, self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a slot's rows into few files, but splits a slot that is too large.
-        folder = self.layout.folder_name
-        return (
-            self._conform(rows)
-            .withColumn("_slot", self.layout.slot())
-            .hint("rebalance", "_slot")
-            .withColumn(folder, self.layout.folder())
-            .drop("_slot")
-            .write.format("parquet")
-            .partitionBy(folder)
-            .option("path", self.path)
-        )
+        # Rebalancing gathers a day's rows into few files, but splits a day that is too large.
+        clustering = [self.dated_by] if self.dated_by else []
+        name, folder = self._folder()
+        arranged = self._conform(rows).hint("rebalance", *clustering).withColumn(name, folder)
+        return arranged.write.format("parquet").partitionBy(name).option("path", self.path)

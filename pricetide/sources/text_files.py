@@ -25,13 +25,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The same from files whose lines start with their number and a tab, as `cat -n` writes them.
 
     Such files can be cut and shipped in any order, and need no numbering pass.
     """
     parts = F.split("value", "\t", limit=2)
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         parts[0].cast("long").alias("line_no"),
         _logical_file("_metadata.file_path"),
         parts[1].alias("line"),
@@ -59,4 +59,4 @@ def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def _logical_file(path: str) -> Column:
     """A folder of `part-` files, as Spark writes them, counts as one file."""
-    return F.regexp_replace(path, r"/part-[^/]*\z", "").alias("file_name")
+    return F.regexp_replace(path, r"/part-[0-9]{5}[^/]*\z", "").alias("file_name")

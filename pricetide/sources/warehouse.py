@@ -11,7 +11,9 @@ from pricetide.functions.text import quote_identifier
 from pricetide.operators.observations import KEY
 from pricetide.scratch import scratch_folder
 from pricetide.sources import filesystem
-from pricetide.sources.keyed_table import ByDay, ByHash, ByMonth, KeyedTable, Layout
+from pricetide.sources.keyed_table import KeyedTable
+
+_OBSERVATION = "seq bigint, price_date date, product string, price double"
 
 
 class Warehouse:
@@ -22,100 +24,98 @@ class Warehouse:
         self.root = str(root)
 
         # One price per date and product. The other columns say where it came from: `source` is
-        # the kind of input and `seq` the row in it; the rest apply to one kind each.
+        # the kind of input and `seq` the row in it; the rest apply to some kinds only.
         self.history = self._table(
             "history",
             "price_date date, product string, cents bigint, source string, seq bigint,"
             " n_rows bigint, status string, snapshot_date date, replaced_cents bigint",
-            KEY,
-            ByMonth("price_date"),
-        )
-
-        arrival = "seq bigint, price_date date, product string, price double, received_at timestamp"
-        self.accepted_prices = self._table(
-            "accepted_prices", arrival, ["seq"], ByMonth("price_date")
-        )
-        self.rejected_prices = self._table(
-            "quarantine/prices", f"{arrival}, reason string", ["seq"], ByMonth("price_date")
-        )
-        self.rejected_lines = self._table(
-            "quarantine/lines",
-            "file_name string, line_no bigint, line string, reason string",
-            ["file_name", "line_no", "line"],
-            ByHash("line", buckets=1),
+            key=KEY,
+            dated_by="price_date",
         )
         self.catalog = self._table(
             "catalog",
             "name string, line_no bigint, quantity_raw string, url string, pricing string,"
             " portion decimal(6,3), action string",
-            ["name"],
-            ByHash("name"),
+            key=["name"],
         )
         self.daily_figures = self._table(
             "daily_figures",
             "as_of date, status string, n_products bigint, start_total double, end_total double,"
             " change_pct double, midpoint double",
-            ["as_of"],
-            ByMonth("as_of"),
+            key=["as_of"],
+            dated_by="as_of",
         )
 
+        # Input that was checked, and either passed or was set aside.
+        self.accepted_prices = self._table(
+            "accepted_prices",
+            f"{_OBSERVATION}, received_at timestamp",
+            key=["seq"],
+            dated_by="price_date",
+        )
+        self.rejected_prices = self._table(
+            "quarantine/prices",
+            f"{_OBSERVATION}, received_at timestamp, reason string",
+            key=["seq"],
+            dated_by="price_date",
+        )
+        self.rejected_lines = self._table(
+            "quarantine/lines",
+            "file_name string, line_no bigint, line string, reason string",
+            key=["file_name", "line_no", "line"],
+        )
+
+        # Reports that wait for delivery, and the days that each channel has had.
         self.outbox = self._table(
             "outbox/messages",
             "channel string, as_of date, position int, kind string, figure double, movers string,"
             " text string",
-            ["channel", "as_of", "position"],
-            ByMonth("as_of"),
+            key=["channel", "as_of", "position"],
         )
         self.digests = self._table(
             "outbox/digests",
             "as_of date, month_name string, status string, n_products bigint, change_pct double,"
             " risers string, fallers string, risers_html string, fallers_html string,"
             " n_unavailable bigint, feed_pending boolean, html string",
-            ["as_of"],
-            ByMonth("as_of"),
-        )
-        self.ledger = self._table(
-            "ledger", "as_of date, channel string", ["as_of", "channel"], ByMonth("as_of")
+            key=["as_of"],
+            dated_by="as_of",
         )
+        self.ledger = self._table("ledger", "as_of date, channel string", key=["as_of", "channel"])
 
+        # What the streams remember and keep current.
         self.observation_log = self._table(
-            "observation_log",
-            "seq bigint, price_date date, product string, price double",
-            ["seq"],
-            ByMonth("price_date"),
+            "observation_log", _OBSERVATION, key=["seq"], dated_by="price_date"
         )
         self.current_prices = self._table(
             "current_prices",
             "product string, last_date date, available boolean, price double, price_date date",
-            ["product"],
-            ByHash("product"),
+            key=["product"],
         )
         self.alerts = self._table(
             "alerts",
-            "seq bigint, price_date date, product string, price double, base_date date,"
-            " base_price double, change_pct double",
-            ["seq"],
-            ByMonth("price_date"),
+            f"{_OBSERVATION}, base_date date, base_price double, change_pct double",
+            key=["seq"],
+            dated_by="price_date",
         )
         self.capture_log = self._table(
             "capture_log",
             "seq bigint, url string, fetched_at timestamp, fetch_day date, html_bytes bigint",
-            ["seq"],
-            ByMonth("fetch_day"),
+            key=["seq"],
+            dated_by="fetch_day",
         )
         self.capture_hours = self._table(
             "capture_hours",
-            "fetch_day date, hour_start timestamp, n_captures bigint, n_urls bigint,"
-            " n_blank bigint, html_bytes bigint",
-            ["hour_start"],
-            ByDay("fetch_day"),
+            "hour_start timestamp, n_captures bigint, n_urls bigint, n_blank bigint,"
+            " html_bytes bigint",
+            key=["hour_start"],
         )
         self.fetch_slots = self._table(
             "fetch_slots",
             "fetch_day date, url string, slot bigint, first_fetch timestamp, last_fetch timestamp,"
             " n_captures bigint",
-            ["url", "slot"],
-            ByDay("fetch_day"),
+            key=["url", "slot"],
+            dated_by="fetch_day",
+            folder_per="day",
         )
 
     @classmethod
@@ -134,14 +134,14 @@ class Warehouse:
     def wide_history(self, products: Sequence[str]) -> KeyedTable:
         """The table of one row per date and one price column for each of the products."""
         prices = "".join(f", {quote_identifier(product)} double" for product in products)
-        layout = ByHash("fecha", buckets=1)
-        return self._table("wide_history", f"id bigint, fecha date{prices}", ["fecha"], layout)
+        return self._table("wide_history", f"id bigint, fecha date{prices}", key=["fecha"])
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table as a whole, and return it as written."""
         path = self.path("derived", name)
+        filesystem.require_replaceable(self.spark, path)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _table(self, name: str, ddl: str, key: Sequence[str], layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), ddl, key, layout)
+    def _table(self, name: str, ddl: str, **layout) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), ddl, **layout)

@@ -26,7 +26,7 @@ def monitor_captures(
             days = list_days(arrived, "fetch_day")
             warehouse.capture_log.insert_absent(arrived)
         captures = warehouse.capture_log.read(days)
-        warehouse.capture_hours.replace_partitions(capture_hours(captures))
-        warehouse.fetch_slots.replace_partitions(fetch_slots(captures))
+        warehouse.capture_hours.upsert(capture_hours(captures))
+        warehouse.fetch_slots.replace_folders(fetch_slots(captures))
 
     return start(pages, recount, warehouse, "captures", every)

@@ -77,6 +77,7 @@ def _extra_rows() -> dict[str, list[tuple]]:
                 "two returns;1;u;kilo;1\r\r",
                 "too precise;1;u;kilo;1.2345",
                 "too many;1;u;kilo;1;",
+                "line\nfeed;1;u;kilo;1",
             )
         ],
         "backup_lines": [

@@ -11,7 +11,7 @@ from pricetide.jobs import history, publishing
 from pricetide.operators import wide
 from pricetide.sources import csv_files, snapshots, text_files
 from pricetide.sources.jdbc import DatabaseTable
-from pricetide.sources.keyed_table import ByDay, ByHash, ByMonth, KeyedTable
+from pricetide.sources.keyed_table import KeyedTable
 from tests.awkward_shop import ODD_NAMES
 from tests.support import day, frame, plan_of, prices_of, rows_of, shop_table
 
@@ -30,11 +30,9 @@ def database_url():
     return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
 
-@pytest.mark.parametrize(
-    "layout", [ByMonth("price_date"), ByDay("price_date"), ByHash("product", 2)]
-)
+@pytest.mark.parametrize("layout", [("price_date", "month"), ("price_date", "day"), ()])
 def test_inserts_keep_stored_rows_and_upserts_replace_them(spark, tmp_path, layout):
-    table = KeyedTable(spark, str(tmp_path / "t"), PRICES, ["price_date", "product"], layout)
+    table = KeyedTable(spark, str(tmp_path / "t"), PRICES, ["price_date", "product"], *layout)
     assert table.read().isEmpty()
     table.insert_absent(prices_of(spark, [(JAN, "a", None), (JAN, "b", 0), ("2024-01-05", "b", 5)]))
     table.insert_absent(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 2)]))
@@ -125,7 +123,7 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path, co
 
 def test_numbered_lines_keep_their_numbers_and_tabs(spark, tmp_path):
     (tmp_path / "x.csv").mkdir()
-    (tmp_path / "x.csv" / "part-0").write_bytes(b"     7\ta\tb\r\n2\t\n")
+    (tmp_path / "x.csv" / "part-00000").write_bytes(b"     7\ta\tb\r\n2\t\n")
     found = rows_of(text_files.read_numbered_lines(spark, str(tmp_path)))
     assert [(n, Path(file).name, line) for n, file, line in found] == [
         (2, "x.csv", ""),
