@@ -19,6 +19,7 @@ from pricetide.sources.warehouse import Warehouse
 # A command gets the options that its function has parameters for.
 _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "the day to work on, as YYYY-MM-DD"},
+    "snapshot_date": {"type": date.fromisoformat, "help": "the snapshot's label, as YYYY-MM-DD"},
     "path": {"help": "text files to read instead of the input table of lines"},
     "url": {"help": "the database's JDBC address"},
     "table": {"help": "the table's name in the database"},

@@ -45,6 +45,11 @@ def restore(shop: ShopData, warehouse: Warehouse, path: str | None = None) -> No
     history.restore_prices(files.accept_long_lines(lines, warehouse), warehouse)
 
 
+def recover(shop: ShopData, warehouse: Warehouse, snapshot_date: date) -> None:
+    """Put back from one of the daily snapshots the prices that the history has lost."""
+    daily.recover(warehouse, snapshot_date)
+
+
 def refresh_figures(shop: ShopData, warehouse: Warehouse) -> DataFrame:
     """Bring the stored month-to-date figures up to date, and show those that were restated."""
     _ensure_history(shop, warehouse)
@@ -122,6 +127,7 @@ COMMANDS = (
     load_prices,
     repair_prices,
     restore,
+    recover,
     refresh_figures,
     merge_catalog,
     merge_wide_file,

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
 from pricetide.jobs.files import current_products
-from pricetide.jobs.history import IMPORTED, PAGE, ensure_history
+from pricetide.jobs.history import BACKUP, IMPORTED, PAGE, add_prices, ensure_history
 from pricetide.jobs.ingest import ingest_day
 from pricetide.jobs.outbox import queue_digests
 from pricetide.operators.days import with_month_starts
-from pricetide.operators.observations import KEY
+from pricetide.operators.observations import KEY, first_prices
 from pricetide.operators.reports import daily_report
 from pricetide.sources.csv_files import export_prices
 from pricetide.sources.shop import ShopData
-from pricetide.sources.snapshots import read_snapshots, write_snapshot
+from pricetide.sources.snapshots import read_snapshot, write_snapshot
 from pricetide.sources.warehouse import Warehouse
 
 SNAPSHOTS = "snapshots"
@@ -26,15 +26,26 @@ SNAPSHOTS = "snapshots"
 # Beyond this many unavailable products the digest leaves their names to its attachment.
 MAX_NAMES_IN_MAIL = 100_000
 
+_FIRST_SEQ = -(2**63)
+
 
 def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> date:
     """Snapshot everything known from before the run date, and return the snapshot's label.
 
-    That is the raw history, row for row, and whatever jobs have added to the stored one.
+    That is the raw history, row for row, and whatever jobs have added to or repaired in the
+    stored one. Those rows are numbered to come first, so they win when the snapshot is recovered.
     """
-    added = warehouse.history.read().where(F.col("source") != IMPORTED)
-    rows = observations.unionByName(added.select("seq", *KEY, to_amount("cents").alias("price")))
-    return write_snapshot(rows, run_date, warehouse.path(SNAPSHOTS))
+    changed = warehouse.history.read().where(F.col("source") != IMPORTED)
+    own = changed.select(F.lit(_FIRST_SEQ).alias("seq"), *KEY, to_amount("cents").alias("price"))
+    return write_snapshot(observations.unionByName(own), run_date, warehouse.path(SNAPSHOTS))
+
+
+def recover(warehouse: Warehouse, label: date) -> None:
+    """Put back from a snapshot the prices that the stored history has lost."""
+    snapshot = read_snapshot(warehouse.spark, warehouse.path(SNAPSHOTS), label)
+    if snapshot.isEmpty():
+        raise FileNotFoundError(f"There is no snapshot labelled {label}")
+    add_prices(first_prices(snapshot).withColumn("snapshot_date", F.lit(label)), BACKUP, warehouse)
 
 
 def report_day(sent: DataFrame, warehouse: Warehouse, run_date: date) -> None:
@@ -49,7 +60,6 @@ def daily_run(
     shop: ShopData, warehouse: Warehouse, run_date: date, wide_products: Sequence[str]
 ) -> DataFrame:
     """Run all steps for one date, and return a one-row summary read from what they wrote."""
-    spark = warehouse.spark
     raw_history = shop.table("price_history")
     label = back_up(raw_history, warehouse, run_date)
     ensure_history(raw_history, warehouse)
@@ -57,7 +67,7 @@ def daily_run(
     ingest_day(shop.table("product_pages"), tracked, warehouse, run_date, wide_products)
     report_day(shop.table("sent_ledger"), warehouse, run_date)
 
-    backup = read_snapshots(spark, warehouse.path(SNAPSHOTS)).where(F.col("snapshot_date") == label)
+    backup = read_snapshot(warehouse.spark, warehouse.path(SNAPSHOTS), label)
     added = warehouse.history.read([run_date]).where(F.col("source") == PAGE)
     return warehouse.digests.read([run_date]).select(
         "as_of",

@@ -43,8 +43,13 @@ def price_pairs(prices: DataFrame, periods: DataFrame) -> DataFrame:
 
 def pairs_since(prices: DataFrame, start_of: Callable[[str], Column]) -> DataFrame:
     """The pairs of every day with the start of its week or month, as `start_of` gives it."""
-    starts = _side(prices, "start").where(F.col("start_date") == start_of("start_date"))
-    ends = _side(prices, "end").withColumn("start_date", start_of("end_date"))
+    # A key that cannot be null lets the join add no filter to the scan, which others can share.
+    start = F.coalesce(start_of("price_date"), F.lit(date(1970, 1, 1)))
+    rows = priced(prices).withColumn("start_date", start)
+    starts = rows.where(F.datediff("price_date", start_of("price_date")) == 0).select(
+        "start_date", "product", F.col("cents").alias("start_cents")
+    )
+    ends = rows.withColumnsRenamed({"price_date": "end_date", "cents": "end_cents"})
     return ends.join(starts, ["start_date", "product"])
 
 

@@ -70,8 +70,10 @@ def rekeyed_prices(rekeyed: DataFrame) -> DataFrame:
     """The day price and row counts of each key that received a row from `rekey`."""
     price = F.col("price")
     first_valid = F.min_by(to_cents(price), F.when(is_valid(price), F.col("seq")))
+    receivers = rekeyed.where(F.isnotnull("moved_from")).select("product").distinct()
     return (
-        rekeyed.groupBy("price_date", "product")
+        lookup(rekeyed, receivers, "product", spread_by="seq", how="left_semi")
+        .groupBy("price_date", "product")
         .agg(
             to_amount(first_valid).alias("price"),
             F.count("moved_from").alias("n_moved"),

@@ -12,6 +12,8 @@ from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.days import observed_days
 from pricetide.operators.observations import known, positive, priced
+from pricetide.operators.skew import lookup
+from pricetide.scratch import materialize
 
 
 def by_product() -> WindowSpec:
@@ -28,6 +30,7 @@ def with_previous_price(probes: DataFrame, prices: DataFrame, days: Sequence[dat
     """
     earlier = (
         known(prices)
+        .repartition("product")
         .groupBy("product", dates.count_days_reached("price_date", days).alias("stretch"))
         .agg(
             F.max("price_date").alias("price_date"),
@@ -137,8 +140,8 @@ def price_outliers(
     """Prices more than `factor` times above or below the median of their positive neighbours."""
     cents, count = F.col("cents"), F.col("n_neighbours")
     nearby = F.collect_list(F.when(cents > 0, cents)).over(_days_around(-reach_days, reach_days))
-    # Most products never leave that range at all, and need not go through the window.
-    erratic = (
+    # Most products never vary by the factor at all, and need not go through the window.
+    erratic = materialize(
         priced(prices)
         .groupBy("product")
         .agg((F.max(cents) > F.min(cents) * factor).alias("erratic"))
@@ -148,9 +151,9 @@ def price_outliers(
     neighbours = F.sort_array(F.filter("nearby", lambda _, place: place != own_place))
     lower, upper = (F.get("neighbours", F.shiftright(n, 1)) for n in (count - 1, count))
     twice_median = lower + upper
+    suspects = lookup(prices, erratic, "product", spread_by="price_date", how="left_semi")
     return (
-        _with_day_number(priced(prices))
-        .join(erratic, "product", "left_semi")
+        _with_day_number(priced(suspects))
         .withColumn("nearby", nearby)
         .where((cents > F.array_min("nearby") * factor) | (cents * factor < F.array_max("nearby")))
         .withColumn("neighbours", neighbours)

@@ -46,13 +46,14 @@ def lookup(
     table: DataFrame,
     key: str,
     spread_by: str,
+    how: str = "left",
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Left-join a table that is usually small: broadcast if it measures so, salted if not."""
+    """Join a table that is usually small: broadcast if it measures so, salted if not."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= limit_bytes:
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, spread_by, "left")
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
 
 
 def with_group_aggregates(

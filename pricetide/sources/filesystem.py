@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def join(folder: str, *names: str) -> str:
@@ -42,6 +45,14 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds files that are not an export")
 
 
+def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    """The Parquet files at or below those of the paths that exist, which may be none."""
+    found = sorted(path for path in paths if exists(spark, path))
+    if not found:
+        return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    return spark.read.schema(schema).parquet(*found, recursiveFileLookup=True)
+
+
 def months_behind(spark: SparkSession, copy: str, source: str) -> list[date]:
     """The months that `source` has written to since `copy` last did. Only file times are read.
 

@@ -91,15 +91,13 @@ class KeyedTable:
         return self.folder_per, dates.month_start(day) if self.folder_per == "month" else day
 
     def _folders_holding(self, days: Collection[date] | None) -> DataFrame:
-        if not self._exists():
-            return self._conform(self.spark.range(0).limit(0).drop("id"))
-        name, _ = self._folder()
-        ddl = f"{self.ddl}, {name} {'date' if self.dated_by else 'string'}"
-        rows = self.spark.read.schema(ddl).parquet(self.path)
-        if days is not None:
-            firsts = [day.replace(day=1) for day in days] if self.folder_per == "month" else days
-            rows = rows.where(dates.on_days(name, firsts))
-        return rows.drop(name)
+        """The folders are named one by one, which spares listing the files of all others."""
+        if days is None:
+            paths = [self.path]
+        else:
+            labels = {day.replace(day=1) if self.folder_per == "month" else day for day in days}
+            paths = [filesystem.join(self.path, f"{self.folder_per}={label}") for label in labels]
+        return filesystem.read_parquet(self.spark, paths, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)

@@ -6,8 +6,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_SCHEMA = "seq bigint, price_date date, product string, price double, snapshot_date date"
+from pricetide.sources import filesystem
+
+_SCHEMA = "seq bigint, price_date date, product string, price double"
 
 
 def write_snapshot(observations: DataFrame, run_date: date, path: str) -> date:
@@ -28,6 +31,12 @@ def write_snapshot(observations: DataFrame, run_date: date, path: str) -> date:
     return label
 
 
+def read_snapshot(spark: SparkSession, path: str, label: date) -> DataFrame:
+    """The observations of one snapshot; none if it was empty or never taken."""
+    folder = filesystem.join(path, f"snapshot_date={label}")
+    return filesystem.read_parquet(spark, [folder], StructType.fromDDL(_SCHEMA))
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """All snapshots, as observations with their `snapshot_date`."""
-    return spark.read.schema(_SCHEMA).parquet(path)
+    return spark.read.schema(f"{_SCHEMA}, snapshot_date date").parquet(path)

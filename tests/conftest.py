@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from pricetide import cli
 from pricetide.session import build_session
+from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 from tests.awkward_shop import write_awkward_shop
 from tests.support import data_dir
+from tests.tiny_shop import write_tiny_shop
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
@@ -19,7 +23,8 @@ settings.load_profile("repeatable")
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # The second number lets a failed task run again, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
         }
@@ -47,6 +52,24 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def database_url() -> str:
+    """A database inside this process, which opens no port."""
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def shop(spark: SparkSession, tmp_path) -> ShopData:
+    write_tiny_shop(tmp_path / "shop")
+    return ShopData(spark, tmp_path / "shop")
+
+
+@pytest.fixture
+def command(shop: ShopData, warehouse: Warehouse) -> Callable[..., None]:
+    """Run a command line on the tiny shop and the test's warehouse."""
+    return lambda *words: cli.main([*words, "--data", shop.folder, "--warehouse", warehouse.root])
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(spark: SparkSession, tmp_path_factory) -> str:
     """The sample tables with hand-made edge cases added."""

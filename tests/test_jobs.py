@@ -5,60 +5,18 @@ The damaged lines and dates here are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import datetime
+import shutil
 from pathlib import Path
 
 import pytest
 
-from pricetide import cli
 from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox
 from pricetide.sources import csv_files
 from pricetide.sources.keyed_table import KeyedTable
-from pricetide.sources.shop import SCHEMAS, ShopData
 from pricetide.sources.snapshots import read_snapshots
-from tests.support import day, frame, prices_of, product_page, rows_of, shop_table, write_table
-
-FIRST, SECOND, THIRD = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")
-NOW = datetime(2024, 1, 3)
-RUNS = "id bigint, fecha date, arroz double, yerba double"
-
-
-@pytest.fixture
-def shop(spark, tmp_path) -> ShopData:
-    tables = {
-        "price_history": [
-            (1, FIRST, "arroz", 100.0),
-            (2, FIRST, "arroz", 5.0),
-            (3, FIRST, "yerba", 0.0),
-        ],
-        "product_catalog": [
-            (n, name, "-", name.lower(), "kilo", 1)
-            for n, name in enumerate(["Arroz", "Yerba", "Sal"])
-        ],
-        "product_pages": [
-            (1, SECOND, "arroz", product_page("$110"), NOW),
-            (2, SECOND, "yerba", None, NOW),
-            (3, THIRD, "arroz", product_page("$120"), NOW),
-        ],
-        "incoming_prices": [
-            (1, FIRST, "arroz", 7.0, NOW),
-            (2, FIRST, "yerba", 8.0, NOW),
-            (3, FIRST, "yerba", 9.0, NOW),
-            (4, SECOND, "arroz", 150.0, NOW),
-            (4, SECOND, "arroz", 150.0, NOW),
-            (5, THIRD, "arroz", 1.0, NOW),
-            (6, THIRD, "yerba", None, NOW),
-        ],
-    }
-    for name, schema in SCHEMAS.items():
-        write_table(tmp_path / "shop" / f"{name}.parquet", tables.get(name, []), schema)
-    write_table(tmp_path / "shop" / "wide_runs.parquet", [], RUNS)
-    return ShopData(spark, tmp_path / "shop")
-
-
-@pytest.fixture
-def command(shop, warehouse):
-    return lambda *words: cli.main([*words, "--data", shop.folder, "--warehouse", warehouse.root])
+from pricetide.sources.warehouse import Warehouse
+from tests.support import frame, prices_of, rows_of, shop_table
+from tests.tiny_shop import FIRST, RUNS, SECOND, THIRD
 
 
 def stop_at(monkeypatch, owner, step):
@@ -149,6 +107,20 @@ def test_loading_and_repairing_twice_changes_nothing(shop, warehouse):
     assert rows_of(warehouse.rejected_prices.read(), "seq") == [(5,), (6,)]
 
 
+def test_a_snapshot_recovers_imported_added_and_repaired_prices(spark, shop, warehouse, tmp_path):
+    history.import_history(shop.table("price_history"), warehouse)
+    history.load_prices(shop.table("incoming_prices"), warehouse, SECOND)
+    history.repair_prices(shop.table("incoming_prices"), warehouse)
+    label = daily.back_up(shop.table("price_history"), warehouse, THIRD)
+
+    emptied = Warehouse(spark, tmp_path / "emptied")
+    shutil.copytree(warehouse.path(daily.SNAPSHOTS), emptied.path(daily.SNAPSHOTS))
+    with pytest.raises(FileNotFoundError):
+        daily.recover(emptied, THIRD)
+    daily.recover(emptied, label)
+    assert rows_of(emptied.prices()) == rows_of(warehouse.prices())
+
+
 def test_a_run_date_loads_only_its_own_batch_and_creates_the_table(shop, warehouse):
     history.load_prices(shop.table("incoming_prices"), warehouse, SECOND)
     assert rows_of(warehouse.prices()) == [(SECOND, "arroz", 15_000)]
@@ -264,11 +236,3 @@ def test_a_day_enters_the_ledger_only_after_its_messages(spark, warehouse, monke
     queue((SECOND, 1, "reworded"), (SECOND, 2, "one more"))
     assert rows_of(warehouse.outbox.read(), "as_of", "text") == [(SECOND, "due")]
     assert rows_of(warehouse.ledger.read()) == [(SECOND, "feed")]
-
-
-def test_queries_can_be_listed_and_run_from_the_command_line(spark, shop, tmp_path, capsys):
-    cli.main(["list"])
-    assert "period_change" in capsys.readouterr().out
-    output = str(tmp_path / "result")
-    cli.main(["query", "distinct_history", "--data", shop.folder, "--output", output])
-    assert spark.read.parquet(output).count() == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from pricetide import scratch
 from pricetide.operators.skew import lookup, rank_within, salted_join, with_group_aggregates
 from pricetide.plans import baskets, pages
 from pricetide.session import DEFAULTS, apply_defaults
+from pricetide.sources.keyed_table import KeyedTable
 from tests.support import data_dir, plan_of, rows_of
 
 
@@ -64,6 +66,18 @@ def test_sliced_ranking_equals_a_window(skewed):
     assert rows_of(ranked, "id", "position", "group_size") == rows_of(expected)
 
 
+def test_tasks_that_die_halfway_leave_no_trace(skewed, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    table = KeyedTable(skewed.sparkSession, str(tmp_path / "t"), "id bigint, key bigint", ["id"])
+    table.insert_absent(rows)
+    assert rows_of(table.read()) == rows_of(scratch.materialize(rows)) == rows_of(skewed)
+
+
 def test_period_queries_read_only_their_dates_and_cut_lists_before_shuffling(spark):
     plan = plan_of(baskets.period_movers(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "precio" in line]

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import uuid
 from pathlib import Path
 from urllib.parse import quote
 
@@ -24,12 +23,6 @@ def failing(rows, column):
     return rows.withColumn(column, F.raise_error("disk full").cast(rows.schema[column].dataType))
 
 
-@pytest.fixture
-def database_url():
-    """A database inside this process, which opens no port."""
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-
-
 @pytest.mark.parametrize("layout", [("price_date", "month"), ("price_date", "day"), ()])
 def test_inserts_keep_stored_rows_and_upserts_replace_them(spark, tmp_path, layout):
     table = KeyedTable(spark, str(tmp_path / "t"), PRICES, ["price_date", "product"], *layout)
@@ -50,7 +43,7 @@ def test_reading_one_day_prunes_folders_and_files(spark, warehouse):
     history.add_prices(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 2)]), history.PAGE, warehouse)
     one_day = warehouse.prices([FEB])
     assert rows_of(one_day) == [(FEB, "a", 2)]
-    assert "PartitionFilters: [isnotnull(month" in plan_of(one_day)
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["month=2024-02-01"]
     assert "EqualTo(price_date,2024-02-01)" in plan_of(one_day)
 
 
