@@ -52,7 +52,7 @@ def is_monday(day: Column | str) -> Column:
 
 def month_name(day: Column | str) -> Column:
     """The capitalized Spanish name of the month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.element_at(F.split(F.lit(" ".join(MONTH_NAMES)), " "), F.month(day))
 
 
 def iso_week(day: Column | str, weeks_back: int = 0) -> Column:

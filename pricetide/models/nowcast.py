@@ -42,7 +42,7 @@ def month_end_nowcast(
     drift = (past(F.when(closed, F.col("steady"))) + F.col("steady")) / (
         past(F.when(closed, elapsed)) + elapsed + _PRIOR_DAYS
     )
-    expected = F.when(closed, F.col("change")).otherwise(F.col("steady") + drift * left)
+    expected = F.when(closed, F.col("change")).otherwise(F.col("lasting") + drift * left)
     miss = F.when(~closed, (F.col("final") - F.col("expected")) ** 2 / left)
     daily_variance = (past(miss) + _PRIOR_DAYS * _PRIOR_DAILY_SPREAD**2) / (
         F.count(miss).over(earlier) + _PRIOR_DAYS
@@ -66,16 +66,28 @@ def month_end_nowcast(
 
 
 def _log_changes(prices: DataFrame) -> DataFrame:
-    """Per day, the log `change` since the first, and the `steady` one that ignores misreads."""
+    """Per day, three log changes since the first of the month.
+
+    `change` is the published one. `lasting` leaves out the day's own misreads, which are gone by
+    the month's end, but not those of the first day, which stay in its base. `steady` leaves out
+    both, and so shows how prices really drift.
+    """
     start, end = F.col("start_cents"), F.col("end_cents")
-    plausible = (end / start).between(1 / _MISREAD_FACTOR, _MISREAD_FACTOR)
-    steady_end = F.when(plausible, end).otherwise(start)
+
+    def log_change(counted_end: Column) -> Column:
+        counted_start = F.when(counted_end.isNotNull(), start)
+        return F.log(F.try_divide(F.sum(counted_end), F.sum(counted_start)))
+
+    ratio = end / start
+    lasting_end = F.when(ratio > _MISREAD_FACTOR, start).otherwise(end)
+    steady_end = F.when(ratio.between(1 / _MISREAD_FACTOR, _MISREAD_FACTOR), end)
     return (
         month_pairs(prices)
         .groupBy(F.col("end_date").alias("as_of"))
         .agg(
-            F.log(F.try_divide(F.sum(end), F.sum(start))).alias("change"),
-            F.log(F.try_divide(F.sum(steady_end), F.sum(start))).alias("steady"),
+            log_change(end).alias("change"),
+            log_change(lasting_end).alias("lasting"),
+            F.coalesce(log_change(steady_end), F.lit(0.0)).alias("steady"),
         )
         .dropna()
         .withColumn("days_left", F.datediff(F.last_day("as_of"), "as_of"))

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from pricetide import cli
 from pricetide.jobs import exports, publishing
+from pricetide.plans.registry import QUERIES
 from pricetide.sources.csv_files import read_long_csv
 from tests.support import rows_of
 from tests.tiny_shop import FIRST
@@ -35,7 +38,7 @@ def test_prices_reach_the_file_and_the_database(spark, command, warehouse, datab
     command("publish", "--run-date", str(FIRST), "--url", database_url, "--table", "prices")
     expected = [(FIRST, "arroz", 100), (FIRST, "yerba", 0)]
     assert rows_of(read_long_csv(spark, warehouse.path(exports.LONG_FILE))) == expected
-    assert rows_of(publishing.long_table(spark, database_url, "prices").scan()) == expected
+    assert rows_of(publishing.long_table(spark, database_url, "prices").read()) == expected
 
 
 def test_the_daily_run_needs_its_date(command, capsys):
@@ -44,6 +47,12 @@ def test_the_daily_run_needs_its_date(command, capsys):
     assert "--run-date" in capsys.readouterr().err
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in guide
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, shop, tmp_path, capsys):
     cli.main(["list"])
     assert "period_change" in capsys.readouterr().out

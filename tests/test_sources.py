@@ -147,10 +147,20 @@ def test_a_wide_table_keeps_the_first_complete_run_of_a_date(spark, warehouse, d
         publishing.store_wide_runs(later.withColumn("cafe", F.lit(1.0)), in_database)
 
 
+def test_a_database_load_is_whole_or_nothing_and_drops_rewritten_rows(spark, database_url):
+    table = DatabaseTable(spark, database_url, "numbers", ["id"])
+    rows = spark.range(8, numPartitions=4)
+    with pytest.raises(Exception, match="disk full"):
+        table.insert_absent(rows.selectExpr("id", "if(id < 7, id, raise_error('disk full')) AS x"))
+    assert table.read().isEmpty()
+    table.insert_absent(rows.union(rows))
+    assert rows_of(table.read(), "id") == rows_of(rows)
+
+
 def test_publishing_a_day_twice_stores_each_key_once(spark, warehouse, database_url):
     table = publishing.long_table(spark, database_url, "prices")
     history.add_prices(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 250)]), history.PAGE, warehouse)
     publishing.publish_day(warehouse, FEB, table)
     history.add_prices(prices_of(spark, [(FEB, "ñ", None)]), history.PAGE, warehouse)
     publishing.publish_day(warehouse, FEB, table)
-    assert rows_of(table.scan()) == [(FEB, "a", 2.5), (FEB, "ñ", None)]
+    assert rows_of(table.read()) == [(FEB, "a", 2.5), (FEB, "ñ", None)]
