@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.money import is_valid, to_amount, to_cents
+from pricetide.functions.money import to_amount
 from pricetide.functions.text import product_key
 from pricetide.operators.catalog import keyed_lines
 from pricetide.operators.components import connected_components
+from pricetide.operators.observations import KEY, first_prices
 from pricetide.operators.skew import lookup, salted_join, with_group_aggregates
 from pricetide.scratch import materialize
 
@@ -68,18 +69,12 @@ def rekey(observations: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def rekeyed_prices(rekeyed: DataFrame) -> DataFrame:
     """The day price and row counts of each key that received a row from `rekey`."""
-    price = F.col("price")
-    first_valid = F.min_by(to_cents(price), F.when(is_valid(price), F.col("seq")))
     receivers = rekeyed.where(F.isnotnull("moved_from")).select("product").distinct()
+    theirs = lookup(rekeyed, receivers, "product", spread_by="seq", how="left_semi")
     return (
-        lookup(rekeyed, receivers, "product", spread_by="seq", how="left_semi")
-        .groupBy("price_date", "product")
-        .agg(
-            to_amount(first_valid).alias("price"),
-            F.count("moved_from").alias("n_moved"),
-            F.count("*").alias("n_rows"),
-        )
+        first_prices(theirs, F.count("moved_from").alias("n_moved"))
         .where(F.col("n_moved") > 0)
+        .select(*KEY, to_amount("cents").alias("price"), "n_moved", "n_rows")
     )
 
 

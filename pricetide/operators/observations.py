@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import is_valid, to_amount, to_cents
@@ -10,7 +10,7 @@ from pricetide.functions.money import is_valid, to_amount, to_cents
 KEY = ["price_date", "product"]
 
 
-def first_prices(observations: DataFrame) -> DataFrame:
+def first_prices(observations: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Each key's first valid price in `cents`, its `seq`, and the key's `n_rows`.
 
     A first price of 0 stays 0. A key without a valid price keeps its row, with nulls.
@@ -23,6 +23,7 @@ def first_prices(observations: DataFrame) -> DataFrame:
         F.min_by(to_cents(price), valid_seq).alias("cents"),
         F.min(valid_seq).alias("seq"),
         F.count("*").alias("n_rows"),
+        *more_aggregates,
     )
 
 

@@ -39,7 +39,7 @@ def stream_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the month-to-date figures current while history rows arrive, however late."""
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
     prices.track_month_to_date(shop.stream("price_history"), warehouse).awaitTermination()
-    return warehouse.daily_figures.read().select("as_of", "status", "n_products", "change_pct")
+    return warehouse.live_figures.read().select("as_of", "status", "n_products", "change_pct")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ lost executor leaves no trace. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -57,11 +58,11 @@ class KeyedTable:
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. A stored row never changes."""
         if not self._exists():
-            self._writer(rows).mode("append").save()
+            self._append(rows)
             return
         with cached(rows):
             stored = self.read(self._days_of(rows)).select(*self.key)
-            self._writer(rows.join(stored, list(self.key), "left_anti")).mode("append").save()
+            self._append(rows.join(stored, list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any with the same key, and keep all others."""
@@ -77,6 +78,13 @@ class KeyedTable:
         """Make the rows the whole content of the folders in which they fall."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def _append(self, rows: DataFrame) -> None:
+        # Jobs stage their files under their attempt number, 0 by default. With a number of its
+        # own, this one does not also commit what a killed application left there.
+        attempt = secrets.randbits(31)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").save()
+
     def _exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 

@@ -14,6 +14,10 @@ from pricetide.sources import filesystem
 from pricetide.sources.keyed_table import KeyedTable
 
 _OBSERVATION = "seq bigint, price_date date, product string, price double"
+_FIGURES = (
+    "as_of date, status string, n_products bigint, start_total double, end_total double,"
+    " change_pct double, midpoint double"
+)
 
 
 class Warehouse:
@@ -38,13 +42,7 @@ class Warehouse:
             " portion decimal(6,3), action string",
             key=["name"],
         )
-        self.daily_figures = self._table(
-            "daily_figures",
-            "as_of date, status string, n_products bigint, start_total double, end_total double,"
-            " change_pct double, midpoint double",
-            key=["as_of"],
-            dated_by="as_of",
-        )
+        self.daily_figures = self._table("daily_figures", _FIGURES, key=["as_of"], dated_by="as_of")
 
         # Input that was checked, and either passed or was set aside.
         self.accepted_prices = self._table(
@@ -86,6 +84,7 @@ class Warehouse:
         self.observation_log = self._table(
             "observation_log", _OBSERVATION, key=["seq"], dated_by="price_date"
         )
+        self.live_figures = self._table("live_figures", _FIGURES, key=["as_of"])
         self.current_prices = self._table(
             "current_prices",
             "product string, last_date date, available boolean, price double, price_date date",

@@ -25,7 +25,7 @@ def track_current_prices(
 def track_month_to_date(
     observations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_figures` up to date.
+    """Keep `live_figures` up to date.
 
     A batch revises the days that it has rows for, and a whole month if it has rows of its first.
     """
@@ -34,7 +34,7 @@ def track_month_to_date(
         warehouse.observation_log.insert_absent(first_observations(batch))
         affected = days_depending_on(list_days(batch))
         logged = warehouse.observation_log.read(with_month_starts(affected))
-        warehouse.daily_figures.upsert(month_to_date(day_prices(logged), list_days(logged)))
+        warehouse.live_figures.upsert(month_to_date(day_prices(logged), list_days(logged)))
 
     return start(observations, revise, warehouse, "month_to_date", every)
 
@@ -46,7 +46,10 @@ def raise_alerts(
     threshold_pct: int = 10,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add to `alerts`, once each, the arrivals that are far from the last of the given prices."""
+    """Add to `alerts`, once each, the arrivals that are far from the last of the given prices.
+
+    Those prices stay as they were when the stream started.
+    """
 
     def store(batch: DataFrame) -> None:
         warehouse.alerts.insert_absent(price_alerts(batch, prices, threshold_pct))

@@ -23,7 +23,7 @@ from tests.tiny_shop import FIRST
         ("refresh-figures", "daily_figures", "status", ["ok"]),
         ("queue-messages", "ledger", "channel", ["chat", "feed"]),
         ("watch-prices", "current_prices", "price", [1, 9]),
-        ("watch-figures", "daily_figures", "end_total", [100]),
+        ("watch-figures", "live_figures", "end_total", [100]),
         ("watch-jumps", "alerts", "change_pct", [-99, 50]),
         ("watch-scraper", "capture_hours", "n_captures", [3]),
     ],

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from urllib.parse import quote
 
@@ -39,6 +40,18 @@ def test_inserts_keep_stored_rows_and_upserts_replace_them(spark, tmp_path, layo
     ]
 
 
+def test_files_left_by_a_killed_insert_do_not_join_the_next_one(spark, tmp_path):
+    def table(name):
+        return KeyedTable(spark, str(tmp_path / name), PRICES, ["product"])
+
+    rows = prices_of(spark, [(JAN, "a", 1)])
+    table("whole").insert_absent(rows)
+    # This is where a finished task's files wait until the job commits.
+    shutil.copytree(tmp_path / "whole", tmp_path / "killed/_temporary/0/task_2024_0001_m_000000")
+    table("killed").insert_absent(rows)
+    assert rows_of(table("killed").read()) == [(JAN, "a", 1)]
+
+
 def test_reading_one_day_prunes_folders_and_files(spark, warehouse):
     history.add_prices(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 2)]), history.PAGE, warehouse)
     one_day = warehouse.prices([FEB])

@@ -38,7 +38,7 @@ RESULTS = {
     "ingest_stream": ("pages", lambda w: prices_from(history.PAGE, w, "status", "seq")),
     "stream_append_prices": ("prices", lambda w: prices_from(history.INCOMING, w, "seq")),
     "stream_current_prices": ("current", lambda w: w.current_prices.read()),
-    "stream_month_to_date": ("figures", lambda w: w.daily_figures.read()),
+    "stream_month_to_date": ("figures", lambda w: w.live_figures.read()),
     "stream_price_alerts": ("alerts", lambda w: w.alerts.read()),
     "stream_capture_hours": ("scraper", lambda w: w.capture_hours.read()),
     "stream_retry_bursts": ("scraper", lambda w: retry_bursts(w.fetch_slots.read())),
