@@ -20,6 +20,13 @@ from pricetide.sources.warehouse import Warehouse
 _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "the day to work on, as YYYY-MM-DD"},
     "snapshot_date": {"type": date.fromisoformat, "help": "the snapshot's label, as YYYY-MM-DD"},
+    "start": {"type": date.fromisoformat, "help": "the period's first day, as YYYY-MM-DD"},
+    "end": {"type": date.fromisoformat, "help": "the period's last day, as YYYY-MM-DD"},
+    "movers": {"type": int, "help": "the number of products in each list"},
+    "long_csv": {"help": "the history, with one line per date and product"},
+    "wide_csv": {"help": "the history, with one column per product"},
+    "catalog_csv": {"help": "the catalog, separated by semicolons"},
+    "pages": {"help": "a folder of pages saved as YYYY-MM-DD/SEQ_URL.html"},
     "path": {"help": "text files to read instead of the input table of lines"},
     "url": {"help": "the database's JDBC address"},
     "table": {"help": "the table's name in the database"},

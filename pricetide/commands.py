@@ -8,15 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox, publishing
-from pricetide.sources.shop import ShopData
+from pricetide.jobs.onboarding import create_tables
+from pricetide.operators.reports import period_report
+from pricetide.sources.shop import COLUMNS, SCHEMAS, ShopData
 from pricetide.sources.text_files import read_lines
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import loading, prices, scraper
 
 
-def daily_run(shop: ShopData, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Back up the history, load the day's pages, export, and queue the mail digest."""
-    return daily.daily_run(shop, warehouse, run_date, shop.wide_products())
+def daily_run(
+    shop: ShopData,
+    warehouse: Warehouse,
+    run_date: date,
+    url: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Back up, load the day's pages, export, queue the digest, and publish to any database."""
+    if bool(url) != bool(table):
+        raise ValueError("A database needs both an address and a table name")
+    summary = daily.daily_run(shop, warehouse, run_date, shop.wide_products())
+    if url:
+        publish(shop, warehouse, run_date, url, table)
+    return summary
+
+
+def compare_dates(
+    shop: ShopData, warehouse: Warehouse, start: date, end: date, movers: int | None = None
+) -> DataFrame:
+    """Show the change and the movers between two dates of the stored history."""
+    _ensure_history(shop, warehouse)
+    request = shop.spark.createDataFrame([(1, start, end, movers)], SCHEMAS["period_requests"])
+    request = request.toDF(*COLUMNS["period_requests"])
+    return period_report(warehouse.prices([start, end]), request).drop("request_id")
 
 
 def load_pages(shop: ShopData, warehouse: Warehouse) -> DataFrame:
@@ -122,7 +145,9 @@ def _ensure_history(shop: ShopData, warehouse: Warehouse) -> None:
 
 
 COMMANDS = (
+    create_tables,
     daily_run,
+    compare_dates,
     load_pages,
     load_prices,
     repair_prices,

@@ -56,7 +56,7 @@ class ShopData:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in `SCHEMAS`, under the library's column names."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)).toDF(*COLUMNS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).toDF(*COLUMNS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The same table as a stream of its files, oldest first."""
@@ -69,7 +69,7 @@ class ShopData:
 
     def wide_table(self, name: str) -> DataFrame:
         """A table of `id`, `fecha` and one column per product, which its own schema names."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def prices(self) -> DataFrame:
         """The day prices of the raw history: `price_date, product, cents`."""
@@ -83,5 +83,6 @@ class ShopData:
         """The products that the wide table has columns for."""
         return product_columns(self.wide_table("wide_runs"))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return filesystem.join(self.folder, f"{name}.parquet")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricetide.operators import basket, indexes, movers, reports, weeks
@@ -77,6 +80,21 @@ def test_period_figures_and_statuses(spark, prices):
     ]
 
 
+@settings(max_examples=6)
+@given(
+    st.lists(st.tuples(st.integers(0, 10**9), st.integers(0, 10**9)), min_size=3, max_size=12),
+    st.integers(1, 100),
+    st.integers(1, 5),
+)
+def test_the_change_depends_on_neither_scale_nor_partitioning(spark, pairs, factor, partitions):
+    pairs = [*pairs, (1, 2)]
+    start, end = map(sum, zip(*[pair for pair in pairs if all(pair)], strict=True))
+    exact = (Decimal(end - start) * 100 / start).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    scaled = {f"p{n}": (a * factor, b * factor) for n, (a, b) in enumerate(pairs)}
+    prices = history(spark, [FIRST, MIDDLE], scaled).repartition(partitions)
+    assert rows_of(basket.month_to_date(prices, [day(MIDDLE)]), "change_pct") == [(float(exact),)]
+
+
 def test_the_first_valid_observation_counts_in_any_row_order(spark):
     rows = [(3, "a", 9.0), (2, "a", 0.0), (1, "a", float("nan")), (4, "b", None), (5, "A", 1.0)]
     raw = shop_table(spark, "price_history", [(seq, FIRST, *rest) for seq, *rest in rows])

@@ -8,8 +8,8 @@ from pricetide import cli
 from pricetide.jobs import exports, publishing
 from pricetide.plans.registry import QUERIES
 from pricetide.sources.csv_files import read_long_csv
-from tests.support import rows_of
-from tests.tiny_shop import FIRST
+from tests.support import product_page, rows_of
+from tests.tiny_shop import FIRST, SECOND
 
 
 @pytest.mark.parametrize(
@@ -41,6 +41,31 @@ def test_prices_reach_the_file_and_the_database(spark, command, warehouse, datab
     assert rows_of(publishing.long_table(spark, database_url, "prices").read()) == expected
 
 
+def test_from_plain_files_to_a_report(spark, tmp_path, database_url, capsys):
+    texts = {
+        "long.csv": "fecha,producto,precio\n2024-01-01,pan_dulce,200.0\n",
+        "wide.csv": "id,fecha,pan_dulce\n1,2024-01-01,200.0\n",
+        "catalog.csv": "Pan Dulce;-;pan;kilo;1\r\n",
+        "pages/2024-01-02/1_pan.html": product_page("$250"),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    def run(*words, **paths):
+        paths = {"data": "data", "warehouse": "out", **paths}
+        options = [f"--{name.replace('_', '-')}={tmp_path / path}" for name, path in paths.items()]
+        cli.main([*words, *options])
+        return capsys.readouterr().out
+
+    sources = {f"{kind}_csv": f"{kind}.csv" for kind in ("long", "wide", "catalog")}
+    run("create-tables", pages="pages", **sources)
+    run("daily-run", f"--run-date={SECOND}", f"--url={database_url}", "--table=prices")
+    published = publishing.long_table(spark, database_url, "prices").read()
+    assert rows_of(published) == [(SECOND, "pan_dulce", 250)]
+    assert "25.00% para pan dulce" in run("compare-dates", f"--start={FIRST}", f"--end={SECOND}")
+
+
 def test_the_daily_run_needs_its_date(command, capsys):
     with pytest.raises(SystemExit):
         command("daily-run")
