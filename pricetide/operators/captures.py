@@ -1,4 +1,4 @@
-"""How the scraper behaves over time, judged from when it fetched what."""
+"""How the scraper behaves over time, seen from when it fetched what."""
 
 from __future__ import annotations
 

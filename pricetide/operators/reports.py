@@ -57,7 +57,7 @@ def daily_report(
         .when(dates.is_month_end("as_of"), "month_end")
         .otherwise("month_to_date")
     )
-    too_many = F.when(F.isnotnull("n_unavailable"), wording.too_many)
+    too_many = F.when(F.col("n_unavailable") > F.lit(max_listed), wording.too_many)
     blanks = {"risers": "", "fallers": "", "unavailable": "", "n_unavailable": 0}
     return (
         month_to_date(prices, days)

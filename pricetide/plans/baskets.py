@@ -21,7 +21,7 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_basket_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's change from one product in eight, to judge whether fewer pages would do."""
+    """Each request's change from one product in eight, to see whether fewer pages would do."""
     changes = basket.panel_changes(*_prices_and_requests(spark, data_dir))
     return changes.drop(*basket.PERIOD, "list_size")
 

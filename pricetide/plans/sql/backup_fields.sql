@@ -10,7 +10,7 @@ WITH cut AS (
                  AND abs(try_cast(f[3] AS DOUBLE)) <= 1e9
                 THEN try_cast(f[3] AS DECIMAL(18, 2))::DOUBLE END AS amount
     FROM cut
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN len(raw) <> 3 OR array_to_string(raw, ',') <> line OR f[2] = ''
                 THEN 'bad_fields'
@@ -25,4 +25,4 @@ SELECT line_no,
        CASE WHEN status = 'ok' THEN f[2] END AS product,
        CASE WHEN status = 'ok' THEN amount END AS price,
        status
-FROM judged
+FROM checked

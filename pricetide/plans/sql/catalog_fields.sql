@@ -4,7 +4,7 @@ WITH lines AS (
     SELECT line_no, text, regexp_extract_all(text, '("(?:[^"]|"")*"|[^";][^;]*|);', 1) AS raw
     FROM lines
     WHERE text NOT IN (';', 'producto;cantidad_g_ml;url;tipo_producto;porcion;')
-), judged AS (
+), checked AS (
     SELECT line_no,
            [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f,
            CASE WHEN len(raw) <> 5 OR array_to_string(raw, ';') || ';' <> text THEN 'bad_fields'
@@ -15,4 +15,4 @@ WITH lines AS (
 )
 SELECT line_no, v[1] AS name, v[2] AS quantity_raw, v[3] AS url, v[4] AS pricing,
        v[5]::DOUBLE AS portion, status
-FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS v FROM judged)
+FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS v FROM checked)
