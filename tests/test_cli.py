@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,29 +9,45 @@ from pricetide import cli
 from pricetide.jobs import exports, publishing
 from pricetide.plans.registry import QUERIES
 from pricetide.sources.csv_files import read_long_csv
+from pricetide.sources.warehouse import Warehouse
 from tests.support import product_page, rows_of
-from tests.tiny_shop import FIRST, SECOND
-
-
-@pytest.mark.parametrize(
-    ("name", "table", "column", "expected"),
-    [
-        ("load-pages", "history", "cents", [0, 0, 10_000, 11_000, 12_000]),
-        ("stream-pages", "history", "cents", [0, 0, 10_000, 11_000, 12_000]),
-        ("load-prices", "history", "cents", [0, 10_000, 15_000]),
-        ("stream-prices", "history", "cents", [0, 100, 10_000, 15_000]),
-        ("repair-prices", "history", "cents", [900, 10_000]),
-        ("refresh-figures", "daily_figures", "status", ["ok"]),
-        ("queue-messages", "ledger", "channel", ["chat", "feed"]),
-        ("watch-prices", "current_prices", "price", [1, 9]),
-        ("watch-figures", "live_figures", "end_total", [100]),
-        ("watch-jumps", "alerts", "change_pct", [-99, 50]),
-        ("watch-scraper", "capture_hours", "n_captures", [3]),
-    ],
-)
-def test_a_command_fills_its_table(command, warehouse, name, table, column, expected):
-    command(name)
-    assert [value for (value,) in rows_of(getattr(warehouse, table).read(), column)] == expected
+from tests.tiny_shop import FIRST, SECOND, write_tiny_shop
+
+# Per command: the table that it fills from the tiny shop, a column, and its sorted values.
+EFFECTS = {
+    "queue-messages": ("ledger", "channel", ["chat", "feed"]),
+    "load-pages": ("history", "cents", [0, 0, 10_000, 11_000, 12_000]),
+    "stream-pages": ("history", "cents", [0, 0, 10_000, 11_000, 12_000]),
+    "load-prices": ("history", "cents", [0, 10_000, 15_000]),
+    "stream-prices": ("history", "cents", [0, 100, 10_000, 15_000]),
+    "repair-prices": ("history", "cents", [900, 10_000]),
+    "refresh-figures": ("daily_figures", "status", ["ok"]),
+    "watch-prices": ("current_prices", "price", [1, 9]),
+    "watch-figures": ("live_figures", "end_total", [100]),
+    "watch-jumps": ("alerts", "change_pct", [-99, 50]),
+    "watch-scraper": ("capture_hours", "n_captures", [3]),
+}
+
+
+@pytest.fixture(scope="module")
+def finished(spark, tmp_path_factory):
+    """Each command's own warehouse, after all have run side by side."""
+    folder = tmp_path_factory.mktemp("commands")
+    write_tiny_shop(folder / "shop")
+
+    def run(name: str) -> Warehouse:
+        cli.main([name, f"--data={folder / 'shop'}", f"--warehouse={folder / name}"])
+        return Warehouse(spark, folder / name)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in EFFECTS}
+
+
+@pytest.mark.parametrize("name", EFFECTS)
+def test_a_command_fills_its_table(finished, name):
+    table, column, expected = EFFECTS[name]
+    rows = getattr(finished[name].result(), table).read()
+    assert [value for (value,) in rows_of(rows, column)] == expected
 
 
 def test_prices_reach_the_file_and_the_database(spark, command, warehouse, database_url):
