@@ -81,7 +81,8 @@ def index_rules(rules: DataFrame, address_tokens: DataFrame) -> DataFrame:
         F.explode(_tokens(F.concat(host, path, open_end), _WHOLE_TOKEN)).alias("token"),
     )
     frequencies = address_tokens.groupBy("token").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
+    is_last_resort = F.col("token") == _ANY_ADDRESS
+    rarity = F.struct(is_last_resort, F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return materialize(
         salted_join(choices, frequencies, "token", spread_by="rule", how="left")
         .groupBy("rule", "verdict", "pattern")
