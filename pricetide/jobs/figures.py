@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.basket import month_to_date
 from pricetide.operators.days import calendar_days, days_depending_on, list_days
 from pricetide.scratch import materialize
-from pricetide.sources import filesystem
+from pricetide.sources.provenance import MonthlyVersions
 from pricetide.sources.warehouse import Warehouse
 
 HEADLINE = ("status", "n_products", "change_pct")
@@ -33,12 +33,9 @@ def restate_figures(
     """
     affected = days_depending_on(late_days)
     old = warehouse.daily_figures.read(affected).select("as_of", F.struct(*HEADLINE).alias("old"))
-    restated = materialize(
-        month_to_date(prices, affected)
-        .join(old, "as_of")
-        .where(~F.struct(*HEADLINE).eqNullSafe(F.col("old")))
-    )
-    warehouse.daily_figures.upsert(restated)
+    revised = materialize(month_to_date(prices, affected).join(old, "as_of"))
+    warehouse.daily_figures.upsert(revised)
+    restated = revised.where(~F.struct(*HEADLINE).eqNullSafe(F.col("old")))
     before_and_after = [
         column
         for name in HEADLINE
@@ -48,10 +45,8 @@ def restate_figures(
 
 
 def refresh_figures(warehouse: Warehouse) -> DataFrame:
-    """Restate the months whose history was written after their figures, then add new days."""
-    months = filesystem.months_behind(
-        warehouse.spark, warehouse.daily_figures.path, warehouse.history.path
-    )
-    restated = restate_figures(warehouse.prices(days_depending_on(months)), months, warehouse)
-    store_figures(warehouse.prices(), warehouse)
+    """Restate the months whose history has changed since their figures, then add new days."""
+    with MonthlyVersions(warehouse.history).updating(warehouse.daily_figures.path) as months:
+        restated = restate_figures(warehouse.prices(days_depending_on(months)), months, warehouse)
+        store_figures(warehouse.prices(), warehouse)
     return restated

@@ -39,7 +39,7 @@ def ensure_catalog(catalog: DataFrame, warehouse: Warehouse) -> None:
 def merge_catalog_edition(lines: DataFrame, warehouse: Warehouse) -> None:
     """Insert, update and retire stored products as the lines of a new edition say.
 
-    Only changed entries are written, so `action` keeps telling what last happened to each.
+    Only changed or moved entries are written, and `action` tells what last changed each.
     """
     edition = current_entries(accept_catalog_lines(lines, warehouse))
     warehouse.catalog.upsert(materialize(edition_changes(warehouse.catalog.read(), edition)))
@@ -49,8 +49,7 @@ def current_products(shop: ShopData, warehouse: Warehouse) -> DataFrame:
     """The tracked products of the warehouse's catalog, or of the shop's while it has none."""
     if not warehouse.catalog.is_written():
         return shop.tracked()
-    active = warehouse.catalog.read().where(F.col("action") != "retired")
-    return tracked_products(active, shop.table("name_aliases"))
+    return tracked_products(warehouse.active_catalog(), shop.table("name_aliases"))
 
 
 def _with_quarantine(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -9,28 +9,33 @@ from pricetide.functions.money import percent_change, to_amount, to_cents
 from pricetide.operators.days import list_days
 from pricetide.operators.observations import KEY, known, positive
 from pricetide.operators.series import with_previous_price
-from pricetide.operators.skew import SALT, with_salt
+from pricetide.operators.skew import SALT, lookup, with_salt
 
 
 def current_prices(observations: DataFrame) -> DataFrame:
-    """Each product's availability on its newest date, and its newest real price.
+    """Each product's availability on its newest date, and its newest real price."""
+    reading = F.struct("price_date", "seq", "cents")
+    valid = known(observations.withColumn("cents", to_cents(F.col("price"))))
+    priced = F.when(F.col("cents") != 0, reading)
+    return merge_readings(valid.withColumns({"newest": reading, "priced": priced}))
+
+
+def merge_readings(readings: DataFrame) -> DataFrame:
+    """Each product's `newest` reading, its newest `priced` one, and what the two say.
 
-    Both are maxima, so neither order nor repetition matters, and the input may be a stream.
+    Both are maxima, so neither order nor repetition matters, and results can be merged again.
     """
-    reading = F.struct("price_date", "seq", "cents")
     return (
-        known(observations.withColumn("cents", to_cents(F.col("price"))))
-        .groupBy("product")
-        .agg(
-            F.max(reading).alias("newest"),
-            F.max(F.when(F.col("cents") != 0, reading)).alias("priced"),
-        )
+        readings.groupBy("product")
+        .agg(F.max("newest").alias("newest"), F.max("priced").alias("priced"))
         .select(
             "product",
             F.col("newest.price_date").alias("last_date"),
             (F.col("newest.cents") != 0).alias("available"),
             to_amount("priced.cents").alias("price"),
             "priced.price_date",
+            "newest",
+            "priced",
         )
     )
 
@@ -38,12 +43,15 @@ def current_prices(observations: DataFrame) -> DataFrame:
 def price_alerts(observations: DataFrame, prices: DataFrame, threshold_pct: int = 10) -> DataFrame:
     """The observations at least `threshold_pct` away from the product's last earlier price.
 
-    The base is looked up once per date, product and salt, however many observations share them.
+    Only the prices of the observed products are shuffled. The base is looked up once per date,
+    product and salt, however many observations share them.
     """
     arrived = positive(observations.select("seq", *KEY, to_cents(F.col("price")).alias("cents")))
     arrived = with_salt(arrived.distinct(), spread_by="seq")
     probes = arrived.groupBy(*KEY).agg(F.collect_set(SALT).alias(SALT))
-    bases = with_previous_price(probes, positive(prices), list_days(observations))
+    products = observations.select("product").distinct()
+    relevant = lookup(positive(prices), products, "product", "price_date", "left_semi")
+    bases = with_previous_price(probes, relevant, list_days(observations))
     cents, base = F.col("cents"), F.col("previous_cents")
     return (
         arrived.join(bases.withColumn(SALT, F.explode(SALT)), [*KEY, SALT])

@@ -45,6 +45,15 @@ def fetch_slots(captures: DataFrame) -> DataFrame:
     )
 
 
+def merge_slots(counts: DataFrame) -> DataFrame:
+    """The latest of several counts of each of the `fetch_slots`, which can only gain captures."""
+    return counts.groupBy("fetch_day", "url", "slot").agg(
+        F.min("first_fetch").alias("first_fetch"),
+        F.max("last_fetch").alias("last_fetch"),
+        F.max("n_captures").alias("n_captures"),
+    )
+
+
 def retry_bursts(slots: DataFrame) -> DataFrame:
     """The runs of two or more fetches of an address with no gap longer than the burst gap."""
     in_order = Window.partitionBy("url").orderBy("slot")

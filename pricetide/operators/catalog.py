@@ -131,20 +131,23 @@ def current_entries(lines: DataFrame) -> DataFrame:
 def edition_changes(stored: DataFrame, edition: DataFrame) -> DataFrame:
     """The entries that an edition changes, with `action` `inserted`, `updated` or `retired`.
 
-    A retired entry keeps its stored values. `stored` has the `action` that last touched it.
+    A retired entry keeps its stored values. `stored` has the `action` that last touched it. An
+    entry that only moved keeps that action and gets its new `line_no`, so that all active entries
+    are numbered by the same edition.
     """
     old = stored.select(
         "name",
         F.col("line_no").alias("old_line_no"),
         F.struct(*VALUES).alias("old"),
-        (F.col("action") != "retired").alias("active"),
+        F.col("action").alias("old_action"),
     )
     new = edition.select("name", "line_no", F.struct(*VALUES).alias("new"))
-    active = F.coalesce("active", F.lit(False))
+    active = F.coalesce(F.col("old_action") != "retired", F.lit(False))
     action = (
         F.when(F.isnull("new"), F.when(active, "retired"))
         .when(~active, "inserted")
         .when(~F.col("old").eqNullSafe(F.col("new")), "updated")
+        .when(~F.col("old_line_no").eqNullSafe(F.col("line_no")), F.col("old_action"))
     )
     return (
         old.join(new, "name", "full")

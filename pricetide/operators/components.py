@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(one != other).select(F.greatest(one, other), F.least(one, other))
     links = materialize(_flatten_batches(links.toDF("node", "root")))
     while not _forms_stars(links):
-        links = materialize(_flatten_batches(_small_star(_large_star(links))))
+        links = materialize(_flatten_batches(_small_star(_large_star(links))), replacing=links)
     return links
 
 

@@ -33,7 +33,8 @@ def resolve_aliases(aliases: DataFrame) -> DataFrame:
                 F.coalesce("rest.target", "target").alias("target"),
                 (F.col("hops") + F.coalesce("rest.hops", F.lit(0))).alias("hops"),
                 F.coalesce("rest.open", F.lit(False)).alias("open"),
-            )
+            ),
+            replacing=chains,
         )
         n_before, n_open = n_open, chains.where("open").count()
     ends = ~F.col("open")

@@ -32,7 +32,7 @@ def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every product's availability and last known price current."""
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
     prices.track_current_prices(shop.stream("incoming_prices"), warehouse).awaitTermination()
-    return warehouse.current_prices.read()
+    return warehouse.current_prices.read().drop("newest", "priced")
 
 
 def stream_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +51,13 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_capture_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the scraper hour by hour: pages, addresses, blank answers and volume."""
-    return _monitored(spark, data_dir).capture_hours.read()
+    shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
+    scraper.track_capture_hours(shop.stream("product_pages"), warehouse).awaitTermination()
+    return warehouse.capture_hours.read()
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the scraper for retries and runaway polling of one address."""
-    return retry_bursts(_monitored(spark, data_dir).fetch_slots.read())
-
-
-def _monitored(spark: SparkSession, data_dir: str) -> Warehouse:
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
-    scraper.monitor_captures(shop.stream("product_pages"), warehouse).awaitTermination()
-    return warehouse
+    scraper.track_fetch_slots(shop.stream("product_pages"), warehouse).awaitTermination()
+    return retry_bursts(warehouse.fetch_slots.read())

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,36 +14,49 @@ from pricetide.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by the session."""
+    """The folder that every executor can reach, as named by the session.
+
+    Only a session whose tasks run in its own process may leave it unset.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetide-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = filesystem.join(shared_folder(spark), f"pricetide-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, cutting their lineage.
 
     Unlike a checkpoint, a Parquet table tells the optimizer its true size and can be read one
-    column at a time.
+    column at a time. The table that it is `replacing` is discarded once the new one is whole.
     """
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark), "rows")
+    folder = _new_folder(spark)
+    path = filesystem.join(folder.path, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = folder
+    if replacing is not None:
+        discard(replacing)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
 
 
 @contextmanager
@@ -55,3 +69,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> filesystem.TemporaryFolder:
+    path = filesystem.join(shared_folder(spark), f"pricetide-{uuid.uuid4().hex}")
+    return filesystem.TemporaryFolder(spark, path)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,30 +58,45 @@ def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType)
     return spark.read.schema(schema).parquet(*found, recursiveFileLookup=True)
 
 
-def months_behind(spark: SparkSession, copy: str, source: str) -> list[date]:
-    """The months that `source` has written to since `copy` last did. Only file times are read.
-
-    Both are folders with a `month=YYYY-MM-DD` folder for each month.
-    """
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file, which is empty if there is no such file."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
 
-    def last_writes(path: str) -> dict[date, int]:
-        if not exists(spark, path):
-            return {}
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        month = F.regexp_extract("path", r"/month=([0-9-]+)/[^/]+\z", 1).try_cast("date")
-        return dict(files.groupBy(month).agg(F.max(F.unix_millis("modificationTime"))).collect())
 
-    copied, written = last_writes(copy), last_writes(source)
-    return sorted(month for month, time in written.items() if time >= copied.get(month, 0))
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist, to be removed when the application ends."""
+def copy_files(spark: SparkSession, path: str, folder: str) -> None:
+    """Copy a small file, or the files directly in a small folder, into `folder`."""
     filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    copy, settings = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, filesystem.getConf()
+    for file in (entry.getPath() for entry in filesystem.listStatus(location) if entry.isFile()):
+        copy(filesystem, file, *_locate(spark, join(folder, file.getName())), False, True, settings)
+
+
+class TemporaryFolder:
+    """A folder that did not exist before, and is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

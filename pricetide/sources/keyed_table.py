@@ -55,14 +55,17 @@ class KeyedTable:
         rows = self._folders_holding(days)
         return rows if days is None else rows.where(dates.on_days(self.dated_by, days))
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. A stored row never changes."""
+    def insert_absent(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Add the rows whose key is not stored yet. A stored row never changes.
+
+        `within` is a condition that every stored row with one of these keys is known to meet.
+        """
         if not self._exists():
-            self._append(rows)
+            self.append(rows)
             return
         with cached(rows):
-            stored = self.read(self._days_of(rows)).select(*self.key)
-            self._append(rows.join(stored, list(self.key), "left_anti"))
+            stored = self.read(self.days_of(rows)).where(F.lit(True) if within is None else within)
+            self.append(rows.join(stored.select(*self.key), list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any with the same key, and keep all others."""
@@ -70,7 +73,7 @@ class KeyedTable:
             self.insert_absent(rows)
             return
         with cached(rows):
-            neighbours = self._folders_holding(self._days_of(rows))
+            neighbours = self._folders_holding(self.days_of(rows))
             kept = neighbours.join(rows.select(*self.key), list(self.key), "left_anti")
             self.replace_folders(kept.unionByName(self._conform(rows)))
 
@@ -78,18 +81,34 @@ class KeyedTable:
         """Make the rows the whole content of the folders in which they fall."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def _append(self, rows: DataFrame) -> None:
+    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make the rows, which may be none, all that a table of day folders has for the days."""
+        if self.folder_per != "day":
+            raise ValueError("Only a table with a folder per day can replace single days")
+        self.replace_folders(rows)
+        for day in set(days).difference(self.days_of(rows)):
+            if filesystem.exists(self.spark, folder := self._folder_path(day)):
+                filesystem.require_replaceable(self.spark, folder)
+                self._conform(rows).limit(0).write.parquet(folder, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows without looking at their keys."""
         # Jobs stage their files under their attempt number, 0 by default. With a number of its
         # own, this one does not also commit what a killed application left there.
         attempt = secrets.randbits(31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save()
 
+    def days_of(self, rows: DataFrame) -> list[date] | None:
+        """The days on which the rows fall, in the form that `read` takes."""
+        return list_days(rows, self.dated_by) if self.dated_by else None
+
     def _exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
-    def _days_of(self, rows: DataFrame) -> list[date] | None:
-        return list_days(rows, self.dated_by) if self.dated_by else None
+    def _folder_path(self, day: date) -> str:
+        label = day.replace(day=1) if self.folder_per == "month" else day
+        return filesystem.join(self.path, f"{self.folder_per}={label}")
 
     def _folder(self) -> tuple[str, Column]:
         # An undated table has one folder too, since Spark stages a replacement only for folders.
@@ -100,11 +119,7 @@ class KeyedTable:
 
     def _folders_holding(self, days: Collection[date] | None) -> DataFrame:
         """The folders are named one by one, which spares listing the files of all others."""
-        if days is None:
-            paths = [self.path]
-        else:
-            labels = {day.replace(day=1) if self.folder_per == "month" else day for day in days}
-            paths = [filesystem.join(self.path, f"{self.folder_per}={label}") for label in labels]
+        paths = [self.path] if days is None else set(map(self._folder_path, days))
         return filesystem.read_parquet(self.spark, paths, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -118,8 +133,12 @@ class KeyedTable:
         return rows.selectExpr(*map(typed, self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a day's rows into few files, but splits a day that is too large.
-        clustering = [self.dated_by] if self.dated_by else []
+        typed = self._conform(rows)
+        if self.dated_by:
+            # Ranges keep a day's rows together in few files, and the hash splits a large day.
+            arranged = typed.repartitionByRange(self.dated_by, F.hash(*self.key))
+        else:
+            arranged = typed.hint("rebalance")
         name, folder = self._folder()
-        arranged = self._conform(rows).hint("rebalance", *clustering).withColumn(name, folder)
-        return arranged.write.format("parquet").partitionBy(name).option("path", self.path)
+        writer = arranged.withColumn(name, folder).write.format("parquet")
+        return writer.partitionBy(name).option("path", self.path)

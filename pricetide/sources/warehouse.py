@@ -8,12 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.text import quote_identifier
+from pricetide.operators.arrivals import merge_readings
+from pricetide.operators.captures import merge_slots
 from pricetide.operators.observations import KEY
 from pricetide.scratch import scratch_folder
 from pricetide.sources import filesystem
 from pricetide.sources.keyed_table import KeyedTable
+from pricetide.sources.merged_table import MergedTable
 
 _OBSERVATION = "seq bigint, price_date date, product string, price double"
+_READING = "struct<price_date: date, seq: bigint, cents: bigint>"
 _FIGURES = (
     "as_of date, status string, n_products bigint, start_total double, end_total double,"
     " change_pct double, midpoint double"
@@ -62,6 +66,16 @@ class Warehouse:
             "file_name string, line_no bigint, line string, reason string",
             key=["file_name", "line_no", "line"],
         )
+        self.rejected_files = self._table(
+            "quarantine/files", "file_name string, reason string", key=["file_name"]
+        )
+        self.extraction_problems = self._table(
+            "extraction_problems",
+            "price_date date, product string, pricing string, url string, status string",
+            key=KEY,
+            dated_by="price_date",
+            folder_per="day",
+        )
 
         # Reports that wait for delivery, and the days that each channel has had.
         self.outbox = self._table(
@@ -85,30 +99,23 @@ class Warehouse:
             "observation_log", _OBSERVATION, key=["seq"], dated_by="price_date"
         )
         self.live_figures = self._table("live_figures", _FIGURES, key=["as_of"])
-        self.current_prices = self._table(
-            "current_prices",
-            "product string, last_date date, available boolean, price double, price_date date",
-            key=["product"],
+        readings = self._table(
+            "price_readings", f"product string, newest {_READING}, priced {_READING}", key=["product"]
         )
+        self.current_prices = MergedTable(readings, merge_readings)
         self.alerts = self._table(
             "alerts",
             f"{_OBSERVATION}, base_date date, base_price double, change_pct double",
             key=["seq"],
             dated_by="price_date",
         )
-        self.capture_log = self._table(
-            "capture_log",
-            "seq bigint, url string, fetched_at timestamp, fetch_day date, html_bytes bigint",
-            key=["seq"],
-            dated_by="fetch_day",
-        )
         self.capture_hours = self._table(
             "capture_hours",
             "hour_start timestamp, n_captures bigint, n_urls bigint, n_blank bigint,"
             " html_bytes bigint",
             key=["hour_start"],
         )
-        self.fetch_slots = self._table(
+        slots = self._table(
             "fetch_slots",
             "fetch_day date, url string, slot bigint, first_fetch timestamp, last_fetch timestamp,"
             " n_captures bigint",
@@ -116,6 +123,7 @@ class Warehouse:
             dated_by="fetch_day",
             folder_per="day",
         )
+        self.fetch_slots = MergedTable(slots, merge_slots)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -130,10 +138,27 @@ class Warehouse:
         """The stored history as `price_date, product, cents`, whole or for some days."""
         return self.history.read(days).select(*KEY, "cents")
 
+    def active_catalog(self) -> DataFrame:
+        """The stored catalog without its retired entries."""
+        return self.catalog.read().where("action != 'retired'")
+
     def wide_history(self, products: Sequence[str]) -> KeyedTable:
         """The table of one row per date and one price column for each of the products."""
         prices = "".join(f", {quote_identifier(product)} double" for product in products)
-        return self._table("wide_history", f"id bigint, fecha date{prices}", key=["fecha"])
+        return self._table(
+            "wide_history", f"id bigint, fecha date{prices}", key=["fecha"], dated_by="fecha"
+        )
+
+    def capture_log(self, stream: str) -> KeyedTable:
+        """The captures that one stream has seen, each with the clock `period` that it counts in."""
+        return self._table(
+            f"capture_logs/{stream}",
+            "seq bigint, url string, fetched_at timestamp, fetch_day date, html_bytes bigint,"
+            " period bigint",
+            key=["seq"],
+            dated_by="fetch_day",
+            folder_per="day",
+        )
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table as a whole, and return it as written."""

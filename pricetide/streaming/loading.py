@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.jobs.history import INCOMING, PAGE, add_prices
 from pricetide.operators.extraction import daily_readings, price_offers
 from pricetide.operators.observations import first_prices, invalid_observations, known
+from pricetide.scratch import materialize
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
@@ -19,8 +20,10 @@ def ingest_pages(
     """Store the price that each day's first capture of a page shows.
 
     A stream cannot wait for a day's last capture. Taking the first, within a batch as across
-    batches, makes the history independent of where batches end.
+    batches, makes the history independent of where batches end. The tracked products are computed
+    once, and stay as they were when the stream started.
     """
+    tracked = materialize(tracked)
 
     def store(batch: DataFrame) -> None:
         add_prices(price_offers(daily_readings(batch, last_wins=False), tracked), PAGE, warehouse)

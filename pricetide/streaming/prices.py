@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.operators.arrivals import current_prices, price_alerts
 from pricetide.operators.basket import month_to_date
 from pricetide.operators.days import days_depending_on, list_days, with_month_starts
-from pricetide.operators.observations import day_prices, first_observations
+from pricetide.operators.observations import day_prices, first_observations, positive
+from pricetide.scratch import materialize
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
@@ -16,10 +17,12 @@ from pricetide.streaming.runner import start
 def track_current_prices(
     incoming: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `current_prices` up to date. The stream's state is one row per product."""
-    changed = current_prices(incoming)
-    store = warehouse.current_prices.upsert
-    return start(changed, store, warehouse, "current_prices", every, output_mode="update")
+    """Keep `current_prices` up to date. A batch writes one row for each of its own products."""
+
+    def store(batch: DataFrame) -> None:
+        warehouse.current_prices.add(current_prices(batch))
+
+    return start(incoming, store, warehouse, "price_readings", every)
 
 
 def track_month_to_date(
@@ -48,10 +51,11 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Add to `alerts`, once each, the arrivals that are far from the last of the given prices.
 
-    Those prices stay as they were when the stream started.
+    Those prices are computed once, and stay as they were when the stream started.
     """
+    bases = materialize(positive(prices))
 
     def store(batch: DataFrame) -> None:
-        warehouse.alerts.insert_absent(price_alerts(batch, prices, threshold_pct))
+        warehouse.alerts.insert_absent(price_alerts(batch, bases, threshold_pct))
 
     return start(incoming, store, warehouse, "price_alerts", every)

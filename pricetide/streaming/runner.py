@@ -16,7 +16,6 @@ def start(
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to `handle`, going on from where the stream of this name last stopped.
 
@@ -25,8 +24,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(**trigger)
         .start()

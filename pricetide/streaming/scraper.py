@@ -2,31 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators.captures import capture_facts, capture_hours, fetch_slots
-from pricetide.operators.days import list_days
+from pricetide.functions import dates
+from pricetide.operators.captures import (
+    BURST_GAP_SECONDS,
+    capture_facts,
+    capture_hours,
+    fetch_slots,
+)
 from pricetide.scratch import cached
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
 
-def monitor_captures(
+def track_capture_hours(
+    pages: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep `capture_hours` up to date."""
+
+    def store(captures: DataFrame) -> None:
+        warehouse.capture_hours.upsert(capture_hours(captures))
+
+    return _recount_periods(pages, 3600, store, warehouse, "capture_hours", every)
+
+
+def track_fetch_slots(
     pages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `capture_hours`, and the `fetch_slots` that give retry bursts, up to date.
+    """Keep the `fetch_slots` that give retry bursts up to date."""
+
+    def store(captures: DataFrame) -> None:
+        warehouse.fetch_slots.add(fetch_slots(captures))
+
+    return _recount_periods(pages, BURST_GAP_SECONDS, store, warehouse, "fetch_slots", every)
+
 
-    Captures are logged once each, without their HTML. The days that a batch touches are then
-    recounted from the log, so late and redelivered captures need no special care.
+def _recount_periods(
+    pages: DataFrame,
+    seconds: int,
+    store: Callable[[DataFrame], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand `store` all captures so far of the clock periods that a batch touches.
+
+    Captures are logged once each, without their HTML, so late and redelivered ones need no
+    special care.
     """
+    log = warehouse.capture_log(name)
 
     def recount(batch: DataFrame) -> None:
-        with cached(capture_facts(batch)) as arrived:
-            days = list_days(arrived, "fetch_day")
-            warehouse.capture_log.insert_absent(arrived)
-        captures = warehouse.capture_log.read(days)
-        warehouse.capture_hours.upsert(capture_hours(captures))
-        warehouse.fetch_slots.replace_folders(fetch_slots(captures))
+        facts = capture_facts(batch).withColumn("period", dates.clock_slot("fetched_at", seconds))
+        with cached(facts):
+            days = dict(facts.select("period", "fetch_day").distinct().collect())
+            touched = F.col("period").isin(list(days))
+            log.insert_absent(facts, within=touched)
+        store(log.read(set(days.values())).where(touched))
 
-    return start(pages, recount, warehouse, "captures", every)
+    return start(pages, recount, warehouse, name, every)

@@ -30,7 +30,8 @@ STREAMS = {
     "alerts": (
         "incoming_prices", True, lambda s, w, shop: prices.raise_alerts(s, shop.prices(), w)
     ),
-    "scraper": ("product_pages", True, lambda s, w, _: scraper.monitor_captures(s, w)),
+    "hours": ("product_pages", True, lambda s, w, _: scraper.track_capture_hours(s, w)),
+    "slots": ("product_pages", True, lambda s, w, _: scraper.track_fetch_slots(s, w)),
 }
 
 # Per statement: the stream that should give its result, and where that is found.
@@ -40,8 +41,8 @@ RESULTS = {
     "stream_current_prices": ("current", lambda w: w.current_prices.read()),
     "stream_month_to_date": ("figures", lambda w: w.live_figures.read()),
     "stream_price_alerts": ("alerts", lambda w: w.alerts.read()),
-    "stream_capture_hours": ("scraper", lambda w: w.capture_hours.read()),
-    "stream_retry_bursts": ("scraper", lambda w: retry_bursts(w.fetch_slots.read())),
+    "stream_capture_hours": ("hours", lambda w: w.capture_hours.read()),
+    "stream_retry_bursts": ("slots", lambda w: retry_bursts(w.fetch_slots.read())),
 }
 
 
