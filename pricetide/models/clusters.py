@@ -40,19 +40,20 @@ def price_paths(prices: DataFrame) -> DataFrame:
     )
 
 
-def cluster_paths(
-    paths: DataFrame, n_clusters: int = 5, settled_share: float = 0.99, max_passes: int = 100
-) -> DataFrame:
+def cluster_paths(paths: DataFrame, n_clusters: int = 5, settled_share: float = 0.99) -> DataFrame:
     """`product, growth, cluster_no`, once `settled_share` of the paths are nearest their own mean.
 
     It starts from equal bands of growth and not from random centers, which makes the result
-    repeatable and never worse than those bands.
+    repeatable and never worse than those bands. Every pass that moves a path brings the paths
+    closer to their means, so the passes come to an end.
     """
+    if settled_share > 1:
+        raise ValueError("No more than all paths can be settled")
     ranked = rank_within(materialize(paths), [], ["growth", "product"])
     cluster = _band(n_clusters)
     with cached(ranked):
         centers, _ = _means(ranked, cluster, previous=cluster)
-        for _ in range(max_passes if centers else 0):
+        while centers:
             nearest = _nearest(centers)
             centers, kept_share = _means(ranked, nearest, previous=cluster)
             if kept_share >= settled_share:

@@ -4,63 +4,105 @@ Every amount on a page is a candidate, described by the markup and the words aro
 whose price is known, because the fixed rules read it or the history holds it, show which
 candidate is right, and a logistic regression learns from them. It also sees every example without
 its ids and class names, so that it still has something to go by when a redesign renames them.
+
+A sold-out page may still show prices. The words that announce a stock-out, and where they stand,
+are therefore learned too, from the days on which the fixed rules could still tell.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.markup import read_markup
 from pricetide.functions.money import amount_cents, to_amount
-from pricetide.models.page_cues import CUE_SEPARATOR, NAMED, amounts_on
+from pricetide.models.page_cues import CUE_SEPARATOR, NAMED, read_cues
+from pricetide.operators.extraction import extract_prices
 from pricetide.operators.observations import KEY, positive
 from pricetide.operators.skew import lookup, salted_join
 from pricetide.scratch import materialize
 
 _HASH_BUCKETS = 4096
+_TOLERANCE = 1e-4
+# A fit that has not reached the tolerance after this many steps is an error.
+_STEPS_BEFORE_FAILING = 1000
+# A word announces a stock-out if at least this share of the pages that show it are sold out.
+_NOTICE_PRECISION = 0.8
+
+
+class NotConvergedError(RuntimeError):
+    """A model could not be fitted to its tolerance."""
 
 
 def locate_prices(
-    pages: DataFrame, extracted: DataFrame, prices: DataFrame, min_confidence: float = 0.5
+    sites: Mapping[str, DataFrame],
+    tracked: DataFrame,
+    prices: DataFrame,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The learned reading beside that of the fixed rules, for every extracted price with a page.
+    """The learned reading beside that of the fixed rules, per `site`, day and product with a page.
 
-    `located_price` is null where no amount is likely enough, and `recovered` marks the prices
-    that only the model found. A page that announces a stock-out is believed, and gets none.
+    `sites` names one or more tables of captured pages. What the rules read on one site teaches
+    the model about the same day's page on the others. `located_price` is null where the page
+    shows a stock-out `notice` or no amount is likely enough, and `recovered` marks the prices
+    that the model found and the rules did not.
     """
     stored = positive(prices).select(*KEY, F.col("cents").alias("stored_cents"))
-    rule_cents = F.when(F.col("cents") > 0, F.col("cents"))
+    rule_cents, all_sites = F.when(F.col("cents") > 0, F.col("cents")), Window.partitionBy(*KEY)
+    true_cents = F.coalesce(rule_cents, F.max(rule_cents).over(all_sites), "stored_cents")
     read = materialize(
-        extracted.where(F.col("status") != "no_page")
+        _of_all_sites(sites, lambda pages: extract_prices(pages, tracked))
+        .where(F.col("status") != "no_page")
         .join(stored, KEY, "left")
-        .withColumn("true_cents", F.coalesce(rule_cents, "stored_cents"))
+        .withColumn("sold_out", F.bool_or(F.col("status") == "unavailable").over(all_sites))
+        .withColumn("true_cents", F.when(~F.col("sold_out"), true_cents))
     )
-    best = _best_amounts(_page_amounts(pages), read.where(F.col("status") != "unavailable"))
-    located = F.when(F.col("best.confidence") >= min_confidence, F.col("best.cents"))
-    return read.join(best, KEY, "left").select(
-        *KEY,
-        "seq",
-        F.col("status").alias("rule_status"),
-        to_amount(rule_cents).alias("rule_price"),
-        to_amount(located).alias("located_price"),
-        "best.place",
-        "best.confidence",
-        (rule_cents.isNull() & located.isNotNull()).alias("recovered"),
+    cues = materialize(_of_all_sites(sites, _read_pages))
+    best = _best_amounts(_page_amounts(cues), read.where(F.col("status") != "unavailable"))
+    is_offered = (F.col("best.confidence") >= min_confidence) & F.isnull("notice")
+    located = F.when(is_offered, F.col("best.cents"))
+    return (
+        read.join(best, ["site", *KEY], "left")
+        .join(_stockout_notices(cues, read), ["site", *KEY], "left")
+        .select(
+            "site",
+            *KEY,
+            "seq",
+            F.col("status").alias("rule_status"),
+            to_amount(rule_cents).alias("rule_price"),
+            to_amount(located).alias("located_price"),
+            "best.place",
+            "best.confidence",
+            "notice",
+            (rule_cents.isNull() & located.isNotNull()).alias("recovered"),
+        )
     )
 
 
-def _page_amounts(pages: DataFrame) -> DataFrame:
-    """`seq, number, cents, place, cues` of each amount, and a short `context` key for its cues."""
-    found = "array<struct<token string, place string, cues string>>"
-    amounts = (
-        read_markup(pages.select("seq", "html"), amounts_on, found)
-        .select("seq", F.posexplode("found").alias("number", "amount"))
-        .select(
-            "seq",
+def _of_all_sites(
+    sites: Mapping[str, DataFrame], read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that `read` gives for each site, with the `site` and a `page` key across sites."""
+    parts = (read(pages).withColumn("site", F.lit(site)) for site, pages in sites.items())
+    return reduce(DataFrame.unionByName, parts).withColumn("page", F.struct("site", "seq"))
+
+
+def _read_pages(pages: DataFrame) -> DataFrame:
+    found = "amounts array<struct<token string, place string, cues string>>, words array<string>"
+    return read_markup(pages.select("seq", "html"), read_cues, found)
+
+
+def _page_amounts(cues: DataFrame) -> DataFrame:
+    """`page, number, cents, place, cues` of each amount, and a short `context` key for its cues."""
+    return positive(
+        cues.select("page", F.posexplode("found.amounts").alias("number", "amount")).select(
+            "page",
             "number",
             amount_cents(F.col("amount.token")).alias("cents"),
             "amount.place",
@@ -68,20 +110,39 @@ def _page_amounts(pages: DataFrame) -> DataFrame:
             F.xxhash64("amount.cues").alias("context"),
         )
     )
-    return positive(materialize(amounts))
+
+
+def _stockout_notices(cues: DataFrame, read: DataFrame) -> DataFrame:
+    """A `notice` for each site, day and product whose page shows a word that means "sold out".
+
+    Such a word must have been seen at two addresses, or it might be part of a product's name.
+    """
+    pages = read.select("site", *KEY, "url", "page", "sold_out", "true_cents")
+    shown = salted_join(pages, cues.select("page", "found.words"), "page", "product").withColumn(
+        "notice", F.explode("words")
+    )
+    sold_out_url = F.when(F.col("sold_out"), F.xxhash64("url"))
+    precision = F.count(sold_out_url) / (F.count(sold_out_url) + F.count("true_cents") + 0.5)
+    is_notice = (precision >= _NOTICE_PRECISION) & (F.min(sold_out_url) < F.max(sold_out_url))
+    notices = materialize(shown.groupBy("notice").agg(is_notice.alias("yes")).where("yes"))
+    return (
+        lookup(shown.select("site", *KEY, "notice"), notices, "notice", "product", "left_semi")
+        .groupBy("site", *KEY)
+        .agg(F.min("notice").alias("notice"))
+    )
 
 
 def _best_amounts(amounts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `best` amount on the page of each wanted date and product.
+    """The `best` amount on the page of each wanted site, date and product.
 
     Amounts with the same cues and pricing are one case. The model sees each case once, with its
     counts, so its work grows with the shop's templates and not with its pages.
     """
     candidates = materialize(
         salted_join(
-            wanted.select(*KEY, "pricing", "seq", "true_cents"),
-            amounts.select("seq", "number", "cents", "context").distinct(),
-            "seq",
+            wanted.select("site", *KEY, "pricing", "page", "true_cents"),
+            amounts.select("page", "number", "cents", "context").distinct(),
+            "page",
             spread_by="product",
         ).withColumn("case", F.xxhash64("pricing", "context"))
     )
@@ -96,7 +157,7 @@ def _best_amounts(amounts: DataFrame, wanted: DataFrame) -> DataFrame:
     scores = _with_confidence(cases).select("case", "place", "confidence")
     merit = F.struct("confidence", (-F.col("number")).alias("earliness"), "cents", "place")
     scored = lookup(candidates, scores, "case", spread_by="product")
-    return scored.groupBy(*KEY).agg(F.max(merit).alias("best"))
+    return scored.groupBy("site", *KEY).agg(F.max(merit).alias("best"))
 
 
 def _with_confidence(cases: DataFrame) -> DataFrame:
@@ -111,7 +172,13 @@ def _with_confidence(cases: DataFrame) -> DataFrame:
     )
     hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=_HASH_BUCKETS)
     model = LogisticRegression(
-        weightCol="weight", regParam=1e-3, maxIter=25, standardization=False
+        weightCol="weight",
+        regParam=1e-4,
+        tol=_TOLERANCE,
+        maxIter=_STEPS_BEFORE_FAILING,
+        standardization=False,
     ).fit(hashing.setBinary(True).transform(examples))
+    if model.summary.totalIterations >= _STEPS_BEFORE_FAILING:
+        raise NotConvergedError(f"The price locator is not fitted to a tolerance of {_TOLERANCE}")
     scored = model.transform(hashing.transform(cases))
     return scored.withColumn("confidence", vector_to_array("probability")[1])

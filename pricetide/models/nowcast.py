@@ -11,7 +11,9 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions import dates
 from pricetide.operators.basket import month_pairs
+from pricetide.operators.days import calendar_days
 
 # Until months have finished, the basket is taken to wander by this much a day, in logarithms.
 # That guess weighs as much as this many observed days.
@@ -25,36 +27,41 @@ _MISREAD_FACTOR = 3
 def month_end_nowcast(
     prices: DataFrame, coverage: float = 0.9, memory_months: int = 6
 ) -> DataFrame:
-    """For each day with a month-to-date change, the expected final change and a range for it.
+    """For every day of the history, the month's expected final change and a range for it.
+
+    The columns are `as_of, status, days_left, change_pct, nowcast_pct, low_pct, high_pct,
+    final_pct`. A day with a month-to-date change is `ok`. Any other goes on from the month's last
+    known change and is `carried`, or from nothing and has `no_base`; its range is that much wider.
 
-    The columns are `as_of, days_left, change_pct, nowcast_pct, low_pct, high_pct, final_pct`.
     The range should hold the outcome on a share `coverage` of days. Only `final_pct`, the
     outcome that is there for scoring, reads prices dated after `as_of`.
     """
     month = Window.partitionBy("month_number")
     earlier = Window.orderBy("month_number").rangeBetween(-memory_months, -1)
-    left, elapsed = F.col("days_left"), F.dayofmonth("as_of") - 1
+    unseen, elapsed = F.datediff(F.last_day("as_of"), "known_on"), F.dayofmonth("known_on") - 1
 
     def past(value: Column) -> Column:
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    closed = left == 0
-    drift = (past(F.when(closed, F.col("steady"))) + F.col("steady")) / (
-        past(F.when(closed, elapsed)) + elapsed + _PRIOR_DAYS
+    closed, is_last_day = unseen == 0, F.col("days_left") == 0
+    drift = (past(F.when(is_last_day, F.col("steady"))) + F.col("steady")) / (
+        past(F.when(is_last_day, elapsed)) + elapsed + _PRIOR_DAYS
     )
-    expected = F.when(closed, F.col("change")).otherwise(F.col("lasting") + drift * left)
-    miss = F.when(~closed, (F.col("final") - F.col("expected")) ** 2 / left)
+    expected = F.when(closed, F.col("change")).otherwise(F.col("lasting") + drift * unseen)
+    is_scored = ~closed & F.isnotnull("change")
+    miss = F.when(is_scored, (F.col("final") - F.col("expected")) ** 2 / unseen)
     daily_variance = (past(miss) + _PRIOR_DAYS * _PRIOR_DAILY_SPREAD**2) / (
         F.count(miss).over(earlier) + _PRIOR_DAYS
     )
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(daily_variance * left)
+    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(daily_variance * unseen)
     return (
-        _log_changes(prices)
+        _last_known(calendar_days(prices).join(_log_changes(prices), "as_of", "left"))
         .withColumn("expected", expected)
         .withColumn("final", F.max(F.when(closed, F.col("change"))).over(month))
         .withColumn("margin", margin)
         .select(
             "as_of",
+            "status",
             "days_left",
             _percent(F.col("change")).alias("change_pct"),
             _percent(F.col("expected")).alias("nowcast_pct"),
@@ -65,6 +72,28 @@ def month_end_nowcast(
     )
 
 
+def _last_known(days: DataFrame) -> DataFrame:
+    """Give each day its month's latest `lasting` and `steady` change, and their day `known_on`."""
+    so_far = Window.partitionBy(dates.month_start("as_of")).orderBy("as_of")
+    known_on = F.max(F.when(F.isnotnull("change"), F.col("as_of"))).over(so_far)
+    status = (
+        F.when(F.isnotnull("change"), "ok").when(known_on.isNull(), "no_base").otherwise("carried")
+    )
+    carried = (
+        F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(0.0)).alias(name)
+        for name in ("lasting", "steady")
+    )
+    return days.select(
+        "as_of",
+        "change",
+        *carried,
+        status.alias("status"),
+        F.coalesce(known_on, dates.month_start("as_of")).alias("known_on"),
+        F.datediff(F.last_day("as_of"), "as_of").alias("days_left"),
+        (F.year("as_of") * 12 + F.month("as_of")).alias("month_number"),
+    )
+
+
 def _log_changes(prices: DataFrame) -> DataFrame:
     """Per day, three log changes since the first of the month.
 
@@ -90,8 +119,6 @@ def _log_changes(prices: DataFrame) -> DataFrame:
             F.coalesce(log_change(steady_end), F.lit(0.0)).alias("steady"),
         )
         .dropna()
-        .withColumn("days_left", F.datediff(F.last_day("as_of"), "as_of"))
-        .withColumn("month_number", F.year("as_of") * 12 + F.month("as_of"))
     )
 
 

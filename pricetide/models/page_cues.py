@@ -1,4 +1,4 @@
-"""What surrounds each amount on a page, as features for the price locator."""
+"""What surrounds each amount and each word on a page, as features for the price locator."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ import re
 import sys
 from bisect import bisect_right
 from collections import Counter
-from html import unescape
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 from pyspark import cloudpickle
 
-from pricetide.functions.markup import Element, Page
-from pricetide.functions.money import SHOP_AMOUNT
+from pricetide.functions.markup import Element, Page, decode_entities
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,38 +23,59 @@ NAMED = "named"
 
 # Elements that only style text, so that an amount may run through them.
 _STYLING = frozenset({"b", "em", "i", "small", "strong", "sub", "sup", "u"})
+# Elements that hold the product's name, which says nothing about the layout.
+_NAMING = frozenset({"h1", "title"})
 _BLOCK_EDGE = "\0"
-_AMOUNT = re.compile(SHOP_AMOUNT)
+_AMOUNT = re.compile(r"\$\s*([0-9.,]+)")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def amounts_on(page: Page) -> list[tuple[str, str, str]]:
-    """Each amount on a page in order: its token, the place that shows it, and its cues."""
-    blocks = [element for element in page.outline.elements if element.name not in _STYLING]
-    texts = [unescape(text) for text in page.texts]
-    for block in blocks:
-        texts[block.start] += _BLOCK_EDGE
-        texts[block.end] += _BLOCK_EDGE
-    content, text_ends = "".join(texts), list(accumulate(map(len, texts)))
+def read_cues(page: Page) -> tuple[list[tuple[str, str, str]], list[str]]:
+    """A page's amounts in order, each as token, place and cues, and its words with their places."""
+    text = _BlockText(page)
+    words = {f"{_path(around)} {word[0].lower()}" for word, around in text.find(_LETTERS)}
+    return _amounts(text), sorted(words)
 
+
+class _BlockText:
+    """The text of a page, with a mark wherever an element other than styling begins or ends."""
+
+    def __init__(self, page: Page):
+        self.blocks = [element for element in page.outline.elements if element.name not in _STYLING]
+        texts = [decode_entities(text) for text in page.texts]
+        for block in self.blocks:
+            if block.name in _NAMING and block.end > block.start:
+                texts[block.start + 1] = ""
+        for block in self.blocks:
+            texts[block.start] += _BLOCK_EDGE
+            texts[block.end] += _BLOCK_EDGE
+        self.content, self.text_ends = "".join(texts), list(accumulate(map(len, texts)))
+
+    def find(self, pattern: re.Pattern) -> Iterator[tuple[re.Match, list[Element]]]:
+        """Each match with the blocks around it, the outermost first."""
+        around: list[Element] = []
+        upcoming, position = self.blocks[::-1], None
+        for found in pattern.finditer(self.content):
+            if position != (position := bisect_right(self.text_ends, found.start())):
+                while upcoming and upcoming[-1].start < position:
+                    around.append(upcoming.pop())
+                around = [block for block in around if block.end >= position]
+            yield found, around
+
+
+def _amounts(text: _BlockText) -> list[tuple[str, str, str]]:
     found = []
-    around: list[Element] = []
-    upcoming = blocks[::-1]
     times_seen: Counter[str] = Counter()
-    label_start = 0
-    for amount in _AMOUNT.finditer(content):
-        position = bisect_right(text_ends, amount.start())
-        while upcoming and upcoming[-1].start < position:
-            around.append(upcoming.pop())
-        around = [block for block in around if block.end >= position]
-        path = ">".join(block.name for block in around[-3:])
+    gaps = pairwise(_AMOUNT.split(text.content)[::2])
+    for (amount, around), (before, after) in zip(text.find(_AMOUNT), gaps, strict=True):
+        path = _path(around)
         times_seen[path] += 1
-        label = content[label_start : amount.start()].rpartition(_BLOCK_EDGE)[2]
-        label_start = amount.end()
+        label = _label(before, after)
         cues = [
             f"path {path}",
             f"path {path} at depth {len(around)} no {min(times_seen[path], 4)}",
-            *(f"word {word}" for word in _LETTERS.findall(label.lower()) or [""]),
+            f"path {path} labelled {' '.join(label)}",
+            *(f"word {word}" for word in label or [""]),
             *_element_cues(around),
         ]
         place = path + "".join(sorted(around[-1].selectors)) if around else ""
@@ -63,6 +83,17 @@ def amounts_on(page: Page) -> list[tuple[str, str, str]]:
     return found
 
 
+def _label(before: str, after: str) -> list[str]:
+    """The words in an amount's own block, or else those of a block that ends right before it."""
+    *earlier, own = before.lower().split(_BLOCK_EDGE)
+    words = _LETTERS.findall(f"{own} {after.partition(_BLOCK_EDGE)[0].lower()}")
+    return words or _LETTERS.findall(" ".join(earlier[-2:]))
+
+
+def _path(around: list[Element]) -> str:
+    return ">".join(block.name for block in around[-3:])
+
+
 def _element_cues(around: list[Element]) -> list[str]:
     if not around:
         return []

@@ -10,6 +10,7 @@ from pricetide.jobs.ingest import extract_and_report
 from pricetide.models.locator import locate_prices
 from pricetide.operators import extraction
 from pricetide.operators.days import list_days
+from pricetide.sources import filesystem
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 
@@ -29,7 +30,9 @@ def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose page lacks their price element, so that their lines can be mended."""
-    return extraction.extraction_failures(_extracted(ShopData(spark, data_dir)))
+    shop = ShopData(spark, data_dir)
+    extracted = extraction.extract_prices(shop.table("product_pages"), shop.tracked())
+    return extraction.extraction_failures(extracted)
 
 
 def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +49,8 @@ def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_price_locator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices found by a model of where pages show them, as a fallback for changed markup."""
     shop = ShopData(spark, data_dir)
-    pages = shop.table("product_pages")
-    prices = shop.prices().where(on_days("price_date", list_days(pages)))
-    return locate_prices(pages, _extracted(shop), prices)
-
-
-def _extracted(shop: ShopData) -> DataFrame:
-    return extraction.extract_prices(shop.table("product_pages"), shop.tracked())
+    sites = {"current": shop.table("product_pages")}
+    if filesystem.exists(spark, shop.path("redesigned_pages")):
+        sites["redesigned"] = shop.table("redesigned_pages")
+    days = [day for pages in sites.values() for day in list_days(pages)]
+    return locate_prices(sites, shop.tracked(), shop.prices().where(on_days("price_date", days)))

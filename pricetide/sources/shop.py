@@ -6,13 +6,17 @@ the library uses a single vocabulary.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricetide.functions.money import to_amount
 from pricetide.operators.catalog import tracked_products
-from pricetide.operators.observations import day_prices
+from pricetide.operators.observations import KEY, day_prices
 from pricetide.operators.wide import product_columns
-from pricetide.session import apply_defaults
 from pricetide.sources import filesystem
+from pricetide.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "price_history": "id bigint, fecha date, producto string, precio double",
@@ -20,6 +24,7 @@ SCHEMAS = {
         "seq bigint, fecha date, producto string, precio double, received_at timestamp"
     ),
     "product_pages": "seq bigint, fecha date, url string, html string, fetched_at timestamp",
+    "redesigned_pages": "seq bigint, fecha date, url string, html string, fetched_at timestamp",
     "product_catalog": (
         "line_no bigint, producto string, cantidad_g_ml string, url string,"
         " tipo_producto string, porcion decimal(6,3)"
@@ -37,6 +42,7 @@ COLUMNS = {
     "price_history": ("seq", "price_date", "product", "price"),
     "incoming_prices": ("seq", "price_date", "product", "price", "received_at"),
     "product_pages": ("seq", "price_date", "url", "html", "fetched_at"),
+    "redesigned_pages": ("seq", "price_date", "url", "html", "fetched_at"),
     "product_catalog": ("line_no", "name", "quantity_raw", "url", "pricing", "portion"),
     "catalog_lines": ("line_no", "line"),
     "name_aliases": ("raw_name", "fixed_name"),
@@ -47,19 +53,36 @@ COLUMNS = {
 }
 
 
+class WithWarehouse(NamedTuple):
+    """Stands in for a data folder, with the history and any catalog that a warehouse has stored."""
+
+    folder: str
+    warehouse: str
+
+
 class ShopData:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+    def __init__(self, spark: SparkSession, folder: str | WithWarehouse):
+        self.spark = spark
+        self.stored = None
+        if isinstance(folder, WithWarehouse):
+            folder, self.stored = folder.folder, Warehouse(spark, folder.warehouse)
+            if not self.stored.history.is_written():
+                raise FileNotFoundError(f"{self.stored.root} holds no history")
         self.folder = str(folder)
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in `SCHEMAS`, under the library's column names."""
+        if self.stored and name == "price_history":
+            seq, price = F.coalesce("seq", F.lit(0)), to_amount("cents")
+            return self.stored.history.read().select(seq, *KEY, price).toDF(*COLUMNS[name])
+        if self.stored and name == "product_catalog" and self.stored.catalog.is_written():
+            return self.stored.active_catalog().select(*COLUMNS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).toDF(*COLUMNS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The same table as a stream of its files, oldest first."""
+        """The folder's table as a stream of its files, oldest first."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,8 +95,8 @@ class ShopData:
         return self.spark.read.parquet(self.path(name))
 
     def prices(self) -> DataFrame:
-        """The day prices of the raw history: `price_date, product, cents`."""
-        return day_prices(self.table("price_history"))
+        """The day prices of the history: `price_date, product, cents`."""
+        return self.stored.prices() if self.stored else day_prices(self.table("price_history"))
 
     def tracked(self) -> DataFrame:
         """The catalog's tracked products: `product, line_no, url, pricing, portion`."""
