@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
+from pricetide.jobs.exports import WIDE_EXPORT, WIDE_FILE
 from pricetide.jobs.files import current_products
 from pricetide.jobs.history import BACKUP, IMPORTED, PAGE, add_prices, ensure_history
 from pricetide.jobs.ingest import ingest_day
@@ -16,15 +17,14 @@ from pricetide.jobs.outbox import queue_digests
 from pricetide.operators.days import with_month_starts
 from pricetide.operators.observations import KEY, first_prices
 from pricetide.operators.reports import daily_report
+from pricetide.sources import filesystem
 from pricetide.sources.csv_files import export_prices
 from pricetide.sources.shop import ShopData
 from pricetide.sources.snapshots import read_snapshot, write_snapshot
 from pricetide.sources.warehouse import Warehouse
 
 SNAPSHOTS = "snapshots"
-
-# Beyond this many unavailable products the digest leaves their names to its attachment.
-MAX_NAMES_IN_MAIL = 100_000
+WIDE_SNAPSHOTS = "wide_snapshots"
 
 _FIRST_SEQ = -(2**63)
 
@@ -40,6 +40,20 @@ def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> da
     return write_snapshot(observations.unionByName(own), run_date, warehouse.path(SNAPSHOTS))
 
 
+def back_up_wide_files(warehouse: Warehouse, label: date) -> None:
+    """Copy the wide export and the hand-kept wide file, where there are any, under a label.
+
+    A label is written once, so a repeated run keeps the files from before the first one's load.
+    """
+    spark, folder = warehouse.spark, warehouse.path(WIDE_SNAPSHOTS, f"snapshot_date={label}")
+    if filesystem.is_complete(spark, folder):
+        return
+    for name in (WIDE_EXPORT, WIDE_FILE):
+        if filesystem.has_whole_data(spark, warehouse.path(name)):
+            filesystem.copy_files(spark, warehouse.path(name), filesystem.join(folder, name))
+    filesystem.write_note(spark, filesystem.join(folder, "_SUCCESS"), "")
+
+
 def recover(warehouse: Warehouse, label: date) -> None:
     """Put back from a snapshot the prices that the stored history has lost."""
     snapshot = read_snapshot(warehouse.spark, warehouse.path(SNAPSHOTS), label)
@@ -49,11 +63,11 @@ def recover(warehouse: Warehouse, label: date) -> None:
 
 
 def report_day(sent: DataFrame, warehouse: Warehouse, run_date: date) -> None:
-    """Queue the day's mail digest, with all of its unavailable products as a CSV attachment."""
+    """Queue the day's mail digest, and its unavailable products once more as a CSV attachment."""
     prices = warehouse.prices(with_month_starts([run_date]))
     attachment = warehouse.path("outbox", "attachments", f"unavailable_{run_date}.csv")
     export_prices(warehouse.prices([run_date]).where(F.col("cents") == 0), attachment)
-    queue_digests(daily_report(prices, [run_date], max_listed=MAX_NAMES_IN_MAIL), sent, warehouse)
+    queue_digests(daily_report(prices, [run_date]), sent, warehouse)
 
 
 def daily_run(
@@ -62,6 +76,7 @@ def daily_run(
     """Run all steps for one date, and return a one-row summary read from what they wrote."""
     raw_history = shop.table("price_history")
     label = back_up(raw_history, warehouse, run_date)
+    back_up_wide_files(warehouse, label)
     ensure_history(raw_history, warehouse)
     tracked = current_products(shop, warehouse)
     ingest_day(shop.table("product_pages"), tracked, warehouse, run_date, wide_products)

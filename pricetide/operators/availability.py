@@ -50,19 +50,15 @@ def unavailable_counts(prices: DataFrame) -> DataFrame:
     )
 
 
-def unavailable_lists(prices: DataFrame, max_listed: int | None = None) -> DataFrame:
+def unavailable_lists(prices: DataFrame) -> DataFrame:
     """The sorted names as one text `unavailable`, for each day `as_of` that has such products.
 
     The text grows with the catalog, so it is kept apart from the counts and built only by the
-    reports that print it. A day with more than `max_listed` names gets none; `unavailable` gives
-    them as rows.
+    reports that print it. `unavailable` gives the same names as rows.
     """
-    rows = unavailable(prices).withColumnRenamed("price_date", "as_of")
-    if max_listed is not None:
-        short_days = unavailable_counts(prices).where(F.col("n_unavailable") <= max_listed)
-        rows = rows.join(F.broadcast(short_days), "as_of", "left_semi")
     names = F.array_join(F.sort_array(F.collect_list("product")), LIST_SEPARATOR)
-    return rows.groupBy("as_of").agg(names.alias("unavailable"))
+    days = unavailable(prices).groupBy(F.col("price_date").alias("as_of"))
+    return days.agg(names.alias("unavailable"))
 
 
 def stockout_spells(prices: DataFrame) -> DataFrame:

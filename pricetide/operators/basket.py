@@ -8,7 +8,7 @@ are rows, so one plan answers any number of them.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pricetide.operators.days import (
     day_table,
     list_days,
     observed_days,
+    span,
     with_month_starts,
 )
 from pricetide.operators.observations import priced
@@ -77,20 +78,8 @@ def with_figures(periods: DataFrame, totals: DataFrame, prices: DataFrame) -> Da
     for end in PERIOD:
         observed = observed_days(prices, end).withColumn(f"has_{end}", F.lit(True))
         marked = marked.join(F.broadcast(observed), end, "left")
-    status = (
-        F.when(F.isnull("has_start_date") | F.isnull("has_end_date"), "missing_day")
-        .when(F.isnull("n_products"), "empty_basket")
-        .otherwise("ok")
-    )
-    return marked.select(
-        *periods.columns,
-        status.alias("status"),
-        F.coalesce("n_products", F.lit(0)).alias("n_products"),
-        to_amount("start_cents").alias("start_total"),
-        to_amount("end_cents").alias("end_total"),
-        percent_change("start_cents", "end_cents").alias("change_pct"),
-        to_amount(midpoint_cents("start_cents", "end_cents")).alias("midpoint"),
-    )
+    has_data = F.isnotnull("has_start_date") & F.isnotnull("has_end_date")
+    return marked.select(*periods.columns, *_figures(has_data))
 
 
 def period_changes(prices: DataFrame, periods: DataFrame) -> DataFrame:
@@ -106,15 +95,21 @@ def month_prices(prices: DataFrame, days: Collection[date] | None) -> DataFrame:
     return prices.where(dates.on_days("price_date", with_month_starts(days)))
 
 
-def month_to_date(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """The `FIGURES` since the first of the month, `as_of` each of the days or of all."""
-    calendar = calendar_days(prices) if days is None else day_table(prices.sparkSession, days)
-    periods = calendar.withColumns(
+def month_to_date(
+    prices: DataFrame, days: Collection[date] | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
+    """The `FIGURES` since the first of the month, `as_of` each of the days or of all.
+
+    A caller that has the `month_pairs` of those days already can pass them.
+    """
+    prices = month_prices(prices, days)
+    observed = list_days(prices)
+    periods = day_table(prices.sparkSession, span(observed) if days is None else days).withColumns(
         {"start_date": dates.month_start("as_of"), "end_date": F.col("as_of")}
     )
-    prices = month_prices(prices, days)
-    totals = basket_totals(month_pairs(prices), by=["end_date"])
-    return with_figures(periods, totals, prices).select("as_of", *FIGURES)
+    totals = basket_totals(month_pairs(prices) if pairs is None else pairs, by=["end_date"])
+    has_data = dates.on_days("start_date", observed) & dates.on_days("end_date", observed)
+    return periods.join(totals, "end_date", "left").select("as_of", *_figures(has_data))
 
 
 def trailing_changes(prices: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -199,7 +194,9 @@ def panel_changes(prices: DataFrame, periods: DataFrame, sixteenths: int = 2) ->
 
 def monthly_contributions(prices: DataFrame) -> DataFrame:
     """Each product's weight in a whole month's basket and the points it added to the change."""
-    pairs = month_pairs(prices).where(dates.is_month_end("end_date"))
+    ends = [day for day in list_days(prices) if 1 in (day.day, (day + timedelta(days=1)).day)]
+    at_ends = prices.where(dates.on_days("price_date", ends))
+    pairs = month_pairs(at_ends).where(dates.is_month_end("end_date"))
     bases = pairs.groupBy("start_date").agg(F.sum("start_cents").alias("base"))
     rise = F.col("end_cents") - F.col("start_cents")
     return pairs.join(F.broadcast(bases.where(F.col("base") != 0)), "start_date").select(
@@ -212,6 +209,20 @@ def monthly_contributions(prices: DataFrame) -> DataFrame:
     )
 
 
+def _figures(has_data: Column) -> list[Column]:
+    status = (
+        F.when(~has_data, "missing_day").when(F.isnull("n_products"), "empty_basket").otherwise("ok")
+    )
+    return [
+        status.alias("status"),
+        F.coalesce("n_products", F.lit(0)).alias("n_products"),
+        to_amount("start_cents").alias("start_total"),
+        to_amount("end_cents").alias("end_total"),
+        percent_change("start_cents", "end_cents").alias("change_pct"),
+        to_amount(midpoint_cents("start_cents", "end_cents")).alias("midpoint"),
+    ]
+
+
 def _side(prices: DataFrame, side: str) -> DataFrame:
     return priced(prices).select(
         F.col("price_date").alias(f"{side}_date"), "product", F.col("cents").alias(f"{side}_cents")

@@ -33,6 +33,12 @@ def list_days(rows: DataFrame, column: str = "price_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def span(days: Collection[date]) -> list[date]:
+    """Every day from the first to the last of these."""
+    numbers = range(min(days).toordinal(), max(days).toordinal() + 1) if days else ()
+    return [date.fromordinal(number) for number in numbers]
+
+
 def day_table(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """The days as a table with the column `as_of`."""
     return spark.range(1, numPartitions=1).select(F.explode(dates.day_array(days)).alias("as_of"))

@@ -26,6 +26,7 @@ from pricetide.operators.movers import (
     top_movers,
 )
 from pricetide.operators.wording import SPANISH, Wording
+from pricetide.scratch import materialize
 
 FEED = "feed"
 CHAT = "chat"
@@ -38,17 +39,16 @@ def daily_report(
     prices: DataFrame,
     days: Collection[date] | None = None,
     list_size: int = DEFAULT_LIST_SIZE,
-    max_listed: int | None = None,
     wording: Wording = SPANISH,
 ) -> DataFrame:
     """The month's change, movers and unavailable products as of each day, by default of all.
 
     `branch` is `no_data`, `month_end` or `month_to_date`. Without data the lists are null; with
-    data but no entries they are empty. More than `max_listed` unavailable products are referred
-    to instead of named.
+    data but no entries they are empty.
     """
     prices = month_prices(prices, days)
-    movers = mover_lists(top_movers(month_pairs(prices), list_size), "end_date").select(
+    pairs = materialize(month_pairs(prices))
+    movers = mover_lists(top_movers(pairs, list_size), "end_date").select(
         F.col("end_date").alias("as_of"), *[movers_text(side).alias(side) for side in _SIDES]
     )
     has_data = F.col("status") != "missing_day"
@@ -57,14 +57,12 @@ def daily_report(
         .when(dates.is_month_end("as_of"), "month_end")
         .otherwise("month_to_date")
     )
-    too_many = F.when(F.col("n_unavailable") > F.lit(max_listed), wording.too_many)
     blanks = {"risers": "", "fallers": "", "unavailable": "", "n_unavailable": 0}
     return (
-        month_to_date(prices, days)
+        month_to_date(prices, days, pairs)
         .join(movers, "as_of", "left")
         .join(unavailable_counts(prices), "as_of", "left")
-        .join(unavailable_lists(prices, max_listed), "as_of", "left")
-        .withColumn("unavailable", F.coalesce("unavailable", too_many))
+        .join(unavailable_lists(prices), "as_of", "left")
         .fillna(blanks)
         .select(
             "as_of",
@@ -98,6 +96,14 @@ def period_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def period_headline(start: date, end: date, wording: Wording = SPANISH) -> Column:
+    """The opening sentence for the row of `period_report` that covers these dates."""
+    ends = {"start": F.lit(str(start)), "end": F.lit(str(end))}
+    return F.when(F.col("status") == "missing_day", fill(wording.no_period_data, **ends)).otherwise(
+        fill(wording.period, change=_change(wording), **ends)
+    )
+
+
 def unsent(rows: DataFrame, ledger: DataFrame, channel: str) -> DataFrame:
     """The rows whose day `as_of` the ledger does not hold for the channel."""
     return rows.join(_sent_days(ledger, channel), "as_of", "left_anti")
@@ -182,8 +188,12 @@ def _percent(figure: Column) -> Column:
     return F.concat(format_percent(figure), F.lit("%"))
 
 
+def _change(wording: Wording) -> Column:
+    return F.coalesce(_percent(F.col("change_pct")), F.lit(wording.no_change))
+
+
 def _headline(wording: Wording) -> Column:
-    change = F.coalesce(_percent(F.col("change_pct")), F.lit(wording.no_change))
+    change = _change(wording)
     return (
         F.when(F.col("branch") == "no_data", _dated(wording.no_data))
         .when(F.col("branch") == "month_end", _dated(wording.month_end, change=change))

@@ -6,6 +6,9 @@ by the midpoints of their Monday and Sunday totals.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +16,21 @@ from pricetide.functions import dates
 from pricetide.functions.money import midpoint_cents, percent_change, to_amount
 from pricetide.functions.text import change_direction
 from pricetide.operators.basket import basket_totals, pairs_since, period_changes
-from pricetide.operators.days import calendar_mondays
+from pricetide.operators.days import calendar_mondays, day_table, list_days, span
 
 
-def week_pairs(prices: DataFrame) -> DataFrame:
-    """The pairs of every Monday with the following Sunday."""
-    return pairs_since(prices, dates.week_start).where(F.weekday("end_date") == 6)
+def week_pairs(prices: DataFrame, mondays: Collection[date]) -> DataFrame:
+    """The pairs of these Mondays with the following Sundays. Other dates are not read."""
+    sundays = [monday + timedelta(days=6) for monday in mondays]
+    at_ends = prices.where(dates.on_days("price_date", [*mondays, *sundays]))
+    return pairs_since(at_ends, dates.week_start).where(F.weekday("end_date") == 6)
 
 
 def week_figures(prices: DataFrame) -> DataFrame:
     """For every Monday `week_start` of the history: `n_products, change_pct, midpoint_cents`."""
-    mondays = calendar_mondays(prices).toDF("start_date")
-    return mondays.join(basket_totals(week_pairs(prices)), "start_date", "left").select(
+    mondays = _mondays(prices)
+    weeks = day_table(prices.sparkSession, mondays).toDF("start_date")
+    return weeks.join(basket_totals(week_pairs(prices, mondays)), "start_date", "left").select(
         F.col("start_date").alias("week_start"),
         F.coalesce("n_products", F.lit(0)).alias("n_products"),
         percent_change("start_cents", "end_cents").alias("change_pct"),
@@ -93,8 +99,9 @@ def compare_weeks(prices: DataFrame) -> DataFrame:
 def constant_basket_weeks(prices: DataFrame) -> DataFrame:
     """Week over week on the products that both weeks share, so stock-outs do not move it."""
     cost = F.col("start_cents") + F.col("end_cents")
+    mondays = _mondays(prices)
     products = (
-        week_pairs(prices)
+        week_pairs(prices, mondays)
         .withColumn("days_back", F.explode(F.lit([7, 14])))
         .groupBy(F.date_add("start_date", "days_back").alias("as_of"), "product")
         .agg(
@@ -111,7 +118,11 @@ def constant_basket_weeks(prices: DataFrame) -> DataFrame:
         percent_change(prior, last).alias("change_pct"),
     )
     return (
-        calendar_mondays(prices)
+        day_table(prices.sparkSession, mondays)
         .join(changes, "as_of", "left")
         .fillna(0, ["n_common", "n_entered", "n_left"])
     )
+
+
+def _mondays(prices: DataFrame) -> list[date]:
+    return [day for day in span(list_days(prices)) if day.weekday() == 0]

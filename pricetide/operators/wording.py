@@ -13,12 +13,13 @@ class Wording:
     no_change: str = "sin productos comparables"
     month_to_date: str = "Canasta de {month}, acumulado hasta el día {day}: {change}."
     month_end: str = "Canasta de {month}, cierre del mes: {change}."
+    period: str = "Canasta del {start} al {end}: {change}."
+    no_period_data: str = "Del {start} al {end}: faltan datos para medir la canasta."
 
     risers: str = "Encabezan la tabla de {month}:{movers}"
     fallers: str = "Cierran la tabla de {month}:{movers}"
     no_risers: str = "Por ahora ningún producto subió en {month}."
     no_fallers: str = "Por ahora ningún producto bajó en {month}."
-    too_many: str = "Son demasiados para nombrarlos; la lista completa va adjunta."
 
     greeting: str = "Buen día. Este es el resumen de precios del {day} de {month}."
     new_month: str = "Empieza {month}: los precios de hoy son la nueva base."

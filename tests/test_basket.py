@@ -166,11 +166,11 @@ def test_digest_shows_every_list_and_no_name_becomes_markup(spark, prices):
     assert SPANISH.feed_sent in html and "<b>" not in html and "<i>" not in html
 
 
-def test_wording_and_the_longest_name_list_can_be_chosen(spark, prices):
-    wording = Wording(month_to_date="{change} by day {day}", too_many="see attachment")
-    report = reports.daily_report(prices, [day(MIDDLE)], max_listed=0, wording=wording)
+def test_the_wording_can_be_chosen(spark, prices):
+    wording = Wording(month_to_date="{change} by day {day}")
+    report = reports.daily_report(prices, [day(MIDDLE)], wording=wording)
     assert rows_of(report, "headline", "unavailable", "n_unavailable") == [
-        ("7.33% by day 15", "see attachment", 1)
+        ("7.33% by day 15", "huevo_<i>", 1)
     ]
 
 

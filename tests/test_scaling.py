@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from pricetide import scratch
 from pricetide.operators.skew import lookup, rank_within, salted_join, with_group_aggregates
-from pricetide.plans import baskets, pages
+from pricetide.operators.components import connected_components
+from pricetide.plans import baskets, pages, reporting
 from pricetide.session import DEFAULTS, apply_defaults
 from pricetide.sources.keyed_table import KeyedTable
+from pricetide.sources.shop import ShopData
 from tests.support import data_dir, plan_of, rows_of
 
 
@@ -85,6 +89,30 @@ def test_period_queries_read_only_their_dates_and_cut_lists_before_shuffling(spa
     assert "row_number(), 10, Partial" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reporting.weekly_report,
+        baskets.compare_weeks,
+        baskets.constant_basket_weeks,
+        baskets.change_contributions,
+    ],
+)
+def test_weekly_and_monthly_queries_read_only_the_ends_of_their_periods(spark, configure, query):
+    configure("spark.sql.maxMetadataStringLength", "400")
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "precio" in line]
+    assert scans and all("In(fecha" in scan for scan in scans)
+
+
+def test_one_day_is_written_by_many_tasks_without_adaptive_execution(spark, configure, warehouse):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).selectExpr("DATE '2024-01-01' AS price_date", "id AS product")
+    warehouse.history.insert_absent(rows)
+    sizes = warehouse.history.read().groupBy(F.input_file_name()).count()
+    assert max(size for _, size in sizes.collect()) < 1000
+
+
 def test_html_is_read_once_and_never_shuffled(spark):
     lines = plan_of(pages.scrape_health(spark, data_dir("sf0.001"))).splitlines()
     [reader] = [number for number, line in enumerate(lines) if "MapInArrow" in line]
@@ -97,6 +125,21 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in f for f in files)
 
 
+def test_finished_passes_free_their_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(300).selectExpr("id", "id + 1 AS next").repartition(8)
+    roots = connected_components(chain)
+    assert rows_of(roots.groupBy("root").count()) == [(0, 300)]
+    assert [*tmp_path.iterdir()] == [tmp_path / Path(roots.inputFiles()[0]).parents[1].name]
+
+
+def test_reading_and_materializing_leave_the_session_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll, spark.sparkContext.getCheckpointDir()
+    scratch.materialize(ShopData(session, data_dir("sf0.001")).table("sent_ledger"))
+    assert (session.conf.getAll, spark.sparkContext.getCheckpointDir()) == before
+
+
 def test_defaults_leave_chosen_settings_alone(spark, configure):
     key = "spark.sql.files.openCostInBytes"
     assert spark.conf.get(key) == DEFAULTS[key]
