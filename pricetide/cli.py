@@ -1,4 +1,4 @@
-"""Track a shop's prices: run a job or a stream on a warehouse, or a query on the input tables."""
+"""Track a shop's prices: run a job or a stream on a warehouse, or a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.commands import COMMANDS
 from pricetide.plans.registry import QUERIES
 from pricetide.session import build_session
-from pricetide.sources.shop import ShopData
+from pricetide.sources.shop import ShopData, WithWarehouse
 from pricetide.sources.warehouse import Warehouse
 
 # A command gets the options that its function has parameters for.
@@ -31,6 +31,7 @@ _OPTIONS = {
     "url": {"help": "the database's JDBC address"},
     "table": {"help": "the table's name in the database"},
     "every": {"help": "keep running at this interval, like '5 minutes', instead of once"},
+    "files_per_batch": {"type": int, "help": "work off a backlog in batches of this many files"},
 }
 
 
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[reads], help=_run_query.__doc__)
     query.set_defaults(handle=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the `list` command")
+    query.add_argument("--warehouse", help="read the history that jobs have stored in this folder")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     commands.add_parser("list", help=_list_queries.__doc__).set_defaults(handle=_list_queries)
     return parser
@@ -73,9 +75,9 @@ def _run_job(job: Callable, data: str, warehouse: str, **options: object) -> Non
         result.show(truncate=False)
 
 
-def _run_query(name: str, data: str, output: str | None) -> None:
+def _run_query(name: str, data: str, warehouse: str | None, output: str | None) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = QUERIES[name](build_session(), data)
+    result = QUERIES[name](build_session(), WithWarehouse(data, warehouse) if warehouse else data)
     if output:
         result.write.parquet(output)
     else:

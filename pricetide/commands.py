@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox, publishing
+from pricetide.jobs.analytics import load_and_refresh
 from pricetide.jobs.onboarding import create_tables
-from pricetide.operators.reports import period_report
+from pricetide.operators.availability import unavailable_products
+from pricetide.operators.reports import period_headline, period_report
 from pricetide.sources.shop import COLUMNS, SCHEMAS, ShopData
 from pricetide.sources.text_files import read_lines
 from pricetide.sources.warehouse import Warehouse
@@ -35,11 +37,17 @@ def daily_run(
 def compare_dates(
     shop: ShopData, warehouse: Warehouse, start: date, end: date, movers: int | None = None
 ) -> DataFrame:
-    """Show the change and the movers between two dates of the stored history."""
+    """Show the headline, the change and the movers between two dates of the stored history."""
     _ensure_history(shop, warehouse)
-    request = shop.spark.createDataFrame([(1, start, end, movers)], SCHEMAS["period_requests"])
-    request = request.toDF(*COLUMNS["period_requests"])
-    return period_report(warehouse.prices([start, end]), request).drop("request_id")
+    report = period_report(warehouse.prices([start, end]), _request(shop, start, end, movers))
+    return report.select(period_headline(start, end).alias("headline"), "*").drop("request_id")
+
+
+def list_unavailable(shop: ShopData, warehouse: Warehouse, start: date, end: date) -> DataFrame:
+    """Write and show the products that had no price at the end of a stored period."""
+    _ensure_history(shop, warehouse)
+    missing = unavailable_products(warehouse.prices(), _request(shop, start, end))
+    return warehouse.publish(f"unavailable_{start}_{end}", missing.drop("request_id"))
 
 
 def load_pages(shop: ShopData, warehouse: Warehouse) -> DataFrame:
@@ -105,39 +113,67 @@ def publish(shop: ShopData, warehouse: Warehouse, run_date: date, url: str, tabl
     publishing.publish_day(warehouse, run_date, publishing.long_table(shop.spark, url, table))
 
 
-def stream_pages(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_pages(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
     """Store the prices of pages as they arrive."""
     _ensure_history(shop, warehouse)
-    tracked = files.current_products(shop, warehouse)
-    return loading.ingest_pages(shop.stream("product_pages"), tracked, warehouse, every)
+    pages = shop.stream("product_pages", files_per_batch)
+    return loading.ingest_pages(pages, files.current_products(shop, warehouse), warehouse, every)
 
 
-def stream_prices(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_prices(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
     """Store incoming prices as they arrive."""
     _ensure_history(shop, warehouse)
-    return loading.append_prices(shop.stream("incoming_prices"), warehouse, every)
+    return loading.append_prices(shop.stream("incoming_prices", files_per_batch), warehouse, every)
 
 
-def watch_prices(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_prices(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
     """Keep each product's availability and last known price current."""
-    return prices.track_current_prices(shop.stream("incoming_prices"), warehouse, every)
+    incoming = shop.stream("incoming_prices", files_per_batch)
+    return prices.track_current_prices(incoming, warehouse, every)
 
 
-def watch_figures(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_figures(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
     """Keep the month-to-date figures current while raw history rows arrive."""
-    return prices.track_month_to_date(shop.stream("price_history"), warehouse, every)
+    observations = shop.stream("price_history", files_per_batch)
+    return prices.track_month_to_date(observations, warehouse, every)
 
 
-def watch_jumps(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def watch_jumps(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
     """Raise an alert for each incoming price that is far from the last stored one."""
     _ensure_history(shop, warehouse)
-    incoming = shop.stream("incoming_prices")
+    incoming = shop.stream("incoming_prices", files_per_batch)
     return prices.raise_alerts(incoming, warehouse.prices(), warehouse, every=every)
 
 
-def watch_scraper(shop: ShopData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the scraper's hourly counts and retry bursts current."""
-    return scraper.monitor_captures(shop.stream("product_pages"), warehouse, every)
+def watch_scraper(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
+    """Keep the scraper's hourly counts current."""
+    pages = shop.stream("product_pages", files_per_batch)
+    return scraper.track_capture_hours(pages, warehouse, every)
+
+
+def watch_retries(
+    shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
+    """Keep the counts that show the scraper's retry bursts current."""
+    pages = shop.stream("product_pages", files_per_batch)
+    return scraper.track_fetch_slots(pages, warehouse, every)
+
+
+def _request(shop: ShopData, start: date, end: date, movers: int | None = None) -> DataFrame:
+    request = shop.spark.createDataFrame([(1, start, end, movers)], SCHEMAS["period_requests"])
+    return request.toDF(*COLUMNS["period_requests"])
 
 
 def _ensure_history(shop: ShopData, warehouse: Warehouse) -> None:
@@ -148,7 +184,9 @@ COMMANDS = (
     create_tables,
     daily_run,
     compare_dates,
+    list_unavailable,
     load_pages,
+    load_and_refresh,
     load_prices,
     repair_prices,
     restore,
@@ -164,4 +202,5 @@ COMMANDS = (
     watch_figures,
     watch_jumps,
     watch_scraper,
+    watch_retries,
 )

@@ -23,14 +23,15 @@ def create_tables(
     catalog_csv: str,
     pages: str | None = None,
 ) -> None:
-    """Create the input tables from CSV files, with bad lines quarantined. None is replaced."""
+    """Create the input tables from CSV files, with bad input quarantined. None is replaced."""
     spark, is_ok = shop.spark, F.col("status") == "ok"
     history = accept_long_lines(read_lines(spark, long_csv), warehouse).where(is_ok)
     catalog = accept_catalog_lines(read_lines(spark, catalog_csv), warehouse).where(is_ok)
     observation = {"seq": F.col("line_no"), "price": to_amount("cents")}
     filled = {"price_history": history.withColumns(observation), "product_catalog": catalog}
     if pages:
-        filled["product_pages"] = read_saved_pages(spark, pages)
+        filled["product_pages"], misnamed = read_saved_pages(spark, pages)
+        warehouse.rejected_files.insert_absent(misnamed)
 
     for name, schema in SCHEMAS.items():
         rows = spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
-from pricetide.jobs import daily, history, ingest
+from pricetide.jobs import analytics, daily, history, ingest
 from pricetide.operators import observations
 from pricetide.operators.days import last_day
 from pricetide.operators.observations import KEY
@@ -83,6 +83,11 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date | None = None)
     return daily.daily_run(shop, Warehouse.scratch(spark), run_date, shop.wide_products())
 
 
+def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all captured pages, and give each day's figures from the history just written."""
+    return analytics.load_and_refresh(ShopData(spark, data_dir), Warehouse.scratch(spark))
+
+
 def _stored_day(warehouse: Warehouse, day: date | None) -> DataFrame:
     origin = F.when(F.col("source") == history.IMPORTED, "stored").otherwise("added")
     return warehouse.history.read([day] if day else []).select(

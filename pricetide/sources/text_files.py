@@ -21,42 +21,38 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
     )
     return rank_within(lines, [], ["file", "block", "place"]).select(
-        F.col("position").alias("line_no"), _logical_file("file"), "line"
+        F.col("position").alias("line_no"), logical_file("file"), "line"
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """The same from files whose lines start with their number and a tab, as `cat -n` writes them.
+def read_saved_pages(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Pages saved as `YYYY-MM-DD/SEQ_URL.html` with the address percent-encoded, and other files.
 
-    Such files can be cut and shipped in any order, and need no numbering pass.
-    """
-    parts = F.split("value", "\t", limit=2)
-    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
-        parts[0].cast("long").alias("line_no"),
-        _logical_file("_metadata.file_path"),
-        parts[1].alias("line"),
-    )
-
-
-def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages saved as `YYYY-MM-DD/SEQ_URL.html` with the address percent-encoded.
-
-    The result has the columns of the `product_pages` table, with the time at which a file was
-    written as `fetched_at`. Files that are named otherwise are left out.
+    The pages have the columns of the `product_pages` table, with the time at which a file was
+    written as `fetched_at`. The other files have their `file_name` and a `reason`: `bad_name`,
+    `bad_date`, `bad_seq` or `bad_url`. Spark lists no file that is empty or starts with `.` or `_`.
     """
     name = r"/([0-9-]{10})/([0-9]+)_([^/]+)\.html\z"
     # Spark gives the path as a URI, so the address in it is encoded twice.
     day, seq, url = (F.regexp_extract("_metadata.file_path", name, part) for part in (1, 2, 3))
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
-    return files.select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         seq.try_cast("long").alias("seq"),
         parse_iso_date(day).alias("price_date"),
         F.try_url_decode(F.try_url_decode(url)).alias("url"),
         F.col("value").alias("html"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-    ).dropna(subset=["seq", "price_date", "url"])
+        F.col("_metadata.file_path").alias("file_name"),
+    )
+    reason = (
+        F.when(~F.col("file_name").rlike(name), "bad_name")
+        .when(F.isnull("price_date"), "bad_date")
+        .when(F.isnull("seq"), "bad_seq")
+        .when(F.isnull("url"), "bad_url")
+    )
+    misnamed = files.select("file_name", reason.alias("reason")).dropna()
+    return files.where(reason.isNull()).drop("file_name"), misnamed
 
 
-def _logical_file(path: str) -> Column:
-    """A folder of `part-` files, as Spark writes them, counts as one file."""
+def logical_file(path: str) -> Column:
+    """The `file_name` of a path, where a folder of Spark's `part-` files counts as one file."""
     return F.regexp_replace(path, r"/part-[0-9]{5}[^/]*\z", "").alias("file_name")

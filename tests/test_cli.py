@@ -9,8 +9,9 @@ from pricetide import cli
 from pricetide.jobs import exports, publishing
 from pricetide.plans.registry import QUERIES
 from pricetide.sources.csv_files import read_long_csv
+from pricetide.sources.shop import SCHEMAS
 from pricetide.sources.warehouse import Warehouse
-from tests.support import product_page, rows_of
+from tests.support import product_page, rows_of, write_table
 from tests.tiny_shop import FIRST, SECOND, write_tiny_shop
 
 # Per command: the table that it fills from the tiny shop, a column, and its sorted values.
@@ -26,6 +27,8 @@ EFFECTS = {
     "watch-figures": ("live_figures", "end_total", [100]),
     "watch-jumps": ("alerts", "change_pct", [-99, 50]),
     "watch-scraper": ("capture_hours", "n_captures", [3]),
+    "watch-retries": ("fetch_slots", "n_captures", [1, 2]),
+    "load-and-refresh": ("daily_figures", "change_pct", [0, 10, 20]),
 }
 
 
@@ -64,6 +67,7 @@ def test_from_plain_files_to_a_report(spark, tmp_path, database_url, capsys):
         "wide.csv": "id,fecha,pan_dulce\n1,2024-01-01,200.0\n",
         "catalog.csv": "Pan Dulce;-;pan;kilo;1\r\n",
         "pages/2024-01-02/1_pan.html": product_page("$250"),
+        "pages/2024-01-02/pan.html": product_page("$999"),
     }
     for name, text in texts.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -80,7 +84,29 @@ def test_from_plain_files_to_a_report(spark, tmp_path, database_url, capsys):
     run("daily-run", f"--run-date={SECOND}", f"--url={database_url}", "--table=prices")
     published = publishing.long_table(spark, database_url, "prices").read()
     assert rows_of(published) == [(SECOND, "pan_dulce", 250)]
-    assert "25.00% para pan dulce" in run("compare-dates", f"--start={FIRST}", f"--end={SECOND}")
+    report = run("compare-dates", f"--start={FIRST}", f"--end={SECOND}")
+    assert f"del {FIRST} al {SECOND}: 25.00%." in report and "25.00% para pan dulce" in report
+    quarantined = Warehouse(spark, tmp_path / "out").rejected_files.read()
+    assert rows_of(quarantined, "reason") == [("bad_name",)]
+
+
+def test_queries_see_what_the_daily_run_loaded(spark, command, shop, tmp_path, capsys):
+    requests = [(1, ["arroz"], None, None)]
+    write_table(Path(shop.path("dashboard_requests")), requests, SCHEMAS["dashboard_requests"])
+    with pytest.raises(FileNotFoundError, match="no history"):
+        command("query", "month_to_date")
+    command("daily-run", f"--run-date={SECOND}")
+
+    def query(name, *columns):
+        command("query", name, f"--output={tmp_path / name}")
+        return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    assert query("dashboard_history", "price_date", "price") == [(FIRST, 100), (SECOND, 110)]
+    assert query("month_to_date", "as_of", "change_pct") == [(FIRST, 0), (SECOND, 10)]
+    assert query("report_calendar", "as_of") == [(FIRST,), (SECOND,)]
+    capsys.readouterr()
+    command("list-unavailable", f"--start={FIRST}", f"--end={SECOND}")
+    assert "yerba" in capsys.readouterr().out
 
 
 def test_the_daily_run_needs_its_date(command, capsys):

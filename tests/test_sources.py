@@ -127,23 +127,23 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path, co
     ]
 
 
-def test_numbered_lines_keep_their_numbers_and_tabs(spark, tmp_path):
-    (tmp_path / "x.csv").mkdir()
-    (tmp_path / "x.csv" / "part-00000").write_bytes(b"     7\ta\tb\r\n2\t\n")
-    found = rows_of(text_files.read_numbered_lines(spark, str(tmp_path)))
-    assert [(n, Path(file).name, line) for n, file, line in found] == [
-        (2, "x.csv", ""),
-        (7, "x.csv", "a\tb\r"),
-    ]
-
-
-def test_saved_pages_are_read_whole(spark, tmp_path):
+def test_saved_pages_are_read_whole_and_other_files_get_a_reason(spark, tmp_path):
     url, html = "https://shop.example/p/té verde?a=1+2%", "<p>uno\r\ndos</p>\n"
-    (tmp_path / str(JAN)).mkdir()
-    (tmp_path / str(JAN) / f"12_{quote(url, safe='')}.html").write_bytes(html.encode())
-    (tmp_path / "index.html").write_text("not a capture")
-    pages = text_files.read_saved_pages(spark, str(tmp_path))
+    misnamed = {
+        "index.html": "bad_name",
+        f"{JAN}/1_a.htm": "bad_name",
+        "2024-02-30/2_a.html": "bad_date",
+        f"{JAN}/{'9' * 20}_a.html": "bad_seq",
+        f"{JAN}/3_a%zz.html": "bad_url",
+    }
+    for name in (f"{JAN}/12_{quote(url, safe='')}.html", *misnamed):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(html.encode())
+    pages, others = text_files.read_saved_pages(spark, str(tmp_path))
     assert rows_of(pages.drop("fetched_at")) == [(12, JAN, url, html)]
+    assert dict(rows_of(others)) == {
+        f"file:{tmp_path}/{quote(name)}": reason for name, reason in misnamed.items()
+    }
 
 
 def test_a_wide_table_keeps_the_first_complete_run_of_a_date(spark, warehouse, database_url):
