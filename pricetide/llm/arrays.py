@@ -69,6 +69,14 @@ def map_words(texts: pa.Array, expand: Callable[[pa.Array], pa.ListArray]) -> pa
     return pa.ListArray.from_arrays(parts.offsets.take(words.offsets), parts.values)
 
 
+def replace_symbols(words: pa.Array, replacement: str) -> pa.Array:
+    """The words in lower case, with every run of other than letters and digits replaced."""
+    lowered = pc.utf8_lower(words)
+    mixed = pc.invert(pc.utf8_is_alnum(lowered))
+    replaced = pc.replace_substring_regex(lowered.filter(mixed), r"[^\pL\pM\pN]+", replacement)
+    return pc.replace_with_mask(lowered, mixed, replaced)
+
+
 def hash_words(words: pa.Array) -> pa.ListArray:
     """For `map_words`: one 64-bit hash per word, and none for the empty word."""
     filled = pc.binary_length(words).to_numpy() > 0

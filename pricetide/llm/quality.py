@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pricetide.llm.arrays import (
     count_pairs,
     hash_words,
     map_words,
+    replace_symbols,
     run_starts,
     sigmoid,
     text_slices,
@@ -168,5 +168,4 @@ def _fit(shard: pa.Table, settings: QualitySettings) -> np.ndarray:
 
 
 def _words_and_symbols(words: pa.Array) -> pa.ListArray:
-    spaced = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", r" \0 ")
-    return map_words(spaced, hash_words)
+    return map_words(replace_symbols(words, r" \0 "), hash_words)
