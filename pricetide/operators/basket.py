@@ -211,7 +211,9 @@ def monthly_contributions(prices: DataFrame) -> DataFrame:
 
 def _figures(has_data: Column) -> list[Column]:
     status = (
-        F.when(~has_data, "missing_day").when(F.isnull("n_products"), "empty_basket").otherwise("ok")
+        F.when(~has_data, "missing_day")
+        .when(F.isnull("n_products"), "empty_basket")
+        .otherwise("ok")
     )
     return [
         status.alias("status"),

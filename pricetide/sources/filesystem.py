@@ -83,7 +83,7 @@ def copy_files(spark: SparkSession, path: str, folder: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder that did not exist before, and is removed at the latest when the application ends."""
+    """A folder that did not exist, to be removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path

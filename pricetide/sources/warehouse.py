@@ -100,7 +100,9 @@ class Warehouse:
         )
         self.live_figures = self._table("live_figures", _FIGURES, key=["as_of"])
         readings = self._table(
-            "price_readings", f"product string, newest {_READING}, priced {_READING}", key=["product"]
+            "price_readings",
+            f"product string, newest {_READING}, priced {_READING}",
+            key=["product"],
         )
         self.current_prices = MergedTable(readings, merge_readings)
         self.alerts = self._table(

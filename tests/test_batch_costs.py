@@ -68,7 +68,8 @@ def test_one_capture_recounts_only_its_own_period_and_table(deliver, warehouse,
 def test_alerts_cut_the_history_to_the_batch_before_any_shuffle(spark):
     columns = ("DATE '2024-01-01' AS price_date", "concat('p', id) AS product", "100L AS cents")
     stored = materialize(spark.range(5000).selectExpr(*columns))
-    alerts = price_alerts(shop_table(spark, "incoming_prices", [(1, SECOND, "p7", 2.0, NOW)]), stored)
+    batch = shop_table(spark, "incoming_prices", [(1, SECOND, "p7", 2.0, NOW)])
+    alerts = price_alerts(batch, stored)
     above_scan, _ = plan_of(alerts).split("FileScan")
     assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
     assert rows_of(alerts, "change_pct") == [(100,)]

@@ -46,7 +46,8 @@ def test_daily_run_resumes_after_a_stop_and_can_be_repeated(spark, shop, warehou
     ]
     exported, _ = csv_files.read_wide_csv(spark, warehouse.path(exports.WIDE_EXPORT))
     assert rows_of(exported, "fecha", "arroz") == [(FIRST, "100.0"), (SECOND, "110.0")]
-    assert rows_of(warehouse.extraction_problems.read(), "product", "status") == [("sal", "no_page")]
+    problems = warehouse.extraction_problems.read()
+    assert rows_of(problems, "product", "status") == [("sal", "no_page")]
     attachment = warehouse.path("outbox", "attachments", f"unavailable_{SECOND}.csv")
     assert rows_of(csv_files.read_long_csv(spark, attachment)) == [(SECOND, "yerba", 0)]
 
