@@ -12,24 +12,17 @@ from pyspark.sql import functions as F
 from pricetide.llm.decontamination import drop_contaminated
 from pricetide.llm.jaccard_join import drop_near_duplicates
 from pricetide.llm.line_dedup import dedup_lines
-from pricetide.llm.quality import train_quality_model
-from pricetide.llm.queries import (
-    QUALITY_FOLD,
-    SCORE_THRESHOLD,
-    pack_documents,
-    read_table,
-    training_labels,
-)
+from pricetide.llm.queries import SCORE_THRESHOLD, pack_documents, quality_model, read_table
 from pricetide.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects, which include null and empty texts.
 
-    Each row is judged by its text alone, so repeated rows and null ids make no difference.
+    It learns from the documents and labels in `data_dir`. Each row is judged by its text alone,
+    so repeated rows and null ids make no difference.
     """
-    labels = training_labels(read_table(spark, data_dir, "labels"), "quality", QUALITY_FOLD)
-    return docs.where(train_quality_model(docs, labels).score("text") >= SCORE_THRESHOLD)
+    return docs.where(quality_model(spark, data_dir).score("text") >= SCORE_THRESHOLD)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

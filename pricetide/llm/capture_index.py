@@ -22,8 +22,10 @@ from pricetide.session import shuffle_width
 
 ORDER = ("url_key", "captured_at", "file", "offset")
 
-# Scheme and user, host without "www.", port unless it is 80 or 443, path, query.
-_URL = r"^(?:[^/?#]*://(?:[^/?#]*@)?)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)/?([^?#]*)\??([^#]*)"
+_URL = (
+    r"^(?:[^/?#]*://(?:[^/?#]*@)?)?(?:www\.)?(?<host>[^/?#:]*)"
+    r"(?::(?:80|443)\b)?(?<port>[^/?#]*)/?(?<path>[^?#]*)\??(?<query>[^#]*)"
+)
 
 
 def url_key(url: Column | str) -> Column:

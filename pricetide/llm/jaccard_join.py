@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.llm.bitmap_tile import Tile
@@ -161,10 +161,10 @@ class JaccardJoin:
 
         own_slice = _scatter("n_slices")
         is_anchor = _scatter("n_members") < self.tiling.anchors
-        slices = F.when(is_anchor, _below("n_slices")).otherwise(F.array(own_slice))
+        slices = F.when(is_anchor, _below(F.col("n_slices"))).otherwise(F.array(own_slice))
         goes_on = (F.col("n_slices") > 1) & (F.col("slice") == own_slice)
         members = self._with_text(self._cells())
-        result = members.select("cell", "doc_id", "n_shingles", F.col("doc_id").alias("root"), "text")
+        result = members.selectExpr("cell", "doc_id", "n_shingles", "doc_id AS root", "text")
         return (
             members.withColumn("slice", F.explode(slices))
             .withColumns({"is_anchor": is_anchor, "goes_on": goes_on})
@@ -209,7 +209,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
-def _deal_to_tiles(members: DataFrame, is_settled: Column, tiling: Tiling):
+def _deal_to_tiles(members: DataFrame, is_settled: Column, tiling: Tiling) -> GroupedData:
     """Group the members by `cell` and pair of slices, leaving out pairs of two settled slices."""
     sized = with_group_aggregates(
         members,
@@ -238,5 +238,5 @@ def _scatter(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "cell"), F.col(count))
 
 
-def _below(count: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(count, F.lit(1)))
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)

@@ -21,14 +21,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     ignored. Each id and each text gives one example, so that a much-copied document cannot
     outvote the rest; where their labels disagree, 1 wins.
     """
-    chosen = materialize(
+    labelled = materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    lot = F.xxhash64("doc_id")
+    # A generous first cut keeps the final sort small, however many tasks hold labels.
+    share = (2 * max_examples + 1000) / max(labelled.count(), 1)
+    drawn = labelled.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_examples)
+    chosen = materialize(drawn, replacing=labelled)
     return materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -147,14 +147,17 @@ def _tuned_budget(
     wanted = [np.searchsorted(shard.ids, ids) for ids, _ in _scan(shard, sample, k)]
     enough = settings.target_recall * sum(map(len, wanted))
     budget = forest.trees + 4 * k
-    while True:
+    while budget < forest.trees * forest.size:
         offered = forest.candidates(sample.values, budget)
         if sum(np.isin(own, rows).sum() for own, rows in zip(wanted, offered)) >= enough:
-            return budget
+            break
         budget += budget // 3
+    return budget
 
 
-def _search(forest: PrefixForest, shard: _Vectors, block: _Vectors, k: int, budget: int) -> _Answers:
+def _search(
+    forest: PrefixForest, shard: _Vectors, block: _Vectors, k: int, budget: int
+) -> _Answers:
     def topped_up(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """A row is at most one entry of each tree, so this budget finds k rows besides its own."""
         if len(rows) > k:

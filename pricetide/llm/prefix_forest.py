@@ -62,7 +62,7 @@ class PrefixForest:
         return HASH_BITS - differing_bits
 
     def _ascend(self, strings: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten the prefixes of all trees in step, until their ranges fill each query's budget."""
+        """Shorten the prefixes of all trees in step, until their ranges fill the budget."""
         depths = self._descend(strings)
         starts, lengths = np.zeros_like(strings), np.zeros_like(strings)
         for depth in range(depths.max(), -1, -1):

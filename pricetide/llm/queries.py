@@ -16,7 +16,7 @@ from pricetide.llm.labelled import in_fold
 from pricetide.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from pricetide.llm.neighbours import nearest_neighbours
 from pricetide.llm.packing import pack_examples
-from pricetide.llm.quality import train_quality_model
+from pricetide.llm.quality import QualityModel, train_quality_model
 from pricetide.llm.token_counts import count_tokens
 from pricetide.llm.tokenizer_files import tokenizer_path
 from pricetide.llm.toxicity import train_toxicity_model
@@ -62,6 +62,12 @@ def training_labels(labels: DataFrame, column: str, fold: tuple[int, int]) -> Da
     return labels.where(~in_fold(*fold)).select("doc_id", F.col(column).alias("label"))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, trained without the labels of the held-out quarter."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "quality", QUALITY_FOLD)
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of 4,096 tokens, with their ids and a checksum of them."""
     pieces = pack_examples(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
@@ -79,9 +85,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of the held-out quarter."""
-    docs = read_table(spark, data_dir, "documents")
-    labels = training_labels(read_table(spark, data_dir, "labels"), "quality", QUALITY_FOLD)
-    scored = docs.select("doc_id", train_quality_model(docs, labels).score("text").alias("score"))
+    score = quality_model(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score)
     return scored.select(*_verdict_columns(QUALITY_FOLD))
 
 

@@ -27,7 +27,10 @@ INSULTS = ["grunk", "blorp", "zarf"]
 
 @pytest.mark.parametrize(
     ("query", "column", "fold", "folds", "least_accuracy"),
-    [(queries.quality_scores, "quality", 2, 4, 0.98), (queries.toxicity_scores, "toxic", 1, 3, 0.94)],
+    [
+        (queries.quality_scores, "quality", 2, 4, 0.98),
+        (queries.toxicity_scores, "toxic", 1, 3, 0.94),
+    ],
 )
 def test_held_out_accuracy(
     spark, sample_dir, sample_tables, query, column, fold, folds, least_accuracy
@@ -65,7 +68,8 @@ def test_ftrl_takes_the_published_step_and_keeps_weak_weights_at_zero():
 
 
 def test_ngrams_never_span_two_texts():
-    texts, settings = pa.array(["a b c", None, "d", "d d!", "B, c"]), QualitySettings(longest_ngram=3)
+    texts = pa.array(["a b c", None, "d", "d d!", "B, c"])
+    settings = QualitySettings(longest_ngram=3)
     rows, buckets, values = ngram_features(texts, settings)
     assert np.bincount(rows).tolist() == [6, 0, 1, 6, 6]
     for row in range(len(texts)):
@@ -153,7 +157,8 @@ def test_blocks_that_cannot_matter_are_not_scored(monkeypatch):
     index = BlockMaxIndex(SparseRows(rows, terms, np.tile([0.6, 0.8], 640)), 11)
     score, scored = index._score, []
     monkeypatch.setattr(index, "_score", lambda *asked: scored.append(asked) or score(*asked))
-    nearest, _ = index.top(SparseRows(np.zeros(2, int), np.array([0, 3]), np.array([0.6, 0.8])), 1, 3)
+    query = SparseRows(np.zeros(2, int), np.array([0, 3]), np.array([0.6, 0.8]))
+    nearest, _ = index.top(query, 1, 3)
     assert nearest.tolist() == [[2, 12, 22]] and len(scored) == 1
 
 

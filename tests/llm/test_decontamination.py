@@ -57,10 +57,13 @@ def test_overlaps_equal_comparing_every_window(spark):
 
 def test_sample_leaks_are_found_without_python(spark, sample_dir, sample_tables, monkeypatch):
     plans, materialize = [], decontamination.materialize
-    monkeypatch.setattr(
-        decontamination, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
-    )
-    found = queries.benchmark_overlaps(spark, sample_dir)
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", note_plan)
+    found = note_plan(queries.benchmark_overlaps(spark, sample_dir))
     verbatim = {
         (doc["doc_id"], item["item_id"])
         for item in sample_tables["benchmark"].to_pylist()
@@ -68,7 +71,7 @@ def test_sample_leaks_are_found_without_python(spark, sample_dir, sample_tables,
         if item["text"] in (doc["text"] or "")
     }
     assert verbatim and set(rows_of(found, "doc_id", "item_id")) == verbatim
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(found)]))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_each_row_is_dropped_for_its_own_text(spark):

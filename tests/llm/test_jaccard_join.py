@@ -49,9 +49,10 @@ def test_small_tiles_give_the_links_and_groups_of_all_pairs(spark, similarity):
     sets = [shingles_of(text, similarity.words) for text in texts]
     classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
     links = [
-        (one, other, len(sets[one] & sets[other]))
+        (one, other, shared)
         for one, other in combinations(sorted(set(classes)), 2)
-        if 100 * len(sets[one] & sets[other]) >= similarity.percent * len(sets[one] | sets[other]) > 0
+        if (shared := len(sets[one] & sets[other]))
+        and 100 * shared >= similarity.percent * len(sets[one] | sets[other])
     ]
     groups = classes
     for one, other, _ in links:

@@ -20,7 +20,8 @@ def test_lines_that_span_batches_and_partitions(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pick = random.Random(2)
-    edges = ["é" * 39, "é" * 40, "É" * 40, " \tA" + "a" * 39 + "\r", "a" * 40, "\u00a0" + "a" * 40, ""]
+    plain = "a" * 40
+    edges = ["é" * 39, "é" * 40, "É" * 40, f" \t{plain.title()}\r", plain, f"\u00a0{plain}", ""]
     lines = [*edges, *(prose(seed, 12) for seed in range(150)), *[prose(-1, 12)] * 80]
     rows = [(n, "\n".join(pick.choices(lines, k=pick.randrange(8)))) for n in range(-150, 150)]
     rows.append((-999, "\n".join(pick.choices([*lines[:9], *["short"] * 99], k=30_000))))

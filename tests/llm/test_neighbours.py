@@ -53,7 +53,8 @@ def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark):
 
 def test_the_forest_finds_close_vectors_among_few_candidates():
     random = np.random.default_rng(2)
-    values = np.repeat(random.normal(size=(500, 32)), 10, axis=0) + random.normal(0, 0.1, (5000, 32))
+    values = np.repeat(random.normal(size=(500, 32)), 10, axis=0)
+    values += random.normal(0, 0.1, values.shape)
     values /= np.linalg.norm(values, axis=1, keepdims=True)
     forest = PrefixForest(values, trees=16, seed=0)
     for cluster, rows in enumerate(forest.candidates(values[::10], budget=160)):
@@ -63,7 +64,7 @@ def test_the_forest_finds_close_vectors_among_few_candidates():
 
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0])]
-    unusable = [None, [], [0.0, -0.0], [9.0, None], [9.0, float("nan")], [float("-inf"), 1.0], [9.0]]
+    unusable = [None, [], [0.0, -0.0], [9.0, None], [9.0, np.nan], [-np.inf, 1.0], [9.0]]
     vectors = vectors_of(spark, [*usable, *enumerate(unusable, 5), (None, [9.0, 9.0])])
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3, 4)"), 20)
     assert rows_of(found) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1)]

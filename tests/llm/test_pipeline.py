@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -37,6 +39,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
         (None, good(85)),
     ]
     rows = [(*row, None, None, None) for row in texts]
+    write_table(Path(folder, "documents.parquet"), rows, SCHEMAS["documents"])
     docs = with_clashing_columns(frame(spark, rows, SCHEMAS["documents"]))
     columns, alive = docs.dtypes, {doc_id for doc_id, _ in texts}
     *filters, (_, pack) = corpus_pipeline.STAGES

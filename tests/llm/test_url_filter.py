@@ -72,7 +72,7 @@ def test_ties_nulls_and_repeats(spark):
         ("allow", None, "/open"),
         (None, "c.org", "/"),
     ]
-    pages = [(1, "x://a.org/"), (1, "x://a.org/"), (None, "x://b.org"), (2, "x://c.org/"), (3, None)]
+    pages = [*[(1, "x://a.org/")] * 2, (None, "x://b.org"), (2, "x://c.org/"), (3, None)]
     assert judged(spark, [*pages, (2, "x://c.org/opened")], rules, default="block") == [
         (None, "b.org", "allow"),
         (1, "a.org/", "block"),

@@ -78,8 +78,9 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path):
 def test_the_index_is_in_order_and_spreads_a_hot_address(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pick = random.Random(8)
-    hosts = ["hot.org"] * 20 + ["é.org", "\uff5e.org", "😀.org", *(f"h{n}.com" for n in range(30))]
-    rows = [(n, f"http://{pick.choice(hosts)}/", str(n % 9), pick.randrange(99)) for n in range(900)]
+    hosts = ["hot.org"] * 20 + ["é.org", "\uff5e.org", "😀.org"]
+    hosts += [f"h{n}.com" for n in range(30)]
+    rows = [(n, f"x://{pick.choice(hosts)}/", str(n % 9), pick.randrange(99)) for n in range(900)]
     index = build_capture_index(archive(spark, tmp_path / "crawl", rows), range_captures=60)
     captures = index.withColumn("part", F.spark_partition_id()).collect()
     assert sorted(capture.page_id for capture in captures) == list(range(900))
@@ -95,7 +96,10 @@ def test_an_empty_table(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda data: data[:-3], lambda data: gzip.compress(gzip.decompress(data).replace(b"Hi", b"Ho"))],
+    [
+        lambda data: data[:-3],
+        lambda data: gzip.compress(gzip.decompress(data).replace(b"Hi", b"Ho")),
+    ],
     ids=["cut off", "altered"],
 )
 def test_a_damaged_archive_is_an_error(spark, tmp_path, damage):
