@@ -30,7 +30,7 @@ class Tiling:
     """How the work is cut up. These values never change a result.
 
     A slice of a cell holds about `slice_docs` short documents or `slice_shingles` shingles of
-    long ones. About `anchors` documents of a crowded cell visit all of its slices.
+    long ones. A crowded cell's leader and about `anchors` other members visit all its slices.
     """
 
     chunk_bytes: int = 6 * 1024 * 1024
@@ -160,7 +160,8 @@ class JaccardJoin:
             )
 
         own_slice = _scatter("n_slices")
-        is_anchor = _scatter("n_members") < self.tiling.anchors
+        is_leader = F.col("doc_id") == F.col("cell.leader")
+        is_anchor = is_leader | (_scatter("n_members") < self.tiling.anchors)
         slices = F.when(is_anchor, _below(F.col("n_slices"))).otherwise(F.array(own_slice))
         goes_on = (F.col("n_slices") > 1) & (F.col("slice") == own_slice)
         members = self._with_text(self._cells())

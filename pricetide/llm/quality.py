@@ -41,6 +41,7 @@ class QualitySettings:
 
     max_examples: int = 50_000
     shard_examples: int = 4096
+    shard_bytes: int = 32 * 1024 * 1024
     longest_ngram: int = 2
     buckets: int = 1 << 20
     epochs: int = 6
@@ -83,8 +84,8 @@ def train_quality_model(
     order or partitioning of the rows. Without examples, every text with words scores 0.5.
     """
     sample = labelled_sample(docs, labels, settings.max_examples)
-    size = sample.count()
-    shards = max(1, math.ceil(size / settings.shard_examples))
+    size, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = math.ceil(max(size / settings.shard_examples, (n_bytes or 1) / settings.shard_bytes))
 
     def fit_shard(examples: pa.Table) -> pa.Table:
         weights = _fit(examples.sort_by("doc_id"), settings) * (len(examples) / size)
