@@ -8,6 +8,7 @@ leaves little padding and never shuffles a token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from itertools import accumulate, count
@@ -28,6 +29,7 @@ from pricetide.llm.tokenizer_files import Encoder
 _ID_TYPE = np.dtype("<u4")
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset")
 _PIECES = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
 # A task chooses among this many pieces, or pieces with this many tokens, at a time.
 _POOL_PIECES = 4096
 _POOL_TOKENS = 4 * 1024 * 1024
@@ -83,10 +85,14 @@ def pack_examples(
         return (_as_rows(sequences, numbers) for sequences in _pack_in_pools(pieces, limits))
 
     prompt = whole_text(prompt_column) if prompt_column else F.lit("")
+    texts = examples.select(
+        F.col("doc_id").cast("long"), prompt.alias("prompt"), whole_text("text").alias("text")
+    )
+    size = texts.agg(F.sum(F.octet_length("prompt") + F.octet_length("text") + 16)).first()[0]
     task_base = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     return (
-        examples.select(F.col("doc_id").cast("long"), prompt, whole_text("text"))
-        .toDF("doc_id", "prompt", "text")
+        # Every task ends on an unfilled sequence, so small partitions are packed together.
+        texts.coalesce(math.ceil((size or 1) / _LEAST_TASK_BYTES))
         # In a fixed order, a task that has to run again makes the same sequences again.
         .sortWithinPartitions("doc_id", "prompt", "text")
         .mapInArrow(pack_task, _PIECES)
