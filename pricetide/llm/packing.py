@@ -30,6 +30,8 @@ _ID_TYPE = np.dtype("<u4")
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset")
 _PIECES = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
 _LEAST_TASK_BYTES = 4 * 1024 * 1024
+# Bytes of text that are encoded together, and so share the lookup of their words.
+_AT_ONCE = 6 * 1024 * 1024
 # A task chooses among this many pieces, or pieces with this many tokens, at a time.
 _POOL_PIECES = 4096
 _POOL_TOKENS = 4 * 1024 * 1024
@@ -143,14 +145,12 @@ def fill_bins(needs: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 def _pieces(
     batch: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Limits
 ) -> Iterator[Piece]:
-    def encoded(texts: pa.Array) -> list[np.ndarray]:
-        ids = encoder.encode(texts)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
-
     end = np.array([end_id], _ID_TYPE)
-    for rows in text_slices(pc.binary_join_element_wise(batch["prompt"], batch["text"], "")):
-        part = batch[rows]
-        prompts, texts = encoded(part["prompt"]), encoded(part["text"])
+    slices = text_slices(pc.binary_join_element_wise(batch["prompt"], batch["text"], ""), _AT_ONCE)
+    for part in (batch[rows] for rows in slices):
+        encoded = encoder.encode(pa.concat_arrays([part["prompt"], part["text"]]))
+        both = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
+        prompts, texts = both[: len(part)], both[len(part) :]
         for doc_id, prompt, text in zip(part["doc_id"].to_pylist(), prompts, texts):
             ids, start = np.concatenate([prompt, text, end], dtype=_ID_TYPE), 0
             while start < len(ids):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -11,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pricetide.llm.arrays import map_words, text_slices
+from pricetide.llm.arrays import lists_of, map_words, text_slices
 
 _IDS = pa.list_(pa.uint32())
 # The library keeps some hundred bytes for each token of a call.
 _CALL_BYTES = 8 * 1024
-_KNOWN_WORDS_BYTES = 32 * 1024 * 1024
+_KNOWN_WORDS_BYTES = 48 * 1024 * 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -49,38 +50,70 @@ class Encoder:
         """
         if not self._works_by_word:
             return self.encode_each(texts)
-        return map_words(texts, self._encode_with_punctuation)
+        return map_words(texts, lambda words: map_words(_plain_forms(words), self._recall))
 
     def encode_each(self, texts: pa.Array) -> pa.ListArray:
         """The same, handing every text to the library as it is."""
-        parts = [pa.array([], _IDS)]
-        for rows in text_slices(texts, _CALL_BYTES):
-            encodings = self.tokenizer.encode_batch_fast(
-                texts[rows].to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        parts = (pa.array(self._call(some), _IDS) for some in _in_calls(texts))
+        return pa.chunked_array(parts, _IDS).combine_chunks()
 
     @cached_property
     def _works_by_word(self) -> bool:
-        """Whether it marks word ends, drops white space and parts letters from punctuation."""
-        splitter = self.tokenizer.pre_tokenizer
-        if not splitter or not getattr(self.tokenizer.model, "end_of_word_suffix", None):
+        """Whether it marks word ends, ignores case and spacing, and sets punctuation apart."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not (normalizer and splitter and getattr(self.tokenizer.model, "end_of_word_suffix", 0)):
             return False
-        return [part for part, _ in splitter.pre_tokenize_str("a. \t\n\v\f\rb,")] == [*"a.b,"]
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str("A. \t\n\v\f\rb,"))
+        return [part for part, _ in parts] == [*"a.b,"]
 
-    def _encode_with_punctuation(self, words: pa.Array) -> pa.ListArray:
-        parted = pc.replace_substring_regex(words, r"([a-z])([.,])$", r"\1 \2")
-        return map_words(parted, self._encode_words)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only those not seen before are encoded."""
         matches = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self.known_ids, self.encode_each(new_words)])
-        if ids.nbytes + self.known_words.nbytes + new_words.nbytes <= _KNOWN_WORDS_BYTES:
-            self.known_words = pa.concat_arrays([self.known_words, new_words])
-            self.known_ids = ids
+        new = np.flatnonzero(places < 0)
+        is_letters = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        letters, others = new[is_letters], new[~is_letters]
+        places[np.concatenate([letters, others])] = len(self.known_words) + np.arange(len(new))
+        letters, others = words.take(letters), words.take(others)
+        words = pa.concat_arrays([self.known_words, letters, others])
+        ids = pa.concat_arrays([self.known_ids, *self._in_bulk(letters), self.encode_each(others)])
+        if words.nbytes + ids.nbytes <= _KNOWN_WORDS_BYTES:
+            self.known_words, self.known_ids = words, ids
         return ids.take(places)
+
+    def _in_bulk(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Encode many words of letters as one text, which is faster, and cut at the word ends."""
+        for some in _in_calls(words):
+            ids = np.array(self._call([" ".join(some)])[0], np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(some):
+                yield lists_of(ids, np.diff(ends, prepend=-1))
+            else:
+                yield pa.array(self._call(some), _IDS)
+
+
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    spelled = texts.to_numpy(zero_copy_only=False).tolist()
+    return (spelled[rows] for rows in text_slices(texts, _CALL_BYTES))
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Turn `Word,` into `word ,`, which has the same ids and parts that recur more often."""
+    stems = pc.ascii_rtrim(words, ".,")
+    n_marks = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()
+    marks = pc.if_else(n_marks == 1, pc.utf8_slice_codeunits(words, -1), "")
+    plain = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+    is_simple = pc.and_(pc.match_substring_regex(stems, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"), n_marks <= 1)
+    return pc.if_else(is_simple, pc.binary_join_element_wise(plain, marks, " "), words)
