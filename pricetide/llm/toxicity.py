@@ -23,6 +23,7 @@ from pricetide.llm.arrays import (
     hash_words,
     lists_of,
     map_words,
+    replace_symbols,
     sigmoid,
     text_slices,
     unit_length,
@@ -37,20 +38,23 @@ from pricetide.scratch import materialize
 _JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
 _STEM_LETTERS = 5
 _CALIBRATION_FOLDS = 5
+_BASE_VOTES = 2
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """`max_examples` and `max_terms` bound the model.
 
-    A term is used if it is more common in toxic examples, with a G statistic of at least
-    `min_association`. The default is the usual level of one in a thousand.
+    A term is used if it raises the odds of label 1 by `min_odds_ratio`, with a G statistic of at
+    least `min_association`, by default the level of one in ten thousand. With many examples, that
+    test alone would also admit everyday words, whose slight tilt says nothing about a text.
     """
 
     max_examples: int = 30_000
     max_terms: int = 1024
-    min_association: float = 10.83
-    neighbours: int = 15
+    min_odds_ratio: float = 20.0
+    min_association: float = 15.14
+    neighbours: int = 40
 
 
 class NeighbourVote:
@@ -65,16 +69,15 @@ class NeighbourVote:
     def take(self, counts: SparseRows, n_texts: int) -> tuple[np.ndarray, pa.ListArray]:
         """The log odds of each text's vote, and its neighbours.
 
-        A neighbour's weight falls from 1 to 0 with its distance. The base rate has half a vote,
-        which decides where no example is near.
+        A neighbour's weight falls from 1 to 0 with its distance. The base rate votes too, and
+        decides where no example is near.
         """
         nearest, cosines = self.index.top(self._tf_idf(counts), n_texts, self.k)
         rows, _ = found = np.nonzero(cosines)
         nearest, cosines = nearest[found], cosines[found]
-        weights = cosines**2
-        toxic = np.bincount(rows, weights * self.labels[nearest], n_texts)
-        clean = np.bincount(rows, weights * (1 - self.labels[nearest]), n_texts)
-        odds = (toxic + self.base_rate / 2) / (clean + (1 - self.base_rate) / 2)
+        toxic = np.bincount(rows, cosines * self.labels[nearest], n_texts)
+        clean = np.bincount(rows, cosines * (1 - self.labels[nearest]), n_texts)
+        odds = (toxic + _BASE_VOTES * self.base_rate) / (clean + _BASE_VOTES * (1 - self.base_rate))
         evidence = pa.StructArray.from_arrays(
             [self.ids[nearest], self.labels[nearest], cosines], ["doc_id", "label", "cosine"]
         )
@@ -120,8 +123,11 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index `docs` (`doc_id, text`) as `labels` (`doc_id, label`) marks them.
 
-    Document frequencies are counted over all rows of `docs`. `labelled_sample` says how nulls and
-    repeats among the examples are treated. Without examples, every text scores 0.5.
+    Document frequencies are counted over all rows of `docs`. The calibration comes from a trial
+    model, whose terms and index leave out the fifth of the examples that it is then scored on.
+
+    `labelled_sample` says how nulls and repeats among the examples are treated. Without examples,
+    every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, settings.max_examples).withColumns(
         {
@@ -131,7 +137,8 @@ def train_toxicity_model(
     )
     holders = materialize(_term_holders(sample))
     terms = _telling_terms(holders, sample, settings)
-    trial_terms = _telling_terms(holders.where("!calibrates"), sample.where("!calibrates"), settings)
+    in_trial = ~F.col("calibrates")
+    trial_terms = _telling_terms(holders.where(in_trial), sample.where(in_trial), settings)
     vocabulary = pa.array(np.union1d(terms, trial_terms))
     idf = _inverse_frequencies(docs, vocabulary)
     examples = _count_terms(sample, vocabulary).toArrow().sort_by("doc_id")
@@ -156,11 +163,7 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
         stems = pc.if_else(is_long, pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "")
         return map_words(pc.binary_join_element_wise(words, stems, " "), hash_words)
 
-    def bare(words: pa.Array) -> pa.ListArray:
-        letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", " ")
-        return map_words(letters, with_stems)
-
-    return map_words(texts, bare)
+    return map_words(texts, lambda words: map_words(replace_symbols(words, " "), with_stems))
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
@@ -229,12 +232,15 @@ def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySett
     def entropy_sum(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
-    cells = (n_toxic, n_all - n_toxic, toxic - n_toxic, total - toxic - n_all + n_toxic)
+    n_clean, other_toxic = n_all - n_toxic, toxic - n_toxic
+    other_clean = total - toxic - n_clean
+    is_strong = n_toxic * other_clean > settings.min_odds_ratio * n_clean * other_toxic
+    cells = (n_toxic, n_clean, other_toxic, other_clean)
     margins = (n_all, total - n_all, toxic, total - toxic)
     association = 2 * (entropy_sum(*cells, total) - entropy_sum(*margins))
     chosen = (
         _sum_holders(holders, "term")
-        .where((n_toxic * total > n_all * toxic) & (association >= settings.min_association))
+        .where(is_strong & (association >= settings.min_association))
         .orderBy(association.desc(), "term")
         .limit(settings.max_terms)
     )
