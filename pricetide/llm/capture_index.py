@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.warc import read_warc
+from pricetide.operators.skew import rank_within
 from pricetide.scratch import materialize
 from pricetide.session import shuffle_width
 
 ORDER = ("url_key", "captured_at", "file", "offset")
 
+_CAPTURE = ("url_key", "capture_no")
 _URL = (
     r"^(?:[^/?#]*://(?:[^/?#]*@)?)?(?:www\.)?(?<host>[^/?#:]*)"
     r"(?::(?:80|443)\b)?(?<port>[^/?#]*)/?(?<path>[^?#]*)\??(?<query>[^#]*)"
@@ -59,6 +61,22 @@ def build_capture_index(archives: DataFrame, range_captures: int = 100_000) -> D
     )
 
 
+def capture_histories(index: DataFrame) -> DataFrame:
+    """Add to a capture index each capture's `capture_no` among the `n_captures` of its address.
+
+    `changed` says whether its payload differs from the one before, and is null for the first.
+    """
+    ranked = rank_within(index.withColumnRenamed("position", "place"), ["url_key"], ["place"])
+    numbered = ranked.withColumnsRenamed({"position": "capture_no", "group_size": "n_captures"})
+    previous = numbered.select("url_key", F.col("capture_no") + 1, "payload_digest")
+    return (
+        numbered.join(previous.toDF(*_CAPTURE, "previous"), list(_CAPTURE), "left")
+        .withColumn("changed", F.col("payload_digest") != F.col("previous"))
+        .withColumnRenamed("place", "position")
+        .drop("previous")
+    )
+
+
 def merge_runs(runs: Sequence[Iterable]) -> Iterator:
     """Merge sorted runs of values other than None, with about log2(k) comparisons per value."""
     sources = [iter(run) for run in runs]

@@ -15,7 +15,13 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pricetide.llm import queries
-from pricetide.llm.capture_index import ORDER, build_capture_index, merge_runs, url_key
+from pricetide.llm.capture_index import (
+    ORDER,
+    build_capture_index,
+    capture_histories,
+    merge_runs,
+    url_key,
+)
 from pricetide.llm.warc import list_archives, read_warc, write_warc
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -90,6 +96,17 @@ def test_the_index_is_in_order_and_spreads_a_hot_address(spark, tmp_path, config
     assert len({capture.part for capture in captures if capture.url_key == "org,hot)/"}) > 3
 
 
+def test_a_history_follows_time_and_shows_changes(spark, tmp_path):
+    rows = [(1, "x://a", "new", 30), (2, "x://A/", "old", 10), (3, "x://www.a", "old", 20)]
+    index = build_capture_index(archive(spark, tmp_path / "crawl", [*rows, (4, "x://b", "old", 5)]))
+    assert rows_of(capture_histories(index), "page_id", "capture_no", "n_captures", "changed") == [
+        (1, 3, 3, True),
+        (2, 1, 3, None),
+        (3, 2, 3, False),
+        (4, 1, 1, None),
+    ]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert build_capture_index(archive(spark, tmp_path / "crawl", [])).isEmpty()
 
