@@ -6,14 +6,19 @@ the last return the columns of `docs`, whatever further ones it has. An empty ta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm.decontamination import drop_contaminated
 from pricetide.llm.jaccard_join import drop_near_duplicates
 from pricetide.llm.line_dedup import dedup_lines
+from pricetide.llm.packing import Limits, assemble_sequences
 from pricetide.llm.queries import SCORE_THRESHOLD, pack_documents, quality_model, read_table
 from pricetide.scratch import materialize
+from pricetide.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +67,21 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, written = read_table(spark, data_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = written = materialize(stage(spark, docs, data_dir), replacing=written)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.data)
+    assemble_sequences(pieces, Limits().tokens).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

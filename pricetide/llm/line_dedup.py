@@ -46,9 +46,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
         return (_sift(batch, min_docs) for batch in batches)
 
     # Range boundaries come from a sample, so the slices are fixed before they are read again.
-    sifted = materialize(
-        lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(sift, _LINES)
-    )
+    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    sifted = materialize(in_order.mapInArrow(sift, _LINES), replacing=lines)
     undecided = sifted.where(F.isnotnull("line_hash"))
     keepers = (
         undecided.groupBy("line_hash")

@@ -29,6 +29,7 @@ from pricetide.llm.arrays import (
 )
 from pricetide.llm.columns import whole_text
 from pricetide.llm.labelled import labelled_sample
+from pricetide.scratch import discard
 
 # Stands for any word that equals the one before it, so that stuttering is learned once for all.
 _REPEATED_WORD = 0x5BD1E9955BD1E995
@@ -99,6 +100,7 @@ def train_quality_model(
         .agg(F.sum("weight").alias("weight"))
         .toArrow()
     )
+    discard(sample)
     weights = np.zeros(settings.buckets + 1)
     weights[averaged["bucket"].to_numpy()] = averaged["weight"].to_numpy()
     return QualityModel(docs.sparkSession.sparkContext.broadcast(weights), settings)

@@ -71,10 +71,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` in sequences of 4,096 tokens, with their ids and a checksum of them."""
     pieces = pack_examples(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("loss_tokens", "ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,6 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert all(len(piece.ids) == 4 * piece.doc_tokens for piece in pieces)
 
 
-def test_an_empty_corpus_passes_all_stages(spark, folder):
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+def test_an_empty_corpus_passes_all_stages_from_the_command_line(spark, folder):
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    assert spark.read.parquet(f"{folder}/sequences").isEmpty()
