@@ -7,29 +7,25 @@ over its own pre-token frequencies.
 
 from __future__ import annotations
 
-import json
-import re
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.llm.arrays import count_pairs, text_slices
 from pricetide.llm.columns import whole_text
+from pricetide.llm.pre_tokens import PreTokenSplitter
 from pricetide.llm.sharing import share
 from pricetide.llm.tokenizer_files import Encoder
 from pricetide.scratch import materialize
 
-# The split pattern of byte-level BPE, with Unicode's meaning of white space.
-_PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The JVM cannot classify characters newer than its Unicode tables. A text with any of them is cut
-# only at white space, which leaves the finer cuts to the tokenizer.
-_SPACED_WORD = r"(?U) ?\S+|\s+(?!\S)|\s+"
-_UNKNOWN_CHARACTER = r"\p{Cn}"
-# A pre-token of no pieces that opens every row. It keeps empty texts and counts repeated rows.
-_ROW_START = ""
-_BROADCAST_PRE_TOKEN_BYTES = 32
+_DOCUMENT = ["doc_id", "n_bytes", "text_hash"]
+_SLICE_BYTES = 4 * 1024 * 1024
+_BROADCAST_PRE_TOKEN_BYTES = 256
 
 
 def count_tokens(
@@ -45,83 +41,81 @@ def count_tokens(
     Only the rare ones are shuffled to meet their counts, so no join key is hot.
     """
     encoder = Encoder(tokenizer_file)
-    occurrences = _pre_tokens(docs, _special_strings(encoder.definition))
-    vocabulary = materialize(
-        occurrences.groupBy("pre_token")
-        .count()
-        .withColumn("pieces", _pieces(docs.sparkSession, encoder, F.col("pre_token")))
-    )
-    frequent = _most_frequent(vocabulary, broadcast_pre_tokens).select("pre_token", "pieces")
-    document = ("doc_id", "n_bytes", "text_hash")
-    frequencies = (
-        occurrences.join(F.broadcast(frequent), "pre_token", "left")
-        .groupBy(*document, F.when(F.isnull("pieces"), F.col("pre_token")).alias("rare"))
-        .agg(
-            F.sum(F.coalesce("pieces", F.lit(1))).alias("amount"),
-            F.count_if(F.col("pre_token") == _ROW_START).alias("copies"),
-        )
+    splitter = PreTokenSplitter(encoder.definition)
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.hash("text").alias("text_hash"),
+        whole_text("text").alias("text"),
     )
-    # A document's one row of finished pieces has no pre-token, and is spread by its id instead.
+    vocabulary = materialize(_vocabulary(texts, splitter, encoder))
+    frequencies = _frequencies(texts, splitter, _most_frequent(vocabulary, broadcast_pre_tokens))
+    # A document's row of finished pieces has no pre-token, and is spread by its id instead.
     key = F.coalesce("rare", F.col("doc_id").cast("string"))
-    tokens = F.col("amount") * F.nvl2("rare", F.col("pieces"), F.lit(1))
+    tokens = F.sum(F.col("amount") * F.nvl2("rare", F.col("pieces"), F.lit(1)))
+    copies = F.count_if(F.isnull("rare"))
     return (
         frequencies.join(vocabulary, key == F.col("pre_token"), "left")
-        .groupBy(*document)
-        .agg((F.sum(tokens) / F.sum("copies")).cast("long").alias("n_tokens"))
+        .groupBy(*_DOCUMENT)
+        .agg((tokens / copies).cast("long").alias("n_tokens"))
         .drop("text_hash")
     )
 
 
-def _special_strings(definition: str) -> list[str]:
-    """The strings that are tokens by themselves, longest first. Other kinds of file are refused."""
-    parts = json.loads(definition)
-    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-    is_plain = (
-        parts["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    )
-    if not is_plain:
-        raise ValueError("Counting by pre-token needs a byte-level BPE that leaves texts unchanged")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
+def _vocabulary(texts: DataFrame, splitter: PreTokenSplitter, encoder: Encoder) -> DataFrame:
+    """Each distinct `pre_token` with its `count` in the corpus and its number of `pieces`."""
+    shared = share(texts.sparkSession, encoder)
 
-
-def _pre_tokens(docs: DataFrame, specials: list[str]) -> DataFrame:
-    """`doc_id, n_bytes, text_hash, pre_token` for every occurrence of a pre-token."""
-    text = whole_text("text")
-    parts = F.split(text, "|".join(map(re.escape, specials))) if specials else F.array(text)
-    stretches = docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.hash("text").alias("text_hash"),
-        "text",
-    ).select("doc_id", "n_bytes", "text_hash", F.posexplode(parts).alias("number", "stretch"))
-    pattern = F.when(F.col("stretch").rlike(_UNKNOWN_CHARACTER), _SPACED_WORD).otherwise(_PRE_TOKEN)
-    found = F.regexp_extract_all("stretch", pattern, 0)
-    # Every special string is one token, so the first stands for whichever came before a stretch.
-    opening = F.when(F.col("number") == 0, _ROW_START).otherwise("".join(specials[:1]))
-    return stretches.withColumn("pre_token", F.explode(F.concat(F.array(opening), found)))
-
-
-def _pieces(spark: SparkSession, encoder: Encoder, pre_token: Column) -> Column:
-    shared = share(spark, encoder)
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            _, codes, pre_tokens = splitter.split(part["text"])
+            yield pa.record_batch({"pre_token": pre_tokens, "count": np.bincount(codes)})
 
     @F.arrow_udf("int")
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
         return pc.list_value_length(shared.value.encode_each(pre_tokens))
 
-    return count_pieces(pre_token)
+    return (
+        texts.select("text")
+        .mapInArrow(count_slices, "pre_token string, count bigint")
+        .groupBy("pre_token")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("pieces", count_pieces("pre_token"))
+    )
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """At most `limit` short pre-tokens, chosen by a histogram of frequencies instead of a sort."""
-    short = vocabulary.where(F.octet_length("pre_token") <= _BROADCAST_PRE_TOKEN_BYTES)
+    chosen = vocabulary.where(F.octet_length("pre_token") <= _BROADCAST_PRE_TOKEN_BYTES)
     level = F.floor(4 * F.log2("count"))
-    taken = 0
-    for lowest, size in sorted(short.groupBy(level).count().collect(), reverse=True):
-        taken += size
-        if taken > limit:
-            return short.where(level > lowest)
-    return short
+    for lowest, size in sorted(chosen.groupBy(level).count().collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            chosen = chosen.where(level > lowest)
+            break
+    return chosen.select("pre_token", "pieces").toArrow().combine_chunks()
+
+
+def _frequencies(texts: DataFrame, splitter: PreTokenSplitter, frequent: pa.Table) -> DataFrame:
+    """Per document, the `amount` of each `rare` pre-token, and one of the frequent ones' pieces."""
+    shared = share(texts.sparkSession, frequent)
+
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            rows, codes, pre_tokens = splitter.split(part["text"])
+            places = pc.index_in(shared.value["pre_token"], pre_tokens)
+            pieces = np.zeros(len(pre_tokens))
+            pieces[places.drop_null().to_numpy()] = shared.value["pieces"].filter(places.is_valid())
+            is_rare = pieces[codes] == 0
+            owners, rare, amounts = count_pairs(rows[is_rare], codes[is_rare], len(pre_tokens))
+            finished = np.bincount(rows, pieces[codes], len(part)).astype(np.int64)
+            documents, names = part.select(_DOCUMENT), [*_DOCUMENT, "rare", "amount"]
+            yield pa.record_batch([*documents, pa.nulls(len(part), pa.string()), finished], names)
+            yield pa.record_batch([*documents.take(owners), pre_tokens.take(rare), amounts], names)
+
+    schema = "doc_id bigint, n_bytes bigint, text_hash int, rare string, amount bigint"
+    return texts.mapInArrow(count_slices, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES))

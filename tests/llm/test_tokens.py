@@ -9,13 +9,14 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricetide.llm import queries, tokenizer_files
 from pricetide.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples
+from pricetide.llm.pre_tokens import PreTokenSplitter
 from pricetide.llm.token_counts import count_tokens
 from pricetide.llm.tokenizer_files import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -25,6 +26,7 @@ BYTE_BPE = tokenizer_path(queries.COUNTING_TOKENIZER)
 WORD_BPE = tokenizer_path(queries.PACKING_TOKENIZER)
 LIBRARY = {file: Tokenizer.from_file(str(file)) for file in (BYTE_BPE, WORD_BPE)}
 ENCODERS = {file: Encoder(file) for file in LIBRARY}
+SPLITTER = PreTokenSplitter(ENCODERS[BYTE_BPE].definition)
 FRAGMENTS = [*" \n\t\u00a0\u0085\u001c'.,aZé1Σ\u0301", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
 
 
@@ -77,6 +79,17 @@ def test_encoding_word_by_word_equals_the_library(texts):
         assert encoded.to_pylist() == [ids_of(file, text) for text in texts]
 
 
+@settings(max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS[:-2], "×", "語", "\u3000"])).map("".join)))
+def test_pre_tokens_equal_those_of_the_library(texts):
+    rows, codes, pre_tokens = SPLITTER.split(pa.array(["skipped", *texts])[1:])
+    assert list(zip(rows, pre_tokens.take(codes).to_pylist())) == [
+        (row, text[start:stop])
+        for row, text in enumerate(texts)
+        for _, (start, stop) in LIBRARY[BYTE_BPE].pre_tokenizer.pre_tokenize_str(text)
+    ]
+
+
 def test_the_encoder_remembers_only_so_many_words(monkeypatch):
     monkeypatch.setattr(tokenizer_files, "_KNOWN_WORDS_BYTES", 2000)
     encoder = Encoder(WORD_BPE)
