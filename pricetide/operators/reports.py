@@ -47,7 +47,10 @@ def daily_report(
     data but no entries they are empty.
     """
     prices = month_prices(prices, days)
-    pairs = materialize(month_pairs(prices))
+    # One pass over the history gives both the pairs and the zeros, which alone have `cents`.
+    zeros = prices.where(F.col("cents") == 0)
+    facts = materialize(month_pairs(prices).unionByName(zeros, allowMissingColumns=True))
+    pairs = facts.where(F.isnull("cents")).drop("price_date", "cents")
     movers = mover_lists(top_movers(pairs, list_size), "end_date").select(
         F.col("end_date").alias("as_of"), *[movers_text(side).alias(side) for side in _SIDES]
     )
@@ -61,8 +64,8 @@ def daily_report(
     return (
         month_to_date(prices, days, pairs)
         .join(movers, "as_of", "left")
-        .join(unavailable_counts(prices), "as_of", "left")
-        .join(unavailable_lists(prices), "as_of", "left")
+        .join(unavailable_counts(facts), "as_of", "left")
+        .join(unavailable_lists(facts), "as_of", "left")
         .fillna(blanks)
         .select(
             "as_of",

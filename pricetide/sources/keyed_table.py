@@ -82,14 +82,16 @@ class KeyedTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Make the rows, which may be none, all that a table of day folders has for the days."""
-        if self.folder_per != "day":
-            raise ValueError("Only a table with a folder per day can replace single days")
-        self.replace_folders(rows)
-        for day in set(days).difference(self.days_of(rows)):
-            if filesystem.exists(self.spark, folder := self._folder_path(day)):
-                filesystem.require_replaceable(self.spark, folder)
-                self._conform(rows).limit(0).write.parquet(folder, "overwrite")
+        """Make the rows, which may be none, all that a dated table has for the days."""
+        folders = set(map(self._folder_path, days))
+        stored = {folder for folder in folders if filesystem.exists(self.spark, folder)}
+        other_days = self._folders_holding(days).where(~dates.on_days(self.dated_by, days))
+        content = other_days.unionByName(self._conform(rows))
+        emptied = stored and stored - set(map(self._folder_path, self.days_of(content)))
+        self.replace_folders(content)
+        for folder in emptied:
+            filesystem.require_replaceable(self.spark, folder)
+            self._conform(rows).limit(0).write.parquet(folder, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows without looking at their keys."""
@@ -133,12 +135,13 @@ class KeyedTable:
         return rows.selectExpr(*map(typed, self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = self._conform(rows)
-        if self.dated_by:
-            # Ranges keep a day's rows together in few files, and the hash splits a large day.
-            arranged = typed.repartitionByRange(self.dated_by, F.hash(*self.key))
-        else:
-            arranged = typed.hint("rebalance")
         name, folder = self._folder()
-        writer = arranged.withColumn(name, folder).write.format("parquet")
-        return writer.partitionBy(name).option("path", self.path)
+        # The whole key spreads even a single day over all tasks. Within its files each task puts
+        # the days in order, so that reading one of them skips the others.
+        arranged = (
+            self._conform(rows)
+            .repartition(*self.key)
+            .withColumn(name, folder)
+            .sortWithinPartitions(name, self.dated_by or name)
+        )
+        return arranged.write.format("parquet").partitionBy(name).option("path", self.path)

@@ -74,7 +74,6 @@ class Warehouse:
             "price_date date, product string, pricing string, url string, status string",
             key=KEY,
             dated_by="price_date",
-            folder_per="day",
         )
 
         # Reports that wait for delivery, and the days that each channel has had.
