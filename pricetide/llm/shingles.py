@@ -16,16 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricetide.llm.arrays import hash_words, lists_of, map_words, run_starts, text_slices, unnest
+from pricetide.session import shuffle_width
 
 _MIXER = 0x2545F4914F6CDD1D
 # Shingles are counted in slots: a bucket and 32 bits of their hash. Two shingles that share a slot
 # only seem more common than they are, which costs a little time and never a link.
-_COUNTS = "chunk bigint, bucket bigint, slots array<int>, counts array<int>"
+_COUNTS = "chunk int, bucket int, slots array<int>, counts array<int>"
 _PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -95,7 +96,7 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, chunk_bytes: int)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
     n_chunks = math.ceil((size or 1) / chunk_bytes)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks)))
+    chunks = texts.withColumn("chunk", F.pmod(F.hash("doc_id"), F.lit(n_chunks)))
     n_buckets = math.ceil(n_chunks / 2)
 
     def count_chunk(key: tuple, chunk: pa.Table) -> pa.Table:
@@ -107,17 +108,17 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, chunk_bytes: int)
     def profile_chunk(chunk: pa.Table, shared: pa.Table) -> pa.Table:
         return _profiles(_one_per_id(chunk), shared.sort_by("bucket"), similarity, n_buckets)
 
-    shared = (
-        chunks.groupBy("chunk")
-        .applyInArrow(count_chunk, _COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(_shared_slots, _COUNTS)
-    )
-    return (
-        chunks.groupBy("chunk")
-        .cogroup(shared.groupBy("chunk"))
-        .applyInArrow(profile_chunk, from_arrow_schema(_PROFILES))
-    )
+    by_chunk = _group_evenly(chunks, "chunk", n_chunks)
+    counts = by_chunk.applyInArrow(count_chunk, _COUNTS)
+    shared = _group_evenly(counts, "bucket", n_buckets).applyInArrow(_shared_slots, _COUNTS)
+    answered = by_chunk.cogroup(_group_evenly(shared, "chunk", n_chunks))
+    return answered.applyInArrow(profile_chunk, from_arrow_schema(_PROFILES))
+
+
+def _group_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Deal numbered groups to tasks in turn. Hashing so few would load the tasks unevenly."""
+    n_tasks = min(n_groups, shuffle_width(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def _one_per_id(chunk: pa.Table) -> pa.Table:
@@ -132,8 +133,8 @@ def _slots(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
 def _count_rows(chunks, buckets, lengths, slots, counts) -> pa.Table:
     return pa.table(
         {
-            "chunk": chunks,
-            "bucket": buckets,
+            "chunk": np.asarray(chunks, np.int32),
+            "bucket": np.asarray(buckets, np.int32),
             "slots": lists_of(slots.astype(np.int32), lengths),
             "counts": lists_of(np.minimum(counts, 2**31 - 1).astype(np.int32), lengths),
         }
@@ -158,7 +159,8 @@ def _profiles(
     sets = shingle_sets(texts, similarity.words)
     sizes = np.array([len(own) for own in sets])
     rows, low_bits = unnest(shared["slots"].combine_chunks())
-    shared_slots = shared["bucket"].to_numpy()[rows] << 32 | low_bits.view(np.uint32)
+    buckets = shared["bucket"].to_numpy().astype(np.int64)
+    shared_slots = buckets[rows] << 32 | low_bits.view(np.uint32)
     places = pc.index_in(_slots(np.concatenate(sets), n_buckets), pa.array(shared_slots))
     counts = pc.list_flatten(shared["counts"]).take(places).fill_null(1).to_numpy()
 
