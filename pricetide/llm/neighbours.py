@@ -169,18 +169,29 @@ def _search(
 
 
 def _scan(shard: _Vectors, block: _Vectors, k: int) -> _Answers:
-    return _best(shard, block, [slice(None)] * len(block.ids), k)
+    return _best(shard, block, [np.arange(len(shard.ids))] * len(block.ids), k)
 
 
-def _best(shard: _Vectors, block: _Vectors, candidates: Iterable, k: int) -> _Answers:
-    """The ids and scores of each query's best `k` candidate rows."""
+def _best(shard: _Vectors, block: _Vectors, candidates: Iterable[np.ndarray], k: int) -> _Answers:
+    """The ids and scores of each query's best `k` candidate rows.
+
+    Single precision first rules out the rows that trail by more than its rounding error.
+    """
+    coarse = _within_unit_ball(shard.values)
+    margin = 4 * (coarse.shape[1] + 2) * np.finfo(np.float32).eps
     answers = []
     for query_id, query, rows in zip(block.ids, block.values, candidates):
+        rows = rows[shard.ids[rows] != query_id]
+        if len(rows) > k:
+            rough = coarse.take(rows, axis=0) @ _within_unit_ball(query)
+            rows = rows[rough >= np.partition(rough, -k)[-k] - margin]
         # Unlike a matrix product, this gives equal vectors exactly equal scores.
-        ids, scores = shard.ids[rows], np.einsum("ij,j->i", shard.values[rows], query)
-        good = ids != query_id
-        if len(ids) > k:
-            good &= ~(scores < np.partition(scores, -k - 1)[-k - 1])
-        order = np.argsort(-scores[good], kind="stable")[:k]
-        answers.append((ids[good][order], scores[good][order]))
+        scores = np.einsum("ij,j->i", shard.values[rows], query)
+        order = np.argsort(-scores, kind="stable")[:k]
+        answers.append((shard.ids[rows[order]], scores[order]))
     return answers
+
+
+def _within_unit_ball(values: np.ndarray) -> np.ndarray:
+    scaled = values / np.abs(values).max()
+    return (scaled / np.linalg.norm(scaled, axis=-1).max()).astype(np.float32)

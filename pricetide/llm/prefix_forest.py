@@ -63,17 +63,20 @@ class PrefixForest:
 
     def _ascend(self, strings: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
         """Shorten the prefixes of all trees in step, until their ranges fill the budget."""
-        depths = self._descend(strings)
+        # Looked up in their own order, the strings pass through the trees once and in sequence.
+        order = np.argsort(strings, axis=None)
+        in_order, owners = strings.flat[order], order // self.trees
+        depths = self._descend(in_order)
         starts, lengths = np.zeros_like(strings), np.zeros_like(strings)
         for depth in range(depths.max(), -1, -1):
-            lacking = budget - lengths.sum(axis=1, keepdims=True)
-            climbing = (depths >= depth) & (lacking > 0)
+            lacking = budget - lengths.sum(axis=1)
+            climbing = (depths >= depth) & (lacking[owners] > 0)
             span = 1 << (HASH_BITS - depth)
-            lowest = strings[climbing] & -span
+            lowest, places = in_order[climbing] & -span, order[climbing]
             new_starts, new_lengths = starts.copy(), lengths.copy()
-            new_starts[climbing] = first = np.searchsorted(self.strings, lowest)
-            new_lengths[climbing] = np.searchsorted(self.strings, lowest + span) - first
+            new_starts.flat[places] = first = np.searchsorted(self.strings, lowest)
+            new_lengths.flat[places] = np.searchsorted(self.strings, lowest + span) - first
             gains = new_lengths - lengths
-            needed = np.cumsum(gains, axis=1) - gains < lacking
+            needed = np.cumsum(gains, axis=1) - gains < lacking[:, None]
             starts[needed], lengths[needed] = new_starts[needed], new_lengths[needed]
         return starts, lengths
