@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import (
     count_pairs,
-    hash_words,
     lists_of,
     map_words,
     replace_symbols,
@@ -91,7 +90,7 @@ class NeighbourVote:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms, the examples' vote, and the slope and intercept that calibrate it."""
+    """The terms, the examples' vote, and the slope and intercept that calibrate it."""
 
     vocabulary: pa.Array
     vote: Broadcast
@@ -139,39 +138,45 @@ def train_toxicity_model(
     terms = _telling_terms(holders, sample, settings)
     in_trial = ~F.col("calibrates")
     trial_terms = _telling_terms(holders.where(in_trial), sample.where(in_trial), settings)
-    vocabulary = pa.array(np.union1d(terms, trial_terms))
+    vocabulary = pa.array(sorted({*terms, *trial_terms}), pa.string())
     idf = _inverse_frequencies(docs, vocabulary)
     examples = _count_terms(sample, vocabulary).toArrow().sort_by("doc_id")
 
+    def vote_of(voters: pa.Table, used: set[str]) -> NeighbourVote:
+        weights = idf * [term in used for term in vocabulary.to_pylist()]
+        return NeighbourVote(voters, weights, settings.neighbours)
+
     held_out = examples.filter(pc.field("calibrates"))
-    trial = NeighbourVote(
-        examples.filter(~pc.field("calibrates")),
-        idf * np.isin(vocabulary, trial_terms),
-        settings.neighbours,
-    )
+    trial = vote_of(examples.filter(~pc.field("calibrates")), trial_terms)
     log_odds, _ = trial.take(_stored_counts(held_out), len(held_out))
     calibration = fit_calibration(log_odds, held_out["label"].to_numpy())
-    vote = NeighbourVote(examples, idf * np.isin(vocabulary, terms), settings.neighbours)
-    return ToxicityModel(vocabulary, share(docs.sparkSession, vote), calibration)
+    vote = share(docs.sparkSession, vote_of(examples, terms))
+    return ToxicityModel(vocabulary, vote, calibration)
 
 
-def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The lower-case words of each text and, as stems, the first letters of the longer ones."""
+def find_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.ListArray:
+    """The lower-case words of each text and, as stems, the first letters of the longer ones.
+
+    With a vocabulary, only its terms are kept, each as its place in it.
+    """
 
     def with_stems(words: pa.Array) -> pa.ListArray:
-        is_long = pc.greater(pc.utf8_length(words), _STEM_LETTERS)
-        stems = pc.if_else(is_long, pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "")
-        return map_words(pc.binary_join_element_wise(words, stems, " "), hash_words)
+        lengths = pc.utf8_length(words).to_numpy()
+        stems = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+        exists = np.concatenate([lengths > 0, lengths > _STEM_LETTERS])
+        terms = pc.if_else(exists, pa.concat_arrays([words, stems]), None)
+        if vocabulary is not None:
+            terms = pc.index_in(terms, vocabulary)
+        is_kept = terms.is_valid().to_numpy(zero_copy_only=False).reshape(2, -1).T
+        owners, is_stem = np.nonzero(is_kept)
+        return lists_of(terms.take(is_stem * len(words) + owners), is_kept.sum(axis=1))
 
     return map_words(texts, lambda words: map_words(replace_symbols(words, " "), with_stems))
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     """How often each text holds each term, which is named by its place in the vocabulary."""
-    terms = hashed_terms(texts)
-    places = pc.index_in(terms.flatten(), vocabulary)
-    rows = pc.list_parent_indices(terms).filter(places.is_valid()).to_numpy()
-    return SparseRows(*count_pairs(rows, places.drop_null().to_numpy(), len(vocabulary)))
+    return SparseRows(*count_pairs(*unnest(find_terms(texts, vocabulary)), len(vocabulary)))
 
 
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -206,7 +211,7 @@ def _term_holders(sample: DataFrame) -> DataFrame:
     """`term, calibrates, n_toxic, n_all`: how many examples of each kind hold each term."""
 
     def count_holders(part: pa.RecordBatch) -> pa.RecordBatch:
-        terms = hashed_terms(part["text"])
+        terms = find_terms(part["text"])
         coded = terms.flatten().dictionary_encode()
         rows = pc.list_parent_indices(terms).to_numpy()
         rows, codes, _ = count_pairs(rows, coded.indices.to_numpy(), len(coded.dictionary))
@@ -216,7 +221,7 @@ def _term_holders(sample: DataFrame) -> DataFrame:
         columns = [coded.dictionary.take(used // 2), used % 2 == 1, n_toxic, n_all]
         return pa.record_batch(columns, ["term", "calibrates", "n_toxic", "n_all"])
 
-    schema = "term bigint, calibrates boolean, n_toxic bigint, n_all bigint"
+    schema = "term string, calibrates boolean, n_toxic bigint, n_all bigint"
     return _sum_holders(_map_slices(sample, count_holders, schema), "term", "calibrates")
 
 
@@ -224,7 +229,7 @@ def _sum_holders(holders: DataFrame, *keys: str) -> DataFrame:
     return holders.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_all")))
 
 
-def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
+def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySettings) -> set[str]:
     """The terms most strongly tied to label 1, by the G test of their two-by-two table."""
     total, toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
@@ -244,7 +249,7 @@ def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySett
         .orderBy(association.desc(), "term")
         .limit(settings.max_terms)
     )
-    return chosen.toArrow()["term"].to_numpy()
+    return {row.term for row in chosen.collect()}
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
