@@ -31,7 +31,11 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An index of `examples`, whose terms are numbers below `n_terms`."""
+    """An index of `examples`, whose terms are numbers below `n_terms`.
+
+    A term has a posting list only in the blocks that hold it, so the index is about as large as
+    the examples, however many terms there are.
+    """
 
     def __init__(self, examples: SparseRows, n_terms: int, block_size: int = 64):
         rows, terms, weights = examples
@@ -50,11 +54,12 @@ class BlockMaxIndex:
 
         lists = terms * self.n_blocks + seats[rows] // block_size
         order = np.argsort(lists, kind="stable")
-        self.list_starts = np.searchsorted(lists[order], np.arange(n_terms * self.n_blocks + 1))
+        self.lists, firsts = np.unique(lists[order], return_index=True)
+        self.list_starts = np.append(firsts, len(order))
+        self.term_starts = np.searchsorted(self.lists, np.arange(n_terms + 1) * self.n_blocks)
         self.seats = (seats[rows] % block_size).astype(np.int32)[order]
         self.weights = weights[order]
-        self.block_maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.block_maxima.reshape(-1), lists, weights)
+        self.block_maxima = np.maximum.reduceat(self.weights, firsts)
 
     def top(self, queries: SparseRows, n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best examples of each query and their cosines, which are 0 in unused places."""
@@ -69,9 +74,7 @@ class BlockMaxIndex:
         return np.where(cosines > 0, _LAST_EXAMPLE - (hits & _LAST_EXAMPLE), 0), cosines
 
     def _top_hits(self, queries: SparseRows, k: int) -> np.ndarray:
-        per_term = self.block_maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.add.reduceat(per_term, np.flatnonzero(run_starts(queries.rows)))
-        bounds = np.ceil(bounds * _SCORE_STEPS)
+        bounds = np.ceil(self._bounds(queries) * _SCORE_STEPS)
         hits = np.zeros((len(bounds), k), np.int64)
         active = np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
@@ -83,14 +86,27 @@ class BlockMaxIndex:
             hits[active] = np.sort(merged, axis=1)[:, -k:]
         return hits[:, ::-1]
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """The highest cosine that each query can reach in each block."""
+        firsts = self.term_starts[queries.terms]
+        n_lists = self.term_starts[queries.terms + 1] - firsts
+        lists = joined_ranges(firsts, n_lists)
+        bounds = np.bincount(
+            np.repeat(queries.rows * self.n_blocks, n_lists) + self.lists[lists] % self.n_blocks,
+            np.repeat(queries.weights, n_lists) * self.block_maxima[lists],
+            (queries.rows[-1] + 1) * self.n_blocks,
+        )
+        return bounds.reshape(-1, self.n_blocks)
+
     def _score(self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The hits of each active query in one block, from that block's postings of its terms."""
         firsts = np.searchsorted(queries.rows, active)
         n_terms = np.searchsorted(queries.rows, active, side="right") - firsts
         entries, owners = joined_ranges(firsts, n_terms), np.repeat(np.arange(len(active)), n_terms)
         lists = queries.terms[entries] * self.n_blocks + blocks[owners]
-        lengths = self.list_starts[lists + 1] - self.list_starts[lists]
-        postings = joined_ranges(self.list_starts[lists], lengths)
+        starts = self.list_starts[np.searchsorted(self.lists, lists)]
+        lengths = self.list_starts[np.searchsorted(self.lists, lists, side="right")] - starts
+        postings = joined_ranges(starts, lengths)
         cosines = np.bincount(
             np.repeat(owners * self.block_size, lengths) + self.seats[postings],
             np.repeat(queries.weights[entries], lengths) * self.weights[postings],

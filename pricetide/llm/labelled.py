@@ -32,7 +32,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     share = (2 * max_examples + 1000) / max(labelled.count(), 1)
     drawn = labelled.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_examples)
     chosen = materialize(drawn, replacing=labelled)
-    return materialize(
+    examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
@@ -41,3 +41,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
         .select("doc_id", "text", "label")
     )
+    return materialize(examples, replacing=chosen)

@@ -32,7 +32,7 @@ from pricetide.llm.block_max import BlockMaxIndex, SparseRows
 from pricetide.llm.columns import whole_text
 from pricetide.llm.labelled import labelled_sample
 from pricetide.llm.sharing import share
-from pricetide.scratch import materialize
+from pricetide.scratch import discard, materialize
 
 _JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
 _STEM_LETTERS = 5
@@ -42,7 +42,7 @@ _BASE_VOTES = 2
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` and `max_terms` bound the model.
+    """`max_examples` bounds the labelled sample, and with it the terms and the index.
 
     A term is used if it raises the odds of label 1 by `min_odds_ratio`, with a G statistic of at
     least `min_association`, by default the level of one in ten thousand. With many examples, that
@@ -50,7 +50,6 @@ class ToxicitySettings:
     """
 
     max_examples: int = 30_000
-    max_terms: int = 1024
     min_odds_ratio: float = 20.0
     min_association: float = 15.14
     neighbours: int = 40
@@ -128,7 +127,8 @@ def train_toxicity_model(
     `labelled_sample` says how nulls and repeats among the examples are treated. Without examples,
     every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, settings.max_examples).withColumns(
+    labelled = labelled_sample(docs, labels, settings.max_examples)
+    sample = labelled.withColumns(
         {
             "doc_id": F.col("doc_id").cast("long"),
             "calibrates": F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0,
@@ -141,6 +141,7 @@ def train_toxicity_model(
     vocabulary = pa.array(sorted({*terms, *trial_terms}), pa.string())
     idf = _inverse_frequencies(docs, vocabulary)
     examples = _count_terms(sample, vocabulary).toArrow().sort_by("doc_id")
+    discard(labelled, holders)
 
     def vote_of(voters: pa.Table, used: set[str]) -> NeighbourVote:
         weights = idf * [term in used for term in vocabulary.to_pylist()]
@@ -230,7 +231,7 @@ def _sum_holders(holders: DataFrame, *keys: str) -> DataFrame:
 
 
 def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySettings) -> set[str]:
-    """The terms most strongly tied to label 1, by the G test of their two-by-two table."""
+    """All terms of the sample that are tied to label 1, by the G test of their two-by-two table."""
     total, toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
 
@@ -243,12 +244,8 @@ def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySett
     cells = (n_toxic, n_clean, other_toxic, other_clean)
     margins = (n_all, total - n_all, toxic, total - toxic)
     association = 2 * (entropy_sum(*cells, total) - entropy_sum(*margins))
-    chosen = (
-        _sum_holders(holders, "term")
-        .where(is_strong & (association >= settings.min_association))
-        .orderBy(association.desc(), "term")
-        .limit(settings.max_terms)
-    )
+    is_telling = is_strong & (association >= settings.min_association)
+    chosen = _sum_holders(holders, "term").where(is_telling).select("term")
     return {row.term for row in chosen.collect()}
 
 

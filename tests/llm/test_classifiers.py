@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -134,6 +135,22 @@ def test_evidence_is_the_exact_nearest_by_tf_idf_cosine(spark):
         assert score > 0.7 if counts[doc_id] else score < 0.1
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_stronger_ones(spark):
+    common = " ".join(f"g{number}" for number in range(3000))
+    insults = [common] * 30 + ["zarf"] * 12 + [""] * 200
+    docs = documents(spark, [(n, f"{prose(n, 20, 10**4)} {own}") for n, own in enumerate(insults)])
+    labels = frame(spark, [(n, int(bool(own))) for n, own in enumerate(insults)], LABELS)
+    unseen = documents(spark, enumerate(["Zarf!", common, "harmless"]))
+    score = train_toxicity_model(docs, labels).judge("text")["score"]
+    assert rows_of(unseen.select("doc_id", score > 0.7)) == [(0, True), (1, True), (2, False)]
+
+
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    rows = np.arange(50_000)
+    index = BlockMaxIndex(SparseRows(rows, rows, np.ones(len(rows))), len(rows))
+    assert len(pickle.dumps(vars(index))) < 100 * len(rows)
+
+
 @given(st.integers(0, 999), st.integers(0, 150), st.integers(1, 12), st.sampled_from([1, 4, 64]))
 def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, block_size):
     random = np.random.default_rng(seed)
