@@ -22,7 +22,7 @@ from pricetide.llm.tokenizer_files import tokenizer_path
 from pricetide.llm.toxicity import train_toxicity_model
 from pricetide.llm.url_filter import judge_urls
 from pricetide.llm.warc import write_warc
-from pricetide.scratch import scratch_folder
+from pricetide.scratch import materialize, scratch_folder
 from pricetide.sources import filesystem
 
 SCHEMAS = {
@@ -51,12 +51,29 @@ END_OF_DOCUMENT = 2
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+_LEAST_TASK_DOCUMENTS = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, with any further columns that its files have."""
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the documents, laid out so that work on their texts uses the session's cores.
+
+    One task reads a whole row group. A corpus in much fewer row groups than there are cores is
+    therefore copied into smaller files first; any other is read where it lies.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) >= cores:
+        return docs
+    tasks = docs.groupBy(F.spark_partition_id()).count()
+    n_busy, n_docs = tasks.agg(F.count("*"), F.sum("count")).first()
+    n_useful = min(cores, (n_docs or 0) // _LEAST_TASK_DOCUMENTS)
+    return materialize(docs.repartition(n_useful)) if n_useful > 2 * n_busy else docs
+
+
 def training_labels(labels: DataFrame, column: str, fold: tuple[int, int]) -> DataFrame:
     """`doc_id, label` for the rows outside the held-out fold."""
     return labels.where(~in_fold(*fold)).select("doc_id", F.col(column).alias("label"))
@@ -84,14 +101,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of the held-out quarter."""
     score = quality_model(spark, data_dir).score("text").alias("score")
-    scored = read_table(spark, data_dir, "documents").select("doc_id", score)
+    scored = read_documents(spark, data_dir).select("doc_id", score)
     return scored.select(*_verdict_columns(QUALITY_FOLD))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds `TOKEN_LIMIT`."""
-    docs = read_table(spark, data_dir, "documents")
-    counts = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER))
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -106,13 +122,12 @@ def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item, with the item and the place."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_overlaps(docs, benchmark)
+    return find_overlaps(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents")).drop("loss_tokens", "ids")
+    return pack_documents(read_documents(spark, data_dir)).drop("loss_tokens", "ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +157,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and the evidence, without the labels of the held-out third."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = training_labels(read_table(spark, data_dir, "labels"), "toxic", TOXICITY_FOLD)
     judged = docs.select("doc_id", train_toxicity_model(docs, labels).judge("text").alias("it"))
     return judged.select("doc_id", "it.*").select(*_verdict_columns(TOXICITY_FOLD), "evidence")
