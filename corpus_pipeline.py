@@ -16,7 +16,13 @@ from pricetide.llm.decontamination import drop_contaminated
 from pricetide.llm.jaccard_join import drop_near_duplicates
 from pricetide.llm.line_dedup import dedup_lines
 from pricetide.llm.packing import Limits, assemble_sequences
-from pricetide.llm.queries import SCORE_THRESHOLD, pack_documents, quality_model, read_table
+from pricetide.llm.queries import (
+    SCORE_THRESHOLD,
+    pack_documents,
+    quality_model,
+    read_documents,
+    read_table,
+)
 from pricetide.scratch import materialize
 from pricetide.session import build_session
 
@@ -67,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents, writing each result to the shared folder as Parquet."""
-    docs, written = read_table(spark, data_dir, "documents"), None
+    docs, written = read_documents(spark, data_dir), None
     for _, stage in STAGES:
         docs = written = materialize(stage(spark, docs, data_dir), replacing=written)
     return docs
