@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.observations import known
-from pricetide.operators.skew import salted_join
+from pricetide.operators.skew import fits_broadcast, salted_join
 
 
 def requested_series(prices: DataFrame, requests: DataFrame) -> DataFrame:
     """The prices of each request's `products` from its `from_date` to its `to_date`.
 
     Both dates are included and a null one is open. The join is salted, because a popular
-    product multiplies its whole series by the number of requests.
+    product multiplies its whole series by the number of requests. If the requested products are
+    few enough to broadcast, all others are dropped before the history's first shuffle.
     """
     asked = requests.withColumn("product", F.explode(F.array_distinct("products"))).drop("products")
-    day = F.col("price_date")
+    products = asked.select("product").distinct()
+    if fits_broadcast(products):
+        prices = prices.join(F.broadcast(products), "product", "left_semi")
+    # A filter of its own for unknown prices would keep the semi-join above their aggregation.
+    day = F.when(F.isnotnull("cents"), F.col("price_date"))
     return (
-        salted_join(asked, known(prices), "product", spread_by="request_id")
+        salted_join(asked, prices, "product", spread_by="request_id")
         .where(day.between(F.coalesce("from_date", day), F.coalesce("to_date", day)))
         .select("request_id", "product", "price_date", to_amount("cents").alias("price"))
     )

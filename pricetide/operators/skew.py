@@ -41,6 +41,12 @@ def salted_join(
     return salted.join(copies, [key, SALT, *also_on], how).drop(SALT)
 
 
+def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the table, measured as JSON, is small enough to send to every executor."""
+    as_json = F.to_json(F.struct("*"))
+    return (table.agg(F.sum(F.octet_length(as_json))).first()[0] or 0) <= limit_bytes
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -50,8 +56,7 @@ def lookup(
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join a table that is usually small: broadcast if it measures so, salted if not."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_bytes:
+    if fits_broadcast(table, limit_bytes):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)
 
