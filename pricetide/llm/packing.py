@@ -102,11 +102,14 @@ def pack_examples(
     )
 
 
-def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int, pad_id: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
     """`sequence_id, segments, ids` for each sequence of `pack_examples`, padded to `length` ids.
 
     `segments` lists `offset, length, loss_tokens, doc_id`, from which a trainer derives its
-    attention and loss masks.
+    attention and loss masks. Without `pad_powers_of_two`, a sequence whose own length is a power
+    of two stays as it is, for trainers that batch such lengths separately.
     """
     segment = F.struct("offset", "length", "loss_tokens", "doc_id").alias("segment")
     padding = F.lit(np.array(pad_id, _ID_TYPE).tobytes())
@@ -114,10 +117,13 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataF
     def append(ids: Column, part: Column) -> Column:
         return F.concat(ids, part["ids"])
 
-    ids = F.rpad(F.aggregate("parts", F.lit(b""), append), length * _ID_TYPE.itemsize, padding)
+    is_padded = F.lit(pad_powers_of_two) | (F.bit_count("filled") > 1)
+    n_ids = F.when(is_padded, length).otherwise(F.col("filled").cast("int"))
+    ids = F.rpad(F.aggregate("parts", F.lit(b""), append), n_ids * _ID_TYPE.itemsize, padding)
+    parts = F.sort_array(F.collect_list(F.struct(segment, "ids")))
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct(segment, "ids"))).alias("parts"))
+        .agg(parts.alias("parts"), F.sum("length").alias("filled"))
         .select("sequence_id", F.col("parts.segment").alias("segments"), ids.alias("ids"))
     )
 

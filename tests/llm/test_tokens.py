@@ -146,6 +146,18 @@ def test_instruction_data_keeps_all_three_limits_across_pools(spark):
     assert len(sequences) < 1.05 * sum(loss for *_, loss in unpacked) / 24
 
 
+def test_sequences_of_a_power_of_two_can_stay_unpadded(spark):
+    rows = [(n_ids, "a " * (n_ids - 1)) for n_ids in (1, 3, 4, 6, 8, 16)]
+    pieces = pack_examples(documents(spark, rows), WORD_BPE, 2, Limits(tokens=16, segments=1))
+
+    def lengths(pad_powers_of_two):
+        sequences = assemble_sequences(pieces, 16, 9, pad_powers_of_two).collect()
+        return {row.segments[0].doc_id: len(row.ids) // 4 for row in sequences}
+
+    assert lengths(False) == {1: 1, 3: 16, 4: 4, 6: 16, 8: 8, 16: 16}
+    assert set(lengths(True).values()) == {16}
+
+
 def test_the_dot_product_pairs_examples_with_opposite_needs():
     needs = np.array([[7, 1, 1], [7, 1, 1], [3, 1, 3], [3, 1, 3]])
     bins = fill_bins(needs, np.array([10, 4, 4]))
