@@ -80,13 +80,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the pipeline from the command line, and write padded sequences."""
+    """Run the pipeline from the command line, and write its sequences.
+
+    Each is padded to the token limit, unless its own length is a power of two.
+    """
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
     options = parser.parse_args(arguments)
     pieces = run(build_session(), options.data)
-    assemble_sequences(pieces, Limits().tokens).write.parquet(options.output)
+    sequences = assemble_sequences(pieces, Limits().tokens, pad_powers_of_two=False)
+    sequences.write.parquet(options.output)
 
 
 if __name__ == "__main__":
