@@ -33,10 +33,14 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
+    """Where each of some consecutive ranges starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Deal the values, in order, into lists of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
 def unnest(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.llm.alignment import align_tokens, with_link_support
 from pricetide.llm.capture_index import build_capture_index
 from pricetide.llm.decontamination import find_overlaps
 from pricetide.llm.jaccard_join import JaccardJoin
 from pricetide.llm.labelled import in_fold
+from pricetide.llm.licenses import summarize_licenses
 from pricetide.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from pricetide.llm.neighbours import nearest_neighbours
 from pricetide.llm.packing import pack_examples
@@ -50,6 +52,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _LEAST_TASK_DOCUMENTS = 1000
 
@@ -163,6 +166,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "it.*").select(*_verdict_columns(TOXICITY_FOLD), "evidence")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are."""
+    files = map(tokenizer_path, ALIGNED_TOKENIZERS)
+    docs = read_documents(spark, data_dir)
+    aligned = align_tokens(docs, *files, links="end", details=("groups", "a_ids", "b_ids"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return supported.select("doc_id", *counts, "groups_sha256")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names the common ones."""
+    return summarize_licenses(read_documents(spark, data_dir))
+
+
 def _verdict_columns(fold: tuple[int, int]) -> list[Column | str]:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
     return ["doc_id", in_fold(*fold).alias("held_out"), "score", predicted.alias("predicted")]
