@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.days import list_days, observed_days
-from pricetide.operators.movers import LIST_SEPARATOR
 from pricetide.operators.observations import KEY, priced
 from pricetide.operators.series import price_runs, with_previous_price
 
@@ -50,17 +49,6 @@ def unavailable_counts(prices: DataFrame) -> DataFrame:
     )
 
 
-def unavailable_lists(prices: DataFrame) -> DataFrame:
-    """The sorted names as one text `unavailable`, for each day `as_of` that has such products.
-
-    The text grows with the catalog, so it is kept apart from the counts and built only by the
-    reports that print it. `unavailable` gives the same names as rows.
-    """
-    names = F.array_join(F.sort_array(F.collect_list("product")), LIST_SEPARATOR)
-    days = unavailable(prices).groupBy(F.col("price_date").alias("as_of"))
-    return days.agg(names.alias("unavailable"))
-
-
 def stockout_spells(prices: DataFrame) -> DataFrame:
     """Each longest run of zeros, with what the product cost before and after."""
     return (

@@ -95,21 +95,25 @@ def month_prices(prices: DataFrame, days: Collection[date] | None) -> DataFrame:
     return prices.where(dates.on_days("price_date", with_month_starts(days)))
 
 
-def month_to_date(
-    prices: DataFrame, days: Collection[date] | None = None, pairs: DataFrame | None = None
-) -> DataFrame:
-    """The `FIGURES` since the first of the month, `as_of` each of the days or of all.
-
-    A caller that has the `month_pairs` of those days already can pass them.
-    """
+def month_to_date(prices: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """The `FIGURES` since the first of the month, `as_of` each of the days or of all."""
     prices = month_prices(prices, days)
-    observed = list_days(prices)
-    periods = day_table(prices.sparkSession, span(observed) if days is None else days).withColumns(
+    totals = basket_totals(month_pairs(prices), by=["end_date"])
+    return month_figures(totals, list_days(prices), days)
+
+
+def month_figures(
+    totals: DataFrame,
+    observed: Collection[date],
+    days: Collection[date] | None,
+    *more: Column | str,
+) -> DataFrame:
+    """The same from the days with rows and the totals per `end_date`, with `more` columns."""
+    periods = day_table(totals.sparkSession, span(observed) if days is None else days).withColumns(
         {"start_date": dates.month_start("as_of"), "end_date": F.col("as_of")}
     )
-    totals = basket_totals(month_pairs(prices) if pairs is None else pairs, by=["end_date"])
     has_data = dates.on_days("start_date", observed) & dates.on_days("end_date", observed)
-    return periods.join(totals, "end_date", "left").select("as_of", *_figures(has_data))
+    return periods.join(totals, "end_date", "left").select("as_of", *_figures(has_data), *more)
 
 
 def trailing_changes(prices: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -10,23 +10,11 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import dates
 from pricetide.functions.text import escape_html, fill, format_percent
-from pricetide.operators.availability import unavailable_counts, unavailable_lists
-from pricetide.operators.basket import (
-    endpoint_prices,
-    month_pairs,
-    month_prices,
-    month_to_date,
-    period_changes,
-)
-from pricetide.operators.movers import (
-    DEFAULT_LIST_SIZE,
-    mover_lists,
-    movers_text,
-    period_movers,
-    top_movers,
-)
+from pricetide.operators.availability import unavailable_counts
+from pricetide.operators.basket import endpoint_prices, period_changes
+from pricetide.operators.month_summary import month_summaries
+from pricetide.operators.movers import DEFAULT_LIST_SIZE, mover_lists, movers_text, period_movers
 from pricetide.operators.wording import SPANISH, Wording
-from pricetide.scratch import materialize
 
 FEED = "feed"
 CHAT = "chat"
@@ -46,34 +34,24 @@ def daily_report(
     `branch` is `no_data`, `month_end` or `month_to_date`. Without data the lists are null; with
     data but no entries they are empty.
     """
-    prices = month_prices(prices, days)
-    # One pass over the history gives both the pairs and the zeros, which alone have `cents`.
-    zeros = prices.where(F.col("cents") == 0)
-    facts = materialize(month_pairs(prices).unionByName(zeros, allowMissingColumns=True))
-    pairs = facts.where(F.isnull("cents")).drop("price_date", "cents")
-    movers = mover_lists(top_movers(pairs, list_size), "end_date").select(
-        F.col("end_date").alias("as_of"), *[movers_text(side).alias(side) for side in _SIDES]
-    )
     has_data = F.col("status") != "missing_day"
     branch = (
         F.when(~has_data, "no_data")
         .when(dates.is_month_end("as_of"), "month_end")
         .otherwise("month_to_date")
     )
-    blanks = {"risers": "", "fallers": "", "unavailable": "", "n_unavailable": 0}
+    lists = {side: F.coalesce(movers_text(side), F.lit("")) for side in _SIDES}
+    lists["unavailable"] = F.coalesce("unavailable", F.lit(""))
+    lists["n_unavailable"] = F.coalesce("n_unavailable", F.lit(0))
     return (
-        month_to_date(prices, days, pairs)
-        .join(movers, "as_of", "left")
-        .join(unavailable_counts(facts), "as_of", "left")
-        .join(unavailable_lists(facts), "as_of", "left")
-        .fillna(blanks)
+        month_summaries(prices, days, list_size)
         .select(
             "as_of",
             branch.alias("branch"),
             "status",
             "n_products",
             "change_pct",
-            *[F.when(has_data, F.col(name)).alias(name) for name in blanks],
+            *[F.when(has_data, value).alias(name) for name, value in lists.items()],
         )
         .withColumn("headline", _headline(wording))
     )
