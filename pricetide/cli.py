@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,12 @@ _OPTIONS = {
     "pages": {"help": "a folder of pages saved as YYYY-MM-DD/SEQ_URL.html"},
     "path": {"help": "text files to read instead of the input table of lines"},
     "url": {"help": "the database's JDBC address"},
-    "table": {"help": "the table's name in the database"},
+    "table": {"help": "the database table with one row per date and product"},
+    "wide_table": {"help": "the database table with one column per product"},
+    "wide_url": {"help": "the JDBC address of that table, if it lies in another database"},
+    "products": {"nargs": "+", "help": "one or more product keys"},
+    "file_mib": {"type": int, "help": "the size that files should have, in MiB"},
+    "before": {"type": datetime.fromisoformat, "help": "a moment, like 2024-01-31T06:00Z"},
     "every": {"help": "keep running at this interval, like '5 minutes', instead of once"},
     "files_per_batch": {"type": int, "help": "work off a backlog in batches of this many files"},
 }

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.jobs import daily, exports, figures, files, history, ingest, outbox, publishing
+from pricetide.jobs import (
+    daily,
+    exports,
+    figures,
+    files,
+    history,
+    housekeeping,
+    ingest,
+    outbox,
+    publishing,
+    series,
+)
 from pricetide.jobs.analytics import load_and_refresh
+from pricetide.jobs.curation import curate_history
 from pricetide.jobs.onboarding import create_tables
 from pricetide.operators.availability import unavailable_products
 from pricetide.operators.reports import period_headline, period_report
@@ -24,11 +37,17 @@ def daily_run(
     run_date: date,
     url: str | None = None,
     table: str | None = None,
+    wide_table: str | None = None,
+    wide_url: str | None = None,
 ) -> DataFrame:
     """Back up, load the day's pages, export, queue the digest, and publish to any database."""
-    if bool(url) != bool(table):
-        raise ValueError("A database needs both an address and a table name")
+    _require_both(url, table)
+    if wide_table or wide_url:
+        _require_both(wide_url or url, wide_table)
     summary = daily.daily_run(shop, warehouse, run_date, shop.wide_products())
+    if wide_table:
+        wide = publishing.wide_table(shop.spark, wide_url or url, wide_table)
+        publishing.publish_wide(warehouse.prices([run_date]), shop.wide_products(), wide, warehouse)
     if url:
         publish(shop, warehouse, run_date, url, table)
     return summary
@@ -95,9 +114,16 @@ def merge_catalog(shop: ShopData, warehouse: Warehouse, path: str | None = None)
     return warehouse.catalog.read().groupBy("action").count()
 
 
-def merge_wide_file(shop: ShopData, warehouse: Warehouse) -> None:
-    """Add the runs of unseen dates to the warehouse's wide CSV, and write its long form."""
-    exports.merge_into_wide_file(shop.wide_table("wide_runs"), warehouse)
+def merge_wide_file(
+    shop: ShopData, warehouse: Warehouse, url: str | None = None, wide_table: str | None = None
+) -> None:
+    """Add unseen dates, of the runs or of a database, to the wide CSV and write its long form."""
+    _require_both(url, wide_table)
+    if url:
+        rows = publishing.wide_table(shop.spark, url, wide_table).read()
+        exports.add_to_wide_file(rows, warehouse)
+    else:
+        exports.merge_into_wide_file(shop.wide_table("wide_runs"), warehouse)
 
 
 def queue_messages(shop: ShopData, warehouse: Warehouse) -> None:
@@ -113,6 +139,62 @@ def publish(shop: ShopData, warehouse: Warehouse, run_date: date, url: str, tabl
     publishing.publish_day(warehouse, run_date, publishing.long_table(shop.spark, url, table))
 
 
+def publish_pages(
+    shop: ShopData,
+    warehouse: Warehouse,
+    run_date: date,
+    url: str,
+    table: str,
+    wide_table: str,
+    wide_url: str | None = None,
+) -> DataFrame:
+    """Carry one day's pages to the wide database table, both CSV files and the long table."""
+    stores = publishing.Stores(
+        publishing.wide_table(shop.spark, wide_url or url, wide_table),
+        publishing.long_table(shop.spark, url, table),
+        warehouse,
+    )
+    pages, tracked = shop.table("product_pages"), files.current_products(shop, warehouse)
+    publishing.publish_pages(pages, tracked, run_date, shop.wide_products(), stores)
+    contents = publishing.store_contents(stores)
+    return contents.where(contents.price_date == run_date)
+
+
+def show_series(
+    shop: ShopData,
+    warehouse: Warehouse,
+    products: Sequence[str],
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Write and show the stored prices of some products, as the dashboard would."""
+    _ensure_history(shop, warehouse)
+    series.refresh_series(warehouse)
+    chosen = series.product_series(warehouse, products, start, end)
+    return warehouse.publish("chosen_series", chosen).orderBy("product", "price_date")
+
+
+def compact(shop: ShopData, warehouse: Warehouse, file_mib: int | None = None) -> DataFrame:
+    """Merge the history's small files, while other jobs go on reading and writing it."""
+    file_bytes = file_mib * 1024 * 1024 if file_mib else warehouse.file_bytes
+    return housekeeping.compact_history(warehouse, file_bytes).orderBy("month_start")
+
+
+def list_obsolete(shop: ShopData, warehouse: Warehouse, before: datetime) -> None:
+    """Print the folders that no job which started at or after a moment can need."""
+    for path in housekeeping.obsolete_paths(warehouse, before):
+        print(path)
+
+
+def load_together(
+    shop: ShopData, warehouse: Warehouse, run_date: date, files_per_batch: int = 0
+) -> None:
+    """Work off the page stream and the price stream while loading the day's pages."""
+    _ensure_history(shop, warehouse)
+    tracked = files.current_products(shop, warehouse)
+    loading.load_side_by_side(shop, tracked, warehouse, run_date, files_per_batch)
+
+
 def stream_pages(
     shop: ShopData, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 0
 ) -> StreamingQuery:
@@ -176,6 +258,11 @@ def _request(shop: ShopData, start: date, end: date, movers: int | None = None)
     return request.toDF(*COLUMNS["period_requests"])
 
 
+def _require_both(url: str | None, table: str | None) -> None:
+    if bool(url) != bool(table):
+        raise ValueError("A database needs both an address and a table name")
+
+
 def _ensure_history(shop: ShopData, warehouse: Warehouse) -> None:
     history.ensure_history(shop.table("price_history"), warehouse)
 
@@ -196,6 +283,12 @@ COMMANDS = (
     merge_wide_file,
     queue_messages,
     publish,
+    publish_pages,
+    show_series,
+    curate_history,
+    compact,
+    list_obsolete,
+    load_together,
     stream_pages,
     stream_prices,
     watch_prices,

@@ -1,43 +1,80 @@
-"""Refreshing the tables that dashboards read, from the stored history."""
+"""Refreshing the tables that dashboards read. Each step reads only what has changed for it."""
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.money import to_amount, to_cents
+from pricetide.functions import dates
 from pricetide.jobs.figures import refresh_figures
 from pricetide.jobs.files import current_products
 from pricetide.jobs.history import ensure_history
 from pricetide.jobs.ingest import extract_and_report, store_extracted
-from pricetide.operators.dashboard import requested_series
-from pricetide.operators.indexes import chained_index
-from pricetide.operators.weeks import weekly_report
+from pricetide.jobs.series import refresh_dashboard
+from pricetide.operators.days import day_table, list_days, span
+from pricetide.operators.indexes import chain, index_links
+from pricetide.operators.weeks import report_on_weeks, week_figures
+from pricetide.sources.provenance import changed_days
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 
 
+def refresh_weeks(warehouse: Warehouse) -> DataFrame:
+    """Work out the weeks whose Monday or Sunday has changed, and publish the weekly report."""
+    stored = warehouse.week_figures
+    with changed_days(warehouse.history, stored.path) as days:
+        mondays = {day - timedelta(day.weekday()) for day in days if day.weekday() in (0, 6)}
+        ends = warehouse.prices(mondays | {monday + timedelta(6) for monday in mondays})
+        stored.replace_days(mondays, week_figures(ends, mondays))
+    calendar = [day for day in span(warehouse.history.days()) if day.weekday() == 0]
+    weeks = day_table(warehouse.spark, calendar).toDF("week_start")
+    figures = weeks.join(stored.read(), "week_start", "left").fillna(0, ["n_products"])
+    return warehouse.publish("weekly_figures", report_on_weeks(figures))
+
+
+def refresh_index(warehouse: Warehouse) -> DataFrame:
+    """Link anew each changed day and the next priced one, and publish the chained index."""
+    stored = warehouse.index_links
+    with changed_days(warehouse.history, stored.path) as days:
+        relinked = set(list_days(warehouse.prices(days).where(F.col("cents") > 0)))
+        priced_days = sorted(set(stored.days()).difference(days) | relinked)
+        for day in days:
+            relinked.update(priced_days[bisect_right(priced_days, day) :][:1])
+        needed = relinked | {before for before, day in pairwise(priced_days) if day in relinked}
+        links = index_links(warehouse.prices(needed)).where(dates.on_days("price_date", relinked))
+        stored.replace_days(relinked.union(days), links)
+    return warehouse.publish("chained_index", chain(stored.read()))
+
+
+def refresh_day_counts(warehouse: Warehouse) -> DataFrame:
+    """Count the stored products of each changed day, and return `as_of, n_stored` of all."""
+    stored = warehouse.day_counts
+    with changed_days(warehouse.history, stored.path) as days:
+        counts = warehouse.prices(days).groupBy("price_date").count()
+        stored.replace_days(days, counts.toDF("as_of", "n_stored"))
+    return stored.read()
+
+
 def refresh_analytics(dashboard_requests: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the daily and weekly figures, the index and the dashboard series.
+    """Bring the daily and weekly figures, the index and the dashboard series up to date.
 
     Returns one row per calendar day `as_of`, read from the written tables.
     """
     refresh_figures(warehouse)
-    prices, day = warehouse.prices(), F.col("price_date").alias("as_of")
-    weekly = warehouse.publish("weekly_figures", weekly_report(prices))
-    index = warehouse.publish("chained_index", chained_index(prices))
-    series = warehouse.publish("dashboard_series", requested_series(prices, dashboard_requests))
-    shown = series.groupBy(day).agg(
-        F.count("*").alias("n_dashboard_rows"),
-        to_amount(F.sum(to_cents(F.col("price")))).alias("dashboard_total"),
-    )
+    refresh_dashboard(dashboard_requests, warehouse)
+    weekly = refresh_weeks(warehouse).select("as_of", "week_over_week_pct")
+    index = refresh_index(warehouse).select(F.col("price_date").alias("as_of"), "index_value")
     return (
         warehouse.daily_figures.read()
-        .join(prices.groupBy(day).agg(F.count("*").alias("n_stored")), "as_of", "left")
+        .join(refresh_day_counts(warehouse), "as_of", "left")
         .select("as_of", "n_stored", "status", "change_pct")
-        .join(weekly.select("as_of", "week_over_week_pct"), "as_of", "left")
-        .join(index.select(day, "index_value"), "as_of", "left")
-        .join(shown, "as_of", "left")
+        .join(weekly, "as_of", "left")
+        .join(index, "as_of", "left")
+        .join(warehouse.dashboard_days.read(), "as_of", "left")
         .fillna(0, ["n_stored", "n_dashboard_rows", "dashboard_total"])
     )
 

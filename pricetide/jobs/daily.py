@@ -19,6 +19,7 @@ from pricetide.operators.observations import KEY, first_prices
 from pricetide.operators.reports import daily_report
 from pricetide.sources import filesystem
 from pricetide.sources.csv_files import export_prices
+from pricetide.sources.published import PublishedFolder
 from pricetide.sources.shop import ShopData
 from pricetide.sources.snapshots import read_snapshot, write_snapshot
 from pricetide.sources.warehouse import Warehouse
@@ -37,7 +38,8 @@ def back_up(observations: DataFrame, warehouse: Warehouse, run_date: date) -> da
     """
     changed = warehouse.history.read().where(F.col("source") != IMPORTED)
     own = changed.select(F.lit(_FIRST_SEQ).alias("seq"), *KEY, to_amount("cents").alias("price"))
-    return write_snapshot(observations.unionByName(own), run_date, warehouse.path(SNAPSHOTS))
+    known = observations.unionByName(own)
+    return write_snapshot(known, run_date, warehouse.path(SNAPSHOTS), warehouse.file_bytes)
 
 
 def back_up_wide_files(warehouse: Warehouse, label: date) -> None:
@@ -49,8 +51,8 @@ def back_up_wide_files(warehouse: Warehouse, label: date) -> None:
     if filesystem.is_complete(spark, folder):
         return
     for name in (WIDE_EXPORT, WIDE_FILE):
-        if filesystem.has_whole_data(spark, warehouse.path(name)):
-            filesystem.copy_files(spark, warehouse.path(name), filesystem.join(folder, name))
+        for source in PublishedFolder(spark, warehouse.path(name)).sources():
+            filesystem.copy_files(spark, source, filesystem.join(folder, name))
     filesystem.write_note(spark, filesystem.join(folder, "_SUCCESS"), "")
 
 

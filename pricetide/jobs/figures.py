@@ -9,29 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.basket import month_to_date
-from pricetide.operators.days import calendar_days, days_depending_on, list_days
+from pricetide.operators.days import days_depending_on, span, with_month_starts
 from pricetide.scratch import materialize
-from pricetide.sources.provenance import MonthlyVersions
+from pricetide.sources.provenance import changed_days
 from pricetide.sources.warehouse import Warehouse
 
 HEADLINE = ("status", "n_products", "change_pct")
 
 
-def store_figures(prices: DataFrame, warehouse: Warehouse) -> None:
+def store_figures(warehouse: Warehouse) -> None:
     """Store the month-to-date figures of the history's days that have none yet."""
-    due = calendar_days(prices).join(warehouse.daily_figures.read(), "as_of", "left_anti")
-    warehouse.daily_figures.insert_absent(month_to_date(prices, list_days(due, "as_of")))
+    if due := set(span(warehouse.history.days())).difference(warehouse.daily_figures.days()):
+        prices = warehouse.prices(with_month_starts(due))
+        warehouse.daily_figures.insert_absent(month_to_date(prices, due))
 
 
-def restate_figures(
-    prices: DataFrame, late_days: Collection[date], warehouse: Warehouse
-) -> DataFrame:
+def restate_figures(late_days: Collection[date], warehouse: Warehouse) -> DataFrame:
     """Revise the stored figures that depend on days whose prices changed.
 
     Only those days and the firsts of their months are read. Returns the old and new `HEADLINE`
     values of each day on which they differ.
     """
-    affected = days_depending_on(late_days)
+    affected = days_depending_on(late_days).intersection(warehouse.daily_figures.days())
+    prices = warehouse.prices(with_month_starts(affected))
     old = warehouse.daily_figures.read(affected).select("as_of", F.struct(*HEADLINE).alias("old"))
     revised = materialize(month_to_date(prices, affected).join(old, "as_of"))
     warehouse.daily_figures.upsert(revised)
@@ -45,8 +45,8 @@ def restate_figures(
 
 
 def refresh_figures(warehouse: Warehouse) -> DataFrame:
-    """Restate the months whose history has changed since their figures, then add new days."""
-    with MonthlyVersions(warehouse.history).updating(warehouse.daily_figures.path) as months:
-        restated = restate_figures(warehouse.prices(days_depending_on(months)), months, warehouse)
-        store_figures(warehouse.prices(), warehouse)
+    """Restate the figures whose prices have changed since they were stored, then add new days."""
+    with changed_days(warehouse.history, warehouse.daily_figures.path) as days:
+        restated = restate_figures(days, warehouse)
+        store_figures(warehouse)
     return restated

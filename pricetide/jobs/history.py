@@ -34,7 +34,8 @@ def add_prices(prices: DataFrame, source: str, warehouse: Warehouse) -> None:
 
 def import_history(observations: DataFrame, warehouse: Warehouse) -> None:
     """Store the first valid price of every date and product of a raw history."""
-    add_prices(first_prices(observations), IMPORTED, warehouse)
+    prices = first_prices(observations).withColumn("source", F.lit(IMPORTED))
+    warehouse.history.insert_absent(prices, reduced_from=observations.dropna(subset=KEY))
 
 
 def ensure_history(observations: DataFrame, warehouse: Warehouse) -> None:

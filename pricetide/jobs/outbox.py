@@ -14,7 +14,7 @@ from pricetide.functions import dates
 from pricetide.operators import reports
 from pricetide.operators.days import calendar_days, list_days, with_week_ends
 from pricetide.operators.weeks import weekly_report
-from pricetide.scratch import materialize
+from pricetide.scratch import discard, materialize
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -30,6 +30,7 @@ def queue_messages(
     due = materialize(unsent.withColumn("channel", F.lit(channel)))
     warehouse.outbox.insert_absent(due)
     warehouse.ledger.insert_absent(due.select("as_of", "channel").distinct())
+    discard(due)
 
 
 def queue_feed(prices: DataFrame, sent: DataFrame, warehouse: Warehouse) -> None:

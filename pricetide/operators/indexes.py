@@ -23,6 +23,17 @@ _BLOCK_ROWS = 1024
 
 def chained_index(prices: DataFrame) -> DataFrame:
     """A daily index that links each priced day to the previous one by their shared products."""
+    return chain(index_links(prices))
+
+
+def chain(links: DataFrame) -> DataFrame:
+    """Add to the `index_links` of all days the `index_value` that they lead up to."""
+    so_far = Window.orderBy("price_date")
+    return links.withColumn("index_value", F.product("link").over(so_far) * BASE_VALUE)
+
+
+def index_links(prices: DataFrame) -> DataFrame:
+    """Per priced day, the `link` from the `previous_date`, over their `n_products` shared ones."""
     steps = (
         positive(prices)
         .withColumns(
@@ -46,7 +57,6 @@ def chained_index(prices: DataFrame) -> DataFrame:
             F.when(linked, F.col("step.n")).otherwise(0).alias("n_products"),
             F.when(linked, F.col("step.ratio")).otherwise(1.0).alias("link"),
         )
-        .withColumn("index_value", F.product("link").over(by_day) * BASE_VALUE)
     )
 
 

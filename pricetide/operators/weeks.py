@@ -26,9 +26,9 @@ def week_pairs(prices: DataFrame, mondays: Collection[date]) -> DataFrame:
     return pairs_since(at_ends, dates.week_start).where(F.weekday("end_date") == 6)
 
 
-def week_figures(prices: DataFrame) -> DataFrame:
-    """For every Monday `week_start` of the history: `n_products, change_pct, midpoint_cents`."""
-    mondays = _mondays(prices)
+def week_figures(prices: DataFrame, mondays: Collection[date] | None = None) -> DataFrame:
+    """`week_start, n_products, change_pct, midpoint_cents` of some Mondays, by default of all."""
+    mondays = _mondays(prices) if mondays is None else mondays
     weeks = day_table(prices.sparkSession, mondays).toDF("start_date")
     return weeks.join(basket_totals(week_pairs(prices, mondays)), "start_date", "left").select(
         F.col("start_date").alias("week_start"),
@@ -54,10 +54,14 @@ def weekly_changes(prices: DataFrame, weeks: DataFrame | None = None) -> DataFra
 
 def weekly_report(prices: DataFrame) -> DataFrame:
     """For every Monday: the change within last week, and last week against the one before."""
-    # Weeks without data have a row too, so the previous row is always the previous week.
+    return report_on_weeks(week_figures(prices))
+
+
+def report_on_weeks(figures: DataFrame) -> DataFrame:
+    """The same from `week_figures`, in which weeks without data must have their row too."""
     by_week = Window.orderBy("week_start")
     last, prior = (F.lag("midpoint_cents", back).over(by_week) for back in (1, 2))
-    report = week_figures(prices).select(
+    report = figures.select(
         F.col("week_start").alias("as_of"),
         dates.iso_week("week_start", weeks_back=1).alias("week_no"),
         dates.iso_week("week_start", weeks_back=2).alias("prior_week_no"),

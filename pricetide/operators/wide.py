@@ -80,11 +80,16 @@ def unseen_dates(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_history(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct stored rows, and the first complete run of each date that they lack.
+    """The distinct stored rows, and the first complete run of each date that they lack."""
+    return with_unseen_dates(stored, first_complete_runs(runs))
+
+
+def with_unseen_dates(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct stored rows, and those of the others whose date they lack.
 
     Columns align by name, and one that a side lacks is null there.
     """
-    added = unseen_dates(first_complete_runs(runs), stored)
+    added = unseen_dates(rows, stored)
     return clean_prices(stored).distinct().unionByName(added, allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
-from pricetide.jobs import analytics, daily, history, ingest
+from pricetide.jobs import analytics, daily, history, ingest, series
 from pricetide.operators import observations
 from pricetide.operators.days import last_day
 from pricetide.operators.observations import KEY
@@ -88,6 +88,16 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.load_and_refresh(ShopData(spark, data_dir), Warehouse.scratch(spark))
 
 
+def refreshed_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's series, load the late prices, and redo only the days they changed."""
+    shop = ShopData(spark, data_dir)
+    warehouse, requests = imported_warehouse(shop), shop.table("dashboard_requests")
+    series.refresh_dashboard(requests, warehouse)
+    history.load_prices(shop.table("incoming_prices"), warehouse)
+    series.refresh_dashboard(requests, warehouse)
+    return warehouse.dashboard_series.read()
+
+
 def _stored_day(warehouse: Warehouse, day: date | None) -> DataFrame:
     origin = F.when(F.col("source") == history.IMPORTED, "stored").otherwise("added")
     return warehouse.history.read([day] if day else []).select(

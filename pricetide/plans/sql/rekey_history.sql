@@ -1,17 +1,7 @@
--- uses: history_rows
-WITH repairs AS (
-    SELECT old_key, min(new_key) AS new_key
-    FROM (
-        SELECT lower(replace(raw_name, ' ', '_')) AS old_key,
-               lower(replace(fixed_name, ' ', '_')) AS new_key
-        FROM name_aliases
-    )
-    WHERE old_key <> new_key
-    GROUP BY old_key
-)
+-- uses: history_rows, key_repairs
 SELECT price_date, coalesce(new_key, h.product) AS product,
        arg_min(cents, id) FILTER (cents IS NOT NULL) / 100 AS price,
        count(new_key) AS n_moved, count(*) AS n_rows
-FROM history_rows h LEFT JOIN repairs ON old_key = h.product
+FROM history_rows h LEFT JOIN key_repairs ON old_key = h.product
 GROUP BY 1, 2
 HAVING n_moved > 0

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricetide.functions.money import to_amount
 from pricetide.jobs import history
 from pricetide.operators.captures import retry_bursts
-from pricetide.plans.trial import imported_warehouse, prices_from
+from pricetide.operators.extraction import daily_readings, price_offers
+from pricetide.operators.observations import KEY, day_prices, known
+from pricetide.plans.trial import imported_warehouse, latest_date, prices_from
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import loading, prices, scraper
@@ -28,6 +34,27 @@ def stream_append_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices_from(history.INCOMING, warehouse, "seq")
 
 
+def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after both streams and the daily load have written it at the same time."""
+    shop = ShopData(spark, data_dir)
+    warehouse, tracked = imported_warehouse(shop), shop.tracked()
+    run_date = latest_date(shop.table("price_history")) + timedelta(days=1)
+    loading.load_side_by_side(shop, tracked, warehouse, run_date)
+    stored = warehouse.history.read().groupBy(*KEY).agg(
+        F.max("cents").alias("cents"),
+        F.count("*").alias("n_rows"),
+        F.bool_and(F.col("source") != history.IMPORTED).alias("is_added"),
+    )
+    # Which of two differing offers was first is a matter of timing, so neither is shown.
+    is_settled = ~F.col("is_added") | F.col("offers_agree")
+    return stored.join(_offers(shop, tracked, run_date), KEY, "left").select(
+        *KEY,
+        F.when(is_settled, to_amount("cents")).alias("price"),
+        "n_rows",
+        F.when(F.col("is_added"), F.col("n_offers")).otherwise(0).cast("int").alias("n_offers"),
+    )
+
+
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every product's availability and last known price current."""
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
@@ -61,3 +88,15 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
     scraper.track_fetch_slots(shop.stream("product_pages"), warehouse).awaitTermination()
     return retry_bursts(warehouse.fetch_slots.read())
+
+
+def _offers(shop: ShopData, tracked: DataFrame, run_date: date) -> DataFrame:
+    """Per key, the `n_offers` of the three writers and whether these `offers_agree`."""
+    pages = shop.table("product_pages")
+    streamed = daily_readings(pages, last_wins=False)
+    loaded = daily_readings(pages.where(F.col("price_date") == run_date))
+    offers = known(day_prices(shop.table("incoming_prices")))
+    for readings in (streamed, loaded):
+        offers = offers.unionByName(price_offers(readings, tracked).select(*offers.columns))
+    agree = F.min("cents") == F.max("cents")
+    return offers.groupBy(*KEY).agg(F.count("*").alias("n_offers"), agree.alias("offers_agree"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
@@ -14,6 +15,8 @@ from pricetide.operators.observations import KEY
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 
+DATABASE_URL_SETTING = "spark.pricetide.jdbc.url"
+
 
 def imported_warehouse(shop: ShopData) -> Warehouse:
     """A scratch warehouse that holds the shop's whole history."""
@@ -34,3 +37,15 @@ def latest_date(rows: DataFrame) -> date:
     if day is None:
         raise ValueError("The table is empty, so a run date must be given")
     return day
+
+
+def trial_database_url(spark: SparkSession) -> str:
+    """The configured address, or else that of a new in-process database.
+
+    Executors in other processes cannot see that one, so a cluster needs a real address.
+    """
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return url
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach")
+    return f"jdbc:derby:memory:pricetide{uuid.uuid4().hex};create=true"

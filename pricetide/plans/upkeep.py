@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import to_amount
-from pricetide.jobs import daily, figures, history
+from pricetide.jobs import curation, daily, figures, history
 from pricetide.operators import backups, identity
 from pricetide.operators.days import list_days
 from pricetide.operators.observations import KEY
@@ -66,7 +66,12 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the late prices, and show which published month-to-date figures they revise."""
     shop = ShopData(spark, data_dir)
     warehouse = imported_warehouse(shop)
-    figures.store_figures(warehouse.prices(), warehouse)
+    figures.store_figures(warehouse)
     history.load_prices(shop.table("incoming_prices"), warehouse)
     late_days = list_days(prices_from(history.INCOMING, warehouse))
-    return figures.restate_figures(warehouse.prices(), late_days, warehouse)
+    return figures.restate_figures(late_days, warehouse)
+
+
+def curate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned history from all sources, with each price's origin and the misread ones apart."""
+    return curation.curate_history(ShopData(spark, data_dir), Warehouse.scratch(spark))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pricetide.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+# The tables that the innermost running `settle` will free.
+_STEPS: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +47,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
+    _STEPS.get([]).append(folder)
     path = filesystem.join(folder.path, "rows")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
@@ -53,6 +57,20 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     return table
 
 
+def settle(build: Callable[[], DataFrame], replacing: DataFrame | None = None) -> DataFrame:
+    """Materialize what `build` returns, and free every table that it materialized on the way."""
+    steps: list[filesystem.TemporaryFolder] = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(outer)
+    result = materialize(rows, replacing)
+    for folder in steps:
+        folder.remove()
+    return result
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the files of tables that `materialize` returned and that nothing will read again."""
     for table in tables:

@@ -1,9 +1,13 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach.
+
+Only a `NewFolder` can be removed, and only by the run that made it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +31,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if there is no such folder."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.isDirectory(location):
+        return []
+    # Fetched as one text, since every call into the JVM is a round trip.
+    entries = filesystem.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = _as_sequence(spark, paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and the bytes of the files in a folder."""
+    filesystem, location = _locate(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, or a folder last gained or lost an entry."""
+    filesystem, location = _locate(spark, path)
+    milliseconds = filesystem.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `file_name` of all that a scan has listed, also the empty files that it will skip."""
+    spark = scan.sparkSession
+    names = _as_sequence(spark, scan._jdf.inputFiles())
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(names, strings).toDF()
+    return DataFrame(listed, spark).toDF("file_name")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder has finished."""
     return exists(spark, join(path, "_SUCCESS"))
@@ -42,20 +81,15 @@ def has_whole_data(spark: SparkSession, path: str) -> bool:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a folder that holds anything but what an earlier Spark write left there."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.isDirectory(location):
-        return
-    _, written = _locate(spark, join(path, "{part-*,_*,.*}"))
-    if len(filesystem.globStatus(written) or ()) < len(filesystem.listStatus(location)):
+    if not all(name.startswith(("part-", "_", ".")) for name in names_in(spark, path)):
         raise FileExistsError(f"{path} holds files that are not an export")
 
 
-def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
-    """The Parquet files at or below those of the paths that exist, which may be none."""
-    found = sorted(path for path in paths if exists(spark, path))
-    if not found:
+def read_parquet(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """The Parquet files in some folders, which may be none. A missing folder is an error."""
+    if not (folders := sorted(folders)):
         return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-    return spark.read.schema(schema).parquet(*found, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -77,13 +111,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 def copy_files(spark: SparkSession, path: str, folder: str) -> None:
     """Copy a small file, or the files directly in a small folder, into `folder`."""
     filesystem, location = _locate(spark, path)
-    copy, settings = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, filesystem.getConf()
+    copy, settings = _java(spark, "org.apache.hadoop.fs.FileUtil").copy, filesystem.getConf()
     for file in (entry.getPath() for entry in filesystem.listStatus(location) if entry.isFile()):
         copy(filesystem, file, *_locate(spark, join(folder, file.getName())), False, True, settings)
 
 
-class TemporaryFolder:
-    """A folder that did not exist, to be removed at the latest when the application ends."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name. If a folder with content has that name, it stays."""
+    (filesystem, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    filesystem.mkdirs(new_location.getParent())
+    if not filesystem.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+class NewFolder:
+    """A folder that did not exist until now, and that its maker may therefore remove again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -91,14 +133,42 @@ class TemporaryFolder:
         if self._filesystem.exists(self._location):
             raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove it now."""
         self._filesystem.delete(self._location, True)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[str]:
+        """Give the path to a block that fills the folder, and remove it if the block fails."""
+        try:
+            yield self.path
+        except Exception:
+            self.remove()
+            raise
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        super().remove()
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

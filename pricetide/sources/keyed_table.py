@@ -1,37 +1,66 @@
-"""Parquet tables with a key, written so that repeating a write changes nothing.
+"""Parquet tables with a key, which several jobs and streams can write at the same time.
 
-Plain Parquet has no MERGE. An insert is therefore an anti-join and an append, and an update
-replaces the folders that it touches. Spark commits both only when all tasks have succeeded, so a
-lost executor leaves no trace. A table must have one writer at a time.
+Plain Parquet has no MERGE. An insert is therefore an anti-join, and an update rewrites the files
+that hold its days. Either writes to a folder of its own and then commits it to the table's
+`manifest`. If another writer has changed the same days meanwhile, an insert gives up the keys that
+were taken, and an update starts over.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
-from typing import Literal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricetide.functions import dates
 from pricetide.functions.text import quote_identifier
-from pricetide.operators.days import list_days
 from pricetide.scratch import cached
-from pricetide.sources import filesystem
+from pricetide.sources import compaction, filesystem, layout
+from pricetide.sources.manifest import (
+    MANIFESTS,
+    CommitLog,
+    Manifest,
+    Segment,
+    days_in,
+    new_write_name,
+    unused_folders,
+)
+
+# A table without dates files all its rows under this day.
+_UNDATED = date(1970, 1, 1)
+# The usual size of a row counts as much as this many stored ones, since tiny files are all header.
+_ASSUMED_ROWS = 100_000
+_CLUSTERED_GROUP_ROWS = 256 * 1024
+
+
+class _Write(NamedTuple):
+    """Files that no manifest names yet. Without rows there is no folder."""
+
+    segments: Sequence[Segment] = ()
+    folder: filesystem.NewFolder | None = None
+
+    def discard(self) -> None:
+        if self.folder:
+            self.folder.remove()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `key`. It is created by its first write and empty until then.
 
-    Written rows must be unique by key; columns that they lack are stored as null. A table that is
-    `dated_by` a column, which the key must determine, has a folder per month or per day and files
-    clustered by day. Reads and writes of some days then leave the others untouched.
+    Written rows must be unique by key; columns that they lack are stored as null. A table may be
+    `dated_by` a column that is never null and that the key determines. Then no file holds rows of
+    two of its `period`s, and reads and writes of some days leave the files of others untouched.
+
+    Files hold about `file_bytes` and are sorted by day. If the table is `clustered_by` a column,
+    a period's rows with one value of it lie together instead, and each row group has a Bloom
+    filter of its values. A write merges a period's small files once it has `max_small_files`.
     """
 
     spark: SparkSession
@@ -39,90 +68,180 @@ class KeyedTable:
     ddl: str
     key: Sequence[str]
     dated_by: str | None = None
-    folder_per: Literal["month", "day"] = "month"
+    period: layout.Period = "month"
+    clustered_by: str | None = None
+    file_bytes: int = layout.TARGET_FILE_BYTES
+    max_small_files: int = 16
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.ddl)
 
+    def manifest(self) -> Manifest:
+        """The current version."""
+        return Manifest.parse(*self._log.latest())
+
     def is_written(self) -> bool:
-        """Whether an insert has ever run to its end."""
-        return filesystem.is_complete(self.spark, self.path)
+        """Whether a write has ever run to its end, if only with no rows."""
+        return bool(self._log.versions())
+
+    def days(self) -> list[date]:
+        """The days that have rows, in order. No data file is opened for this."""
+        return sorted(days_in(self.manifest().segments))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or in a dated table those of some days."""
-        rows = self._folders_holding(days)
-        return rows if days is None else rows.where(dates.on_days(self.dated_by, days))
+        """All rows, or in a dated table those of some days. Later writes do not change them."""
+        manifest = self.manifest()
+        if days is None:
+            return self._read(manifest.segments)
+        return self._read(manifest.holding(days)).where(self._on(days))
 
-    def insert_absent(self, rows: DataFrame, within: Column | None = None) -> None:
+    def insert_absent(
+        self, rows: DataFrame, within: Column | None = None, reduced_from: DataFrame | None = None
+    ) -> None:
         """Add the rows whose key is not stored yet. A stored row never changes.
 
-        `within` is a condition that every stored row with one of these keys is known to meet.
+        `within` is a condition that every stored row with one of these keys is known to meet. If
+        the rows are `reduced_from` others of the same days, the first write of a table is sized by
+        counting those, which spares caching a whole history.
         """
-        if not self._exists():
-            self.append(rows)
-            return
-        with cached(rows):
-            stored = self.read(self.days_of(rows)).where(F.lit(True) if within is None else within)
-            self.append(rows.join(stored.select(*self.key), list(self.key), "left_anti"))
+        seen = self.manifest()
+        if reduced_from is not None and not seen.segments:
+            write = self._write_counted(rows, self._count(reduced_from))
+        else:
+            with cached(self._conform(rows)) as offered:
+                counts = self._count(offered)
+                if neighbours := seen.holding(counts):
+                    taken = self._keys(neighbours, counts, within)
+                    write = self._write(offered.join(taken, list(self.key), "left_anti"))
+                else:
+                    write = self._write_counted(offered, counts)
+        self._commit_insert(write, seen)
+        self._merge_small(self.manifest().segments, self.max_small_files)
+
+    def append(self, rows: DataFrame) -> set[date]:
+        """Add the rows without looking at their keys, and return the days under which they lie."""
+        write = self._write(rows)
+        days = days_in(write.segments)
+        while not self._commit(self.manifest(), (), write, days):
+            continue
+        return days
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any with the same key, and keep all others."""
-        if not self._exists():
-            self.insert_absent(rows)
-            return
-        with cached(rows):
-            neighbours = self._folders_holding(self.days_of(rows))
-            kept = neighbours.join(rows.select(*self.key), list(self.key), "left_anti")
-            self.replace_folders(kept.unionByName(self._conform(rows)))
-
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the folders in which they fall."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        with cached(self._conform(rows)) as offered:
+            keys = offered.select(*self.key)
+            self.rewrite(
+                self._count(offered),
+                lambda stored: stored.join(keys, list(self.key), "left_anti").unionByName(offered),
+            )
+        self._merge_small(self.manifest().segments, self.max_small_files)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make the rows, which may be none, all that a dated table has for the days."""
-        folders = set(map(self._folder_path, days))
-        stored = {folder for folder in folders if filesystem.exists(self.spark, folder)}
-        other_days = self._folders_holding(days).where(~dates.on_days(self.dated_by, days))
-        content = other_days.unionByName(self._conform(rows))
-        emptied = stored and stored - set(map(self._folder_path, self.days_of(content)))
-        self.replace_folders(content)
-        for folder in emptied:
-            filesystem.require_replaceable(self.spark, folder)
-            self._conform(rows).limit(0).write.parquet(folder, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows without looking at their keys."""
-        # Jobs stage their files under their attempt number, 0 by default. With a number of its
-        # own, this one does not also commit what a killed application left there.
-        attempt = secrets.randbits(31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").save()
-
-    def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The days on which the rows fall, in the form that `read` takes."""
-        return list_days(rows, self.dated_by) if self.dated_by else None
-
-    def _exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path)
-
-    def _folder_path(self, day: date) -> str:
-        label = day.replace(day=1) if self.folder_per == "month" else day
-        return filesystem.join(self.path, f"{self.folder_per}={label}")
-
-    def _folder(self) -> tuple[str, Column]:
-        # An undated table has one folder too, since Spark stages a replacement only for folders.
-        if not self.dated_by:
-            return "part", F.lit("all")
-        day = F.col(self.dated_by)
-        return self.folder_per, dates.month_start(day) if self.folder_per == "month" else day
-
-    def _folders_holding(self, days: Collection[date] | None) -> DataFrame:
-        """The folders are named one by one, which spares listing the files of all others."""
-        paths = [self.path] if days is None else set(map(self._folder_path, days))
-        return filesystem.read_parquet(self.spark, paths, self.schema)
+        others = ~self._on(days)
+        self.rewrite(days, lambda stored: stored.where(others).unionByName(self._conform(rows)))
+        self._merge_small(self.manifest().segments, self.max_small_files)
+
+    def rewrite(self, days: Collection[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold the days by what `revise` makes of their rows.
+
+        It must keep the rows of other days as they are, and may be called more than once. A
+        clustered table is rewritten by whole periods, so that each value stays in one place.
+        """
+        periods = {layout.period_start(day, self.period) for day in days if self.clustered_by}
+        while True:
+            seen = self.manifest()
+            around = (d for d in seen.stamps if layout.period_start(d, self.period) in periods)
+            old = seen.holding([*days, *around])
+            write = self._write(revise(self._read(old))) if days else _Write()
+            if self._commit_replacement(seen, old, write, days):
+                return
+
+    def compact(self) -> None:
+        """Merge small files and split oversized ones, without changing a row or a day's stamp.
+
+        Readers and writers may go on meanwhile. Compacting again rewrites nothing.
+        """
+        segments = self.manifest().segments
+        large = compaction.too_large(segments, self.file_bytes)
+        self._merge_small({*segments, *self._refile(large)} - {*large}, min_files=2)
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, filesystem.join(self.path, MANIFESTS))
+
+    def _commit(
+        self, current: Manifest, old: Collection[Segment], write: _Write, days: Collection[date]
+    ) -> bool:
+        if current.version and not old and not write.segments:
+            return True
+        following = current.following(old, write.segments, days)
+        return self._log.commit(following.version, following.content())
+
+    def _commit_insert(self, write: _Write, seen: Manifest) -> None:
+        """Only what others added to the write's own days since it was `seen` is read again."""
+        while True:
+            current = self.manifest()
+            contested = current.changed_since(seen) & days_in(write.segments)
+            if rivals := set(current.holding(contested)) - set(seen.segments):
+                write = self._without(write, self._keys(rivals, contested))
+            if self._commit(current, (), write, days_in(write.segments)):
+                return
+            seen = current
+
+    def _without(self, write: _Write, taken: DataFrame) -> _Write:
+        rows = self._read(write.segments)
+        if rows.join(taken, list(self.key), "left_semi").isEmpty():
+            return write
+        rest = self._write(rows.join(taken, list(self.key), "left_anti"))
+        write.discard()
+        return rest
+
+    def _commit_replacement(
+        self, seen: Manifest, old: Collection[Segment], write: _Write, days: Collection[date]
+    ) -> bool:
+        """Put the write in place of `old`, or discard it if others got to those or to the days."""
+        while True:
+            current = self.manifest()
+            if set(old) - set(current.segments) or current.changed_since(seen) & set(days):
+                write.discard()
+                return False
+            if self._commit(current, old, write, days):
+                return True
+
+    def _merge_small(self, segments: Collection[Segment], min_files: int) -> None:
+        """Merged rows compress better, so the new files may be small enough to merge again."""
+        while small := compaction.too_small(segments, self.file_bytes, self.period, min_files):
+            segments = {*segments, *self._refile(small)} - {*small}
+
+    def _refile(self, old: Collection[Segment]) -> Sequence[Segment]:
+        """Move rows to files of the right size, and return those unless a rival was first."""
+        if not old:
+            return ()
+        sizes = compaction.day_rows(old), compaction.day_bytes(old)
+        write = self._write_counted(self._read(old), *sizes)
+        return write.segments if self._commit_replacement(self.manifest(), old, write, ()) else ()
+
+    def _read(self, segments: Collection[Segment]) -> DataFrame:
+        folders = (filesystem.join(self.path, segment.folder) for segment in segments)
+        return filesystem.read_parquet(self.spark, folders, self.schema)
+
+    def _keys(
+        self, segments: Collection[Segment], days: Collection[date], within: Column | None = None
+    ) -> DataFrame:
+        relevant = self._on(days) if within is None else self._on(days) & within
+        return self._read(segments).where(relevant).select(*self.key)
+
+    def _on(self, days: Collection[date]) -> Column:
+        return dates.on_days(self.dated_by, days) if self.dated_by else F.lit(True)
+
+    def _count(self, rows: DataFrame) -> dict[date, int]:
+        counts = dict(rows.groupBy(self.dated_by or F.lit(_UNDATED)).count().collect())
+        if None in counts:
+            raise ValueError(f"Rows for {self.path} lack their {self.dated_by}")
+        return counts
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -134,14 +253,59 @@ class KeyedTable:
 
         return rows.selectExpr(*map(typed, self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        name, folder = self._folder()
-        # The whole key spreads even a single day over all tasks. Within its files each task puts
-        # the days in order, so that reading one of them skips the others.
-        arranged = (
-            self._conform(rows)
-            .repartition(*self.key)
-            .withColumn(name, folder)
-            .sortWithinPartitions(name, self.dated_by or name)
-        )
-        return arranged.write.format("parquet").partitionBy(name).option("path", self.path)
+    def _write(self, rows: DataFrame) -> _Write:
+        with cached(self._conform(rows)) as content:
+            return self._write_counted(content, self._count(content))
+
+    def _write_counted(
+        self,
+        rows: DataFrame,
+        day_rows: Mapping[date, int],
+        day_bytes: Mapping[date, float] | None = None,
+    ) -> _Write:
+        if not day_rows:
+            return _Write()
+        day_bytes, cluster = day_bytes or self._estimated_bytes(day_rows), self.clustered_by
+        stretches = layout.plan_stretches(day_bytes, self.file_bytes, self.period, bool(cluster))
+        spread_by = [cluster] if cluster else self.key
+        sort_by = [name for name in dict.fromkeys([cluster, self.dated_by, *self.key]) if name]
+        name = new_write_name()
+
+        def segment(stretch: layout.Stretch) -> Segment:
+            place = filesystem.join(name, stretch.folder)
+            size = filesystem.folder_size(self.spark, filesystem.join(self.path, place))
+            return Segment(place, *size, {day: day_rows[day] for day in stretch.days})
+
+        folder = filesystem.NewFolder(self.spark, filesystem.join(self.path, name))
+        with folder.removed_on_failure() as path:
+            arrangement = self.dated_by, spread_by, sort_by, self._parquet_options()
+            layout.write_stretches(self._conform(rows), path, stretches, *arrangement)
+            return _Write([*map(segment, stretches)], folder)
+
+    def _estimated_bytes(self, day_rows: Mapping[date, int]) -> dict[date, float]:
+        stored = self.manifest().segments
+        n_bytes = sum(one.n_bytes for one in stored) + _ASSUMED_ROWS * layout.USUAL_ROW_BYTES
+        row_bytes = n_bytes / (compaction.day_rows(stored).total() + _ASSUMED_ROWS)
+        return {day: n_rows * row_bytes for day, n_rows in day_rows.items()}
+
+    def _parquet_options(self) -> dict[str, object]:
+        if not self.clustered_by:
+            return {}
+        return {
+            "parquet.block.row.count.limit": _CLUSTERED_GROUP_ROWS,
+            # Each row group gets the smallest of ten sizes of filter that suits its values.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.candidates.number#{self.clustered_by}": 10,
+            f"parquet.bloom.filter.enabled#{self.clustered_by}": True,
+            # Parquet writes no filter beside a dictionary, which is many times larger to consult.
+            f"parquet.enable.dictionary#{self.clustered_by}": False,
+        }
+
+
+def obsolete_folders(spark: SparkSession, path: str, before: datetime) -> list[str]:
+    """The folders of a table that nothing which started at or after a moment can need."""
+    log = CommitLog(spark, filesystem.join(path, MANIFESTS))
+    superseded, recent = log.split_at(before)
+    manifests = (Manifest.parse(version, log.read(version)) for version in recent)
+    used = {segment.folder for manifest in manifests for segment in manifest.segments}
+    return [*map(log.folder, superseded), *unused_folders(spark, path, used, before)]

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pricetide.scratch import cached
 from pricetide.sources.keyed_table import KeyedTable
 
-# Spark names the files of one write after one random id.
-_WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36})")
-
 
 @dataclass(frozen=True)
 class MergedTable:
     """A `log` that may hold several rows for a key, which `merge` reduces to one on reading.
 
     `merge` must accept its own results and ignore repeated rows, as minima and maxima do. A
-    replayed batch then changes nothing. A dated log must have a folder per day.
+    replayed batch then changes nothing. A dated log must have the period of a day.
     """
 
     log: KeyedTable
@@ -32,10 +27,7 @@ class MergedTable:
         return self.merge(self.log.read())
 
     def add(self, rows: DataFrame) -> None:
-        """Append the rows, and compact their folders once these hold many writes."""
-        with cached(rows):
-            self.log.append(rows)
-            touched = self.log.read(self.log.days_of(rows))
-        writes = set(_WRITE_ID.findall(" ".join(touched.inputFiles())))
-        if len(writes) > self.writes_before_compaction:
-            self.log.replace_folders(self.merge(touched))
+        """Append the rows, and merge those of their days that have had many writes."""
+        days = self.log.append(rows)
+        manifest, limit = self.log.manifest(), self.writes_before_compaction
+        self.log.rewrite([day for day in days if len(manifest.holding([day])) > limit], self.merge)

@@ -1,49 +1,37 @@
-"""Knowing which months of an output no longer match the table that they were made from.
+"""Knowing which days of an output no longer match the table that they were made from.
 
-Every write gives its files new names, so a month has changed exactly if its file names have.
-Unlike file times, names survive a copy or a restore of the warehouse.
+An output notes the stamps that the table's days had. Unlike file times, these survive a copy or a
+restore of the warehouse, and unlike file names, a compaction.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from pricetide.sources import filesystem
 from pricetide.sources.keyed_table import KeyedTable
 
 _RECORD = "_made_from.txt"
 
 
-class MonthlyVersions:
-    """A digest of the file names in each month folder of a table, as they are now."""
-
-    def __init__(self, table: KeyedTable):
-        self.spark = table.spark
-        self.digests: dict[date, int] = {}
-        if filesystem.exists(self.spark, table.path):
-            files = self.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
-            month, name = (F.regexp_extract("path", r"=([0-9-]+)/([^/]+)\z", n) for n in (1, 2))
-            digests = files.groupBy(month.try_cast("date")).agg(F.bit_xor(F.xxhash64(name)))
-            self.digests = dict(digests.dropna().collect())
-
-    @contextmanager
-    def updating(self, output: str, recipe: str = "") -> Iterator[list[date]]:
-        """Give the months that the block must make anew, and record them if it succeeds.
-
-        `output` has a `month=YYYY-MM-DD` folder for each month. A change of `recipe`, one line
-        that says how it is made, calls for all of them.
-        """
-        path = filesystem.join(output, _RECORD)
-        recorded = set(filesystem.read_note(self.spark, path).splitlines())
-        lines = {month: f"{month} {digest} {recipe}." for month, digest in self.digests.items()}
-
-        def is_current(month: date) -> bool:
-            folder = filesystem.join(output, f"month={month}")
-            return lines[month] in recorded and filesystem.exists(self.spark, folder)
-
-        yield sorted(month for month in lines if not is_current(month))
-        filesystem.write_note(self.spark, path, "\n".join(sorted(lines.values())))
+@contextmanager
+def changed_days(source: KeyedTable, output: str, recipe: str = "") -> Iterator[list[date]]:
+    """Give the days that the block must bring up to date, and record them if it succeeds.
+
+    A change of `recipe`, any text that says how the folder `output` is made, calls for all days.
+    The block must read the source anew. What is written meanwhile is due the next time.
+    """
+    spark, path = source.spark, filesystem.join(output, _RECORD)
+    method = hashlib.sha256(recipe.encode()).hexdigest()[:16]
+    lines = {day: f"{day} {stamp} {method}" for day, stamp in source.manifest().stamps.items()}
+    recorded = set(filesystem.read_note(spark, path).splitlines())
+    due = sorted(day for day, line in lines.items() if line not in recorded)
+    if not recorded <= set(lines.values()):
+        # Should the block stop halfway, these days match neither the old recipe nor the new one.
+        filesystem.write_note(spark, path, "\n".join(sorted(recorded & set(lines.values()))))
+    yield due
+    if due:
+        filesystem.write_note(spark, path, "\n".join(sorted(lines.values())))

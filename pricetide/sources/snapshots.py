@@ -1,42 +1,127 @@
-"""Labelled copies of the raw history."""
+"""Labelled copies of the raw history, which share the files of the months that they agree on.
+
+A label is a small document that names, for each month, a digest of its rows and the folder that
+holds them. Taking a snapshot reads all rows to compute the digests, and writes only the months
+that the nearest labels lack. Storage thus grows with what changes, not with days times history.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.sources import filesystem
+from pricetide.functions import dates
+from pricetide.sources import filesystem, layout
+from pricetide.sources.manifest import CommitLog, new_write_name, unused_folders
 
 _SCHEMA = "seq bigint, price_date date, product string, price double"
+_LABELS = "labels"
+_LABELS_CONSULTED = 3
 
 
-def write_snapshot(observations: DataFrame, run_date: date, path: str) -> date:
-    """Copy the rows from before the run date under the previous day's date, which is returned.
+def write_snapshot(
+    observations: DataFrame, run_date: date, path: str, file_bytes: int = layout.TARGET_FILE_BYTES
+) -> date:
+    """Keep the rows from before the run date under the previous day's date, which is returned.
 
     An earlier snapshot with that label is replaced only once the new one is whole. Those with
     other labels stay as they are.
     """
-    label = run_date - timedelta(days=1)
-    (
-        observations.where(F.col("price_date") < run_date)
-        .select("seq", "price_date", "product", "price", F.lit(label).alias("snapshot_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
+    spark, label = observations.sparkSession, run_date - timedelta(days=1)
+    rows = observations.where(F.col("price_date") < run_date).to(StructType.fromDDL(_SCHEMA))
+    day_rows, digests = _measure(rows)
+    nearest = sorted(list_labels(spark, path), key=lambda other: abs(other - label))
+    folders = {}
+    for other in nearest[:_LABELS_CONSULTED]:
+        folders = _months_of(spark, path, other) | folders
+
+    def is_stored(digest: str) -> bool:
+        folder = folders.get(digest)
+        return bool(folder) and filesystem.exists(spark, filesystem.join(path, folder))
+
+    changed = {month for month, digest in digests.items() if not is_stored(digest)}
+    due = {day: n_rows for day, n_rows in day_rows.items() if day.replace(day=1) in changed}
+    for month, folder in _write_months(rows, due, path, file_bytes).items():
+        folders[digests[month]] = folder
+    log, content = _log(spark, path, label), {key: folders[key] for key in digests.values()}
+    while not log.commit(log.latest()[0] + 1, content):
+        continue
     return label
 
 
+def list_labels(spark: SparkSession, path: str) -> list[date]:
+    """The labels of the snapshots, in order."""
+    return [*map(date.fromisoformat, filesystem.names_in(spark, filesystem.join(path, _LABELS)))]
+
+
 def read_snapshot(spark: SparkSession, path: str, label: date) -> DataFrame:
     """The observations of one snapshot; none if it was empty or never taken."""
-    folder = filesystem.join(path, f"snapshot_date={label}")
-    return filesystem.read_parquet(spark, [folder], StructType.fromDDL(_SCHEMA))
+    return _read(spark, path, set(_months_of(spark, path, label).values()))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All snapshots, as observations with their `snapshot_date`."""
-    return spark.read.schema(f"{_SCHEMA}, snapshot_date date").parquet(path)
+    """All snapshots, as observations with their `snapshot_date`. A shared file is read once."""
+    uses = [
+        {"folder": folder, "snapshot_date": label}
+        for label in list_labels(spark, path)
+        for folder in _months_of(spark, path, label).values()
+    ]
+    schema = pa.schema({"folder": pa.string(), "snapshot_date": pa.date32()})
+    labels = spark.createDataFrame(pa.Table.from_pylist(uses, schema))
+    folder = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)/[^/]+\z", 1)
+    rows = _read(spark, path, {use["folder"] for use in uses}).withColumn("folder", folder)
+    return rows.join(F.broadcast(labels), "folder").drop("folder")
+
+
+def obsolete_months(spark: SparkSession, path: str, before: datetime) -> list[str]:
+    """The folders that no label has named since a moment, such as those of removed labels."""
+    logs = [_log(spark, path, label) for label in list_labels(spark, path)]
+    recent = (log.read(version) for log in logs for version in log.split_at(before)[1])
+    used = {folder for months in recent for folder in months.values()}
+    return unused_folders(spark, path, used, before)
+
+
+def _measure(rows: DataFrame) -> tuple[dict[date, int], dict[date, str]]:
+    """The rows of each day, and a digest of each month that their order does not affect."""
+    wide, narrow = F.xxhash64(*rows.columns), F.hash(*rows.columns)
+    # Sums, unlike an exclusive or, tell a row from three copies of it. Halves cannot overflow.
+    parts = (F.shiftright(wide, 32), wide.bitwiseAND(2**32 - 1) - 2**31, narrow)
+    days = rows.groupBy("price_date").agg(F.count("*"), *map(F.sum, parts)).collect()
+    months = defaultdict(list)
+    for day, *sums in days:
+        months[day.replace(day=1)].append(sums)
+    digests = {first: f"{first} {[*map(sum, zip(*sums))]}" for first, sums in months.items()}
+    return {day: n_rows for day, n_rows, *_ in days}, digests
+
+
+def _write_months(
+    rows: DataFrame, day_rows: dict[date, int], path: str, file_bytes: int
+) -> dict[date, str]:
+    """Write the rows of the counted days, and return the folder of each month."""
+    if not day_rows:
+        return {}
+    sizes = {day: n_rows * layout.USUAL_ROW_BYTES for day, n_rows in day_rows.items()}
+    months = layout.plan_stretches(sizes, file_bytes, "month", whole_periods=True)
+    name, due = new_write_name(), rows.where(dates.on_days("price_date", day_rows))
+    folder = filesystem.NewFolder(rows.sparkSession, filesystem.join(path, name))
+    with folder.removed_on_failure():
+        layout.write_stretches(due, folder.path, months, "price_date", rows.columns, ["price_date"])
+    return {month.days[0].replace(day=1): f"{name}/{month.folder}" for month in months}
+
+
+def _log(spark: SparkSession, path: str, label: date) -> CommitLog:
+    return CommitLog(spark, filesystem.join(path, _LABELS, str(label)))
+
+
+def _months_of(spark: SparkSession, path: str, label: date) -> dict[str, str]:
+    return _log(spark, path, label).latest()[1]
+
+
+def _read(spark: SparkSession, path: str, folders: set[str]) -> DataFrame:
+    paths = (filesystem.join(path, folder) for folder in folders)
+    return filesystem.read_parquet(spark, paths, StructType.fromDDL(_SCHEMA))

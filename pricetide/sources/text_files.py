@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_iso_date
 from pricetide.operators.skew import rank_within
+from pricetide.sources import filesystem
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,18 +34,19 @@ def read_saved_pages(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
     The pages have the columns of the `product_pages` table, with the time at which a file was
     written as `fetched_at`. The other files have their `file_name` and a `reason`: `bad_name`,
-    `bad_date`, `bad_seq` or `bad_url`. Spark lists no file that is empty or starts with `.` or `_`.
+    `bad_date`, `bad_seq` or `bad_url`. An empty file is a page without content, as when the shop
+    gave a blank answer. Files whose names start with `.` or `_` are hidden.
     """
     name = r"/([0-9-]{10})/([0-9]+)_([^/]+)\.html\z"
     # Spark gives the path as a URI, so the address in it is encoded twice.
-    day, seq, url = (F.regexp_extract("_metadata.file_path", name, part) for part in (1, 2, 3))
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    day, seq, url = (F.regexp_extract("file_name", name, part) for part in (1, 2, 3))
+    files = read_whole_files(spark, path).select(
         seq.try_cast("long").alias("seq"),
         parse_iso_date(day).alias("price_date"),
         F.try_url_decode(F.try_url_decode(url)).alias("url"),
-        F.col("value").alias("html"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("text").alias("html"),
+        F.col("written_at").alias("fetched_at"),
+        "file_name",
     )
     reason = (
         F.when(~F.col("file_name").rlike(name), "bad_name")
@@ -53,6 +58,25 @@ def read_saved_pages(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return files.where(reason.isNull()).drop("file_name"), misnamed
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name, written_at, text` of every file at or below a path, the name as a URI.
+
+    Spark's scan gives no row for an empty file. The folder's listing is therefore reconciled with
+    the names that a scan returns, for which no file is opened, and the missing ones are added.
+    """
+    metadata = ("_metadata.file_path", "_metadata.file_modification_time")
+    scanned = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    names = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    # The listing writes an address without a host as `file:///a`, and the scan as `file:/a`.
+    listed = filesystem.listed_files(names).select(F.regexp_replace("file_name", ":///", ":/"))
+    skipped = listed.subtract(names.select(metadata[0])).toArrow().column(0)
+    times = [filesystem.modified_at(spark, unquote(name)) for name in skipped.to_pylist()]
+    written_at = pa.array(times, pa.timestamp("us", "UTC"))
+    empty = pa.table({"file_name": skipped, "written_at": written_at})
+    blanks = spark.createDataFrame(empty).withColumn("text", F.lit(""))
+    return blanks.union(scanned.select(*metadata, "value"))
+
+
 def logical_file(path: str) -> Column:
     """The `file_name` of a path, where a folder of Spark's `part-` files counts as one file."""
     return F.regexp_replace(path, r"/part-[0-9]{5}[^/]*\z", "").alias("file_name")

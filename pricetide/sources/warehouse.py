@@ -14,7 +14,9 @@ from pricetide.operators.observations import KEY
 from pricetide.scratch import scratch_folder
 from pricetide.sources import filesystem
 from pricetide.sources.keyed_table import KeyedTable
+from pricetide.sources.layout import TARGET_FILE_BYTES
 from pricetide.sources.merged_table import MergedTable
+from pricetide.sources.published import PublishedFolder
 
 _OBSERVATION = "seq bigint, price_date date, product string, price double"
 _READING = "struct<price_date: date, seq: bigint, cents: bigint>"
@@ -25,11 +27,12 @@ _FIGURES = (
 
 
 class Warehouse:
-    """The output tables of one installation."""
+    """The output tables of one installation, in files of about `file_bytes`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_bytes: int = TARGET_FILE_BYTES):
         self.spark = spark
         self.root = str(root)
+        self.file_bytes = file_bytes
 
         # One price per date and product. The other columns say where it came from: `source` is
         # the kind of input and `seq` the row in it; the rest apply to some kinds only.
@@ -46,7 +49,34 @@ class Warehouse:
             " portion decimal(6,3), action string",
             key=["name"],
         )
-        self.daily_figures = self._table("daily_figures", _FIGURES, key=["as_of"], dated_by="as_of")
+
+        # What is worked out from the history, and refreshed for the days that change.
+        self.daily_figures = self._daily_table("daily_figures", _FIGURES)
+        self.day_counts = self._daily_table("day_counts", "as_of date, n_stored bigint")
+        self.week_figures = self._daily_table(
+            "week_figures",
+            "week_start date, n_products bigint, change_pct double, midpoint_cents bigint",
+        )
+        self.index_links = self._daily_table(
+            "index_links", "price_date date, previous_date date, n_products bigint, link double"
+        )
+        self.price_series = self._table(
+            "price_series",
+            "price_date date, product string, cents bigint",
+            key=KEY,
+            dated_by="price_date",
+            clustered_by="product",
+        )
+        self.dashboard_series = self._table(
+            "dashboard_series",
+            "request_id bigint, product string, price_date date, price double",
+            key=["request_id", *KEY],
+            dated_by="price_date",
+            clustered_by="request_id",
+        )
+        self.dashboard_days = self._daily_table(
+            "dashboard_days", "as_of date, n_dashboard_rows bigint, dashboard_total double"
+        )
 
         # Input that was checked, and either passed or was set aside.
         self.accepted_prices = self._table(
@@ -69,6 +99,13 @@ class Warehouse:
         self.rejected_files = self._table(
             "quarantine/files", "file_name string, reason string", key=["file_name"]
         )
+        self.rejected_outliers = self._table(
+            "quarantine/outliers",
+            "price_date date, product string, price double, n_neighbours bigint,"
+            " median_price double, reason string",
+            key=KEY,
+            dated_by="price_date",
+        )
         self.extraction_problems = self._table(
             "extraction_problems",
             "price_date date, product string, pricing string, url string, status string",
@@ -122,7 +159,7 @@ class Warehouse:
             " n_captures bigint",
             key=["url", "slot"],
             dated_by="fetch_day",
-            folder_per="day",
+            period="day",
         )
         self.fetch_slots = MergedTable(slots, merge_slots)
 
@@ -158,15 +195,19 @@ class Warehouse:
             " period bigint",
             key=["seq"],
             dated_by="fetch_day",
-            folder_per="day",
+            period="day",
         )
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a derived table as a whole, and return it as written."""
+        """Replace a derived table of plain Parquet once it is whole, and return it as written."""
         path = self.path("derived", name)
-        filesystem.require_replaceable(self.spark, path)
-        rows.write.mode("overwrite").parquet(path)
+        PublishedFolder(self.spark, path).replace(rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _table(self, name: str, ddl: str, **layout) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), ddl, **layout)
+        return KeyedTable(self.spark, self.path(name), ddl, file_bytes=self.file_bytes, **layout)
+
+    def _daily_table(self, name: str, ddl: str) -> KeyedTable:
+        """A table with one row for each date in its first column."""
+        day = ddl.split()[0]
+        return self._table(name, ddl, key=[day], dated_by=day)

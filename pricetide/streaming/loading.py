@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.jobs.history import INCOMING, PAGE, add_prices
+from pricetide.jobs.ingest import extract_and_report, store_extracted
 from pricetide.operators.extraction import daily_readings, price_offers
 from pricetide.operators.observations import first_prices, invalid_observations, known
 from pricetide.scratch import materialize
+from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
@@ -42,3 +47,28 @@ def append_prices(
         add_prices(known(first_prices(batch)), INCOMING, warehouse)
 
     return start(incoming, store, warehouse, "append_prices", every)
+
+
+def load_side_by_side(
+    shop: ShopData,
+    tracked: DataFrame,
+    warehouse: Warehouse,
+    run_date: date,
+    files_per_batch: int | None = None,
+) -> None:
+    """Work off both streams while the run date's pages are loaded, all into one history.
+
+    Whichever of the three first commits a date and product decides its price. They share nothing
+    but the warehouse, and could as well be three applications. If one fails, all are stopped.
+    """
+    pages = shop.stream("product_pages", files_per_batch)
+    incoming = shop.stream("incoming_prices", files_per_batch)
+    with ExitStack() as running:
+        page_stream = ingest_pages(pages, tracked, warehouse)
+        running.callback(page_stream.stop)
+        price_stream = append_prices(incoming, warehouse)
+        running.callback(price_stream.stop)
+        extracted = extract_and_report(shop.table("product_pages"), tracked, warehouse, [run_date])
+        store_extracted(extracted, warehouse)
+        page_stream.awaitTermination()
+        price_stream.awaitTermination()

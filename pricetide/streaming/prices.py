@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.operators.arrivals import current_prices, price_alerts
 from pricetide.operators.basket import month_to_date
 from pricetide.operators.days import days_depending_on, list_days, with_month_starts
-from pricetide.operators.observations import day_prices, first_observations, positive
-from pricetide.scratch import materialize
+from pricetide.operators.observations import day_prices, first_observations
 from pricetide.sources.warehouse import Warehouse
+from pricetide.streaming.bases import PriceBases
 from pricetide.streaming.runner import start
 
 
@@ -51,11 +51,12 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Add to `alerts`, once each, the arrivals that are far from the last of the given prices.
 
-    Those prices are computed once, and stay as they were when the stream started.
+    Those prices are computed once, and stay as they were when the stream started. A batch reads
+    one for each product, and older ones only of the months of its late rows.
     """
-    bases = materialize(positive(prices))
+    bases = PriceBases(prices)
 
     def store(batch: DataFrame) -> None:
-        warehouse.alerts.insert_absent(price_alerts(batch, bases, threshold_pct))
+        warehouse.alerts.insert_absent(price_alerts(batch, bases.needed_by(batch), threshold_pct))
 
     return start(incoming, store, warehouse, "price_alerts", every)

@@ -13,7 +13,8 @@ from pricetide.operators.arrivals import current_prices, price_alerts
 from pricetide.scratch import materialize
 from pricetide.sources.shop import SCHEMAS, ShopData
 from pricetide.streaming import prices, scraper
-from tests.support import plan_of, rows_of, shop_table, write_table
+from pricetide.streaming.bases import PriceBases
+from tests.support import plan_of, prices_of, rows_of, shop_table, write_table
 from tests.tiny_shop import FIRST, NOW, SECOND
 
 
@@ -73,3 +74,22 @@ def test_alerts_cut_the_history_to_the_batch_before_any_shuffle(spark):
     above_scan, _ = plan_of(alerts).split("FileScan")
     assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
     assert rows_of(alerts, "change_pct") == [(100,)]
+
+
+def test_an_alert_batch_reads_older_prices_only_for_the_months_of_late_rows(spark):
+    stored = [(f"2024-{month:02}-10", "often", 100 * month) for month in range(1, 7)]
+    stored += [("2024-01-31", "seldom", 100), ("2024-03-05", "seldom", 0)]
+    bases = PriceBases(prices_of(spark, [*stored, ("2024-06-01", "seldom", 900)]))
+
+    def months_and_bases(*arrivals):
+        rows = [(seq, *arrival, 50.0, NOW) for seq, arrival in enumerate(arrivals)]
+        batch = shop_table(spark, "incoming_prices", rows)
+        needed = bases.needed_by(batch)
+        older = set(needed.inputFiles()) - set(bases.latest.inputFiles())
+        found = rows_of(price_alerts(batch, needed), "seq", "base_price")
+        return sorted(Path(file).parent.name[-5:-3] for file in older), [base for _, base in found]
+
+    assert bases.latest.count() == 2
+    assert months_and_bases(("2024-06-11", "often"), ("2024-06-02", "seldom")) == ([], [6, 9])
+    assert months_and_bases(("2024-04-10", "often"), ("2024-04-01", "seldom")) == (["04"], [3, 1])
+    assert months_and_bases(("2024-06-01", "seldom"), ("2024-02-01", "new")) == (["06"], [1])

@@ -28,6 +28,8 @@ EFFECTS = {
     "watch-jumps": ("alerts", "change_pct", [-99, 50]),
     "watch-scraper": ("capture_hours", "n_captures", [3]),
     "watch-retries": ("fetch_slots", "n_captures", [1, 2]),
+    "show-series --products arroz sal": ("price_series", "cents", [0, 10_000]),
+    "load-together --run-date=2024-01-02": ("history", "product", ["arroz"] * 3 + ["yerba"] * 2),
     "load-and-refresh": ("daily_figures", "change_pct", [0, 10, 20]),
 }
 
@@ -39,7 +41,7 @@ def finished(spark, tmp_path_factory):
     write_tiny_shop(folder / "shop")
 
     def run(name: str) -> Warehouse:
-        cli.main([name, f"--data={folder / 'shop'}", f"--warehouse={folder / name}"])
+        cli.main([*name.split(), f"--data={folder / 'shop'}", f"--warehouse={folder / name}"])
         return Warehouse(spark, folder / name)
 
     with ThreadPoolExecutor(4) as pool:

@@ -16,6 +16,7 @@ from pricetide.plans import baskets, pages, reporting
 from pricetide.session import DEFAULTS, apply_defaults
 from pricetide.sources.keyed_table import KeyedTable
 from pricetide.sources.shop import ShopData
+from pricetide.sources.warehouse import Warehouse
 from tests.support import data_dir, plan_of, rows_of
 
 
@@ -105,8 +106,9 @@ def test_weekly_and_monthly_queries_read_only_the_ends_of_their_periods(spark, c
     assert scans and all("In(fecha" in scan for scan in scans)
 
 
-def test_one_day_is_written_by_many_tasks_without_adaptive_execution(spark, configure, warehouse):
+def test_a_big_day_is_written_by_many_tasks_without_adaptive_execution(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
+    warehouse = Warehouse(spark, tmp_path, file_bytes=8000)
     rows = spark.range(4000).selectExpr("DATE '2024-01-01' AS price_date", "id AS product")
     warehouse.history.insert_absent(rows)
     sizes = warehouse.history.read().groupBy(F.input_file_name()).count()
@@ -133,6 +135,13 @@ def test_finished_passes_free_their_tables(spark, tmp_path, monkeypatch):
     assert [*tmp_path.iterdir()] == [tmp_path / Path(roots.inputFiles()[0]).parents[1].name]
 
 
+def test_settling_frees_the_steps_and_keeps_other_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    given = scratch.materialize(spark.range(3))
+    result = scratch.settle(lambda: scratch.settle(lambda: scratch.materialize(given)).limit(2))
+    assert (given.count(), result.count(), len([*tmp_path.iterdir()])) == (3, 2, 2)
+
+
 def test_reading_and_materializing_leave_the_session_alone(spark):
     session = spark.newSession()
     before = session.conf.getAll, spark.sparkContext.getCheckpointDir()

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pricetide.jobs import history, publishing
 from pricetide.operators import wide
+from pricetide.operators.extraction import extract_prices
 from pricetide.sources import csv_files, snapshots, text_files
 from pricetide.sources.jdbc import DatabaseTable
 from pricetide.sources.keyed_table import KeyedTable
 from tests.awkward_shop import ODD_NAMES
-from tests.support import day, frame, plan_of, prices_of, rows_of, shop_table
+from tests.support import day, frame, plan_of, prices_of, product_page, rows_of, shop_table
 
 JAN, FEB = day("2024-01-31"), day("2024-02-01")
 PRICES = "price_date date, product string, cents bigint"
@@ -56,7 +57,7 @@ def test_reading_one_day_prunes_folders_and_files(spark, warehouse):
     history.add_prices(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 2)]), history.PAGE, warehouse)
     one_day = warehouse.prices([FEB])
     assert rows_of(one_day) == [(FEB, "a", 2)]
-    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["month=2024-02-01"]
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["from=2024-02-01"]
     assert "EqualTo(price_date,2024-02-01)" in plan_of(one_day)
 
 
@@ -146,6 +147,19 @@ def test_saved_pages_are_read_whole_and_other_files_get_a_reason(spark, tmp_path
     }
 
 
+def test_an_empty_saved_page_is_a_capture_without_a_container(spark, tmp_path):
+    url, folder = "https://shop.example/té +%", tmp_path / "saved pages" / str(JAN)
+    folder.mkdir(parents=True)
+    for seq, html in enumerate([product_page("$5"), ""]):
+        (folder / f"{seq}_{quote(url, safe='')}.html").write_text(html)
+    (folder / "blank.html").touch()
+    pages, others = text_files.read_saved_pages(spark, str(folder.parent))
+    assert rows_of(pages.dropna(), "seq", "url") == [(0, url), (1, url)]
+    assert rows_of(others, "reason") == [("bad_name",)]
+    tracked = frame(spark, [("té", url, "kilo")], "product string, url string, pricing string")
+    assert rows_of(extract_prices(pages, tracked), "cents", "status") == [(0, "no_container")]
+
+
 def test_a_wide_table_keeps_the_first_complete_run_of_a_date(spark, warehouse, database_url):
     runs = frame(spark, [(1, JAN, 1.0, None), (2, JAN, 0.0, 2.0), (3, JAN, 3.0, 3.0)], RUNS)
     later = frame(
