@@ -12,6 +12,7 @@ are therefore learned too, from the days on which the fixed rules could still te
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,9 +21,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import on_days
 from pricetide.functions.markup import read_markup
 from pricetide.functions.money import amount_cents, to_amount
 from pricetide.models.page_cues import CUE_SEPARATOR, NAMED, read_cues
+from pricetide.operators.days import list_days
 from pricetide.operators.extraction import extract_prices
 from pricetide.operators.observations import KEY, positive
 from pricetide.operators.skew import lookup, salted_join
@@ -64,33 +67,85 @@ def locate_prices(
         .withColumn("true_cents", F.when(~F.col("sold_out"), true_cents))
     )
     cues = materialize(_of_all_sites(sites, _read_pages))
-    best = _best_amounts(_page_amounts(cues), read.where(F.col("status") != "unavailable"))
+    wanted = read.where(F.col("status") != "unavailable")
+    return _with_located(read, wanted, cues, min_confidence).select(
+        "site",
+        *KEY,
+        "seq",
+        F.col("status").alias("rule_status"),
+        to_amount(rule_cents).alias("rule_price"),
+        to_amount("located_cents").alias("located_price"),
+        "best.place",
+        "best.confidence",
+        "notice",
+        (rule_cents.isNull() & F.isnotnull("located_cents")).alias("recovered"),
+    )
+
+
+def read_redesign(
+    new_pages: DataFrame,
+    old_pages: DataFrame,
+    tracked: DataFrame,
+    prices: DataFrame,
+    held_out_days: int = 4,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Learn a new site's markup from known prices, and read each day's last capture with it.
+
+    The columns are `price_date, product, pricing, seq, held_out, known_price, price`. The known
+    price is what the fixed rules read on the old site, or else the stored one. The new site's last
+    `held_out_days` teach the model nothing, and so show how well it reads. `price` depends only on
+    the page and the pricing: it is 0 for a stock-out and null if no amount is likely enough.
+    """
+    days = list_days(new_pages)
+    first_held_out = max(days, default=date(1970, 1, 1)) - timedelta(days=held_out_days - 1)
+    captures = new_pages.groupBy("price_date", "url").agg(F.max("seq").alias("seq"))
+    ruled = extract_prices(old_pages, tracked, days).where("status IN ('ok', 'unavailable')")
+    stored = prices.where(on_days("price_date", days))
+    taught = F.when(~F.col("held_out"), F.col("known_cents"))
+    examples = (
+        salted_join(tracked.select("product", "pricing", "url"), captures, "url", "product")
+        .join(ruled.select(*KEY, F.col("cents").alias("rule_cents")), KEY, "left")
+        .join(stored.select(*KEY, F.col("cents").alias("stored_cents")), KEY, "left")
+        .withColumn("known_cents", F.coalesce("rule_cents", "stored_cents"))
+        .withColumn("held_out", F.col("price_date") >= first_held_out)
+        .withColumns({"sold_out": taught == 0, "true_cents": F.when(taught > 0, taught)})
+    )
+    read, cues = (materialize(_on_site(rows, "new")) for rows in (examples, _read_pages(new_pages)))
+    cents = F.when(F.isnotnull("notice"), 0).otherwise(F.col("located_cents"))
+    return _with_located(read, read, cues, min_confidence).select(
+        *KEY,
+        "pricing",
+        "seq",
+        "held_out",
+        to_amount("known_cents").alias("known_price"),
+        to_amount(cents).alias("price"),
+    )
+
+
+def _with_located(
+    read: DataFrame, wanted: DataFrame, cues: DataFrame, min_confidence: float
+) -> DataFrame:
+    """Add any stock-out `notice`, and for the `wanted` rows the `best` and the located amount."""
     is_offered = (F.col("best.confidence") >= min_confidence) & F.isnull("notice")
-    located = F.when(is_offered, F.col("best.cents"))
     return (
-        read.join(best, ["site", *KEY], "left")
+        read.join(_best_amounts(_page_amounts(cues), wanted), ["site", *KEY], "left")
         .join(_stockout_notices(cues, read), ["site", *KEY], "left")
-        .select(
-            "site",
-            *KEY,
-            "seq",
-            F.col("status").alias("rule_status"),
-            to_amount(rule_cents).alias("rule_price"),
-            to_amount(located).alias("located_price"),
-            "best.place",
-            "best.confidence",
-            "notice",
-            (rule_cents.isNull() & located.isNotNull()).alias("recovered"),
-        )
+        .withColumn("located_cents", F.when(is_offered, F.col("best.cents")))
     )
 
 
 def _of_all_sites(
     sites: Mapping[str, DataFrame], read: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The rows that `read` gives for each site, with the `site` and a `page` key across sites."""
-    parts = (read(pages).withColumn("site", F.lit(site)) for site, pages in sites.items())
-    return reduce(DataFrame.unionByName, parts).withColumn("page", F.struct("site", "seq"))
+    """The rows that `read` gives for each site."""
+    parts = (_on_site(read(pages), site) for site, pages in sites.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _on_site(rows: DataFrame, site: str) -> DataFrame:
+    """Add the `site`, and a `page` key that holds across sites."""
+    return rows.withColumn("site", F.lit(site)).withColumn("page", F.struct("site", "seq"))
 
 
 def _read_pages(pages: DataFrame) -> DataFrame:

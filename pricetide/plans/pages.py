@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.functions.dates import on_days
 from pricetide.functions.money import to_amount
 from pricetide.jobs.ingest import extract_and_report
-from pricetide.models.locator import locate_prices
+from pricetide.models.locator import locate_prices, read_redesign
 from pricetide.operators import extraction
 from pricetide.operators.days import list_days
 from pricetide.sources import filesystem
@@ -47,6 +47,13 @@ def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_price_locator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redesigned site's prices as a learned model reads them, tested on its last four days."""
+    shop = ShopData(spark, data_dir)
+    new_pages, old_pages = shop.table("redesigned_pages"), shop.table("product_pages")
+    return read_redesign(new_pages, old_pages, shop.tracked(), shop.prices())
+
+
+def located_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices found by a model of where pages show them, as a fallback for changed markup."""
     shop = ShopData(spark, data_dir)
     sites = {"current": shop.table("product_pages")}
