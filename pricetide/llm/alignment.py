@@ -40,7 +40,7 @@ DETAILS = {
 }
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-_SLICE_BYTES = 1024 * 1024
+_SLICE_BYTES = 512 * 1024
 
 
 def align_tokens(
@@ -73,6 +73,7 @@ def align_tokens(
                 aligned = _Alignment(*_tokenize(batch["text"][rows], tokenizers.value), links)
                 columns = [*aligned.counts(), *map(aligned.detail, details)]
                 yield pa.record_batch([batch["doc_id"][rows], *columns], list(types))
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     return texts.mapInArrow(align_batches, ", ".join(map(" ".join, types.items())))

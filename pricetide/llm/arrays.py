@@ -73,6 +73,23 @@ def map_words(texts: pa.Array, expand: Callable[[pa.Array], pa.ListArray]) -> pa
     return pa.ListArray.from_arrays(parts.offsets.take(words.offsets), parts.values)
 
 
+def cut_texts(texts: pa.Array, mark: Callable[[np.ndarray, np.ndarray], None]) -> pa.ListArray:
+    """Cut each text into segments, without copying it.
+
+    `mark` gets the bytes of all texts and a flag for each offset, which is set at the ends of the
+    texts. It sets those of the other cuts.
+    """
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    is_cut = np.zeros(ends[-1] - ends[0] + 1, bool)
+    is_cut[ends - ends[0]] = True
+    mark(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], is_cut)
+    cuts = (np.flatnonzero(is_cut) + ends[0]).astype(np.int32)
+    segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return lists_of(segments, np.diff(np.searchsorted(cuts, ends)))
+
+
 def replace_symbols(words: pa.Array, replacement: str) -> pa.Array:
     """The words in lower case, with every run of other than letters and digits replaced."""
     lowered = pc.utf8_lower(words)

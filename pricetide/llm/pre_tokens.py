@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pricetide.llm.arrays import lists_of
+from pricetide.llm.arrays import cut_texts, lists_of
 
 _OTHER, _SPACE, _LINE_FEED, _STOP, _ASCII_LETTER, _WIDE_START = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -43,12 +43,16 @@ class PreTokenSplitter:
             raise ValueError("This is not a byte-level BPE that leaves its texts unchanged")
         self.splitter = ByteLevel(add_prefix_space=False)
 
+    def segments(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut at most of the places at which pre-tokens end, and at no others."""
+        return cut_texts(texts, _mark_cuts)
+
     def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The row and the code of every pre-token, and the distinct pre-tokens by code.
 
         A segment that holds a special string stays whole, for the tokenizer to take apart.
         """
-        segments = _segments(texts)
+        segments = self.segments(texts)
         coded = segments.flatten().dictionary_encode()
         distinct = coded.dictionary
         is_word = pc.utf8_is_alpha(pc.ascii_ltrim(distinct, " ")).to_numpy(zero_copy_only=False)
@@ -73,19 +77,11 @@ def _stays_in_one_segment(special: dict) -> bool:
     return not sees_neighbours and bool(re.fullmatch(r"<[^ \n.,]*>", special["content"]))
 
 
-def _segments(texts: pa.Array) -> pa.ListArray:
+def _mark_cuts(content: np.ndarray, is_cut: np.ndarray) -> None:
     """Cut before the space or around the line feed that opens a word, and before its full stop."""
-    texts = texts.cast(pa.string())
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
-    kinds = _KINDS[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]]
-    is_cut = np.zeros(len(kinds) + 1, bool)
-    is_cut[ends - ends[0]] = True
+    kinds = _KINDS[content]
     this, following = kinds[:-1], kinds[1:]
     word_follows = (following >= _ASCII_LETTER) & ~is_cut[1:-1]
     opens_line = (this == _LINE_FEED) & word_follows
     is_cut[: len(this)] |= opens_line | (this == _SPACE) & word_follows
     is_cut[1:-1] |= opens_line | (this == _ASCII_LETTER) & (following == _STOP)
-    cuts = (np.flatnonzero(is_cut) + ends[0]).astype(np.int32)
-    segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return lists_of(segments, np.diff(np.searchsorted(cuts, ends)))

@@ -2,14 +2,17 @@
 
 Both kinds spell a text with one space before it. They add no special tokens, and the string of one
 is plain text to them. Only the submitting process needs to see their files.
+
+Texts are cut wherever the tokenizer is certain to cut too, and a segment goes to the library only
+when a worker first meets it. The ids are those that the library gives the whole text.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +21,15 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pricetide.llm.arrays import lists_of, offsets_of
+from pricetide.llm.arrays import cut_texts, hash_words, lists_of, offsets_of, text_slices
 from pricetide.llm.pre_tokens import PreTokenSplitter
 
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onwards.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECE_SPACE = "▁"
-_PRE_TOKENS_PER_CALL = 1024
-_REMEMBERED_PRE_TOKENS = 400_000
-_REMEMBERED_BYTES_EACH = 64
+_IDS = pa.list_(pa.int32())
+_CALL_BYTES = 8 * 1024
+_MEMO_BYTES = 16 * 1024 * 1024
 
 
 def with_space(texts: pa.Array) -> pa.Array:
@@ -38,9 +41,8 @@ class ByteLevelTokens:
     """A byte-level BPE in the JSON form of `tokenizers`. `spellings` has the bytes of each id."""
 
     def __init__(self, file: str | Path):
-        self.definition = Path(file).read_text(encoding="utf-8")
-        self.splitter = PreTokenSplitter(self.definition)
-        self.remembered: dict[bytes, bytes] = {}
+        self.definition = Path(file).read_bytes()
+        self.splitter, self.memo = PreTokenSplitter(self.definition.decode()), _Memo()
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         unhide = {0x100 + number: byte for number, byte in enumerate(hidden)}
         vocabulary = json.loads(self.definition)["model"]["vocab"]
@@ -50,57 +52,65 @@ class ByteLevelTokens:
         self.spellings = pa.array(spellings, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A pre-token goes to the library only when it is first seen."""
-        rows, codes, distinct = self.splitter.split(with_space(texts))
-        pieces = self._recall(distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)).take(codes)
-        firsts = offsets_of(np.bincount(rows, minlength=len(texts)))
-        return pa.ListArray.from_arrays(pieces.offsets.take(firsts), pieces.values)
+        """The ids of each text."""
+        return self.memo.encode(self.splitter.segments(with_space(texts)), self._encode_segments)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def _recall(self, pre_tokens: np.ndarray) -> pa.ListArray:
-        packed = np.fromiter(map(self.remembered.get, pre_tokens), object, len(pre_tokens))
-        unseen = np.flatnonzero(~packed.astype(bool))
-        for first in range(0, len(unseen), _PRE_TOKENS_PER_CALL):
-            places = unseen[first : first + _PRE_TOKENS_PER_CALL]
-            packed[places] = self._encode_packed(pre_tokens[places])
-        learned = zip(pre_tokens[unseen], packed[unseen])
-        short = (entry for entry in learned if len(entry[0]) <= _REMEMBERED_BYTES_EACH)
-        self.remembered.update(islice(short, _REMEMBERED_PRE_TOKENS - len(self.remembered)))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return lists_of(np.frombuffer(b"".join(packed), np.int32), lengths)
-
-    def _encode_packed(self, pre_tokens: np.ndarray) -> np.ndarray:
-        """The ids of each pre-token as the bytes of 32-bit integers."""
-        words = [pre_token.decode() for pre_token in pre_tokens]
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         [encoding] = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
+            [segments.to_pylist()], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.int32)
-        token_starts = offsets_of(pc.binary_length(self.spellings.take(ids)).to_numpy())
-        cuts = np.searchsorted(token_starts, offsets_of([*map(len, pre_tokens)]))
-        parts = (ids[start:stop].tobytes() for start, stop in pairwise(cuts.tolist()))
-        return np.fromiter(parts, object, len(words))
+        token_starts, segment_starts = (
+            offsets_of(pc.binary_length(parts)) for parts in (self.spellings.take(ids), segments)
+        )
+        return lists_of(ids, np.diff(np.searchsorted(token_starts, segment_starts)))
 
 
 class SentencePieceTokens:
     """A `sentencepiece` model that adds the space itself. `spellings` has the bytes of each id."""
 
     def __init__(self, file: str | Path):
-        self.model = SentencePieceProcessor(model_proto=Path(file).read_bytes())
-        self.spellings = pa.array(map(self._spelling, range(len(self.model))), pa.binary())
+        self.model, self.memo = SentencePieceProcessor(model_proto=Path(file).read_bytes()), _Memo()
+        spellings = [*map(self._spelling, range(len(self.model)))]
+        self.spellings = pa.array(spellings, pa.binary())
+        # Two bytes may share a token if some piece has them side by side, or a character does.
+        self.may_join = np.zeros((256, 256), bool)
+        self.may_join[:, 0x80:0xC0] = True
+        for pair in {pair for spelling in spellings for pair in zip(spelling, spelling[1:])}:
+            self.may_join[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return pa.array(map(self.model.encode, texts.to_pylist()), pa.list_(pa.int32()))
+        if not self._works_in_segments:
+            return pa.array(map(self.model.encode, texts.to_pylist()), _IDS)
+        segments = cut_texts(with_space(texts), self._mark_cuts)
+        return self.memo.encode(segments, self._encode_segments)
+
+    @cached_property
+    def _works_in_segments(self) -> bool:
+        """Whether it leaves texts as they are, and a line feed is always a token by itself."""
+        probe, line_feed = "  A ﬁ\t\n", ord("\n")
+        is_plain = self.model.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
+        joins = self.may_join[:, line_feed].any() or self.may_join[line_feed, :0x80].any()
+        return is_plain and not joins and self.model.is_byte(self.model.encode("\n")[-1])
+
+    def _mark_cuts(self, content: np.ndarray, is_cut: np.ndarray) -> None:
+        is_cut[1:-1] |= ~self.may_join.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """A line feed keeps each segment apart from the space that the model adds."""
+        encoded = self.model.encode([f"\n{one}" for one in segments.to_pylist()], num_threads=1)
+        return pc.list_slice(pa.array(encoded, _IDS), len(self.model.encode("\n")))
 
     def _spelling(self, number: int) -> bytes:
         piece = self.model.id_to_piece(number)
@@ -115,3 +125,35 @@ Tokens = ByteLevelTokens | SentencePieceTokens
 def open_tokens(file: str | Path) -> Tokens:
     """The tokenizer in a `.json` file of `tokenizers`, or else in a model of `sentencepiece`."""
     return ByteLevelTokens(file) if Path(file).suffix == ".json" else SentencePieceTokens(file)
+
+
+class _Memo:
+    """The ids of the segments seen so far, by their sorted 64-bit hashes, until it is full."""
+
+    def __init__(self):
+        self.hashes, self.places = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = pa.array([], _IDS)
+
+    def encode(self, texts: pa.ListArray, library: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of texts that are given as lists of segments, none of them empty."""
+        coded = texts.flatten().dictionary_encode()
+        pieces = self._recall(coded.dictionary, library).take(coded.indices)
+        return pa.ListArray.from_arrays(pieces.offsets.take(texts.offsets), pieces.values)
+
+    def _recall(self, segments: pa.Array, library: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        hashes = hash_words(segments).values.to_numpy()
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        is_known = slots < len(self.hashes)
+        is_known[is_known] = self.hashes[slots[is_known]] == hashes[order[is_known]]
+        known, new = self.ids.take(self.places[slots[is_known]]), order[~is_known]
+        unseen = segments.take(new)
+        learned = [library(unseen[rows]) for rows in text_slices(unseen, _CALL_BYTES)]
+        if self.ids.nbytes + self.hashes.nbytes + self.places.nbytes < _MEMO_BYTES:
+            places = len(self.ids) + np.arange(len(new))
+            self.hashes = np.insert(self.hashes, slots[~is_known], hashes[new])
+            self.places = np.insert(self.places, slots[~is_known], places)
+            self.ids = pa.concat_arrays([self.ids, *learned])
+        positions = np.empty(len(segments), np.int32)
+        positions[np.concatenate([order[is_known], new])] = np.arange(len(segments))
+        return pa.concat_arrays([known, *learned]).take(positions)
