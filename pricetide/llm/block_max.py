@@ -1,25 +1,30 @@
-"""Exact top-k search over sparse unit vectors with a block-max inverted index.
+"""Exact top-k search by cosine with a block-max inverted index.
 
 Examples are cut into blocks, and each term keeps its largest weight in every block (Ding and Suel,
 "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). That bounds a query's score in
-a block from above. Blocks are scored in the order of their bounds, until none can change the
-top k. Many queries take these steps together.
+a block from above. A query scores its most promising block first, and then only those that could
+still change its top k. Many queries take these steps together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from pricetide.llm.arrays import joined_ranges, run_starts
+from pricetide.llm.arrays import joined_ranges, offsets_of
 
 # A hit is one integer: the cosine to 2^-38 above the example's number, counted downwards. Sorting
 # hits therefore ranks by score, and ties by example, whatever rounding the sums have suffered.
 _EXAMPLE_BITS = 24
 _LAST_EXAMPLE = (1 << _EXAMPLE_BITS) - 1
 _SCORE_STEPS = 1 << 38
-_ENTRIES_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 128
+# A term that joins at least one in this many pairs of query and example is summed faster by a
+# matrix product than posting by posting.
+_DENSE_FROM = 128
 
 
 class SparseRows(NamedTuple):
@@ -30,87 +35,150 @@ class SparseRows(NamedTuple):
     weights: np.ndarray
 
 
+class Block:
+    """The posting lists of some `examples`, whose `entries` have their places there as rows."""
+
+    def __init__(self, examples: np.ndarray, entries: SparseRows):
+        if examples.max() > _LAST_EXAMPLE:
+            raise ValueError(f"An index holds at most {_LAST_EXAMPLE + 1} examples")
+        order = np.argsort(entries.terms, kind="stable")
+        terms, firsts = np.unique(entries.terms[order], return_index=True)
+        # Term frequencies take few values, so a posting names its weight by a small number.
+        self.levels, codes = np.unique(entries.weights[order], return_inverse=True)
+        self.examples, self.terms = examples, terms.astype(np.int32)
+        self.starts = np.append(firsts, len(order)).astype(np.int32)
+        self.seats = entries.rows[order].astype(np.min_scalar_type(len(examples)))
+        self.codes = codes.astype(np.min_scalar_type(len(self.levels)))
+
+    def postings(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lengths of some lists, and the seats and weights of their postings in turn."""
+        starts = self.starts[lists]
+        lengths = self.starts[1:][lists] - starts
+        places = joined_ranges(starts, lengths)
+        return lengths, self.seats.take(places), self.levels.take(self.codes.take(places))
+
+
+class _Weighting(NamedTuple):
+    """For one block: what scales each example to length one, and each list's largest weight."""
+
+    scales: np.ndarray
+    maxima: np.ndarray
+
+
 class BlockMaxIndex:
-    """An index of `examples`, whose terms are numbers below `n_terms`.
+    """Blocks under one set of `term_weights`. Only the examples that are `eligible` are found.
 
-    A term has a posting list only in the blocks that hold it, so the index is about as large as
-    the examples, however many terms there are.
+    Several indexes can share their blocks, which are about as large as the examples.
     """
 
-    def __init__(self, examples: SparseRows, n_terms: int, block_size: int = 64):
-        rows, terms, weights = examples
-        if rows.max(initial=0) > _LAST_EXAMPLE:
-            raise ValueError(f"An index holds at most {_LAST_EXAMPLE + 1} examples")
-        # Examples with the same heaviest term sit together, which keeps the bounds tight.
-        by_weight = np.lexsort((-weights, rows))
-        heaviest = by_weight[run_starts(rows[by_weight])]
-        seated = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
-        self.block_size = block_size
-        self.n_blocks = len(seated) // block_size + 1
-        self.examples = np.zeros((self.n_blocks, block_size), np.int64)
-        self.examples.flat[: len(seated)] = seated
-        seats = np.zeros(rows.max(initial=0) + 1, np.int64)
-        seats[seated] = np.arange(len(seated))
-
-        lists = terms * self.n_blocks + seats[rows] // block_size
-        order = np.argsort(lists, kind="stable")
-        self.lists, firsts = np.unique(lists[order], return_index=True)
-        self.list_starts = np.append(firsts, len(order))
-        self.term_starts = np.searchsorted(self.lists, np.arange(n_terms + 1) * self.n_blocks)
-        self.seats = (seats[rows] % block_size).astype(np.int32)[order]
-        self.weights = weights[order]
-        self.block_maxima = np.maximum.reduceat(self.weights, firsts)
+    def __init__(self, blocks: Sequence[Block], term_weights: np.ndarray, eligible: np.ndarray):
+        self.blocks, self.term_weights, self.eligible = blocks, term_weights, eligible
 
     def top(self, queries: SparseRows, n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` best examples of each query and their cosines, which are 0 in unused places."""
+        """The `k` best examples of each unit query and their cosines, which are 0 where unused."""
         hits = np.zeros((n_queries, k), np.int64)
-        firsts = np.flatnonzero(run_starts(queries.rows))
-        cuts = firsts[run_starts(firsts // _ENTRIES_AT_ONCE)]
-        for start, stop in zip(cuts, [*cuts[1:], None]):
-            rows, terms, weights = (column[start:stop] for column in queries)
-            numbers, rows = np.unique(rows, return_inverse=True)
-            hits[numbers] = self._top_hits(SparseRows(rows, terms, weights), k)
-        cosines = (hits >> _EXAMPLE_BITS) / _SCORE_STEPS
-        return np.where(cosines > 0, _LAST_EXAMPLE - (hits & _LAST_EXAMPLE), 0), cosines
-
-    def _top_hits(self, queries: SparseRows, k: int) -> np.ndarray:
-        bounds = np.ceil(self._bounds(queries) * _SCORE_STEPS)
-        hits = np.zeros((len(bounds), k), np.int64)
-        active = np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            worst = np.maximum(hits[active, 0] >> _EXAMPLE_BITS, 1)
-            active = active[bounds[active, blocks[active]] >= worst]
-            if not len(active):
-                break
-            merged = np.hstack([hits[active], self._score(queries, active, blocks[active])])
-            hits[active] = np.sort(merged, axis=1)[:, -k:]
-        return hits[:, ::-1]
-
-    def _bounds(self, queries: SparseRows) -> np.ndarray:
-        """The highest cosine that each query can reach in each block."""
-        firsts = self.term_starts[queries.terms]
-        n_lists = self.term_starts[queries.terms + 1] - firsts
-        lists = joined_ranges(firsts, n_lists)
-        bounds = np.bincount(
-            np.repeat(queries.rows * self.n_blocks, n_lists) + self.lists[lists] % self.n_blocks,
-            np.repeat(queries.weights, n_lists) * self.block_maxima[lists],
-            (queries.rows[-1] + 1) * self.n_blocks,
-        )
-        return bounds.reshape(-1, self.n_blocks)
-
-    def _score(self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The hits of each active query in one block, from that block's postings of its terms."""
-        firsts = np.searchsorted(queries.rows, active)
-        n_terms = np.searchsorted(queries.rows, active, side="right") - firsts
-        entries, owners = joined_ranges(firsts, n_terms), np.repeat(np.arange(len(active)), n_terms)
-        lists = queries.terms[entries] * self.n_blocks + blocks[owners]
-        starts = self.list_starts[np.searchsorted(self.lists, lists)]
-        lengths = self.list_starts[np.searchsorted(self.lists, lists, side="right")] - starts
-        postings = joined_ranges(starts, lengths)
-        cosines = np.bincount(
-            np.repeat(owners * self.block_size, lengths) + self.seats[postings],
-            np.repeat(queries.weights[entries], lengths) * self.weights[postings],
-            len(active) * self.block_size,
-        )
-        steps = np.rint(cosines * _SCORE_STEPS).astype(np.int64).reshape(len(active), -1)
-        return steps << _EXAMPLE_BITS | _LAST_EXAMPLE - self.examples[blocks]
+        bounds = self._bounds(queries, n_queries)
+        best = bounds.argmax(axis=0) if self.blocks else None
+        for is_first in (True, False):
+            for number, bound in enumerate(bounds):
+                is_due = ((best == number) == is_first) & (bound >= _least_useful(hits))
+                if is_due.any():
+                    for rows, cosines in self._score(number, queries, is_due):
+                        hits[rows] = _merged(hits[rows], cosines, self.blocks[number].examples)
+        cosines = (hits[:, ::-1] >> _EXAMPLE_BITS) / _SCORE_STEPS
+        return np.where(cosines > 0, _LAST_EXAMPLE - (hits[:, ::-1] & _LAST_EXAMPLE), 0), cosines
+
+    @cached_property
+    def _weightings(self) -> list[_Weighting]:
+        def weigh(block: Block) -> _Weighting:
+            lengths, seats, weights = block.postings(np.arange(len(block.terms)))
+            weights *= np.repeat(self.term_weights[block.terms], lengths)
+            norms = np.sqrt(np.bincount(seats, weights * weights, len(block.examples)))
+            scales = self.eligible[block.examples] / np.where(norms > 0, norms, 1)
+            maxima = np.maximum.reduceat(weights * scales[seats], block.starts[:-1])
+            return _Weighting(scales, maxima.astype(np.float32) * np.float32(1 + 1e-6))
+
+        return [weigh(block) for block in self.blocks]
+
+    def _bounds(self, queries: SparseRows, n_queries: int) -> np.ndarray:
+        """The highest cosine that each block can give each query."""
+        bounds = np.zeros((len(self.blocks), n_queries))
+        highest = np.zeros(len(self.term_weights), np.float32)
+        rows, firsts = np.unique(queries.rows, return_index=True)
+        for bound, block, weighting in zip(bounds, self.blocks, self._weightings):
+            highest[block.terms] = weighting.maxima
+            bound[rows] = np.add.reduceat(queries.weights * highest.take(queries.terms), firsts)
+            highest[block.terms] = 0
+        return bounds
+
+    def _score(
+        self, number: int, queries: SparseRows, is_due: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some of the due queries at a time, with their cosines to every example of a block."""
+        block, due = self.blocks[number], np.flatnonzero(is_due)
+        places, lists, weights = self._entries_in(block, queries, due)
+        n_seats = len(block.examples)
+        n_pairs = np.bincount(lists, minlength=len(block.terms)) * np.diff(block.starts)
+        is_dense = n_pairs * _DENSE_FROM >= max(len(due), _QUERIES_AT_ONCE) * n_seats
+        lengths, seats, values = block.postings(np.flatnonzero(is_dense))
+        table, columns = np.zeros((len(lengths), n_seats)), np.cumsum(is_dense) - 1
+        table[np.repeat(np.arange(len(lengths)), lengths), seats] = values
+
+        for first in range(0, len(due), _QUERIES_AT_ONCE):
+            rows = due[first : first + _QUERIES_AT_ONCE]
+            own = np.arange(*np.searchsorted(places, [first, first + len(rows)]))
+            dense, sparse = own[is_dense[lists[own]]], own[~is_dense[lists[own]]]
+            asked = np.zeros((len(rows), len(table)))
+            asked[places[dense] - first, columns[lists[dense]]] = weights[dense]
+            sums = asked @ table
+            lengths, seats, values = block.postings(lists[sparse])
+            values *= np.repeat(weights[sparse], lengths)
+            cells = np.repeat((places[sparse] - first) * n_seats, lengths)
+            np.add.at(sums.reshape(-1), cells + seats, values)
+            yield rows, sums * self._weightings[number].scales
+
+    def _entries_in(self, block: Block, queries: SparseRows, due: np.ndarray) -> SparseRows:
+        """The entries of the due queries that a block has lists for, by place and list."""
+        list_of = np.full(len(self.term_weights), -1, np.int32)
+        list_of[block.terms] = np.arange(len(block.terms))
+        starts = np.searchsorted(queries.rows, due)
+        lengths = np.searchsorted(queries.rows, due, "right") - starts
+        entries = joined_ranges(starts, lengths)
+        lists = list_of.take(queries.terms.take(entries))
+        held = np.flatnonzero(lists >= 0)
+        weights = queries.weights[entries[held]] * self.term_weights[block.terms][lists[held]]
+        return SparseRows(np.repeat(np.arange(len(due)), lengths)[held], lists[held], weights)
+
+
+def group_alike(profiles: np.ndarray, size: int) -> list[np.ndarray]:
+    """Cut the rows into groups of at most `size` similar ones, whose blocks have tight bounds.
+
+    A group is split across the direction in which it varies most (Boley, "Principal Direction
+    Divisive Partitioning", 1998), at the widest gap that leaves each part an eighth.
+    """
+    groups, pending = [], [np.arange(len(profiles))]
+    while pending:
+        if len(rows := pending.pop()) <= size:
+            groups += [rows] if len(rows) else []
+            continue
+        centred = profiles[rows] - profiles[rows].mean(axis=0)
+        along = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+        order, margin = np.argsort(along, kind="stable"), len(rows) // 8
+        gaps = np.diff(along[order])[margin : len(rows) - 1 - margin]
+        pending += np.split(rows[order], [margin + 1 + gaps.argmax()])
+    return groups
+
+
+def _least_useful(hits: np.ndarray) -> np.ndarray:
+    """For each query, a cosine below which no example can enter its hits."""
+    return (np.maximum(hits[:, 0] >> _EXAMPLE_BITS, 1) - 0.75) / _SCORE_STEPS
+
+
+def _merged(hits: np.ndarray, cosines: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    rows, seats = np.divmod(np.flatnonzero(cosines >= _least_useful(hits)[:, None]), len(examples))
+    counts = np.bincount(rows, minlength=len(hits))
+    steps = np.rint(cosines[rows, seats] * _SCORE_STEPS).astype(np.int64)
+    found = np.zeros((len(hits), counts.max()), np.int64)
+    places = np.arange(len(rows)) - offsets_of(counts)[rows]
+    found[rows, places] = steps << _EXAMPLE_BITS | _LAST_EXAMPLE - examples[seats]
+    return np.sort(np.hstack([hits, found]), axis=1)[:, -hits.shape[1] :]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.columns import whole_text
@@ -14,12 +16,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: float = math.inf
+) -> DataFrame:
     """`doc_id, text, label` for at most `max_examples` documents, chosen by a hash of the id.
 
     `labels` has `doc_id, label`. Rows without an id, or with a label other than 0 or 1, are
     ignored. Each id and each text gives one example, so that a much-copied document cannot
-    outvote the rest; where their labels disagree, 1 wins.
+    outvote the rest; where their labels disagree, 1 wins. Examples are drawn until their texts
+    reach `max_bytes`, and none is cut.
     """
     labelled = materialize(
         labels.where(F.col("label").isin(0, 1))
@@ -32,13 +37,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     share = (2 * max_examples + 1000) / max(labelled.count(), 1)
     drawn = labelled.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_examples)
     chosen = materialize(drawn, replacing=labelled)
-    examples = (
+    texts = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.max(whole_text("text")).alias("text"))
-        .groupBy("text")
+        .agg(F.max(whole_text("text")).alias("text")),
+        replacing=chosen,
+    )
+    size = F.octet_length("text").alias("size")
+    distinct = (
+        texts.groupBy(F.sha2("text", 256), size)
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .select("doc_id", "text", "label")
+        .withColumn("before", F.sum("size").over(Window.orderBy(lot, "doc_id")) - F.col("size"))
+        .where(F.col("before") < max_bytes)
+        .select("doc_id", "label")
     )
-    return materialize(examples, replacing=chosen)
+    return materialize(texts.drop("label").join(F.broadcast(distinct), "doc_id"), replacing=texts)

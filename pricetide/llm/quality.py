@@ -60,7 +60,7 @@ class QualityModel:
     settings: QualitySettings
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for each whole text. Null or no words scores 0."""
+        """The probability of label 1 for each text, however long. Null or no words scores 0."""
         weights, settings = self.weights, self.settings
 
         def score_slice(texts: pa.Array) -> pa.Array:
@@ -82,7 +82,8 @@ def train_quality_model(
     """Fit the classifier to `docs` (`doc_id, text`) as `labels` (`doc_id, label`) marks them.
 
     `labelled_sample` says how nulls and repeats are treated. The model does not depend on the
-    order or partitioning of the rows. Without examples, every text with words scores 0.5.
+    order or partitioning of the rows. Without examples, as from an empty table, every text with
+    words scores 0.5.
     """
     sample = labelled_sample(docs, labels, settings.max_examples)
     size, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -94,7 +95,9 @@ def train_quality_model(
         return pa.table({"bucket": used, "weight": weights[used]})
 
     averaged = (
-        sample.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        sample.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
         .applyInArrow(fit_shard, "bucket bigint, weight double")
         .groupBy("bucket")
         .agg(F.sum("weight").alias("weight"))

@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, which also serve as evidence.
 
-Texts are TF-IDF vectors over the terms that the labels tie to toxicity (Yang and Pedersen, "A
-Comparative Study on Feature Selection in Text Categorization", 1997); over all words, neighbours
-would share a topic and not a tone. `block_max` finds the exact nearest examples by cosine. They
-vote by closeness, and the vote is calibrated on examples that took no part in it.
+Texts are TF-IDF vectors over all their words. Plain weights would make neighbours share a topic and
+not a tone, so a word weighs more the surer the labels tie it to toxicity (Debole and Sebastiani,
+"Supervised Term Weighting for Automated Text Categorization", 2003); none is left out. `block_max`
+finds the exact nearest examples by cosine. They vote by closeness, and the vote is calibrated on
+examples that took no part in it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import (
     count_pairs,
+    hash_words,
     lists_of,
     map_words,
     replace_symbols,
@@ -28,90 +30,107 @@ from pricetide.llm.arrays import (
     unit_length,
     unnest,
 )
-from pricetide.llm.block_max import BlockMaxIndex, SparseRows
+from pricetide.llm.block_max import Block, BlockMaxIndex, SparseRows, group_alike
 from pricetide.llm.columns import whole_text
 from pricetide.llm.labelled import labelled_sample
 from pricetide.llm.sharing import share
-from pricetide.scratch import discard, materialize
+from pricetide.scratch import discard
 
 _JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
-_STEM_LETTERS = 5
 _CALIBRATION_FOLDS = 5
 _BASE_VOTES = 2
+# Examples are dealt into blocks by their use of the commonest words, which tell languages apart.
+_PROFILE_TERMS = 128
+_ROWS_AT_ONCE = 2048
+_SEARCH_BYTES = 4 * 1024 * 1024
+_COUNT_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` bounds the labelled sample, and with it the terms and the index.
+    """`max_examples` and `max_example_bytes` bound the labelled sample, and with it the index.
 
-    A term is used if it raises the odds of label 1 by `min_odds_ratio`, with a G statistic of at
-    least `min_association`, by default the level of one in ten thousand. With many examples, that
-    test alone would also admit everyday words, whose slight tilt says nothing about a text.
+    A word's TF-IDF is multiplied by `least_weight` plus the probability that it marks toxicity.
+    Before any label is seen, `marker_share` of all words are expected to. A marker's holders are
+    clean `marker_strength` times less often than those of other words.
     """
 
     max_examples: int = 30_000
-    min_odds_ratio: float = 20.0
-    min_association: float = 15.14
+    max_example_bytes: int = 128 * 1024 * 1024
     neighbours: int = 40
+    least_weight: float = 0.1
+    marker_share: float = 0.001
+    marker_strength: float = 10.0
+    block_examples: int = 1024
 
 
 class NeighbourVote:
-    """The vote of a text's nearest `examples`, which have `doc_id, label, terms, counts`."""
+    """The vote of a text's `k` nearest examples. Words that none holds weigh `unseen_weight`."""
 
-    def __init__(self, examples: pa.Table, idf: np.ndarray, k: int):
-        self.idf, self.k = idf, k
+    def __init__(self, examples: pa.Table, index: BlockMaxIndex, unseen_weight: float, k: int):
         self.ids, self.labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-        self.base_rate = (self.labels.sum() + 1) / (len(self.labels) + 2)
-        self.index = BlockMaxIndex(self._tf_idf(_stored_counts(examples)), len(idf))
+        self.index, self.unseen_weight, self.k = index, unseen_weight, k
+        self.base_rate = (self.labels[index.eligible].sum() + 1) / (index.eligible.sum() + 2)
 
-    def take(self, counts: SparseRows, n_texts: int) -> tuple[np.ndarray, pa.ListArray]:
+    def take(self, texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         """The log odds of each text's vote, and its neighbours.
 
         A neighbour's weight falls from 1 to 0 with its distance. The base rate votes too, and
         decides where no example is near.
         """
-        nearest, cosines = self.index.top(self._tf_idf(counts), n_texts, self.k)
+        parts = (self._vectors(texts, own, vocabulary) for own in text_slices(texts, _COUNT_BYTES))
+        vectors = SparseRows(*map(np.concatenate, zip(*parts)))
+        nearest, cosines = self.index.top(vectors, len(texts), self.k)
         rows, _ = found = np.nonzero(cosines)
         nearest, cosines = nearest[found], cosines[found]
-        toxic = np.bincount(rows, cosines * self.labels[nearest], n_texts)
-        clean = np.bincount(rows, cosines * (1 - self.labels[nearest]), n_texts)
+        toxic = np.bincount(rows, cosines * self.labels[nearest], len(texts))
+        clean = np.bincount(rows, cosines * (1 - self.labels[nearest]), len(texts))
         odds = (toxic + _BASE_VOTES * self.base_rate) / (clean + _BASE_VOTES * (1 - self.base_rate))
         evidence = pa.StructArray.from_arrays(
             [self.ids[nearest], self.labels[nearest], cosines], ["doc_id", "label", "cosine"]
         )
-        return np.log(odds), lists_of(evidence, np.bincount(rows, minlength=n_texts))
+        return np.log(odds), lists_of(evidence, np.bincount(rows, minlength=len(texts)))
 
-    def _tf_idf(self, counts: SparseRows) -> SparseRows:
-        rows, terms, frequencies = (column[self.idf[counts.terms] > 0] for column in counts)
-        weights = (1 + np.log(frequencies)) * self.idf[terms]
-        return SparseRows(rows, terms, unit_length(rows, weights))
+    def _vectors(self, texts: pa.Array, part: slice, vocabulary: np.ndarray) -> SparseRows:
+        """Words that no example holds count towards a vector's length, and then match nothing."""
+        rows, terms, counts = term_counts(texts[part], vocabulary)
+        is_seen = terms < len(vocabulary)
+        weights = np.full(len(terms), self.unseen_weight)
+        weights[is_seen] = self.index.term_weights[terms[is_seen]]
+        weights = unit_length(rows, weights * _damped(counts))
+        places = (column[is_seen].astype(np.int32) for column in (rows + part.start, terms))
+        return SparseRows(*places, weights[is_seen])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the examples' vote, and the slope and intercept that calibrate it."""
+    """The hashed words of the examples, one of their `votes`, and the line that calibrates it."""
 
-    vocabulary: pa.Array
-    vote: Broadcast
-    calibration: tuple[float, float]
+    vocabulary: Broadcast
+    votes: Broadcast
+    vote_name: str
+    calibration: tuple[float, float] = (1.0, 0.0)
 
     def judge(self, text: Column | str) -> Column:
         """A struct of the probability `score` of label 1 and the `evidence` for each whole text.
 
         The evidence lists `doc_id, label, cosine` of the nearest examples, ties to the smaller
-        id. A text that is null, empty or without any of the terms has none, and gets the score
-        that such texts have earned in calibration.
+        id. Only a text that shares no word with any example, like a null or empty one, has none;
+        it gets the calibrated base rate. A long text counts with all its words, and equal texts
+        get equal results.
         """
-        vocabulary, vote, (slope, intercept) = self.vocabulary, self.vote, self.calibration
+        slope, intercept = self.calibration
 
         def judge_slice(texts: pa.Array) -> pa.Array:
-            log_odds, evidence = vote.value.take(term_counts(texts, vocabulary), len(texts))
+            log_odds, evidence = self.votes.value[self.vote_name].take(texts, self.vocabulary.value)
             scores = pa.array(sigmoid(slope * log_odds + intercept))
             return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
         @F.arrow_udf(_JUDGEMENT)
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([judge_slice(texts[rows]) for rows in text_slices(texts)])
+            pa.default_memory_pool().release_unused()
+            parts = text_slices(texts, _SEARCH_BYTES)
+            return pa.concat_arrays([judge_slice(texts[part]) for part in parts])
 
         return toxicity(whole_text(text))
 
@@ -121,63 +140,53 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index `docs` (`doc_id, text`) as `labels` (`doc_id, label`) marks them.
 
-    Document frequencies are counted over all rows of `docs`. The calibration comes from a trial
-    model, whose terms and index leave out the fifth of the examples that it is then scored on.
+    The examples' words have their document frequencies counted over all rows of `docs`. Any other
+    word is taken to be in one document only. The calibration comes from a trial vote, whose weights
+    and neighbours leave out the fifth of the examples that it is then scored on.
 
     `labelled_sample` says how nulls and repeats among the examples are treated. Without examples,
-    every text scores 0.5.
+    as from an empty table, every text scores 0.5.
     """
-    labelled = labelled_sample(docs, labels, settings.max_examples)
-    sample = labelled.withColumns(
-        {
-            "doc_id": F.col("doc_id").cast("long"),
-            "calibrates": F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0,
-        }
-    )
-    holders = materialize(_term_holders(sample))
-    terms = _telling_terms(holders, sample, settings)
-    in_trial = ~F.col("calibrates")
-    trial_terms = _telling_terms(holders.where(in_trial), sample.where(in_trial), settings)
-    vocabulary = pa.array(sorted({*terms, *trial_terms}), pa.string())
-    idf = _inverse_frequencies(docs, vocabulary)
-    examples = _count_terms(sample, vocabulary).toArrow().sort_by("doc_id")
-    discard(labelled, holders)
-
-    def vote_of(voters: pa.Table, used: set[str]) -> NeighbourVote:
-        weights = idf * [term in used for term in vocabulary.to_pylist()]
-        return NeighbourVote(voters, weights, settings.neighbours)
-
-    held_out = examples.filter(pc.field("calibrates"))
-    trial = vote_of(examples.filter(~pc.field("calibrates")), trial_terms)
-    log_odds, _ = trial.take(_stored_counts(held_out), len(held_out))
-    calibration = fit_calibration(log_odds, held_out["label"].to_numpy())
-    vote = share(docs.sparkSession, vote_of(examples, terms))
-    return ToxicityModel(vocabulary, vote, calibration)
-
-
-def find_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.ListArray:
-    """The lower-case words of each text and, as stems, the first letters of the longer ones.
-
-    With a vocabulary, only its terms are kept, each as its place in it.
+    labelled = labelled_sample(docs, labels, settings.max_examples, settings.max_example_bytes)
+    calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
+    doc_id = F.col("doc_id").cast("long")
+    sample = labelled.withColumns({"doc_id": doc_id, "calibrates": calibrates})
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(sample))
+    votes = share(docs.sparkSession, _votes(docs, sample, vocabulary, settings))
+    trial = ToxicityModel(vocabulary, votes, "trial").judge("text")["score"]
+    tried = sample.where("calibrates").select(trial, "label").toArrow()
+    discard(labelled)
+    shares, truths = (column.to_numpy() for column in tried.columns)
+    calibration = fit_calibration(np.log(shares / (1 - shares)), truths)
+    return ToxicityModel(vocabulary, votes, "final", calibration)
+
+
+def term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+    """How often each text holds each run of letters and digits, in lower case.
+
+    A word is named by its place in the vocabulary, or else by some number beyond it.
     """
 
-    def with_stems(words: pa.Array) -> pa.ListArray:
-        lengths = pc.utf8_length(words).to_numpy()
-        stems = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
-        exists = np.concatenate([lengths > 0, lengths > _STEM_LETTERS])
-        terms = pc.if_else(exists, pa.concat_arrays([words, stems]), None)
-        if vocabulary is not None:
-            terms = pc.index_in(terms, vocabulary)
-        is_kept = terms.is_valid().to_numpy(zero_copy_only=False).reshape(2, -1).T
-        owners, is_stem = np.nonzero(is_kept)
-        return lists_of(terms.take(is_stem * len(words) + owners), is_kept.sum(axis=1))
+    def numbered(words: pa.Array) -> pa.ListArray:
+        hashed = hash_words(words)
+        hashes, ranks = np.unique(hashed.values.to_numpy(), return_inverse=True)
+        places = np.searchsorted(vocabulary, hashes)
+        is_new = np.searchsorted(vocabulary, hashes, side="right") == places
+        places[is_new] = len(vocabulary) + np.arange(is_new.sum())
+        return pa.ListArray.from_arrays(hashed.offsets, places[ranks])
 
-    return map_words(texts, lambda words: map_words(replace_symbols(words, " "), with_stems))
+    rows, terms = unnest(_map_terms(texts, numbered))
+    return SparseRows(*count_pairs(rows, terms, terms.max(initial=0) + 1))
 
 
-def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """How often each text holds each term, which is named by its place in the vocabulary."""
-    return SparseRows(*count_pairs(*unnest(find_terms(texts, vocabulary)), len(vocabulary)))
+def label_weights(
+    n_toxic: np.ndarray, n_clean: np.ndarray, settings: ToxicitySettings
+) -> np.ndarray:
+    """What each word's TF-IDF is multiplied by, given how many examples of each kind hold it."""
+    clean = (n_clean.sum() + 1) / (n_clean.sum() + n_toxic.sum() + 2)
+    per_toxic = np.log((1 - clean / settings.marker_strength) / (1 - clean))
+    evidence = n_toxic * per_toxic - n_clean * np.log(settings.marker_strength)
+    return settings.least_weight + sigmoid(np.log(settings.marker_share) + evidence)
 
 
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -201,79 +210,103 @@ def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, fl
     return float(line[0]), float(line[1])
 
 
-def _map_slices(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (step(batch[part]) for batch in batches for part in text_slices(batch["text"]))
+def _votes(
+    docs: DataFrame, sample: DataFrame, vocabulary: Broadcast, settings: ToxicitySettings
+) -> dict[str, NeighbourVote]:
+    """The `trial` and the `final` vote, which share their blocks."""
+    # One more term, which no example holds, stands for all unseen words.
+    n_holders = np.append(_document_frequencies(docs, vocabulary), 1)
+    idf = 1 + np.log((1 + docs.count()) / (1 + n_holders))
+    examples = _counted(sample, vocabulary).toArrow().sort_by("doc_id")
+    groups = group_alike(_profiles(examples, n_holders), settings.block_examples)
+    blocks = [Block(rows, _entries(examples.take(rows))) for rows in groups]
 
-    return rows.mapInArrow(run, schema)
+    def vote_of(is_voter: np.ndarray) -> NeighbourVote:
+        kinds = (is_voter & (examples["label"].to_numpy() == label) for label in (1, 0))
+        n_toxic, n_clean = (_holders(examples, own, len(idf)) for own in kinds)
+        weights = idf * label_weights(n_toxic, n_clean, settings)
+        index = BlockMaxIndex(blocks, weights[:-1], is_voter)
+        return NeighbourVote(examples, index, weights[-1], settings.neighbours)
 
+    calibrates = examples["calibrates"].to_numpy()
+    return {"trial": vote_of(~calibrates), "final": vote_of(np.ones_like(calibrates))}
 
-def _term_holders(sample: DataFrame) -> DataFrame:
-    """`term, calibrates, n_toxic, n_all`: how many examples of each kind hold each term."""
 
-    def count_holders(part: pa.RecordBatch) -> pa.RecordBatch:
-        terms = find_terms(part["text"])
-        coded = terms.flatten().dictionary_encode()
-        rows = pc.list_parent_indices(terms).to_numpy()
-        rows, codes, _ = count_pairs(rows, coded.indices.to_numpy(), len(coded.dictionary))
-        cells = 2 * codes + part["calibrates"].to_numpy(zero_copy_only=False)[rows]
-        used, places, n_all = np.unique(cells, return_inverse=True, return_counts=True)
-        n_toxic = np.bincount(places, part["label"].to_numpy()[rows]).astype(np.int64)
-        columns = [coded.dictionary.take(used // 2), used % 2 == 1, n_toxic, n_all]
-        return pa.record_batch(columns, ["term", "calibrates", "n_toxic", "n_all"])
+def _map_terms(texts: pa.Array, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    return map_words(texts, lambda words: map_words(replace_symbols(words, " "), expand))
 
-    schema = "term string, calibrates boolean, n_toxic bigint, n_all bigint"
-    return _sum_holders(_map_slices(sample, count_holders, schema), "term", "calibrates")
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
 
-def _sum_holders(holders: DataFrame, *keys: str) -> DataFrame:
-    return holders.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_all")))
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
-def _telling_terms(holders: DataFrame, sample: DataFrame, settings: ToxicitySettings) -> set[str]:
-    """All terms of the sample that are tied to label 1, by the G test of their two-by-two table."""
-    total, toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
 
-    def entropy_sum(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+def _vocabulary(sample: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words of the sample."""
 
-    n_clean, other_toxic = n_all - n_toxic, toxic - n_toxic
-    other_clean = total - toxic - n_clean
-    is_strong = n_toxic * other_clean > settings.min_odds_ratio * n_clean * other_toxic
-    cells = (n_toxic, n_clean, other_toxic, other_clean)
-    margins = (n_all, total - n_all, toxic, total - toxic)
-    association = 2 * (entropy_sum(*cells, total) - entropy_sum(*margins))
-    is_telling = is_strong & (association >= settings.min_association)
-    chosen = _sum_holders(holders, "term").where(is_telling).select("term")
-    return {row.term for row in chosen.collect()}
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            yield pa.record_batch({"term": _map_terms(part["text"], hash_words).flatten().unique()})
 
+    return np.sort(sample.mapInArrow(list_terms, "term bigint").distinct().toArrow()[0].to_numpy())
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    def count_documents(part: pa.RecordBatch) -> pa.RecordBatch:
-        held = term_counts(part["text"], vocabulary).terms
-        return pa.record_batch([*np.unique(held, return_counts=True)], ["term", "n_docs"])
+
+def _document_frequencies(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    n_terms = len(vocabulary.value)
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(n_terms, np.int64)
+        for part in _slices(batches):
+            terms = term_counts(part["text"], vocabulary.value).terms
+            np.add.at(totals, terms[terms < n_terms], 1)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "n_docs": totals[totals > 0]})
 
     texts = docs.select(whole_text("text").alias("text"))
-    totals = _map_slices(texts, count_documents, "term bigint, n_docs bigint").groupBy("term")
+    totals = texts.mapInArrow(count_documents, "term bigint, n_docs bigint").groupBy("term")
     terms, n_docs = (column.to_numpy() for column in totals.sum("n_docs").toArrow().columns)
-    return 1 + np.log((1 + docs.count()) / (1 + np.bincount(terms, n_docs, len(vocabulary))))
+    return np.bincount(terms, n_docs, n_terms)
 
 
-def _count_terms(sample: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    def count(part: pa.RecordBatch) -> pa.RecordBatch:
-        rows, terms, counts = term_counts(part["text"], vocabulary)
-        lengths = np.bincount(rows, minlength=len(part))
-        return (
-            part.select(["doc_id", "label", "calibrates"])
-            .append_column("terms", lists_of(terms.astype(np.int32), lengths))
-            .append_column("counts", lists_of(counts.astype(np.int32), lengths))
-        )
+def _counted(sample: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            rows, terms, counts = term_counts(part["text"], vocabulary.value)
+            lengths = np.bincount(rows, minlength=len(part))
+            yield (
+                part.select(["doc_id", "label", "calibrates"])
+                .append_column("terms", lists_of(terms.astype(np.int32), lengths))
+                .append_column("counts", lists_of(counts.astype(np.int32), lengths))
+            )
 
     schema = "doc_id bigint, label int, calibrates boolean, terms array<int>, counts array<int>"
-    return _map_slices(sample, count, schema)
+    return sample.mapInArrow(count, schema)
 
 
-def _stored_counts(examples: pa.Table) -> SparseRows:
+def _entries(examples: pa.Table) -> SparseRows:
     rows, terms = unnest(examples["terms"].combine_chunks())
-    return SparseRows(rows, terms.astype(np.int64), pc.list_flatten(examples["counts"]).to_numpy())
+    return SparseRows(rows, terms, _damped(pc.list_flatten(examples["counts"]).to_numpy()))
+
+
+def _in_parts(examples: pa.Table) -> Iterator[SparseRows]:
+    for first in range(0, len(examples), _ROWS_AT_ONCE):
+        rows, terms, weights = _entries(examples.slice(first, _ROWS_AT_ONCE))
+        yield SparseRows(rows + first, terms, weights)
+
+
+def _holders(examples: pa.Table, is_counted: np.ndarray, n_terms: int) -> np.ndarray:
+    totals = np.zeros(n_terms, np.int64)
+    for rows, terms, _ in _in_parts(examples):
+        np.add.at(totals, terms[is_counted[rows]], 1)
+    return totals
+
+
+def _profiles(examples: pa.Table, n_holders: np.ndarray) -> np.ndarray:
+    ranks = np.argsort(np.argsort(-n_holders, kind="stable"))
+    profiles = np.zeros((len(examples), _PROFILE_TERMS), np.float32)
+    for entries in _in_parts(examples):
+        rows, terms, weights = (column[ranks[entries.terms] < _PROFILE_TERMS] for column in entries)
+        profiles[rows, ranks[terms]] = unit_length(rows, weights)
+    return profiles

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import pickle
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricetide.llm import queries
+from pricetide.llm import block_max, queries
 from pricetide.llm.arrays import sigmoid
-from pricetide.llm.block_max import BlockMaxIndex, SparseRows
+from pricetide.llm.block_max import Block, BlockMaxIndex, SparseRows, group_alike
 from pricetide.llm.labelled import labelled_sample
 from pricetide.llm.quality import FtrlLearner, QualitySettings, ngram_features, train_quality_model
 from pricetide.llm.toxicity import ToxicitySettings, fit_calibration, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import data_dir, frame, rows_of
 
 LABELS = "doc_id bigint, label int"
 INSULTS = ["grunk", "blorp", "zarf"]
@@ -60,6 +62,7 @@ def test_the_sample_is_bounded_and_settles_nulls_and_repeats(spark):
     docs, labels = documents(spark, texts), frame(spark, marks, LABELS)
     assert rows_of(labelled_sample(docs, labels, 100)) == [(1, "b", 1), (2, "c", 1), (4, "", 0)]
     assert labelled_sample(docs, labels, 1).count() == 1
+    assert labelled_sample(docs, labels, 100, max_bytes=1).where("text != ''").count() == 1
 
 
 def test_ftrl_takes_the_published_step_and_keeps_weak_weights_at_zero():
@@ -68,6 +71,40 @@ def test_ftrl_takes_the_published_step_and_keeps_weak_weights_at_zero():
     assert learner.weights() == pytest.approx([(0.5 - 0.1) / ((1 + 0.5) / 0.5 + 1), 0, 0])
 
 
+def test_quality_scores_equal_those_of_a_plain_dictionary_ftrl(spark):
+    settings, pulls, squares = QualitySettings(), defaultdict(float), defaultdict(float)
+    texts = [prose(n, 12, 8).replace(" ", " the " if n % 3 else "! ", 4) for n in range(60)]
+    labels = [int(n % 3 > 0) for n in range(40)]
+
+    def features(text):
+        words = re.findall(r"\w+|!", text)
+        words = ["again" if word == last else word for last, word in pairwise([None, *words])]
+        counts = Counter([*words, *pairwise(words)])
+        return {gram: n / math.hypot(*counts.values()) for gram, n in counts.items()} | {"bias": 1}
+
+    def weight(gram):
+        shrunk = math.copysign(max(abs(pulls[gram]) - settings.l1, 0), pulls[gram])
+        return -shrunk / ((settings.beta + math.sqrt(squares[gram])) / settings.alpha + settings.l2)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(gram) * x for gram, x in features(text).items())))
+
+    shuffler = np.random.default_rng(0)
+    for n in np.concatenate([shuffler.permutation(len(labels)) for _ in range(settings.epochs)]):
+        error = score(texts[n]) - labels[n]
+        for gram, x in features(texts[n]).items():
+            grown = math.sqrt(squares[gram] + (error * x) ** 2) - math.sqrt(squares[gram])
+            pulls[gram] += error * x - grown / settings.alpha * weight(gram)
+            squares[gram] += (error * x) ** 2
+
+    docs = documents(spark, enumerate(texts))
+    model = train_quality_model(docs, frame(spark, list(enumerate(labels)), LABELS), settings)
+    learned = sorted(filter(None, model.weights.value))
+    assert learned == pytest.approx(sorted(filter(None, map(weight, pulls))), abs=1e-5)
+    found = [own for _, own in rows_of(docs.select("doc_id", model.score("text")))]
+    assert found == pytest.approx([*map(score, texts)], abs=1e-6)
+
+
 def test_ngrams_never_span_two_texts():
     texts = pa.array(["a b c", None, "d", "d d!", "B, c"])
     settings = QualitySettings(longest_ngram=3)
@@ -105,34 +142,50 @@ def test_without_labels_both_models_are_undecided(spark, texts):
     assert rows_of(docs.select(quality, toxicity)) == [(0.5, 0.5)] * len(texts)
 
 
-def test_evidence_is_the_exact_nearest_by_tf_idf_cosine(spark):
+def test_neighbours_and_votes_equal_brute_force_over_all_words(spark):
     def text(n):
         insults = [word for place, word in enumerate(INSULTS) for _ in range(n // 3**place % 3)]
-        return " ".join([prose(n, 20, 10**4), *insults * (n < 81)])
-
-    texts = {n: text(n) for n in range(1, 300)} | dict(enumerate(ODD_TEXTS, 1000))
-    texts[2000] = prose(0, 500_000) + " Grunk, BLORP!"
-    counts = {
-        n: Counter(word for word in INSULTS for _ in range((own or "").lower().count(word)))
-        for n, own in texts.items()
-    }
-    labels = {n: int(bool(counts[n])) for n in range(1, 300, 2)}
+        return " ".join([prose(n, 20, 300), *insults * (n < 81)])
+
+    texts = {n: text(n) for n in range(1, 300)} | dict(enumerate(ODD_TEXTS[:5], 1000))
+    texts |= {301: text(99).upper(), 2000: prose(0, 500_000, 600) + " Grunk, BLORP!"}
+    counts = {n: Counter(re.findall(r"\w+", (own or "").lower())) for n, own in texts.items()}
+    insulting = {n for n, own in counts.items() if own.keys() & INSULTS}
+    labels = {n: int(n in insulting) for n in range(1, 302, 2)}
+    holders = Counter(word for own in counts.values() for word in own)
+    clean, toxic = (Counter(w for n in labels if labels[n] == y for w in counts[n]) for y in (0, 1))
+    usual = (clean.total() + 1) / (clean.total() + toxic.total() + 2)
+
+    def weight(word):
+        odds = 0.001 * ((1 - usual / 10) / (1 - usual)) ** toxic[word] / 10 ** clean[word]
+        n_holders = holders[word] if toxic[word] + clean[word] else 1
+        return (1 + math.log((1 + len(texts)) / (1 + n_holders))) * (0.1 + odds / (1 + odds))
 
     def vector(n):
-        holders = [sum(word in own for own in counts.values()) for word in INSULTS]
-        idf = 1 + np.log((1 + len(texts)) / (1 + np.array(holders)))
-        weights = idf * [counts[n][word] and 1 + math.log(counts[n][word]) for word in INSULTS]
-        return weights / (np.linalg.norm(weights) or 1)
+        weights = {word: (1 + math.log(count)) * weight(word) for word, count in counts[n].items()}
+        length = math.hypot(*weights.values())
+        return {word: own / length for word, own in weights.items()}
 
     docs, vectors = documents(spark, texts.items()), {n: vector(n) for n in texts}
-    settings = ToxicitySettings(neighbours=5, min_association=20)
+    settings = ToxicitySettings(neighbours=5, block_examples=16)
     model = train_toxicity_model(docs, frame(spark, list(labels.items()), LABELS), settings)
+    slope, intercept = model.calibration
+    base_rate = (sum(labels.values()) + 1) / (len(labels) + 2)
     for doc_id, (score, evidence) in docs.select("doc_id", model.judge("text")).collect():
-        ranked = sorted((-round(vectors[doc_id] @ vectors[n], 9), n) for n in labels)[:5]
-        assert [tuple(row) for row in evidence] == [
-            (n, labels[n], pytest.approx(-cosine)) for cosine, n in ranked if cosine
-        ]
-        assert score > 0.7 if counts[doc_id] else score < 0.1
+        own = vectors[doc_id]
+        cosines = {n: sum(own.get(w, 0) * x for w, x in vectors[n].items()) for n in labels}
+        nearest = sorted(filter(cosines.get, labels), key=lambda n: -round(cosines[n], 10))[:5]
+        assert evidence == [(n, labels[n], pytest.approx(cosines[n])) for n in nearest]
+        votes = [2 * (1 - base_rate), 2 * base_rate]
+        for n in nearest:
+            votes[labels[n]] += cosines[n]
+        assert score == pytest.approx(sigmoid(slope * math.log(votes[1] / votes[0]) + intercept))
+        assert score > 0.7 if doc_id in insulting else score < 0.1
+
+
+def test_with_few_labels_every_text_still_has_evidence(spark):
+    scores = queries.toxicity_scores(spark, data_dir("sf0.001")).toArrow().to_pandas()
+    assert scores.evidence.map(len).gt(0).mean() > 0.97 and scores.score.nunique() > 150
 
 
 def test_a_rare_insult_is_learned_beside_thousands_of_stronger_ones(spark):
@@ -145,40 +198,65 @@ def test_a_rare_insult_is_learned_beside_thousands_of_stronger_ones(spark):
     assert rows_of(unseen.select("doc_id", score > 0.7)) == [(0, True), (1, True), (2, False)]
 
 
+def sparse_rows(dense):
+    return SparseRows(*np.nonzero(dense), dense[np.nonzero(dense)])
+
+
+def index_of(examples, block_size, eligible):
+    blocks = [Block(own, sparse_rows(examples[own])) for own in group_alike(examples, block_size)]
+    return BlockMaxIndex(blocks, np.ones(examples.shape[1]), eligible)
+
+
 def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
     rows = np.arange(50_000)
-    index = BlockMaxIndex(SparseRows(rows, rows, np.ones(len(rows))), len(rows))
+    blocks = [Block(own, SparseRows(own % 500, own, np.ones(500))) for own in np.split(rows, 100)]
+    index = BlockMaxIndex(blocks, np.ones(len(rows)), rows >= 0)
+    assert index.top(SparseRows(rows[:1], rows[7:8], np.ones(1)), 1, 1)[0] == 7
     assert len(pickle.dumps(vars(index))) < 100 * len(rows)
 
 
-@given(st.integers(0, 999), st.integers(0, 150), st.integers(1, 12), st.sampled_from([1, 4, 64]))
-def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, block_size):
+@given(
+    st.integers(0, 999),
+    st.integers(0, 150),
+    st.integers(1, 12),
+    st.sampled_from([1, 4, 64]),
+    st.sampled_from([0, 128, 10**6]),
+)
+def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, block_size, dense_from):
     random = np.random.default_rng(seed)
 
     def unit_rows(n_rows):
         dense = random.integers(1, 3, (n_rows, 9)) * (random.random((n_rows, 9)) < 0.25)
-        dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
-        return dense, SparseRows(*np.nonzero(dense), dense[np.nonzero(dense)])
-
-    (examples, sparse_examples), (asked, sparse_asked) = unit_rows(n_examples), unit_rows(20)
-    nearest, cosines = BlockMaxIndex(sparse_examples, 9, block_size).top(sparse_asked, 20, k)
-    for row, exact in enumerate(np.round(asked @ examples.T, 9)):
+        return dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
+
+    examples, asked = unit_rows(n_examples), unit_rows(20)
+    eligible = random.random(n_examples) < 0.9
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(block_max, "_DENSE_FROM", dense_from)
+        nearest, cosines = index_of(examples, block_size, eligible).top(sparse_rows(asked), 20, k)
+    for row, exact in enumerate(np.round(asked @ examples.T, 9) * eligible):
         best = [n for n in np.argsort(-exact, kind="stable")[:k] if exact[n] > 0]
         assert nearest[row][cosines[row] > 0].tolist() == best
         assert cosines[row][: len(best)] == pytest.approx(exact[best])
 
 
 def test_blocks_that_cannot_matter_are_not_scored(monkeypatch):
-    rows = np.repeat(np.arange(640), 2)
-    terms = np.column_stack([np.zeros(640, int), 1 + np.arange(640) % 10]).ravel()
-    index = BlockMaxIndex(SparseRows(rows, terms, np.tile([0.6, 0.8], 640)), 11)
+    examples = np.tile(np.column_stack([np.full(10, 0.6), 0.8 * np.eye(10)]), (64, 1))
+    blocks = [Block(own, sparse_rows(examples[own])) for own in np.arange(640).reshape(64, 10).T]
+    index = BlockMaxIndex(blocks, np.ones(11), np.ones(640, bool))
     score, scored = index._score, []
     monkeypatch.setattr(index, "_score", lambda *asked: scored.append(asked) or score(*asked))
-    query = SparseRows(np.zeros(2, int), np.array([0, 3]), np.array([0.6, 0.8]))
-    nearest, _ = index.top(query, 1, 3)
+    nearest, _ = index.top(sparse_rows(examples[2:3]), 1, 3)
     assert nearest.tolist() == [[2, 12, 22]] and len(scored) == 1
 
 
+def test_examples_of_one_kind_share_their_blocks():
+    kinds = np.random.default_rng(0).choice(4, 900, p=[0.4, 0.2, 0.2, 0.2])
+    groups = group_alike(np.eye(4)[kinds], 100)
+    assert sorted(np.concatenate(groups)) == list(range(900))
+    assert all(len(rows) <= 100 and len(set(kinds[rows])) == 1 for rows in groups)
+
+
 def test_calibration_recovers_the_true_odds():
     random = np.random.default_rng(0)
     votes = random.normal(0, 4, 20_000)
