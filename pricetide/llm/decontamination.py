@@ -4,10 +4,15 @@ A spaced seed hashes only those words of a stretch that its mask marks with 1 (B
 Kärkkäinen, "Better Filtering with Gapped q-Grams", 2003). Seeds of documents and benchmark items
 are joined, and the words around each hit are then compared. The masks are checked to be lossless,
 so the result equals that of comparing every window. All of it is Spark SQL.
+
+A stock phrase gives many items one seed, and joining on that would pair them all with every
+document that has the phrase. Around such a crowded seed, whole windows are hashed instead, once
+under each mask that ignores no more words than may differ. Only true overlaps meet there.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -17,12 +22,21 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.columns import row_key
 from pricetide.operators.skew import lookup
-from pricetide.scratch import materialize
+from pricetide.scratch import materialize, settle
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\uFF66-\uFF9F"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?:[a-z0-9]++|[{_LETTER}&&[^{_UNSPACED}]])++|[{_LETTER}]"
 # The benchmark's seeds are broadcast as a Bloom filter of at most this many 64-bit blocks. With
 # ten million seeds it lets one false seed in a hundred through to the join.
 _FILTER_BLOCKS = 1 << 21
+# A seed is crowded if it stands at more than this many places of the benchmark.
+_CROWD = 32
+_WINDOW = ("doc_id", "item_id", "start", "width", "substitutions")
 
 
 def _offsets(mask: str) -> list[int]:
@@ -33,30 +47,44 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is `window` words of an item, of which at most `substitutions` differ.
 
-    An item shorter than the window must occur whole and unchanged. One of fewer than
-    `shortest_item` words cannot be told from chance, and overlaps nothing.
+    A shorter item, however short, is one window of its own width. The same share of its words may
+    differ, rounded down: by default one from seven words on, and none below.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 7
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
 
     def __post_init__(self):
-        cases = [(self.shortest_item, ())]
-        cases += [(self.window, at) for at in combinations(range(self.window), self.substitutions)]
-        for width, replaced in cases:
+        for replaced in combinations(range(self.window), self.substitutions):
             if not any(
                 all(start + offset not in replaced for offset in _offsets(mask))
                 for mask in self.masks
-                for start in range(width - len(mask) + 1)
+                for start in range(self.window - len(mask) + 1)
             ):
-                raise ValueError(f"The masks miss {width} words with substitutions at {replaced}")
+                raise ValueError(f"The masks miss a window with substitutions at {replaced}")
+
+    def allowed(self, width: int) -> int:
+        """How many words of a window of this width may differ."""
+        return width * self.substitutions // self.window
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Masks of which one fits into any overlap of this width.
+
+        If a window is cut into two more parts than it has substitutions, two parts are intact.
+        """
+        if width == self.window:
+            return self.masks
+        if not (allowed := self.allowed(width)):
+            return ("1" * width,)
+        part = "1" * (width // (allowed + 2))
+        return tuple({part + "0" * len(part) * gap + part or "1" for gap in range(allowed + 1)})
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that contains it can begin."""
-        return self.window - min(map(len, self.masks))
+        widths = range(1, self.window + 1)
+        return max(width - len(mask) for width in widths for mask in self.masks_for(width))
 
 
 def find_overlaps(
@@ -66,30 +94,34 @@ def find_overlaps(
 
     Its columns are `doc_id, item_id`, the document's `first_word` and `last_word` (from 0) in any
     overlapping window, the number `n_windows` of those windows, and the fewest `substitutions`
-    in one of them. Words are runs of letters and digits in lower case. Null and empty texts
-    overlap nothing. Null is an id like any other, and rows that share an id are reported as one.
+    in one of them. Words are runs of letters and digits in lower case; in scripts without spaces,
+    such as Chinese, each character is one.
+
+    Every item with a word is checked, so one that is a single common word overlaps much. Null and
+    empty texts overlap nothing, long ones are searched whole, and if either table is empty there
+    is no row. Null is an id like any other, and rows that share an id are reported as one.
     """
+    width = F.least(F.size("words"), F.lit(rule.window)).alias("width")
+    items = _hashed_words(benchmark, "item_id").select("*", width)
+    widths_of = defaultdict(list)
+    for (own,) in items.where("width > 0").select("width").distinct().collect() or [(1,)]:
+        for mask in rule.masks_for(own):
+            widths_of[mask].append(own)
+
+    suits = {mask: F.col("width").isin(widths) for mask, widths in widths_of.items()}
     item_seeds = materialize(
-        _seeds(benchmark, "item_id", rule)
-        .where(F.size("words") >= rule.shortest_item)
-        .select(
-            "seed",
-            "item_id",
-            F.least(F.size("words"), F.lit(rule.window)).alias("width"),
-            _surroundings(rule).alias("item_words"),
-        )
+        _seeds(items, suits)
+        .select("seed", "item_id", "width", _surroundings(rule).alias("item_words"))
         .distinct()
     )
-    bloom_filter = item_seeds.groupBy(_block().alias("block")).agg(F.bit_or(_bits()).alias("bits"))
-    may_match = (_block() == F.col("block")) & (_bits().bitwiseAND(F.col("bits")) == _bits())
+    all_seeds = _seeds(_hashed_words(docs, "doc_id"), dict.fromkeys(suits, F.lit(True)))
     doc_seeds = materialize(
-        _seeds(docs, "doc_id", rule)
-        .join(F.broadcast(bloom_filter), may_match)
-        .select("seed", "doc_id", "position", _surroundings(rule).alias("doc_words"))
+        _probably_among(all_seeds, item_seeds).select(
+            "seed", "doc_id", "position", _surroundings(rule).alias("doc_words")
+        )
     )
-    hits = lookup(doc_seeds, item_seeds, "seed", spread_by="doc_id", how="inner")
     return (
-        _overlapping_windows(hits, rule)
+        _overlapping_windows(doc_seeds, item_seeds, rule)
         .groupBy("doc_id", "item_id")
         .agg(
             F.min("start").alias("first_word"),
@@ -105,44 +137,122 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, whose own text overlaps no benchmark item."""
     keyed = docs.select(row_key().alias("doc_id"), F.struct("*").alias("row"))
-    overlaps = find_overlaps(keyed.select("doc_id", "row.text"), benchmark, rule)
-    contaminated = materialize(overlaps.select("doc_id").distinct())
+    # Which item it is does not matter here, and under one id a passage that many share counts once.
+    items = benchmark.select(F.lit(0).alias("item_id"), "text")
+    texts = keyed.select("doc_id", "row.text")
+    contaminated = settle(lambda: find_overlaps(texts, items, rule).select("doc_id"))
     return keyed.join(contaminated, "doc_id", "left_anti").select("row.*")
 
 
-def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule) -> DataFrame:
-    """A `seed` for every `position` and mask that fits there, beside the text's hashed `words`."""
-    spelled = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+def _hashed_words(texts: DataFrame, id_column: str) -> DataFrame:
+    spelled = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+    hashed = F.transform(spelled, lambda word: F.xxhash64(word))
+    return texts.select(id_column, hashed.alias("words"))
+
+
+def _seeds(texts: DataFrame, masks: dict[str, Column]) -> DataFrame:
+    """Add a `seed` for every `position` and mask that fits there, if the mask's condition holds."""
     seeds = [
         F.when(
-            F.col("position") + len(mask) <= F.size("words"),
+            masks[mask] & (F.col("position") + len(mask) <= F.size("words")),
             F.xxhash64(F.lit(number), *map(_word, _offsets(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(sorted(masks))
     ]
     return (
-        texts.select(id_column, F.transform(spelled, lambda word: F.xxhash64(word)).alias("words"))
         # For an inner explode, Spark would split every text a second time to test for emptiness.
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .select(id_column, "words", "position", F.explode(F.array(*seeds)).alias("seed"))
+        texts.select("*", F.posexplode_outer("words").alias("position", "word"))
+        .select(*texts.columns, "position", F.explode(F.array(*seeds)).alias("seed"))
         .where(F.isnotnull("seed"))
     )
 
 
-def _overlapping_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+def _probably_among(rows: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The rows whose `seed` passes a Bloom filter of the items' seeds."""
+    bloom_filter = item_seeds.groupBy(_block().alias("block")).agg(F.bit_or(_bits()).alias("bits"))
+    may_match = (_block() == F.col("block")) & (_bits().bitwiseAND(F.col("bits")) == _bits())
+    return rows.join(F.broadcast(bloom_filter), may_match).select(*rows.columns)
+
+
+def _hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    return lookup(doc_seeds, item_seeds, "seed", spread_by="doc_id", how="inner")
+
+
+def _overlapping_windows(
+    doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """The columns `_WINDOW` for every overlap, possibly several times."""
+    crowded = (
+        item_seeds.groupBy("seed")
+        .agg(F.collect_set("width").alias("widths"), F.count("*").alias("n_places"))
+        .where(F.col("n_places") > _CROWD)
+    )
+    if crowded.isEmpty():
+        return _compared_windows(_hits(doc_seeds, item_seeds), rule)
+
+    crowded = materialize(crowded)
+    rare = lookup(item_seeds, crowded, "seed", "item_words", "left_anti")
+    shared = lookup(item_seeds, crowded, "seed", "item_words", "left_semi")
+    in_docs = lookup(doc_seeds, crowded, "seed", "doc_id", "inner").withColumn(
+        "width", F.explode("widths")
+    )
+    item_keys = materialize(_window_seeds(shared, "item_words", rule, "item_id").distinct())
+    doc_keys = _window_seeds(in_docs, "doc_words", rule, "doc_id", _start(rule).alias("start"))
+    likely = _probably_among(doc_keys.select("doc_id", "start", "seed"), item_keys)
+    keyed = _hits(likely, item_keys).select(*_WINDOW)
+    return _compared_windows(_hits(doc_seeds, rare), rule).union(keyed)
+
+
+def _compared_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """Each window around a hit that is close enough. One that leaves either text sums to null."""
     differences = F.zip_with("doc_words", "item_words", lambda one, two: (one != two).cast("int"))
-    in_window = F.slice("differences", F.col("shift") + 1, F.col("width"))
-    allowed = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+    total = F.aggregate(_in_window("differences"), F.lit(0), lambda so_far, x: so_far + x)
+    return (
+        _shifted(hits.withColumn("differences", differences), rule)
+        .withColumns({"substitutions": total, "start": _start(rule)})
+        .where(F.col("substitutions") * rule.window <= F.col("width") * rule.substitutions)
+        .select(*_WINDOW)
+    )
+
+
+def _window_seeds(
+    seeds: DataFrame, words: str, rule: OverlapRule, *kept: Column | str
+) -> DataFrame:
+    """A `seed` for each whole window around a seed and each choice of `substitutions` in it."""
+    choices = [
+        [
+            sum(1 << place for place in places)
+            for n_places in range(rule.allowed(width) + 1)
+            for places in combinations(range(width), n_places)
+        ]
+        for width in range(rule.window + 1)
+    ]
+    by_width = F.from_json(F.lit(str(choices)), "array<array<bigint>>")
+    masked = F.filter("window", lambda _, place: F.bit_get("ignored", place) == 0)
     return (
-        hits.withColumn("differences", differences)
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead))))
-        .withColumn("substitutions", F.aggregate(in_window, F.lit(0), lambda total, x: total + x))
-        .where(F.col("substitutions") <= allowed)
-        .withColumn("start", F.col("position") - rule.lead + F.col("shift"))
+        _shifted(seeds, rule)
+        .select(*kept, "width", F.array_compact(_in_window(words)).alias("window"))
+        .where(F.size("window") == F.col("width"))
+        .distinct()
+        .withColumn("ignored", F.explode(by_width[F.col("width")]))
+        .withColumn("seed", F.xxhash64("width", "ignored", masked))
+        .withColumn("substitutions", F.bit_count("ignored"))
+        .drop("window", "ignored")
     )
 
 
+def _shifted(rows: DataFrame, rule: OverlapRule) -> DataFrame:
+    return rows.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead))))
+
+
+def _in_window(values: str) -> Column:
+    return F.slice(values, F.col("shift") + 1, F.col("width"))
+
+
+def _start(rule: OverlapRule) -> Column:
+    return F.col("position") - rule.lead + F.col("shift")
+
+
 def _word(offset: int) -> Column:
     return F.get("words", F.col("position") + offset)
 

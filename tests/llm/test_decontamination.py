@@ -19,25 +19,29 @@ def benchmark(spark, rows):
 
 def compare_every_window(text, item):
     words, item = (re.findall(r"\w+", (own or "").lower()) for own in (text, item))
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width = min(len(item), 13)
+    allowed = 2 if width == 13 else int(width >= 7)
     windows = [
         (start, sum(map(str.__ne__, words[start : start + width], item[offset : offset + width])))
         for start in range(len(words) - width + 1)
         for offset in range(len(item) - width + 1)
     ]
-    if width >= 7 and (close := [window for window in windows if window[1] <= allowed]):
+    if width and (close := [window for window in windows if window[1] <= allowed]):
         starts, substitutions = zip(*close)
         return min(starts), max(starts) + width - 1, len(set(starts)), min(substitutions)
     return None
 
 
-def test_overlaps_equal_comparing_every_window(spark):
+@pytest.mark.parametrize("crowd", [0, 1, 32])
+def test_overlaps_equal_comparing_every_window(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "_CROWD", crowd)
     pick = random.Random(4)
-    items = [prose(seed, size, 12) for seed, size in enumerate([6, 7, 12, 13, 14, 25])]
+    items = [prose(seed, size, 12) for seed, size in enumerate([*range(1, 15), 25])]
     items += ["a " * 20, None, ""]
 
     def leaking(seed):
-        words = pick.choice(items[:7]).split()[pick.choice([0, 0, 1, 5]) :]
+        words = pick.choice(items[:-2]).split()
+        words = words[pick.choice([0, 0, 1, 5]) :] or words
         for _ in range(pick.randrange(4)):
             words[pick.randrange(len(words))] = "other"
         around = [prose(seed + side, pick.choice([0, 3, 15]), 12) for side in (100, 1000)]
@@ -55,6 +59,26 @@ def test_overlaps_equal_comparing_every_window(spark):
     assert rows_of(found) == expected
 
 
+def test_short_items_and_scripts_without_spaces_are_checked(spark):
+    chinese, thai = "下列哪一项是光合作用的主要产物", "ข้อใดคือคำตอบ"
+    items = [chinese, thai, "What is the capital of Peru", prose(1, 12), "année 2024"]
+    texts = [f"问题：{chinese.replace('主', '次')}？", f"x{thai}x", items[2].upper(), "Année 2024年"]
+    texts.append(" ".join(["other", *items[3].split()[1:]]))
+    clean = ["下列哪一项是呼吸过程的最终产物", "What is the capital of Chile", "années 2024"]
+    docs, items = documents(spark, enumerate([*texts, *clean])), benchmark(spark, enumerate(items))
+    found = rows_of(find_overlaps(docs, items), "doc_id", "item_id", "substitutions")
+    assert found == [(0, 0, 1), (1, 1, 0), (2, 2, 0), (3, 4, 0), (4, 3, 1)]
+
+
+def test_a_stock_phrase_does_not_pair_documents_with_items(spark, monkeypatch):
+    phrase, join, hits = "which of the following is the best way to say", decontamination._hits, []
+    monkeypatch.setattr(decontamination, "_hits", lambda *two: hits.append(join(*two)) or hits[-1])
+    items = [(n, f"{phrase} {prose(n, 9, 10**9)}") for n in range(500)]
+    rows = [(n, f"{prose(n + 1000, 5)} {phrase} {prose(n + 1000, 9, 10**9)}") for n in range(1000)]
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert found.isEmpty() and [own.count() for own in hits] == [0, 0]
+
+
 def test_sample_leaks_are_found_without_python(spark, sample_dir, sample_tables, monkeypatch):
     plans, materialize = [], decontamination.materialize
 
@@ -90,6 +114,6 @@ def test_empty_tables(spark):
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
-    OverlapRule(window=8, substitutions=1, shortest_item=8, masks=("1111",))
+    OverlapRule(window=8, substitutions=1, masks=("1111",))
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(substitutions=3)
