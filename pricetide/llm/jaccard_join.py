@@ -1,8 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal sets form a class, and only its smallest id, the representative, goes on.
-2. Representatives that share a rare shingle (see `shingles`) gather around its smallest holder,
-   and are banded there by size. Any two that link meet in at least one such cell.
+2. Representatives that share a rare shingle (see `shingles`) gather around one of its holders,
+   and are banded there by size. Any two that link meet in at least one such cell. Pages that only
+   share a template, and too little of it to link, join none.
 3. A cell is cut into tiles of bounded size, whose sets `bitmap_tile` compares.
 
 No step drops a possible link, so the result is that of comparing all pairs.
@@ -22,7 +23,7 @@ from pricetide.llm.bitmap_tile import Tile
 from pricetide.llm.shingles import Similarity, shingle_profiles, shingle_sets
 from pricetide.operators.components import connected_components
 from pricetide.operators.skew import salted_join, with_group_aggregates
-from pricetide.scratch import materialize
+from pricetide.scratch import materialize, settle
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class JaccardJoin:
 
     A text that is null or has no words has an empty set and links with nothing. Rows with a null
     id take no part. Rows that share an id are one document, with the greatest of their texts. A
-    pair exactly at the threshold links.
+    pair exactly at the threshold links. A long text is compared whole, and an empty table gives
+    empty results.
     """
 
     def __init__(
@@ -61,7 +63,7 @@ class JaccardJoin:
         self.profiles = materialize(shingle_profiles(docs, similarity, tiling.chunk_bytes))
         self.classes = materialize(
             self.profiles.where(F.isnotnull("keys"))
-            .groupBy("digest", "n_shingles")
+            .groupBy("digest", "n_shingles", "n_unique")
             .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
         )
 
@@ -110,20 +112,41 @@ class JaccardJoin:
         labelled = salted_join(documents, labels.toDF("digest", name), "digest", "doc_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
 
-    def _cells(self) -> DataFrame:
-        """`cell, doc_id, n_shingles, n_members, n_slices` for the cells that can hold a link."""
-        holders = self.classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-        leaders = (
+    def _gatherings(self) -> DataFrame:
+        """`leader, doc_id, n_shingles` for the holders of a key that could first meet there.
+
+        The smaller set of a link always has the first common key early enough for a partner of its
+        own size, which makes it a host. Other holders come only if some host is small enough.
+        """
+        size, reach = F.col("n_shingles"), F.col("reach")
+        place = F.col("n_unique") + F.col("rank")
+        holders = self.classes.select("*", F.posexplode("keys").alias("rank", "key")).select(
+            "doc_id", size, "key", self.similarity.largest_partner(size, place).alias("reach")
+        )
+        is_host = reach >= size
+        hosts = (
             holders.groupBy("key")
-            .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_holders"))
-            .where(F.col("n_holders") > 1)
+            .agg(
+                F.min(F.when(is_host, F.col("doc_id"))).alias("leader"),
+                F.min(F.when(is_host, size)).alias("smallest_host"),
+                F.max(F.when(is_host, reach)).alias("largest_guest"),
+                F.count("*").alias("n_holders"),
+            )
+            .where("n_holders > 1 AND leader IS NOT NULL")
+        )
+        return (
+            salted_join(holders, hosts, "key", spread_by="doc_id")
+            .where((reach >= F.col("smallest_host")) & (size <= F.col("largest_guest")))
+            .select("leader", "doc_id", "n_shingles")
+            .distinct()
         )
+
+    def _cells(self) -> DataFrame:
+        """`cell, doc_id, n_shingles, n_members, n_slices` for the cells that can hold a link."""
         # Linked sets lie in the same or in neighbouring bands, so each also visits the next band.
         band = F.floor(F.log(100.1 / self.similarity.percent, "n_shingles"))
         members = materialize(
-            salted_join(holders, leaders, "key", spread_by="doc_id")
-            .select("leader", "doc_id", "n_shingles")
-            .distinct()
+            self._gatherings()
             .select("*", F.posexplode(F.array(band, band + 1)).alias("is_visitor", "band"))
             .select(F.struct("leader", "band").alias("cell"), "doc_id", "n_shingles", "is_visitor")
         )
@@ -199,8 +222,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share an id, only the one that `JaccardJoin` compared can stay. Rows with a null
     id are not compared, and all stay.
     """
-    components = JaccardJoin(docs, similarity).components()
-    firsts = materialize(components.where("doc_id = component_id").select("doc_id"))
+
+    def first_ids() -> DataFrame:
+        components = JaccardJoin(docs, similarity).components()
+        return components.where("doc_id = component_id").select("doc_id")
+
+    firsts = settle(first_ids)
     kept = (
         docs.select("doc_id", F.struct("*").alias("row"))
         .join(firsts, "doc_id", "left_semi")

@@ -4,6 +4,10 @@ Order all shingles by how many documents hold them. Two sets that reach a Jaccar
 share one of the first `n - ceil(t n) + 1` of each (Chaudhuri et al., "A Primitive Operator for
 Similarity Joins in Data Cleaning", 2006). For most documents these are all unique, which rules
 out any partner. Shared boilerplate comes last and matters only where it is most of a text.
+
+Two sets share at most the shingles from their first common one on (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008). So the later a shingle comes in a set, the
+smaller a partner that first meets it there must be.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +36,7 @@ _PROFILES = pa.schema(
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         "digest": pa.binary(),
+        "n_unique": pa.int64(),
         "keys": pa.list_(pa.int64()),
         "text": pa.string(),
     }
@@ -57,6 +62,11 @@ class Similarity:
         """How many shingles of a set suffice to meet every partner."""
         return size * (100 - self.percent) // 100 + 1
 
+    def largest_partner(self, size: Column, place: Column) -> Column:
+        """The largest set that can link with one whose first common shingle has this place."""
+        overlap = size - place
+        return F.call_function("div", overlap * (100 + self.percent), F.lit(self.percent)) - size
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct shingles of each text, as sorted 64-bit hashes.
@@ -85,10 +95,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def shingle_profiles(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
-    """`doc_id, n_shingles, digest, keys, text` for each id of `docs`.
+    """`doc_id, n_shingles, digest, n_unique, keys, text` for each id of `docs`.
 
     `digest` is equal for equal sets, and null for the empty one. `keys` are the shingles of the
-    prefix that other documents hold too; without any, `keys` and `text` are null.
+    prefix that other documents hold too, in order; `n_unique` come before them. Without any keys,
+    `keys` and `text` are null.
 
     Documents are dealt into chunks of about `chunk_bytes`. A chunk sends each of its distinct
     shingles once to be counted, however common it is, and hears back only about the shared ones.
@@ -164,13 +175,13 @@ def _profiles(
     places = pc.index_in(_slots(np.concatenate(sets), n_buckets), pa.array(shared_slots))
     counts = pc.list_flatten(shared["counts"]).take(places).fill_null(1).to_numpy()
 
-    def shared_prefix(own: np.ndarray, holders: np.ndarray) -> np.ndarray | None:
-        unique = np.count_nonzero(holders == 1)
+    def shared_prefix(own: np.ndarray, holders: np.ndarray, unique: int) -> np.ndarray | None:
         length = min(len(own), similarity.prefix_length(len(own)))
         return own[np.argsort(holders, kind="stable")[unique:length]] if unique < length else None
 
-    prefixes = map(shared_prefix, sets, np.split(counts, np.cumsum(sizes)[:-1]))
-    keys = pa.array(prefixes, pa.list_(pa.int64()))
+    holders = np.split(counts, np.cumsum(sizes)[:-1])
+    n_unique = [np.count_nonzero(own == 1) for own in holders]
+    keys = pa.array(map(shared_prefix, sets, holders, n_unique), pa.list_(pa.int64()))
     digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
-    columns = [chunk["doc_id"], sizes, digests, keys, pc.if_else(keys.is_valid(), texts, None)]
-    return pa.table(columns, schema=_PROFILES)
+    kept_texts = pc.if_else(keys.is_valid(), texts, None)
+    return pa.table([chunk["doc_id"], sizes, digests, n_unique, keys, kept_texts], schema=_PROFILES)

@@ -79,6 +79,16 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert dealt == [0]
 
 
+@pytest.mark.parametrize("n_pages", [2000, 8000])
+def test_pages_that_share_only_a_template_reach_no_tile(spark, n_pages):
+    pages = [f"{prose(1, 84)} {prose(n + 10, 20, 10**9)}" for n in range(n_pages)]
+    near_copies = [f"{page} more" for page in pages[::100]]
+    join = JaccardJoin(documents(spark, enumerate([*pages, *near_copies])))
+    links = [(100 * n, n_pages + n) for n in range(len(near_copies))]
+    assert rows_of(join.pairs(), "left_id", "right_id") == links
+    assert join._cells().count() == 2 * len(links)
+
+
 def test_one_row_of_each_group_stays(spark):
     words, long = prose(1, 11).split(), prose(2, 200_000)
     at_threshold = [(1, " ".join(words[:8])), (2, " ".join(words[:7])), (3, " ".join(words[:6]))]
