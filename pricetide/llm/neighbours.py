@@ -1,51 +1,48 @@
-"""Nearest neighbours by inner product.
+"""Nearest neighbours by inner product, in one hash-prefix forest that is spread over the cluster.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of their id, so that even a
-much-repeated vector is spread evenly. Each task searches the `prefix_forest` of one shard for one
-block, and the best of all shards are merged.
+Every vector is hashed once. The strings of all trees are cut into sorted ranges, and a query goes
+only to the ranges that hold its prefixes. How short these must be is tuned on a sample of the
+queries against brute force. The best of all ranges are merged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricetide.llm.arrays import run_starts
-from pricetide.llm.prefix_forest import PrefixForest
-
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+from pricetide.llm.arrays import joined_ranges, lists_of, unnest
+from pricetide.llm.prefix_forest import Guide, Hasher
+from pricetide.llm.sharing import share
+from pricetide.llm.vector_range import FOUND, as_matrix, best_in_range
+from pricetide.scratch import materialize, settle
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each task widens its search until `tuning_queries` of its queries reach `target_recall`."""
+    """Queries climb until `tuning_queries` of them reach `target_recall`.
+
+    Each of the `trees` holds a copy of every vector. A sample of at most `guide_vectors` decides
+    where ranges end and how far a query climbs. A task searches about `range_vectors` for about
+    `block_queries` at most.
+    """
 
-    trees: int = 96
+    trees: int = 10
     target_recall: float = 0.95
-    tuning_queries: int = 48
-    shard_vectors: int = 16_384
+    tuning_queries: int = 128
+    guide_vectors: int = 131_072
+    range_vectors: int = 16_384
     block_queries: int = 16_384
     seed: int = 0
 
 
-class _Vectors(NamedTuple):
-    """Vectors in the order of their distinct ids."""
-
-    ids: np.ndarray
-    values: np.ndarray
-
-
-_Answers = list[tuple[np.ndarray, np.ndarray]]
-
-
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -56,142 +53,174 @@ def nearest_neighbours(
     and gets fewer than `k` rows only if there are fewer other vectors of its length.
 
     Rows take no part if their id is null, or their vector is null, zero, or holds a null or
-    non-finite value. Of rows that share an id, one is chosen by a hash of the vector.
+    non-finite value. Of rows that share an id, one is chosen by a hash of the vector. If either
+    table is empty, so is the result.
     """
 
-    def search(shard: _Vectors, block: _Vectors) -> _Answers:
-        forest = PrefixForest(shard.values, settings.trees, settings.seed)
-        return _search(forest, shard, block, k, _tuned_budget(forest, shard, block, k, settings))
+    def search(indexed: DataFrame, asked: DataFrame) -> DataFrame:
+        forest = _Forest(indexed, settings)
+        probes = forest.probes(asked, k, forest.tuned_budget(asked, k))
+        return _visit(forest.entries(), materialize(probes), k, settings)
 
-    return _search_tiles(vectors, queries, k, settings, search)
+    return settle(lambda: _search_each_length(vectors, queries, k, search))
 
 
 def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """The result that `nearest_neighbours` approximates, by scoring every vector."""
-    return _search_tiles(vectors, queries, k, settings, lambda *tile: _scan(*tile, k))
+    """The result that `nearest_neighbours` approximates, by scoring every vector, in blocks."""
+    return _search_each_length(vectors, queries, k, lambda *both: _scan(*both, k, settings))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found, or 1 if there are none."""
     pair = ["query_id", "vec_id"]
     matched = exact.select(*pair).join(found, pair, "left")
-    share = matched.agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
-    return 1.0 if share is None else share
-
-
-def _search_tiles(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    settings: ForestSettings,
-    search: Callable[[_Vectors, _Vectors], _Answers],
+    share_found = matched.agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
+    return 1.0 if share_found is None else share_found
+
+
+class _Forest:
+    """One or more vectors of one length, with their strings and the guide to them."""
+
+    def __init__(self, vectors: DataFrame, settings: ForestSettings):
+        norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+        n_vectors, *shape = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+        hasher = Hasher(*shape, settings.trees, settings.seed)
+
+        def add_strings(batch: pa.RecordBatch) -> pa.RecordBatch:
+            values = as_matrix(batch["vector"]).astype(np.float64)
+            strings = hasher.of_vectors(values, batch["lot"].to_numpy()).ravel()
+            return batch.append_column("strings", lists_of(strings, [hasher.trees] * len(batch)))
+
+        drawn = vectors.withColumn("lot", F.xxhash64("id"))
+        self.hashed = materialize(_map(drawn, add_strings, "lot bigint, strings array<bigint>"))
+        sample = _sample(self.hashed, n_vectors, settings.guide_vectors).select("strings").toArrow()
+        range_strings = math.ceil(settings.range_vectors * len(sample) / n_vectors)
+        self.guide = share(vectors.sparkSession, Guide(as_matrix(sample[0]), range_strings))
+        self.hasher, self.settings = hasher, settings
+
+    def tuned_budget(self, queries: DataFrame, k: int) -> int:
+        """The first budget at which a sample of the queries finds enough of its true neighbours."""
+        sample = materialize(_sample(queries, queries.count(), self.settings.tuning_queries))
+        wanted = (
+            _ranked(_scan(self.hashed, sample, k, self.settings), k)
+            .join(sample.toDF("query_id", "query"), "query_id")
+            .hint("broadcast")
+            .join(self.hashed, F.col("vec_id") == F.col("id"))
+            .select("query", "strings")
+            .toArrow()
+        )
+        guide, budget = self.guide.value, self.settings.trees
+        while len(wanted) and budget < len(guide.strings):
+            asked, strings = self.hasher.of_queries(as_matrix(wanted[0])), as_matrix(wanted[1])
+            firsts, lasts = guide.prefixes(asked, budget, k + 1)
+            is_found = ((firsts <= strings) & (strings <= lasts)).any(axis=1)
+            if is_found.mean() >= self.settings.target_recall:
+                break
+            budget += 1 + budget // 4
+        return budget
+
+    def entries(self) -> DataFrame:
+        """`id, vector, range, string` for each vector and tree."""
+        guide = self.guide
+
+        def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows, strings = unnest(batch["strings"])
+            return _copies(batch, rows, range=guide.value.range_of(strings), string=strings)
+
+        return _map(self.hashed, place, "range int, string bigint")
+
+    def probes(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
+        """`id, vector, range, first, last` for each prefix of a query and range that it reaches."""
+        guide, hasher = self.guide, self.hasher
+
+        def route(batch: pa.RecordBatch) -> pa.RecordBatch:
+            strings = hasher.of_queries(as_matrix(batch["vector"]))
+            firsts, lasts = map(np.ravel, guide.value.prefixes(strings, budget, k + 1))
+            starts, ends = guide.value.range_of(firsts), guide.value.range_of(lasts)
+            ranges = joined_ranges(starts, ends - starts + 1).astype(np.int32)
+            own = np.repeat(np.arange(len(firsts)), ends - starts + 1)
+            rows = own // hasher.trees
+            return _copies(batch, rows, range=ranges, first=firsts[own], last=lasts[own])
+
+        return _map(queries, route, "range int, first bigint, last bigint")
+
+
+def _search_each_length(
+    vectors: DataFrame, queries: DataFrame, k: int, search: Callable[..., DataFrame]
 ) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
-    n_shards = max(1, math.ceil(vectors.count() / settings.shard_vectors))
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-
-    def search_tile(shard_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
-        if not len(shard_rows) or not len(block_rows):
-            return _FOUND.empty_table()
-        block = _as_vectors(block_rows)
-        ids, scores = zip(*search(_as_vectors(shard_rows), block))
-        query_ids = np.repeat(block.ids, [len(own) for own in ids])
-        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    tile = ("shard", "block", "dimensions")
-    shards = _deal(vectors, "shard", n_shards, "block", n_blocks).groupBy(*tile)
-    blocks = _deal(queries, "block", n_blocks, "shard", n_shards).groupBy(*tile)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        shards.cogroup(blocks)
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    both, length = [materialize(_usable(rows)) for rows in (vectors, queries)], F.size("vector")
+    lengths = reduce(DataFrame.intersect, (rows.select(length).distinct() for rows in both))
+    found = (search(*(rows.where(length == n) for rows in both)) for (n,) in lengths.collect())
+    nothing = vectors.sparkSession.createDataFrame(FOUND.empty_table())
+    return _ranked(reduce(DataFrame.union, found, nothing), k)
 
 
-def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each usable row into one of its `own` parts, with a copy for each `other` part."""
+def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     return (
-        rows.select(F.col("vec_id").cast("long"), "embedding")
-        .where(F.isnotnull("vec_id") & is_finite & is_nonzero)
-        .select(
-            F.col("vec_id").alias("id"),
-            F.col("embedding").alias("vector"),
-            F.hash("embedding").alias("vector_hash"),
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-        )
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        rows.where(F.isnotnull("vec_id") & is_finite & is_nonzero)
+        .groupBy(F.col("vec_id").cast("long"))
+        .agg(F.min_by("embedding", F.xxhash64("embedding")))
+        .toDF("id", "vector")
+    )
+
+
+def _scan(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+    """Deal the vectors into ranges by id, and let every query visit all of each."""
+    n_ranges = math.ceil(vectors.count() / settings.range_vectors)
+    entries = vectors.select("id", "vector", _scatter(F.lit(n_ranges)).alias("range"))
+    whole_range = queries.withColumns({"first": F.lit(0), "last": F.lit(0)})
+    probes = whole_range.withColumn("range", _each_below(F.lit(n_ranges)))
+    return _visit(entries.withColumn("string", F.lit(0)), probes, k, settings)
+
+
+def _visit(entries: DataFrame, probes: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+    """Bring each range together with its probes. One with very many is copied for each block."""
+    n_blocks = F.ceil(F.count("*") / settings.block_queries).cast("int").alias("n_blocks")
+    loads = F.broadcast(materialize(probes.groupBy("range").agg(n_blocks)))
+    copies = entries.join(loads, "range").withColumn("block", _each_below(F.col("n_blocks")))
+    blocks = probes.join(loads, "range").withColumn("block", _scatter(F.col("n_blocks")))
+    return (
+        copies.groupBy("range", "block")
+        .cogroup(blocks.drop("n_blocks").groupBy("range", "block"))
+        .applyInArrow(lambda own, asking: best_in_range(own, asking, k), from_arrow_schema(FOUND))
     )
 
 
-def _as_vectors(rows: pa.Table) -> _Vectors:
-    rows = rows.sort_by([("id", "ascending"), ("vector_hash", "ascending")])
-    rows = rows.filter(run_starts(rows["id"].to_numpy()))
-    values = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64)
-    return _Vectors(rows["id"].to_numpy(), values.reshape(len(rows), -1))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.repartition("query_id")
+        .dropDuplicates(["query_id", "vec_id"])
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
-def _tuned_budget(
-    forest: PrefixForest, shard: _Vectors, block: _Vectors, k: int, settings: ForestSettings
-) -> int:
-    """The first budget at which a sample of the queries reaches the target against brute force."""
-    step = math.ceil(len(block.ids) / settings.tuning_queries)
-    sample = _Vectors(block.ids[::step], block.values[::step])
-    wanted = [np.searchsorted(shard.ids, ids) for ids, _ in _scan(shard, sample, k)]
-    enough = settings.target_recall * sum(map(len, wanted))
-    budget = forest.trees + 4 * k
-    while budget < forest.trees * forest.size:
-        offered = forest.candidates(sample.values, budget)
-        if sum(np.isin(own, rows).sum() for own, rows in zip(wanted, offered)) >= enough:
-            break
-        budget += budget // 3
-    return budget
+def _sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+    """The `size` rows with the smallest hashes of their ids. A first cut keeps the sort small."""
+    lot = F.xxhash64("id")
+    return rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / n_rows).orderBy(lot).limit(size)
 
 
-def _search(
-    forest: PrefixForest, shard: _Vectors, block: _Vectors, k: int, budget: int
-) -> _Answers:
-    def topped_up(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """A row is at most one entry of each tree, so this budget finds k rows besides its own."""
-        if len(rows) > k:
-            return rows
-        return next(forest.candidates(query[None], max(budget, (k + 1) * forest.trees)))
+def _map(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], ddl: str) -> DataFrame:
+    """Apply a step that gives `id, vector` and then the columns of `ddl`."""
+    schema = f"id bigint, vector {dict(rows.dtypes)['vector']}, {ddl}"
+    return rows.mapInArrow(lambda batches: map(step, batches), schema)
 
-    offered = forest.candidates(block.values, budget)
-    return _best(shard, block, map(topped_up, block.values, offered), k)
 
+def _copies(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: batch[name].take(rows) for name in ("id", "vector")} | columns)
 
-def _scan(shard: _Vectors, block: _Vectors, k: int) -> _Answers:
-    return _best(shard, block, [np.arange(len(shard.ids))] * len(block.ids), k)
 
+def _scatter(count: Column) -> Column:
+    return F.pmod(F.hash("id"), count)
 
-def _best(shard: _Vectors, block: _Vectors, candidates: Iterable[np.ndarray], k: int) -> _Answers:
-    """The ids and scores of each query's best `k` candidate rows.
 
-    Single precision first rules out the rows that trail by more than its rounding error.
-    """
-    coarse = _within_unit_ball(shard.values)
-    margin = 4 * (coarse.shape[1] + 2) * np.finfo(np.float32).eps
-    answers = []
-    for query_id, query, rows in zip(block.ids, block.values, candidates):
-        rows = rows[shard.ids[rows] != query_id]
-        if len(rows) > k:
-            rough = coarse.take(rows, axis=0) @ _within_unit_ball(query)
-            rows = rows[rough >= np.partition(rough, -k)[-k] - margin]
-        # Unlike a matrix product, this gives equal vectors exactly equal scores.
-        scores = np.einsum("ij,j->i", shard.values[rows], query)
-        order = np.argsort(-scores, kind="stable")[:k]
-        answers.append((shard.ids[rows[order]], scores[order]))
-    return answers
-
-
-def _within_unit_ball(values: np.ndarray) -> np.ndarray:
-    scaled = values / np.abs(values).max()
-    return (scaled / np.linalg.norm(scaled, axis=-1).max()).astype(np.float32)
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -1,82 +1,103 @@
-"""A hash-prefix forest over the vectors of one shard (Bawa et al., "LSH Forest", 2005).
+"""The hash strings of a prefix forest, and the prefixes that a query should visit.
 
-A tree is a sorted array of long hash strings, one sign of a random projection per bit. Vectors at
-a small angle share long prefixes, and all strings with one prefix are one range of the array.
+A tree is a sorted array of long hash strings, one sign of a random projection per bit (Bawa et al.,
+"LSH Forest", 2005). Vectors at a small angle share long prefixes, and all strings with one prefix
+are one stretch of the array.
+
+A string is one integer: the number of its tree, the signs, and some bits of the vector's id. All
+trees thus share one order, and even equal vectors can be cut into ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from pricetide.llm.arrays import joined_ranges
-
-HASH_BITS = 48
-_ROWS_AT_ONCE = 512
+HASH_BITS = 40
+ID_BITS = 16
+MAX_TREES = 1 << (62 - HASH_BITS - ID_BITS)
 
 
-class PrefixForest:
-    """Finds candidates for the largest inner product with a query."""
+class Hasher:
+    """Hashes vectors no longer than `radius`, and queries, for the largest inner product."""
 
-    def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self.size, dimensions = vectors.shape
-        self.trees = trees
+    def __init__(self, dimensions: int, radius: float, trees: int, seed: int):
+        if not 0 < trees <= MAX_TREES:
+            raise ValueError(f"A forest has from 1 to {MAX_TREES} trees")
+        self.radius, self.trees = radius, trees
         random = np.random.default_rng(seed)
         self.planes = random.standard_normal((dimensions + 1, trees * HASH_BITS), np.float32)
-        # One more coordinate puts all vectors on a sphere, where the largest inner product is the
-        # smallest angle (Neyshabur and Srebro, "On Symmetric and Asymmetric LSHs", 2015).
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        strings = self._hash(scaled, np.sqrt(squares.max() - squares)).T
-        order = np.argsort(strings, axis=1)
-        # A string starts with the number of its tree, so all trees share one sorted array.
-        self.strings = np.take_along_axis(strings, order, axis=1).ravel()
-        self.rows = order.astype(np.int32).ravel()
-
-    def candidates(self, queries: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-        """For each query, the distinct rows among at least `budget` entries of the trees."""
-        for first in range(0, len(queries), _ROWS_AT_ONCE):
-            block = queries[first : first + _ROWS_AT_ONCE]
-            scaled = block / np.abs(block).max(axis=1, keepdims=True)
-            for starts, lengths in zip(*self._ascend(self._hash(scaled, 0), budget)):
-                seen = np.zeros(self.size, bool)
-                seen[self.rows[joined_ranges(starts, lengths)]] = True
-                yield np.flatnonzero(seen)
-
-    def _hash(self, vectors: np.ndarray, lift: np.ndarray | float) -> np.ndarray:
+
+    def of_vectors(self, vectors: np.ndarray, id_hashes: np.ndarray) -> np.ndarray:
+        """Each vector's string in each tree.
+
+        One more coordinate puts all vectors on a sphere, where the largest inner product is the
+        smallest angle (Neyshabur and Srebro, "On Symmetric and Asymmetric LSHs", 2015).
+        """
+        scaled = vectors / self.radius
+        lift = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+        return self._strings(scaled, lift) | id_hashes[:, None] & ((1 << ID_BITS) - 1)
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's string in each tree."""
+        return self._strings(queries / np.abs(queries).max(axis=1, keepdims=True), 0)
+
+    def _strings(self, vectors: np.ndarray, lift: np.ndarray | float) -> np.ndarray:
         points = np.empty((len(vectors), len(self.planes)), np.float32)
         points[:, :-1], points[:, -1] = vectors, lift
+        signs = np.packbits(points @ self.planes > 0, axis=1)
         packed = np.zeros((len(points), self.trees, 8), np.uint8)
-        for first in range(0, len(points), _ROWS_AT_ONCE):
-            rows = slice(first, first + _ROWS_AT_ONCE)
-            signs = np.packbits(points[rows] @ self.planes > 0, axis=1)
-            packed[rows, :, : HASH_BITS // 8] = signs.reshape(len(signs), self.trees, -1)
-        return packed.view("<i8")[:, :, 0] | np.arange(self.trees) << HASH_BITS
+        packed[:, :, : HASH_BITS // 8] = signs.reshape(len(points), self.trees, HASH_BITS // 8)
+        return (packed.view("<i8")[:, :, 0] | np.arange(self.trees) << HASH_BITS) << ID_BITS
+
+
+class Guide:
+    """The upper levels of the forest: the sorted strings of a sample of its vectors.
+
+    It cuts the forest into ranges that hold `range_strings` of the sample each, and tells how well
+    filled a prefix is. Copies of a vector count once there, or they alone would satisfy a query.
+    """
+
+    def __init__(self, strings: np.ndarray, range_strings: int):
+        ordered = np.sort(strings, axis=None)
+        self.bounds = np.unique(ordered[range_strings::range_strings])
+        self.strings = np.sort(np.unique(strings >> ID_BITS, axis=0), axis=None) << ID_BITS
+
+    def range_of(self, strings: np.ndarray) -> np.ndarray:
+        """The number of the range in which each string lies."""
+        return np.searchsorted(self.bounds, strings, side="right").astype(np.int32)
+
+    def prefixes(self, strings: np.ndarray, budget: int, least: int) -> tuple[np.ndarray, ...]:
+        """For each query and tree, the first and the last string with the prefix to visit.
+
+        From the longest match in any tree, all trees ascend in step, until together they offer
+        `budget` strings of the sample and one alone offers `least`.
+        """
+        deepest = self._descend(strings).max(axis=1, keepdims=True)
+        depths = np.repeat(deepest, strings.shape[1], axis=1)
+        sizes = self._sizes(strings, depths)
+        while True:
+            lacking, is_thin = budget - sizes.sum(axis=1), sizes.max(axis=1) < least
+            rows = np.flatnonzero(((lacking > 0) | is_thin) & (depths[:, 0] > 0))
+            if not len(rows):
+                return _ends(strings, depths)
+            gains = self._sizes(strings[rows], depths[rows] - 1) - sizes[rows]
+            # The last step is taken only by as many trees as the budget needs.
+            climbs = (np.cumsum(gains, axis=1) - gains < lacking[rows, None]) | is_thin[rows, None]
+            depths[rows] -= climbs
+            sizes[rows] += gains * climbs
 
     def _descend(self, strings: np.ndarray) -> np.ndarray:
-        """The length of the longest prefix that each string shares with an entry of its tree."""
+        """The length of the longest prefix that each string shares with one of its tree."""
         places = np.searchsorted(self.strings, strings)
         before, after = (self.strings.take(places + step, mode="clip") for step in (-1, 0))
-        _, differing_bits = np.frexp(np.minimum(strings ^ before, strings ^ after))
-        return HASH_BITS - differing_bits
-
-    def _ascend(self, strings: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten the prefixes of all trees in step, until their ranges fill the budget."""
-        # Looked up in their own order, the strings pass through the trees once and in sequence.
-        order = np.argsort(strings, axis=None)
-        in_order, owners = strings.flat[order], order // self.trees
-        depths = self._descend(in_order)
-        starts, lengths = np.zeros_like(strings), np.zeros_like(strings)
-        for depth in range(depths.max(), -1, -1):
-            lacking = budget - lengths.sum(axis=1)
-            climbing = (depths >= depth) & (lacking[owners] > 0)
-            span = 1 << (HASH_BITS - depth)
-            lowest, places = in_order[climbing] & -span, order[climbing]
-            new_starts, new_lengths = starts.copy(), lengths.copy()
-            new_starts.flat[places] = first = np.searchsorted(self.strings, lowest)
-            new_lengths.flat[places] = np.searchsorted(self.strings, lowest + span) - first
-            gains = new_lengths - lengths
-            needed = np.cumsum(gains, axis=1) - gains < lacking[:, None]
-            starts[needed], lengths[needed] = new_starts[needed], new_lengths[needed]
-        return starts, lengths
+        _, differing_bits = np.frexp(np.minimum(strings ^ before, strings ^ after) >> ID_BITS)
+        return np.maximum(HASH_BITS - differing_bits.astype(np.int64), 0)
+
+    def _sizes(self, strings: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        firsts, lasts = _ends(strings, depths)
+        return np.searchsorted(self.strings, lasts, "right") - np.searchsorted(self.strings, firsts)
+
+
+def _ends(strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    free_bits = (1 << (HASH_BITS + ID_BITS - depths)) - 1
+    return strings & ~free_bits, strings | free_bits

@@ -3,9 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pricetide.llm import queries
+from pricetide.llm import neighbours, queries
 from pricetide.llm.neighbours import ForestSettings, exact_neighbours, nearest_neighbours, recall
-from pricetide.llm.prefix_forest import PrefixForest
+from pricetide.llm.prefix_forest import Guide, Hasher
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -34,13 +34,13 @@ def test_sample_neighbours_are_exactly_scored_and_mostly_the_true_ones(
     assert hits / len(found) >= 0.9
 
 
-def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark):
+def test_recall_across_ranges_with_unequal_lengths_and_a_hot_vector(spark):
     random = np.random.default_rng(1)
     values = random.normal(size=(3000, 16)) * random.uniform(0.1, 10, (3000, 1))
     values[::3] = values[0]
     vectors = vectors_of(spark, enumerate(values.tolist()))
     search = (vectors, vectors.where("vec_id % 10 = 0"), 5)
-    settings = ForestSettings(shard_vectors=1000, block_queries=200)
+    settings = ForestSettings(range_vectors=500, block_queries=50, guide_vectors=1000)
     exact = exact_neighbours(*search, settings)
     assert rows_of(exact, "query_id", "rank", "vec_id") == [
         (query_id, rank, vec_id)
@@ -56,10 +56,46 @@ def test_the_forest_finds_close_vectors_among_few_candidates():
     values = np.repeat(random.normal(size=(500, 32)), 10, axis=0)
     values += random.normal(0, 0.1, values.shape)
     values /= np.linalg.norm(values, axis=1, keepdims=True)
-    forest = PrefixForest(values, trees=16, seed=0)
-    for cluster, rows in enumerate(forest.candidates(values[::10], budget=160)):
+    hasher = Hasher(32, 1.0, trees=16, seed=0)
+    strings = hasher.of_vectors(values, np.arange(len(values)))
+
+    def candidates(query, budget):
+        firsts, lasts = guide.prefixes(hasher.of_queries(query[None]), budget, least=1)
+        return np.flatnonzero(((firsts <= strings) & (strings <= lasts)).any(axis=1))
+
+    guide = Guide(strings, range_strings=1000)
+    for cluster, query in enumerate(values[::10]):
+        rows = candidates(query, budget=160)
         assert len(rows) <= 160 and set(range(10 * cluster, 10 * cluster + 10)) <= set(rows)
-    assert len(next(forest.candidates(values[:1], budget=16 * 5000))) == 5000
+    assert len(candidates(values[0], budget=16 * 5000)) == 5000
+
+
+def test_copies_of_one_vector_are_cut_into_ranges():
+    strings = Hasher(4, 2.0, trees=2, seed=0).of_vectors(np.ones((5000, 4)), np.arange(5000))
+    assert set(np.bincount(Guide(strings, 500).range_of(strings.ravel()))) == {500}
+
+
+def test_on_clustered_vectors_the_work_grows_with_the_rows(spark, monkeypatch):
+    visit, visits = neighbours._visit, []
+    monkeypatch.setattr(neighbours, "_visit", lambda *given: visits.append(given) or visit(*given))
+    monkeypatch.setattr(neighbours, "settle", lambda build: build())
+
+    def shuffled_and_scored(n_rows):
+        random = np.random.default_rng(n_rows)
+        values = np.repeat(random.normal(size=(n_rows // 10, 32)), 10, axis=0)
+        values += random.normal(0, 0.1, values.shape)
+        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        vectors = vectors_of(spark, enumerate(values.tolist()))
+        settings = ForestSettings(range_vectors=500, block_queries=100)
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 5, settings)
+        exact = {(q, n) for q in range(0, n_rows, 5) for n in best_by_brute_force(values, q, 5)}
+        assert len(exact & set(rows_of(found, "query_id", "vec_id"))) >= 0.9 * len(exact)
+        entries, probes = (rows.drop("vector").toPandas() for rows in visits[-1][:2])
+        strings = np.sort(entries.string)
+        offered = strings.searchsorted(probes["last"]) - strings.searchsorted(probes["first"])
+        return np.array([len(entries) + len(probes), offered.sum()])
+
+    assert all(shuffled_and_scored(6000) < 5 * shuffled_and_scored(1500))
 
 
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
