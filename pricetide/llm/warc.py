@@ -1,7 +1,8 @@
 """Writing pages as WARC 1.1 archives and reading archives back.
 
 Every record is a gzip member of its own, so an offset and a length are enough to fetch it. Tasks
-stream their files through `pyarrow.fs`, which reaches mounted folders, HDFS, S3 and GCS.
+stream the files of a mounted folder themselves. Any other address, like `s3a://` or `hdfs://`, is
+written and read by Spark, with its connectors and credentials; a task then holds an archive whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from io import BytesIO
 from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
@@ -25,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricetide.llm.arrays import text_slices
-from pricetide.operators.skew import salted_join
-from pricetide.scratch import materialize
+from pricetide.operators.skew import fits_broadcast, salted_join
+from pricetide.scratch import discard, materialize
 from pricetide.session import shuffle_width
 from pricetide.sources import filesystem
 
@@ -55,6 +58,10 @@ _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _GZIP = 31
 _READ_BYTES = 32 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
+_MOUNTED = "file:"
+# Spark is handed an archive as rows of about this size, and starts a new file after so many.
+_CHUNK_BYTES = 1024 * 1024
+_CHUNKS_PER_ARCHIVE = 32
 
 
 def write_warc(
@@ -66,13 +73,14 @@ def write_warc(
 ) -> DataFrame:
     """Write a record for every row of `pages` (`page_id, url, html`) into a new `folder`.
 
-    Returns `file, n_records` for each archive. Among equal payloads of at least
+    Returns the `file` of each archive. Among equal payloads of at least
     `min_revisit_bytes`, the smallest id gets a response and the others a revisit of it. Rows with
     that same id, or with none, are responses too.
 
     A null `html` is an empty payload, a null `url` is `about:blank`, and a null time is the start
     of 1970. Spaces and control characters in a url are percent-encoded. Page ids travel in the
-    extension fields `WARC-Page-ID` and `WARC-Refers-To-Page-ID`.
+    extension fields `WARC-Page-ID` and `WARC-Refers-To-Page-ID`. A long page is one record, and an
+    empty table gives no archive.
     """
     if filesystem.exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
@@ -93,25 +101,19 @@ def write_warc(
         .agg(F.min(F.struct("page_id", "url", "time")).alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    revisits = (
+    revisits = materialize(
         salted_join(headers.select("page_id", "digest"), originals, "digest", spread_by="page_id")
         .where("page_id != original.page_id")
         .dropDuplicates(["page_id", "digest"])
+        .drop("n"),
+        replacing=headers,
     )
-
-    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
-        records = (_format_record(**row) for part in parts for row in part.to_pylist())
-        if first := next(records, None):
-            file = f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz"
-            written = _write_archive(file, chain([first], records), compression_level)
-            yield pa.record_batch({"file": [file], "n_records": [written]})
-
-    return materialize(
-        captures.join(revisits.drop("n"), ["page_id", "digest"], "left").mapInArrow(
-            write_task, "file string, n_records bigint"
-        )
-    )
+    # While the revisits are few they go to the pages, and no page is shuffled.
+    marks = F.broadcast(revisits) if fits_broadcast(revisits) else revisits
+    write = _stream_archives if folder.startswith(_MOUNTED) else _write_through_spark
+    archives = write(captures.join(marks, ["page_id", "digest"], "left"), folder, compression_level)
+    discard(revisits)
+    return archives
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +134,8 @@ def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            for row in _read_archive(file):
+        for archive in chain.from_iterable(batch.to_struct_array() for batch in batches):
+            for row in _read_archive(**archive.as_py()):
                 rows.append(row)
                 size += 1024 + len(row["payload"] or b"")
                 if size >= _BATCH_BYTES:
@@ -141,10 +143,63 @@ def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = archives.select("file").repartition(shuffle_width(archives.sparkSession), "file")
+    spark, is_mounted = archives.sparkSession, F.col("file").rlike(f"^({_MOUNTED}|/)")
+    files = archives.where(is_mounted).select("file", F.lit(None).cast("binary").alias("content"))
+    files = files.repartition(shuffle_width(spark), "file")
+    if others := archives.where(~is_mounted).select("file").collect():
+        # Spark takes paths for patterns.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for (file,) in others]
+        files = files.union(spark.read.load(paths, "binaryFile").select("path", "content"))
     return files.mapInArrow(read_task, from_arrow_schema(schema))
 
 
+def _stream_archives(captures: DataFrame, folder: str, level: int) -> DataFrame:
+    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = _compressed_records(batches, level)
+        if first := next(members, None):
+            file = f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz"
+            _write_archive(file, chain([first], members))
+            yield pa.record_batch({"file": [file]})
+
+    return materialize(captures.mapInArrow(write_task, "file string"))
+
+
+def _write_through_spark(captures: DataFrame, folder: str, level: int) -> DataFrame:
+    """Spark's text writer copies any bytes, but ends each row with a separator.
+
+    A gzip member ends with the top byte of its size, which is zero below 16 MiB. Rows leave that
+    byte out, and the separator puts it back. After a larger member comes an empty one.
+    """
+
+    def chunk_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = _compressed_records(batches, level)
+        while chunk := bytearray(next(members, b"")):
+            while len(chunk) < _CHUNK_BYTES and (member := next(members, None)):
+                chunk += member
+            if chunk[-1]:
+                chunk += zlib.compress(b"", level, _GZIP)
+            yield pa.record_batch({"chunk": [bytes(chunk[:-1])]})
+
+    def name_as_archive(name: str) -> None:
+        path = filesystem.join(folder, name)
+        filesystem.rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
+
+    spark = captures.sparkSession
+    chunks = captures.mapInArrow(chunk_task, "chunk binary").select(F.col("chunk").cast("string"))
+    writer = chunks.write.option("maxRecordsPerFile", _CHUNKS_PER_ARCHIVE)
+    writer.text(folder, compression="none", lineSep="\0")
+    written = [name for name in filesystem.names_in(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(name_as_archive, written))
+    return list_archives(spark, folder)
+
+
+def _compressed_records(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[bytes]:
+    parts = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
+    records = (_format_record(**row) for part in parts for row in part.to_pylist())
+    return (zlib.compress(record, level, _GZIP) for record in records)
+
+
 def _format_record(
     page_id: int | None, url: str, time: int, payload: bytes, digest: bytes, original: dict | None
 ) -> bytes:
@@ -189,25 +244,27 @@ def _locate(file: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(file, safe="/:@"))
 
 
-def _write_archive(file: str, records: Iterable[bytes], level: int) -> int:
+def _write_archive(file: str, members: Iterable[bytes]) -> None:
     """The file gets its name only when it is whole, so a lost task leaves no broken archive."""
     store, path = _locate(file)
     folder = path.rpartition("/")[0]
-    unfinished, written = f"{folder}/_{uuid.uuid4().hex}.open", 0
+    unfinished = f"{folder}/_{uuid.uuid4().hex}.open"
     store.create_dir(folder)
     with store.open_output_stream(unfinished, buffer_size=_BATCH_BYTES) as stream:
-        for written, record in enumerate(records, 1):
-            stream.write(zlib.compress(record, level, _GZIP))
+        stream.writelines(members)
     store.move(unfinished, path)
-    return written
 
 
-def _read_archive(file: str) -> Iterator[dict]:
+def _open_mounted(file: str) -> BinaryIO:
     store, path = _locate(file)
-    with store.open_input_stream(path, compression=None) as stream:
+    return store.open_input_stream(path, compression=None)
+
+
+def _read_archive(file: str, content: bytes | None) -> Iterator[dict]:
+    with _open_mounted(file) if content is None else BytesIO(content) as stream:
         try:
             for offset, length, record in _gzip_members(stream):
-                if row := _parse_record(record):
+                if row := record and _parse_record(record):
                     yield row | {"file": file, "offset": offset, "length": length}
         except (ValueError, KeyError, zlib.error) as error:
             raise ValueError(f"{file} is damaged: {error}") from error

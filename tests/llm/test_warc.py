@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from pricetide.llm import queries
+from pricetide import scratch
+from pricetide.llm import queries, warc
 from pricetide.llm.capture_index import (
     ORDER,
     build_capture_index,
@@ -24,7 +25,7 @@ from pricetide.llm.capture_index import (
 )
 from pricetide.llm.warc import list_archives, read_warc, write_warc
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def archive(spark, folder, rows, **options):
@@ -81,6 +82,37 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path):
         archive(spark, folder, rows)
 
 
+def test_archives_on_a_file_system_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./to", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://far/to/scratch")
+    # The gzip member of the last page does not end with a zero byte.
+    rows = [(1, "x://a", "é\0\n", 0), (2, "x://b", "é\0\n", 0), (3, "x://c", "x" * 2**24, 0)]
+    records = read_warc(archive(spark, "viewfs://far/to/crawl", rows))
+    assert rows_of(records.select("page_id", "refers_to", F.length("payload"))) == [
+        (1, None, 4),
+        (2, 1, None),
+        (3, None, 2**24),
+    ]
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("crawl/*.warc.gz")]
+    assert b"".join(files).count(b"WARC/1.1\r\n") == 3
+    assert build_capture_index(archive(spark, "viewfs://far/to/empty", [])).isEmpty()
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_pages_are_shuffled_only_if_the_revisits_are_many(
+    spark, tmp_path, monkeypatch, configure, few
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write, plans = warc._stream_archives, []
+    monkeypatch.setattr(warc, "fits_broadcast", lambda _: few)
+    monkeypatch.setattr(
+        warc, "_stream_archives", lambda *given: plans.append(plan_of(given[0])) or write(*given)
+    )
+    archives = archive(spark, tmp_path / "crawl", [(n, "x://a", "same", 0) for n in range(3)])
+    assert rows_of(read_warc(archives), "refers_to") == [(None,), (0,), (0,)]
+    assert ("hashpartitioning" not in plans[0]) == few
+
+
 def test_the_index_is_in_order_and_spreads_a_hot_address(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pick = random.Random(8)
