@@ -7,6 +7,7 @@ over its own pre-token frequencies.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,6 +27,8 @@ from pricetide.scratch import materialize
 _DOCUMENT = ["doc_id", "n_bytes", "text_hash"]
 _SLICE_BYTES = 4 * 1024 * 1024
 _BROADCAST_PRE_TOKEN_BYTES = 256
+# No pre-token has a space between letters.
+_DIGEST_MARK = "digest of "
 
 
 def count_tokens(
@@ -35,10 +38,12 @@ def count_tokens(
 
     `tokenizer_file` is a byte-level BPE in the JSON form of `tokenizers`, and the count is that
     library's: nothing is added, and a special string in a text is one token. A null text is
-    empty, a null id is an id like any other, and repeated rows give one result row.
+    empty, a null id is an id like any other, and repeated rows give one result row. A long text is
+    counted whole, and an empty table gives no row.
 
-    The most frequent pre-tokens, at most `broadcast_pre_tokens`, are summed before any shuffle.
-    Only the rare ones are shuffled to meet their counts, so no join key is hot.
+    The most frequent pre-tokens, at most `broadcast_pre_tokens`, are summed before any shuffle;
+    long ones travel as digests. Only the rare ones are shuffled to meet their counts, so no join
+    key is hot.
     """
     encoder = Encoder(tokenizer_file)
     splitter = PreTokenSplitter(encoder.definition)
@@ -85,15 +90,26 @@ def _vocabulary(texts: DataFrame, splitter: PreTokenSplitter, encoder: Encoder)
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short pre-tokens, chosen by a histogram of frequencies instead of a sort."""
-    chosen = vocabulary.where(F.octet_length("pre_token") <= _BROADCAST_PRE_TOKEN_BYTES)
+    """At most `limit` pre-tokens, chosen by a histogram of frequencies instead of a sort."""
+    chosen = vocabulary
     level = F.floor(4 * F.log2("count"))
     for lowest, size in sorted(chosen.groupBy(level).count().collect(), reverse=True):
         limit -= size
         if limit < 0:
             chosen = chosen.where(level > lowest)
             break
-    return chosen.select("pre_token", "pieces").toArrow().combine_chunks()
+    is_long = F.octet_length("pre_token") > _BROADCAST_PRE_TOKEN_BYTES
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2("pre_token", 256))
+    name = F.when(is_long, digest).otherwise(F.col("pre_token")).alias("name")
+    return chosen.select(name, "pieces").toArrow().combine_chunks()
+
+
+def _names(pre_tokens: pa.Array) -> pa.Array:
+    """What `_most_frequent` calls each pre-token."""
+    is_long = pc.greater(pc.binary_length(pre_tokens), _BROADCAST_PRE_TOKEN_BYTES)
+    long = pre_tokens.filter(is_long).to_pylist()
+    digests = [_DIGEST_MARK + hashlib.sha256(own.encode()).hexdigest() for own in long]
+    return pc.replace_with_mask(pre_tokens, is_long, pa.array(digests, pa.string()))
 
 
 def _frequencies(texts: DataFrame, splitter: PreTokenSplitter, frequent: pa.Table) -> DataFrame:
@@ -103,7 +119,7 @@ def _frequencies(texts: DataFrame, splitter: PreTokenSplitter, frequent: pa.Tabl
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             rows, codes, pre_tokens = splitter.split(part["text"])
-            places = pc.index_in(shared.value["pre_token"], pre_tokens)
+            places = pc.index_in(shared.value["name"], _names(pre_tokens))
             pieces = np.zeros(len(pre_tokens))
             pieces[places.drop_null().to_numpy()] = shared.value["pieces"].filter(places.is_valid())
             is_rare = pieces[codes] == 0

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricetide.llm import queries, tokenizer_files
+from pricetide.llm import queries, token_counts, tokenizer_files
 from pricetide.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples
 from pricetide.llm.pre_tokens import PreTokenSplitter
 from pricetide.llm.token_counts import count_tokens
@@ -59,6 +59,16 @@ def test_counts_of_odd_rows_with_few_or_no_broadcast_pre_tokens(spark, broadcast
     assert set(counted) == sizes_of(rows) and len(counted) == len(rows) - 1
 
 
+def test_a_long_common_pre_token_is_not_shuffled(spark, monkeypatch):
+    count, counted = token_counts._frequencies, []
+    monkeypatch.setattr(
+        token_counts, "_frequencies", lambda *given: counted.append(count(*given)) or counted[0]
+    )
+    rows = [(n, f"rule\n{'—' * 300}") for n in range(200)]
+    assert set(rows_of(count_tokens(documents(spark, rows), BYTE_BPE))) == sizes_of(rows)
+    assert counted[0].where(F.isnotnull("rare")).isEmpty()
+
+
 def test_empty_tables_and_bytes_that_are_not_utf8(spark):
     assert rows_of(count_tokens(documents(spark, []), BYTE_BPE)) == []
     assert rows_of(pack_examples(documents(spark, []), WORD_BPE, 2)) == []
