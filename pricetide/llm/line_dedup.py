@@ -37,7 +37,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     Lines end at a line feed. A line's key is the line without ASCII white space at its ends and
     with A to Z in lower case. A key of at least `min_chars` code points that occurs under at least
     `min_docs` ids stays only under the largest of them, there as often as it occurs. Rows that
-    share an id count as one holder. Rows with a null id or text take no part.
+    share an id count as one holder. Rows with a null id or text take no part. Texts and lines of
+    any length are compared whole, and an empty table gives no row.
     """
     lines = materialize(_hashed_lines(docs, min_chars))
     order = ("line_hash", F.desc("doc_id"), "position")

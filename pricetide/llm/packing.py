@@ -75,7 +75,8 @@ def pack_examples(
     A piece has `doc_id`, its `start` and `length` among the example's `doc_tokens` ids, its
     `loss_tokens`, its `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit
     numbers. Sequence ids are unique but not consecutive. Null texts and prompts are empty. Every
-    row is packed, also a repeated one or one with a null id. Ties go to the smaller id.
+    row is packed, also a repeated one or one with a null id. Ties go to the smaller id. A long text
+    is cut into as many pieces as it needs, and an empty table gives none.
     """
     encoder = share(examples.sparkSession, Encoder(tokenizer_file))
 

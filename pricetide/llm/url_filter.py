@@ -29,7 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case; the path
     follows it, up to `?` or `#`. Both are empty for a null address or one without `://`. A null
-    id is an id like any other, and repeated rows give one result row.
+    id is an id like any other, and repeated rows give one result row. A long address is judged
+    whole, and an empty table gives no row.
 
     `rules` has `host, path, verdict`. A rule fits its host and all subdomains if the address's
     path starts with the rule's. `*` stands for any characters within the host or the path. A null

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -16,6 +18,31 @@ def test_digests_equal_their_statement(spark, sample_dir, sample_tables):
     assert_same_table(queries.line_dedup_digests(spark, sample_dir).toArrow(), expected)
 
 
+def test_digests_equal_plain_python_on_both_sides_of_each_limit(spark, tmp_path):
+    holders = {"é" * 39: 5, "é" * 40: 5, "ü" * 40: 4, "x" * 39: 6, "x" * 40: 6}
+    texts = {n: [line for line, count in holders.items() if n < count] * 2 for n in range(7)}
+    texts[7] = [f" \t{'X' * 40}\r", f" {'x' * 39} ", "É" * 40, ""]
+    owners = defaultdict(set)
+    for doc_id, lines in texts.items():
+        for line in lines:
+            owners[line.encode().strip().lower()].add(doc_id)
+
+    def expected(doc_id, lines):
+        def stays(line):
+            key = line.encode().strip().lower()
+            return len(key.decode()) < 40 or len(owners[key]) < 5 or doc_id == max(owners[key])
+
+        kept = list(filter(stays, lines))
+        digest = sha256("\n".join(kept).encode()).hexdigest()
+        return doc_id, len(lines) or 1, len(lines) - len(kept), digest
+
+    rows = [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()]
+    write_table(tmp_path / "documents.parquet", rows, "doc_id bigint, text string")
+    found = rows_of(queries.line_dedup_digests(spark, str(tmp_path)))
+    assert found == [expected(*text) for text in texts.items()]
+    assert [row[2] for row in found] == [4, 4, 4, 4, 2, 2, 0, 0]
+
+
 def test_lines_that_span_batches_and_partitions(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

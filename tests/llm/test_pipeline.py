@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from pricetide import scratch
 from pricetide.llm.queries import SCHEMAS
 from pricetide.scratch import materialize
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, rows_of, write_table
 
 FOOTER = "This made-up footer closes many of the test's documents"
+SHORT_ITEMS = ["下列哪一项是光合作用的主要产物", prose(998, 6), prose(997, 12)]
 
 
 def good(seed, n_words=60):
@@ -21,7 +23,8 @@ def good(seed, n_words=60):
 def folder(spark, tmp_path):
     labels = [(n, int(n < 60), None) for n in range(80)] + [(None, 1, 1), (0, None, None)]
     write_table(tmp_path / "labels.parquet", labels, SCHEMAS["labels"])
-    write_table(tmp_path / "benchmark.parquet", [(1, good(999)), (2, None)], SCHEMAS["benchmark"])
+    items = list(enumerate([good(999), None, *SHORT_ITEMS]))
+    write_table(tmp_path / "benchmark.parquet", items, SCHEMAS["benchmark"])
     write_table(tmp_path / "documents.parquet", [], SCHEMAS["documents"])
     return str(tmp_path)
 
@@ -37,13 +40,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
         (84, f"{good(84, 50_000)} {good(999)}"),
         (30, good(30)),
         (None, good(85)),
+        (86, f"{good(86)} {SHORT_ITEMS[0]}"),
+        (87, f"{good(87)} {SHORT_ITEMS[1]}"),
+        (88, f"{good(88)} {SHORT_ITEMS[2]}changed"),
     ]
     rows = [(*row, None, None, None) for row in texts]
     write_table(Path(folder, "documents.parquet"), rows, SCHEMAS["documents"])
     docs = with_clashing_columns(frame(spark, rows, SCHEMAS["documents"]))
     columns, alive = docs.dtypes, {doc_id for doc_id, _ in texts}
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), dropped in zip(filters, [range(60, 82), [], [82, 83], [84]], strict=True):
+    losses = [range(60, 82), [], [82, 83], [84, 86, 87, 88]]
+    for (_, stage), dropped in zip(filters, losses, strict=True):
         docs = materialize(stage(spark, docs, folder))
         alive -= set(dropped)
         assert docs.dtypes == columns
@@ -56,6 +63,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert all(len(piece.ids) == 4 * piece.doc_tokens for piece in pieces)
 
 
-def test_an_empty_corpus_passes_all_stages_from_the_command_line(spark, folder):
+def test_a_document_of_only_shared_lines_is_dropped(spark, folder):
+    texts = [f"{FOOTER}\n \n{FOOTER}", f"own\n{FOOTER}", *[FOOTER] * 3, None, ""]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    docs = frame(spark, rows, SCHEMAS["documents"])
+    kept = corpus_pipeline.remove_shared_lines(spark, docs, folder)
+    assert rows_of(kept, "doc_id", "text") == [(1, "own"), (4, FOOTER), (5, None), (6, "")]
+
+
+def test_an_empty_corpus_passes_all_stages_and_only_the_last_table_stays(
+    spark, folder, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{folder}/scratch")
     corpus_pipeline.main([folder, f"{folder}/sequences"])
     assert spark.read.parquet(f"{folder}/sequences").isEmpty()
+    assert len([*Path(folder, "scratch").iterdir()]) == 1
