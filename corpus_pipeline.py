@@ -1,20 +1,22 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
-the last return the columns of `docs`, whatever further ones it has. An empty table stays empty.
+the last return the columns of `docs`, whatever further ones it has. An empty table stays empty,
+and texts of any length are read whole.
 """
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm.decontamination import drop_contaminated
 from pricetide.llm.jaccard_join import drop_near_duplicates
-from pricetide.llm.line_dedup import dedup_lines
+from pricetide.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from pricetide.llm.packing import Limits, assemble_sequences
 from pricetide.llm.queries import (
     SCORE_THRESHOLD,
@@ -23,7 +25,7 @@ from pricetide.llm.queries import (
     read_documents,
     read_table,
 )
-from pricetide.scratch import materialize
+from pricetide.scratch import settle
 from pricetide.session import build_session
 
 
@@ -39,9 +41,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the lines that many documents share, and bring `n_chars` up to date.
 
-    Every row stays, even if no line of it does. Rows with a null id or text keep their text.
+    A document of which this leaves only white space goes too. Rows with a null id or text keep
+    their text, and repeated rows stay repeated.
     """
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    is_emptied = (F.col("n_dropped") > 0) & ~F.col("row.text").rlike(r"\S")
+    kept = apply_bitmaps(docs, keep_bitmaps(docs)).where(~is_emptied).select("row.*")
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,10 +77,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents, writing each result to the shared folder as Parquet."""
+    """Apply `STAGES` to the documents, writing each result to the shared folder as Parquet.
+
+    A stage's working tables, and the result before it, are freed once its own is written.
+    """
     docs, written = read_documents(spark, data_dir), None
     for _, stage in STAGES:
-        docs = written = materialize(stage(spark, docs, data_dir), replacing=written)
+        docs = written = settle(partial(stage, spark, docs, data_dir), replacing=written)
     return docs
 
 
