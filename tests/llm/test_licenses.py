@@ -52,8 +52,8 @@ def test_the_sample_equals_its_statement_without_python(
 def test_phrases_are_found_at_every_place(spark, monkeypatch, fits):
     monkeypatch.setattr(skew, "fits_broadcast", lambda *_: fits)
     pick = random.Random(1)
-    parts = ["CC", "by", "nc", "cc-BY_nc", "under the", "MIT\nlicense", "mit licenseé", "2.0", "20"]
-    parts += ["Apache License, Version", "MİT license", "cc by nc"]
+    parts = ["CC", "by", "nc", "cc-BY_nc", "under the", "MIT\nlicense", "mit licenseé"]
+    parts += ["Apache License, Version", "2.0", "20", "MİT license", "cc by nc"]
     texts = [" ".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(150)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "cc by nc", "cc by nc " * 3000]))
     table = arrow_table(rows, "doc_id bigint, text string")
