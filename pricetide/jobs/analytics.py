@@ -18,6 +18,7 @@ from pricetide.jobs.series import refresh_dashboard
 from pricetide.operators.days import day_table, list_days, span
 from pricetide.operators.indexes import chain, index_links
 from pricetide.operators.weeks import report_on_weeks, week_figures
+from pricetide.session import side_by_side
 from pricetide.sources.provenance import changed_days
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
@@ -64,16 +65,20 @@ def refresh_analytics(dashboard_requests: DataFrame, warehouse: Warehouse) -> Da
 
     Returns one row per calendar day `as_of`, read from the written tables.
     """
-    refresh_figures(warehouse)
-    refresh_dashboard(dashboard_requests, warehouse)
-    weekly = refresh_weeks(warehouse).select("as_of", "week_over_week_pct")
-    index = refresh_index(warehouse).select(F.col("price_date").alias("as_of"), "index_value")
+    counts, weekly, index, *_ = side_by_side(
+        warehouse.spark,
+        lambda: refresh_day_counts(warehouse),
+        lambda: refresh_weeks(warehouse),
+        lambda: refresh_index(warehouse),
+        lambda: refresh_figures(warehouse),
+        lambda: refresh_dashboard(dashboard_requests, warehouse),
+    )
     return (
         warehouse.daily_figures.read()
-        .join(refresh_day_counts(warehouse), "as_of", "left")
+        .join(counts, "as_of", "left")
         .select("as_of", "n_stored", "status", "change_pct")
-        .join(weekly, "as_of", "left")
-        .join(index, "as_of", "left")
+        .join(weekly.select("as_of", "week_over_week_pct"), "as_of", "left")
+        .join(index.select(F.col("price_date").alias("as_of"), "index_value"), "as_of", "left")
         .join(warehouse.dashboard_days.read(), "as_of", "left")
         .fillna(0, ["n_stored", "n_dashboard_rows", "dashboard_total"])
     )

@@ -12,11 +12,12 @@ from pricetide.functions.money import to_amount
 from pricetide.jobs.exports import WIDE_EXPORT, WIDE_FILE
 from pricetide.jobs.files import current_products
 from pricetide.jobs.history import BACKUP, IMPORTED, PAGE, add_prices, ensure_history
-from pricetide.jobs.ingest import ingest_day
+from pricetide.jobs.ingest import extract_and_report, store_and_export
 from pricetide.jobs.outbox import queue_digests
 from pricetide.operators.days import with_month_starts
 from pricetide.operators.observations import KEY, first_prices
 from pricetide.operators.reports import daily_report
+from pricetide.session import side_by_side
 from pricetide.sources import filesystem
 from pricetide.sources.csv_files import export_prices
 from pricetide.sources.published import PublishedFolder
@@ -76,12 +77,20 @@ def daily_run(
     shop: ShopData, warehouse: Warehouse, run_date: date, wide_products: Sequence[str]
 ) -> DataFrame:
     """Run all steps for one date, and return a one-row summary read from what they wrote."""
-    raw_history = shop.table("price_history")
-    label = back_up(raw_history, warehouse, run_date)
-    back_up_wide_files(warehouse, label)
-    ensure_history(raw_history, warehouse)
-    tracked = current_products(shop, warehouse)
-    ingest_day(shop.table("product_pages"), tracked, warehouse, run_date, wide_products)
+
+    def secure_history() -> date:
+        raw_history = shop.table("price_history")
+        label = back_up(raw_history, warehouse, run_date)
+        back_up_wide_files(warehouse, label)
+        ensure_history(raw_history, warehouse)
+        return label
+
+    def read_pages() -> DataFrame:
+        tracked = current_products(shop, warehouse)
+        return extract_and_report(shop.table("product_pages"), tracked, warehouse, [run_date])
+
+    label, extracted = side_by_side(warehouse.spark, secure_history, read_pages)
+    store_and_export(extracted, warehouse, wide_products)
     report_day(shop.table("sent_ledger"), warehouse, run_date)
 
     backup = read_snapshot(warehouse.spark, warehouse.path(SNAPSHOTS), label)

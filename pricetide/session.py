@@ -1,7 +1,11 @@
-"""Spark session settings that suit price histories."""
+"""Spark session settings that suit price histories, and sharing a session between steps."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These affect speed only, never a result.
@@ -43,3 +47,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each fills the executors that the others leave idle.
+
+    Returns their results. An error is raised only after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -98,7 +98,7 @@ def read_note(spark: SparkSession, path: str) -> str:
     if not filesystem.exists(location):
         return ""
     with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode(errors="replace")
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -268,7 +268,7 @@ class KeyedTable:
         day_bytes, cluster = day_bytes or self._estimated_bytes(day_rows), self.clustered_by
         stretches = layout.plan_stretches(day_bytes, self.file_bytes, self.period, bool(cluster))
         spread_by = [cluster] if cluster else self.key
-        sort_by = [name for name in dict.fromkeys([cluster, self.dated_by, *self.key]) if name]
+        sort_by = [name for name in (cluster, self.dated_by) if name] or self.key
         name = new_write_name()
 
         def segment(stretch: layout.Stretch) -> Segment:

@@ -79,8 +79,8 @@ def write_stretches(
     firsts = [stretch.days[0] for stretch in stretches]
     number = dates.count_days_reached(dated_by, firsts[1:])
 
-    def of_stretch(values: Sequence[object]) -> Column:
-        return F.expr(f"array({', '.join(map(repr, values))})")[F.col("_stretch")]
+    def of_stretch(values: Sequence[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, values))})")[F.col("_stretch")]
 
     counts = [stretch.n_files for stretch in stretches]
     bucket = F.pmod(F.xxhash64(*spread_by), of_stretch(counts))
@@ -91,7 +91,7 @@ def write_stretches(
         writer = dealt.drop("_stretch").sortWithinPartitions(*sort_by).write
         path = filesystem.join(path, stretches[0].folder)
     else:
-        named = dealt.withColumn(_FOLDER_COLUMN, of_stretch([*map(str, firsts)])).drop("_stretch")
-        writer = named.sortWithinPartitions(_FOLDER_COLUMN, *sort_by).write
+        named = dealt.withColumn(_FOLDER_COLUMN, dates.day_array(firsts)[F.col("_stretch")])
+        writer = named.drop("_stretch").sortWithinPartitions(_FOLDER_COLUMN, *sort_by).write
         writer = writer.partitionBy(_FOLDER_COLUMN)
     writer.options(**options).parquet(path, "append")

@@ -89,7 +89,7 @@ def obsolete_months(spark: SparkSession, path: str, before: datetime) -> list[st
 def _measure(rows: DataFrame) -> tuple[dict[date, int], dict[date, str]]:
     """The rows of each day, and a digest of each month that their order does not affect."""
     wide, narrow = F.xxhash64(*rows.columns), F.hash(*rows.columns)
-    # Sums, unlike an exclusive or, tell a row from three copies of it. Halves cannot overflow.
+    # Sums, unlike an exclusive or, tell a row from three copies of it. Halves keep them small.
     parts = (F.shiftright(wide, 32), wide.bitwiseAND(2**32 - 1) - 2**31, narrow)
     days = rows.groupBy("price_date").agg(F.count("*"), *map(F.sum, parts)).collect()
     months = defaultdict(list)

@@ -63,6 +63,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's scan gives no row for an empty file. The folder's listing is therefore reconciled with
     the names that a scan returns, for which no file is opened, and the missing ones are added.
+    Their names pass through the submitting process, where Spark keeps the whole listing anyway.
     """
     metadata = ("_metadata.file_path", "_metadata.file_modification_time")
     scanned = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
