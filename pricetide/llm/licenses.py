@@ -9,10 +9,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from pricetide.scratch import materialize
 # Digits, letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FIRST_SYMBOL = 0x10000
+_TEMPLATE = "template bigint, label string, text string, length bigint, allowed bigint"
 
 
 def find_licenses(
@@ -97,14 +98,12 @@ class _Scan:
         ]
         self.gram_words, self.widest_drift = gram_words, max(allowed)
         self.alphabet = "".join(chr(_FIRST_SYMBOL + n) for n in range(max(lengths) + 1))
-        described = {
-            "template": range(len(templates)),
-            "label": [template.label for template in templates],
-            "text": [template.text for template in templates],
-            "length": lengths,
-            "allowed": allowed,
-        }
-        table = spark.createDataFrame(pa.table(described))
+        rows = [
+            template._asdict() | {"template": number, "length": length, "allowed": edits}
+            for number, (template, length, edits) in enumerate(zip(templates, lengths, allowed))
+        ]
+        listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_TEMPLATE}>>")
+        table = spark.range(1, numPartitions=1).select(F.inline(listed))
         self.templates = table.withColumn("words", _words()).drop("text")
 
     def matches(self, docs: DataFrame) -> DataFrame:
