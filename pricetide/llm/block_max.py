@@ -3,7 +3,7 @@
 Examples are cut into blocks, and each term keeps its largest weight in every block (Ding and Suel,
 "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). That bounds a query's score in
 a block from above. A query scores its most promising block first, and then only those that could
-still change its top k. Many queries take these steps together.
+still change its top k.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ _EXAMPLE_BITS = 24
 _LAST_EXAMPLE = (1 << _EXAMPLE_BITS) - 1
 _SCORE_STEPS = 1 << 38
 _QUERIES_AT_ONCE = 128
-# A term that joins at least one in this many pairs of query and example is summed faster by a
-# matrix product than posting by posting.
-_DENSE_FROM = 128
+_LISTS_AT_ONCE = 16_384
+# A term that this share of all pairs of query and example have in common gets a row of a matrix.
+_DENSE_SHARE = 1 / 128
+# A query that has at least this share of those terms is multiplied with the whole matrix.
+_PRODUCT_SHARE = 1 / 16
 
 
 class SparseRows(NamedTuple):
@@ -35,10 +37,17 @@ class SparseRows(NamedTuple):
     weights: np.ndarray
 
 
+# The terms of one query, and their weights.
+_Vector = tuple[np.ndarray, np.ndarray]
+
+
 class Block:
-    """The posting lists of some `examples`, whose `entries` have their places there as rows."""
+    """The posting lists of some `examples`, whose `entries` have their places there as rows.
+
+    `popularity` is the share of queries that are expected to have each term. It affects only speed.
+    """
 
-    def __init__(self, examples: np.ndarray, entries: SparseRows):
+    def __init__(self, examples: np.ndarray, entries: SparseRows, popularity: np.ndarray):
         if examples.max() > _LAST_EXAMPLE:
             raise ValueError(f"An index holds at most {_LAST_EXAMPLE + 1} examples")
         order = np.argsort(entries.terms, kind="stable")
@@ -49,20 +58,49 @@ class Block:
         self.starts = np.append(firsts, len(order)).astype(np.int32)
         self.seats = entries.rows[order].astype(np.min_scalar_type(len(examples)))
         self.codes = codes.astype(np.min_scalar_type(len(self.levels)))
+        pair_shares = popularity[terms] * np.diff(self.starts) / len(examples)
+        self.dense_lists = np.flatnonzero(pair_shares >= _DENSE_SHARE)
 
-    def postings(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lengths of some lists, and the seats and weights of their postings in turn."""
-        starts = self.starts[lists]
-        lengths = self.starts[1:][lists] - starts
+    def postings(self, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The lengths of some lists, their postings' seats, and their weights times `factors`."""
+        starts = self.starts.take(lists)
+        lengths = self.starts[1:].take(lists) - starts
         places = joined_ranges(starts, lengths)
-        return lengths, self.seats.take(places), self.levels.take(self.codes.take(places))
+        weights = self.levels.take(self.codes.take(places))
+        weights *= factors.repeat(lengths)
+        return lengths, self.seats.take(places), weights
+
+    def products(self, vectors: Sequence[_Vector], n_terms: int) -> Iterator[np.ndarray]:
+        """Each vector's dot products with all examples.
+
+        Long lists are summed as rows of a matrix, and the others posting by posting. That is done
+        for one vector at a time, so that the working arrays stay in the processor's cache.
+        """
+        matrix = self._matrix
+        # A term has a row of the matrix (below 0), a list (above 0), or nothing.
+        homes = np.zeros(n_terms, np.int32)
+        homes[self.terms] = 1 + np.arange(len(self.terms))
+        homes[self.terms[self.dense_lists]] = np.arange(len(matrix)) - len(matrix)
+        sums = np.empty((_QUERIES_AT_ONCE, len(self.examples)))
+        for first in range(0, len(vectors), _QUERIES_AT_ONCE):
+            some = [(homes.take(t), w) for t, w in vectors[first : first + _QUERIES_AT_ONCE]]
+            asked = np.zeros((len(some), len(matrix)))
+            for row, (home, weights) in zip(asked, some):
+                row[home[home < 0]] = weights[home < 0]
+            is_broad = np.count_nonzero(asked, axis=1) >= _PRODUCT_SHARE * len(matrix)
+            broad_sums = iter(np.matmul(asked[is_broad], matrix, out=sums[: is_broad.sum()]))
+            for row, broad, (home, weights) in zip(asked, is_broad, some):
+                dense = next(broad_sums) if broad else row[row > 0] @ matrix[row > 0]
+                _, seats, products = self.postings(home[home > 0] - 1, weights[home > 0])
+                yield dense + np.bincount(seats, products, len(dense))
 
-
-class _Weighting(NamedTuple):
-    """For one block: what scales each example to length one, and each list's largest weight."""
-
-    scales: np.ndarray
-    maxima: np.ndarray
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        lists = self.dense_lists
+        matrix = np.zeros((len(lists), len(self.examples)))
+        for row, start, stop in zip(matrix, self.starts[lists], self.starts[lists + 1]):
+            row[self.seats[start:stop]] = self.levels[self.codes[start:stop]]
+        return matrix
 
 
 class BlockMaxIndex:
@@ -79,82 +117,75 @@ class BlockMaxIndex:
         hits = np.zeros((n_queries, k), np.int64)
         bounds = self._bounds(queries, n_queries)
         best = bounds.argmax(axis=0) if self.blocks else None
+        cuts = np.searchsorted(queries.rows, np.arange(1, n_queries))
+        factors = queries.weights * self.term_weights[queries.terms]
+        vectors = list(zip(np.split(queries.terms, cuts), np.split(factors, cuts)))
         for is_first in (True, False):
             for number, bound in enumerate(bounds):
-                is_due = ((best == number) == is_first) & (bound >= _least_useful(hits))
-                if is_due.any():
-                    for rows, cosines in self._score(number, queries, is_due):
-                        hits[rows] = _merged(hits[rows], cosines, self.blocks[number].examples)
+                is_due = ((best == number) == is_first) & (bound >= _least_useful(hits[:, 0]))
+                if due := np.flatnonzero(is_due).tolist():
+                    self._score(number, [vectors[row] for row in due], [hits[row] for row in due])
         cosines = (hits[:, ::-1] >> _EXAMPLE_BITS) / _SCORE_STEPS
         return np.where(cosines > 0, _LAST_EXAMPLE - (hits[:, ::-1] & _LAST_EXAMPLE), 0), cosines
 
     @cached_property
-    def _weightings(self) -> list[_Weighting]:
-        def weigh(block: Block) -> _Weighting:
-            lengths, seats, weights = block.postings(np.arange(len(block.terms)))
-            weights *= np.repeat(self.term_weights[block.terms], lengths)
-            norms = np.sqrt(np.bincount(seats, weights * weights, len(block.examples)))
-            scales = self.eligible[block.examples] / np.where(norms > 0, norms, 1)
-            maxima = np.maximum.reduceat(weights * scales[seats], block.starts[:-1])
-            return _Weighting(scales, maxima.astype(np.float32) * np.float32(1 + 1e-6))
+    def _scales(self) -> list[np.ndarray]:
+        """For each block, what brings its examples to length one, or to zero if not eligible."""
+
+        def of_block(block: Block) -> np.ndarray:
+            squares = np.zeros(len(block.examples))
+            for _, seats, weights in self._weighted_postings(block):
+                squares += np.bincount(seats, weights * weights, len(squares))
+            return self.eligible[block.examples] / np.sqrt(np.where(squares > 0, squares, 1))
 
-        return [weigh(block) for block in self.blocks]
+        return [of_block(block) for block in self.blocks]
+
+    @cached_property
+    def _maxima(self) -> list[np.ndarray]:
+        """For each block, the largest weight of each list, rounded up."""
+
+        def of_block(block: Block, scales: np.ndarray) -> np.ndarray:
+            parts = [
+                np.maximum.reduceat(weights * scales[seats], offsets_of(lengths)[:-1])
+                for lengths, seats, weights in self._weighted_postings(block)
+            ]
+            return np.concatenate([[], *parts], dtype=np.float32) * np.float32(1 + 1e-6)
+
+        return list(map(of_block, self.blocks, self._scales))
+
+    def _weighted_postings(self, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        for first in range(0, len(block.terms), _LISTS_AT_ONCE):
+            lists = np.arange(first, min(first + _LISTS_AT_ONCE, len(block.terms)))
+            yield block.postings(lists, self.term_weights[block.terms[lists]])
 
     def _bounds(self, queries: SparseRows, n_queries: int) -> np.ndarray:
         """The highest cosine that each block can give each query."""
         bounds = np.zeros((len(self.blocks), n_queries))
         highest = np.zeros(len(self.term_weights), np.float32)
         rows, firsts = np.unique(queries.rows, return_index=True)
-        for bound, block, weighting in zip(bounds, self.blocks, self._weightings):
-            highest[block.terms] = weighting.maxima
-            bound[rows] = np.add.reduceat(queries.weights * highest.take(queries.terms), firsts)
+        for bound, block, maxima in zip(bounds, self.blocks, self._maxima):
+            highest[block.terms] = maxima
+            bound[rows] = np.add.reduceat(queries.weights * highest[queries.terms], firsts)
             highest[block.terms] = 0
         return bounds
 
-    def _score(
-        self, number: int, queries: SparseRows, is_due: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some of the due queries at a time, with their cosines to every example of a block."""
-        block, due = self.blocks[number], np.flatnonzero(is_due)
-        places, lists, weights = self._entries_in(block, queries, due)
-        n_seats = len(block.examples)
-        n_pairs = np.bincount(lists, minlength=len(block.terms)) * np.diff(block.starts)
-        is_dense = n_pairs * _DENSE_FROM >= max(len(due), _QUERIES_AT_ONCE) * n_seats
-        lengths, seats, values = block.postings(np.flatnonzero(is_dense))
-        table, columns = np.zeros((len(lengths), n_seats)), np.cumsum(is_dense) - 1
-        table[np.repeat(np.arange(len(lengths)), lengths), seats] = values
-
-        for first in range(0, len(due), _QUERIES_AT_ONCE):
-            rows = due[first : first + _QUERIES_AT_ONCE]
-            own = np.arange(*np.searchsorted(places, [first, first + len(rows)]))
-            dense, sparse = own[is_dense[lists[own]]], own[~is_dense[lists[own]]]
-            asked = np.zeros((len(rows), len(table)))
-            asked[places[dense] - first, columns[lists[dense]]] = weights[dense]
-            sums = asked @ table
-            lengths, seats, values = block.postings(lists[sparse])
-            values *= np.repeat(weights[sparse], lengths)
-            cells = np.repeat((places[sparse] - first) * n_seats, lengths)
-            np.add.at(sums.reshape(-1), cells + seats, values)
-            yield rows, sums * self._weightings[number].scales
-
-    def _entries_in(self, block: Block, queries: SparseRows, due: np.ndarray) -> SparseRows:
-        """The entries of the due queries that a block has lists for, by place and list."""
-        list_of = np.full(len(self.term_weights), -1, np.int32)
-        list_of[block.terms] = np.arange(len(block.terms))
-        starts = np.searchsorted(queries.rows, due)
-        lengths = np.searchsorted(queries.rows, due, "right") - starts
-        entries = joined_ranges(starts, lengths)
-        lists = list_of.take(queries.terms.take(entries))
-        held = np.flatnonzero(lists >= 0)
-        weights = queries.weights[entries[held]] * self.term_weights[block.terms][lists[held]]
-        return SparseRows(np.repeat(np.arange(len(due)), lengths)[held], lists[held], weights)
+    def _score(self, number: int, vectors: Sequence[_Vector], hits: Sequence[np.ndarray]) -> None:
+        """Merge the examples of one block into the sorted `hits` of each query."""
+        block, scales = self.blocks[number], self._scales[number]
+        for own, sums in zip(hits, block.products(vectors, len(self.term_weights))):
+            cosines = sums * scales
+            if len(seats := np.flatnonzero(cosines >= _least_useful(int(own[0])))):
+                steps = np.rint(cosines[seats] * _SCORE_STEPS).astype(np.int64)
+                found = steps << _EXAMPLE_BITS | _LAST_EXAMPLE - block.examples[seats]
+                own[:] = np.partition(np.concatenate([own, found]), len(found))[len(found) :]
+                own.sort()
 
 
 def group_alike(profiles: np.ndarray, size: int) -> list[np.ndarray]:
     """Cut the rows into groups of at most `size` similar ones, whose blocks have tight bounds.
 
     A group is split across the direction in which it varies most (Boley, "Principal Direction
-    Divisive Partitioning", 1998), at the widest gap that leaves each part an eighth.
+    Divisive Partitioning", 1998), at the cut that best separates the two parts.
     """
     groups, pending = [], [np.arange(len(profiles))]
     while pending:
@@ -163,22 +194,14 @@ def group_alike(profiles: np.ndarray, size: int) -> list[np.ndarray]:
             continue
         centred = profiles[rows] - profiles[rows].mean(axis=0)
         along = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-        order, margin = np.argsort(along, kind="stable"), len(rows) // 8
-        gaps = np.diff(along[order])[margin : len(rows) - 1 - margin]
-        pending += np.split(rows[order], [margin + 1 + gaps.argmax()])
+        order, n_before = np.argsort(along, kind="stable"), np.arange(1, len(rows))
+        separation = np.cumsum(along[order])[:-1] ** 2 / (n_before * (len(rows) - n_before))
+        cut = n_before[separation.argmax()] if along.max() > along.min() else len(rows) // 2
+        pending += np.split(rows[order], [cut])
     return groups
 
 
-def _least_useful(hits: np.ndarray) -> np.ndarray:
-    """For each query, a cosine below which no example can enter its hits."""
-    return (np.maximum(hits[:, 0] >> _EXAMPLE_BITS, 1) - 0.75) / _SCORE_STEPS
-
-
-def _merged(hits: np.ndarray, cosines: np.ndarray, examples: np.ndarray) -> np.ndarray:
-    rows, seats = np.divmod(np.flatnonzero(cosines >= _least_useful(hits)[:, None]), len(examples))
-    counts = np.bincount(rows, minlength=len(hits))
-    steps = np.rint(cosines[rows, seats] * _SCORE_STEPS).astype(np.int64)
-    found = np.zeros((len(hits), counts.max()), np.int64)
-    places = np.arange(len(rows)) - offsets_of(counts)[rows]
-    found[rows, places] = steps << _EXAMPLE_BITS | _LAST_EXAMPLE - examples[seats]
-    return np.sort(np.hstack([hits, found]), axis=1)[:, -hits.shape[1] :]
+def _least_useful(worst_hit: np.ndarray | int) -> np.ndarray | float:
+    """A positive cosine below which no example can displace a hit."""
+    steps = worst_hit >> _EXAMPLE_BITS
+    return (steps + (steps == 0) - 0.75) / _SCORE_STEPS

@@ -61,7 +61,7 @@ class ToxicitySettings:
     least_weight: float = 0.1
     marker_share: float = 0.001
     marker_strength: float = 10.0
-    block_examples: int = 1024
+    block_examples: int = 8192
 
 
 class NeighbourVote:
@@ -216,10 +216,11 @@ def _votes(
     """The `trial` and the `final` vote, which share their blocks."""
     # One more term, which no example holds, stands for all unseen words.
     n_holders = np.append(_document_frequencies(docs, vocabulary), 1)
-    idf = 1 + np.log((1 + docs.count()) / (1 + n_holders))
+    popularity = (1 + n_holders) / (1 + docs.count())
+    idf = 1 - np.log(popularity)
     examples = _counted(sample, vocabulary).toArrow().sort_by("doc_id")
     groups = group_alike(_profiles(examples, n_holders), settings.block_examples)
-    blocks = [Block(rows, _entries(examples.take(rows))) for rows in groups]
+    blocks = [Block(rows, _entries(examples.take(rows)), popularity) for rows in groups]
 
     def vote_of(is_voter: np.ndarray) -> NeighbourVote:
         kinds = (is_voter & (examples["label"].to_numpy() == label) for label in (1, 0))

@@ -142,7 +142,8 @@ def test_without_labels_both_models_are_undecided(spark, texts):
     assert rows_of(docs.select(quality, toxicity)) == [(0.5, 0.5)] * len(texts)
 
 
-def test_neighbours_and_votes_equal_brute_force_over_all_words(spark):
+@pytest.mark.parametrize(("least_weight", "diluted"), [(0.005, set()), (0.1, {2000})])
+def test_neighbours_and_votes_equal_brute_force_over_all_words(spark, least_weight, diluted):
     def text(n):
         insults = [word for place, word in enumerate(INSULTS) for _ in range(n // 3**place % 3)]
         return " ".join([prose(n, 20, 300), *insults * (n < 81)])
@@ -159,7 +160,8 @@ def test_neighbours_and_votes_equal_brute_force_over_all_words(spark):
     def weight(word):
         odds = 0.001 * ((1 - usual / 10) / (1 - usual)) ** toxic[word] / 10 ** clean[word]
         n_holders = holders[word] if toxic[word] + clean[word] else 1
-        return (1 + math.log((1 + len(texts)) / (1 + n_holders))) * (0.1 + odds / (1 + odds))
+        idf = 1 + math.log((1 + len(texts)) / (1 + n_holders))
+        return idf * (least_weight + odds / (1 + odds))
 
     def vector(n):
         weights = {word: (1 + math.log(count)) * weight(word) for word, count in counts[n].items()}
@@ -167,7 +169,7 @@ def test_neighbours_and_votes_equal_brute_force_over_all_words(spark):
         return {word: own / length for word, own in weights.items()}
 
     docs, vectors = documents(spark, texts.items()), {n: vector(n) for n in texts}
-    settings = ToxicitySettings(neighbours=5, block_examples=16)
+    settings = ToxicitySettings(neighbours=5, least_weight=least_weight, block_examples=16)
     model = train_toxicity_model(docs, frame(spark, list(labels.items()), LABELS), settings)
     slope, intercept = model.calibration
     base_rate = (sum(labels.values()) + 1) / (len(labels) + 2)
@@ -180,7 +182,7 @@ def test_neighbours_and_votes_equal_brute_force_over_all_words(spark):
         for n in nearest:
             votes[labels[n]] += cosines[n]
         assert score == pytest.approx(sigmoid(slope * math.log(votes[1] / votes[0]) + intercept))
-        assert score > 0.7 if doc_id in insulting else score < 0.1
+        assert score > 0.7 if doc_id in insulting - diluted else score < 0.1
 
 
 def test_with_few_labels_every_text_still_has_evidence(spark):
@@ -202,15 +204,17 @@ def sparse_rows(dense):
     return SparseRows(*np.nonzero(dense), dense[np.nonzero(dense)])
 
 
-def index_of(examples, block_size, eligible):
-    blocks = [Block(own, sparse_rows(examples[own])) for own in group_alike(examples, block_size)]
-    return BlockMaxIndex(blocks, np.ones(examples.shape[1]), eligible)
+def index_of(examples, groups, eligible):
+    ones = np.ones(examples.shape[1])
+    blocks = [Block(own, sparse_rows(examples[own]), ones) for own in groups]
+    return BlockMaxIndex(blocks, ones, eligible)
 
 
 def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
-    rows = np.arange(50_000)
-    blocks = [Block(own, SparseRows(own % 500, own, np.ones(500))) for own in np.split(rows, 100)]
-    index = BlockMaxIndex(blocks, np.ones(len(rows)), rows >= 0)
+    rows, ones = np.arange(50_000), np.ones(50_000)
+    parts = np.split(rows, 100)
+    blocks = [Block(own, SparseRows(own % 500, own, ones[own]), ones) for own in parts]
+    index = BlockMaxIndex(blocks, ones, rows >= 0)
     assert index.top(SparseRows(rows[:1], rows[7:8], np.ones(1)), 1, 1)[0] == 7
     assert len(pickle.dumps(vars(index))) < 100 * len(rows)
 
@@ -220,9 +224,9 @@ def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
     st.integers(0, 150),
     st.integers(1, 12),
     st.sampled_from([1, 4, 64]),
-    st.sampled_from([0, 128, 10**6]),
+    st.sampled_from([0, 0.3, 2]),
 )
-def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, block_size, dense_from):
+def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, block_size, share):
     random = np.random.default_rng(seed)
 
     def unit_rows(n_rows):
@@ -232,8 +236,10 @@ def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, bloc
     examples, asked = unit_rows(n_examples), unit_rows(20)
     eligible = random.random(n_examples) < 0.9
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(block_max, "_DENSE_FROM", dense_from)
-        nearest, cosines = index_of(examples, block_size, eligible).top(sparse_rows(asked), 20, k)
+        patch.setattr(block_max, "_DENSE_SHARE", share)
+        patch.setattr(block_max, "_PRODUCT_SHARE", share)
+        index = index_of(examples, group_alike(examples, block_size), eligible)
+        nearest, cosines = index.top(sparse_rows(asked), 20, k)
     for row, exact in enumerate(np.round(asked @ examples.T, 9) * eligible):
         best = [n for n in np.argsort(-exact, kind="stable")[:k] if exact[n] > 0]
         assert nearest[row][cosines[row] > 0].tolist() == best
@@ -242,8 +248,7 @@ def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, bloc
 
 def test_blocks_that_cannot_matter_are_not_scored(monkeypatch):
     examples = np.tile(np.column_stack([np.full(10, 0.6), 0.8 * np.eye(10)]), (64, 1))
-    blocks = [Block(own, sparse_rows(examples[own])) for own in np.arange(640).reshape(64, 10).T]
-    index = BlockMaxIndex(blocks, np.ones(11), np.ones(640, bool))
+    index = index_of(examples, np.arange(640).reshape(64, 10).T, np.ones(640, bool))
     score, scored = index._score, []
     monkeypatch.setattr(index, "_score", lambda *asked: scored.append(asked) or score(*asked))
     nearest, _ = index.top(sparse_rows(examples[2:3]), 1, 3)
