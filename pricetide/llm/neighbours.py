@@ -8,12 +8,14 @@ queries against brute force. The best of all ranges are merged.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,10 +59,10 @@ def nearest_neighbours(
     table is empty, so is the result.
     """
 
-    def search(indexed: DataFrame, asked: DataFrame) -> DataFrame:
+    def search(indexed: _Vectors, asked: _Vectors) -> DataFrame:
         forest = _Forest(indexed, settings)
-        probes = forest.probes(asked, k, forest.tuned_budget(asked, k))
-        return _visit(forest.entries(), materialize(probes), k, settings)
+        probes = forest.probes(asked.rows, k, forest.tuned_budget(asked, k))
+        return _visit(forest.entries(), probes, asked.size, k, settings)
 
     return settle(lambda: _search_each_length(vectors, queries, k, search))
 
@@ -69,7 +71,15 @@ def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The result that `nearest_neighbours` approximates, by scoring every vector, in blocks."""
-    return _search_each_length(vectors, queries, k, lambda *both: _scan(*both, k, settings))
+
+    def scan(indexed: _Vectors, asked: _Vectors) -> DataFrame:
+        n_ranges, zero = F.lit(math.ceil(indexed.size / settings.range_vectors)), F.lit(0)
+        entries = indexed.rows.withColumns({"range": _scatter(n_ranges), "string": zero})
+        probes = asked.rows.withColumns({"first": zero, "last": zero})
+        probes = probes.withColumn("range", _each_below(n_ranges))
+        return _visit(entries, probes, asked.size, k, settings)
+
+    return _search_each_length(vectors, queries, k, scan)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -80,41 +90,42 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share_found is None else share_found
 
 
+class _Vectors(NamedTuple):
+    """One or more `rows` of `id, vector`, all of one length, and the largest norm among them."""
+
+    rows: DataFrame
+    size: int
+    dimensions: int
+    radius: float
+
+
 class _Forest:
-    """One or more vectors of one length, with their strings and the guide to them."""
+    """Vectors with their strings, and the guide to them."""
 
-    def __init__(self, vectors: DataFrame, settings: ForestSettings):
-        norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-        n_vectors, *shape = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-        hasher = Hasher(*shape, settings.trees, settings.seed)
+    def __init__(self, vectors: _Vectors, settings: ForestSettings):
+        hasher = Hasher(vectors.dimensions, vectors.radius, settings.trees, settings.seed)
 
         def add_strings(batch: pa.RecordBatch) -> pa.RecordBatch:
             values = as_matrix(batch["vector"]).astype(np.float64)
             strings = hasher.of_vectors(values, batch["lot"].to_numpy()).ravel()
             return batch.append_column("strings", lists_of(strings, [hasher.trees] * len(batch)))
 
-        drawn = vectors.withColumn("lot", F.xxhash64("id"))
+        drawn = vectors.rows.withColumn("lot", F.xxhash64("id"))
         self.hashed = materialize(_map(drawn, add_strings, "lot bigint, strings array<bigint>"))
-        sample = _sample(self.hashed, n_vectors, settings.guide_vectors).select("strings").toArrow()
-        range_strings = math.ceil(settings.range_vectors * len(sample) / n_vectors)
-        self.guide = share(vectors.sparkSession, Guide(as_matrix(sample[0]), range_strings))
+        sample = _sample(self.hashed.select("id", "strings"), vectors.size, settings.guide_vectors)
+        range_strings = math.ceil(settings.range_vectors * len(sample) / vectors.size)
+        self.guide = share(drawn.sparkSession, Guide(as_matrix(sample["strings"]), range_strings))
         self.hasher, self.settings = hasher, settings
 
-    def tuned_budget(self, queries: DataFrame, k: int) -> int:
+    def tuned_budget(self, queries: _Vectors, k: int) -> int:
         """The first budget at which a sample of the queries finds enough of its true neighbours."""
-        sample = materialize(_sample(queries, queries.count(), self.settings.tuning_queries))
-        wanted = (
-            _ranked(_scan(self.hashed, sample, k, self.settings), k)
-            .join(sample.toDF("query_id", "query"), "query_id")
-            .hint("broadcast")
-            .join(self.hashed, F.col("vec_id") == F.col("id"))
-            .select("query", "strings")
-            .toArrow()
-        )
-        guide, budget = self.guide.value, self.settings.trees
+        sample = _sample(queries.rows, queries.size, self.settings.tuning_queries).sort_by("id")
+        wanted, guide, budget = self._true_neighbours(sample, k), self.guide.value, 1
+        asked = self.hasher.of_queries(as_matrix(sample["vector"]))
+        owners = np.searchsorted(sample["id"].to_numpy(), wanted["query_id"].to_numpy())
         while len(wanted) and budget < len(guide.strings):
-            asked, strings = self.hasher.of_queries(as_matrix(wanted[0])), as_matrix(wanted[1])
-            firsts, lasts = guide.prefixes(asked, budget, k + 1)
+            firsts, lasts = (ends[owners] for ends in guide.prefixes(asked, budget, k + 1))
+            strings = as_matrix(wanted["strings"])
             is_found = ((firsts <= strings) & (strings <= lasts)).any(axis=1)
             if is_found.mean() >= self.settings.target_recall:
                 break
@@ -146,66 +157,93 @@ class _Forest:
 
         return _map(queries, route, "range int, first bigint, last bigint")
 
+    def _true_neighbours(self, sample: pa.Table, k: int) -> pa.Table:
+        """`query_id, strings` of the sample's nearest, from one pass over all vectors."""
+
+        def with_zeros(rows: pa.Table, *names: str) -> pa.Table:
+            zeros = dict.fromkeys(names, np.zeros(len(rows), np.int64))
+            return pa.table({name: rows[name] for name in ("id", "vector")} | zeros)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            probes, best = with_zeros(sample, "first", "last"), []
+            for batch in batches:
+                rows = pa.Table.from_batches([*best, batch])
+                found = best_in_range(with_zeros(rows, "string"), probes, k)
+                places = pc.index_in(found["vec_id"], rows["id"])
+                best = rows.take(places.unique()).to_batches()
+            if best:
+                yield from found.append_column("strings", rows["strings"].take(places)).to_batches()
+
+        schema = from_arrow_schema(FOUND).add(self.hashed.schema["strings"])
+        candidates = self.hashed.mapInArrow(scan, schema).withColumn("rank", _rank())
+        return candidates.where(F.col("rank") <= k).select("query_id", "strings").toArrow()
+
 
 def _search_each_length(
     vectors: DataFrame, queries: DataFrame, k: int, search: Callable[..., DataFrame]
 ) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
-    both, length = [materialize(_usable(rows)) for rows in (vectors, queries)], F.size("vector")
-    lengths = reduce(DataFrame.intersect, (rows.select(length).distinct() for rows in both))
-    found = (search(*(rows.where(length == n) for rows in both)) for (n,) in lengths.collect())
+    usable = materialize(_usable(vectors, is_query=False).union(_usable(queries, is_query=True)))
+    norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    kinds = usable.groupBy("is_query", F.size("vector")).agg(F.count("*"), F.max(norm))
+    sides = indexed, asked = {}, {}
+    for is_query, length, size, radius in kinds.collect():
+        rows = usable.where((F.col("is_query") == is_query) & (F.size("vector") == length))
+        sides[is_query][length] = _Vectors(rows.drop("is_query"), size, length, radius)
+    found = (search(indexed[length], asked[length]) for length in indexed.keys() & asked.keys())
     nothing = vectors.sparkSession.createDataFrame(FOUND.empty_table())
     return _ranked(reduce(DataFrame.union, found, nothing), k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     return (
         rows.where(F.isnotnull("vec_id") & is_finite & is_nonzero)
         .groupBy(F.col("vec_id").cast("long"))
-        .agg(F.min_by("embedding", F.xxhash64("embedding")))
-        .toDF("id", "vector")
+        .agg(F.min_by("embedding", F.xxhash64("embedding")), F.lit(is_query))
+        .toDF("id", "vector", "is_query")
     )
 
 
-def _scan(vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
-    """Deal the vectors into ranges by id, and let every query visit all of each."""
-    n_ranges = math.ceil(vectors.count() / settings.range_vectors)
-    entries = vectors.select("id", "vector", _scatter(F.lit(n_ranges)).alias("range"))
-    whole_range = queries.withColumns({"first": F.lit(0), "last": F.lit(0)})
-    probes = whole_range.withColumn("range", _each_below(F.lit(n_ranges)))
-    return _visit(entries.withColumn("string", F.lit(0)), probes, k, settings)
-
-
-def _visit(entries: DataFrame, probes: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+def _visit(
+    entries: DataFrame, probes: DataFrame, n_queries: int, k: int, settings: ForestSettings
+) -> DataFrame:
     """Bring each range together with its probes. One with very many is copied for each block."""
-    n_blocks = F.ceil(F.count("*") / settings.block_queries).cast("int").alias("n_blocks")
-    loads = F.broadcast(materialize(probes.groupBy("range").agg(n_blocks)))
-    copies = entries.join(loads, "range").withColumn("block", _each_below(F.col("n_blocks")))
-    blocks = probes.join(loads, "range").withColumn("block", _scatter(F.col("n_blocks")))
+    tile = ["range"]
+    if n_queries > settings.block_queries:
+        probes, tile = materialize(probes), ["range", "block"]
+        n_blocks = F.ceil(F.count("*") / settings.block_queries).cast("int").alias("n_blocks")
+        loads = F.broadcast(materialize(probes.groupBy("range").agg(n_blocks)))
+        entries = entries.join(loads, "range").withColumn("block", _each_below(F.col("n_blocks")))
+        probes = probes.join(loads, "range").withColumn("block", _scatter(F.col("n_blocks")))
     return (
-        copies.groupBy("range", "block")
-        .cogroup(blocks.drop("n_blocks").groupBy("range", "block"))
+        entries.groupBy(*tile)
+        # New names for the same columns keep apart what both sides took from one table.
+        .cogroup(probes.toDF(*probes.columns).groupBy(*tile))
         .applyInArrow(lambda own, asking: best_in_range(own, asking, k), from_arrow_schema(FOUND))
     )
 
 
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.repartition("query_id")
         .dropDuplicates(["query_id", "vec_id"])
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .select("query_id", _rank().alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def _sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     """The `size` rows with the smallest hashes of their ids. A first cut keeps the sort small."""
     lot = F.xxhash64("id")
-    return rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / n_rows).orderBy(lot).limit(size)
+    likely = rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / n_rows)
+    return likely.orderBy(lot).limit(size).toArrow()
 
 
 def _map(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], ddl: str) -> DataFrame:
