@@ -79,8 +79,11 @@ class KeyedTable:
         return StructType.fromDDL(self.ddl)
 
     def manifest(self) -> Manifest:
-        """The current version."""
-        return Manifest.parse(*self._log.latest())
+        """The current version. A folder of plain Parquet is refused, lest it seem empty."""
+        version, content = self._log.latest()
+        if not version and filesystem.is_complete(self.spark, self.path):
+            raise FileExistsError(f"{self.path} has no manifest; insert its rows into a new table")
+        return Manifest.parse(version, content)
 
     def is_written(self) -> bool:
         """Whether a write has ever run to its end, if only with no rows."""

@@ -53,6 +53,12 @@ def test_files_left_by_a_killed_insert_do_not_join_the_next_one(spark, tmp_path)
     assert rows_of(table("killed").read()) == [(JAN, "a", 1)]
 
 
+def test_a_folder_of_plain_parquet_is_not_taken_for_an_empty_table(spark, warehouse):
+    prices_of(spark, [(JAN, "a", 1)]).write.parquet(warehouse.history.path)
+    with pytest.raises(FileExistsError, match="no manifest"):
+        warehouse.prices()
+
+
 def test_reading_one_day_prunes_folders_and_files(spark, warehouse):
     history.add_prices(prices_of(spark, [(JAN, "a", 1), (FEB, "a", 2)]), history.PAGE, warehouse)
     one_day = warehouse.prices([FEB])
