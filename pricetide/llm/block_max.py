@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pricetide.llm.arrays import joined_ranges, offsets_of
+from pricetide.llm.arrays import joined_ranges, offsets_of, run_starts
 
 # A hit is one integer: the cosine to 2^-38 above the example's number, counted downwards. Sorting
 # hits therefore ranks by score, and ties by example, whatever rounding the sums have suffered.
@@ -23,8 +23,9 @@ _LAST_EXAMPLE = (1 << _EXAMPLE_BITS) - 1
 _SCORE_STEPS = 1 << 38
 _QUERIES_AT_ONCE = 128
 _LISTS_AT_ONCE = 16_384
+_BENCH_SEATS = 8
 # A term that this share of all pairs of query and example have in common gets a row of a matrix.
-_DENSE_SHARE = 1 / 128
+_DENSE_SHARE = 1 / 64
 # A query that has at least this share of those terms is multiplied with the whole matrix.
 _PRODUCT_SHARE = 1 / 16
 
@@ -44,31 +45,46 @@ _Vector = tuple[np.ndarray, np.ndarray]
 class Block:
     """The posting lists of some `examples`, whose `entries` have their places there as rows.
 
+    Term frequencies take few values, so a list is stored as benches of eight seats with one weight,
+    each of which is fetched in one step. A seat beyond the last example fills the spare places.
     `popularity` is the share of queries that are expected to have each term. It affects only speed.
     """
 
     def __init__(self, examples: np.ndarray, entries: SparseRows, popularity: np.ndarray):
         if examples.max() > _LAST_EXAMPLE:
             raise ValueError(f"An index holds at most {_LAST_EXAMPLE + 1} examples")
-        order = np.argsort(entries.terms, kind="stable")
-        terms, firsts = np.unique(entries.terms[order], return_index=True)
-        # Term frequencies take few values, so a posting names its weight by a small number.
-        self.levels, codes = np.unique(entries.weights[order], return_inverse=True)
-        self.examples, self.terms = examples, terms.astype(np.int32)
-        self.starts = np.append(firsts, len(order)).astype(np.int32)
-        self.seats = entries.rows[order].astype(np.min_scalar_type(len(examples)))
-        self.codes = codes.astype(np.min_scalar_type(len(self.levels)))
-        pair_shares = popularity[terms] * np.diff(self.starts) / len(examples)
+        self.examples, self.levels = examples, np.unique(entries.weights)
+        kinds = np.searchsorted(self.levels, entries.weights)
+        kinds += entries.terms * np.int64(len(self.levels))
+        order = np.argsort(kinds, kind="stable")
+        firsts = np.flatnonzero(run_starts(kinds[order]))
+        terms, codes = np.divmod(kinds[order[firsts]], len(self.levels))
+        lengths = np.diff(firsts, append=len(order))
+        benches = offsets_of(-(-lengths // _BENCH_SEATS))
+
+        is_taken = np.ones((benches[-1], _BENCH_SEATS), bool)
+        is_taken[benches[1:] - 1] = np.arange(_BENCH_SEATS) <= (lengths[:, None] - 1) % _BENCH_SEATS
+        self.seats = np.full(is_taken.shape, len(examples), np.min_scalar_type(len(examples)))
+        self.seats[is_taken] = entries.rows.astype(self.seats.dtype)[order]
+        self.codes = codes.astype(np.min_scalar_type(len(self.levels))).repeat(np.diff(benches))
+        lists = np.flatnonzero(run_starts(terms))
+        self.terms = terms[lists].astype(np.int32)
+        self.starts = benches[np.append(lists, -1)].astype(np.int32)
+        pair_shares = popularity[self.terms] * np.add.reduceat(lengths, lists) / len(examples)
         self.dense_lists = np.flatnonzero(pair_shares >= _DENSE_SHARE)
 
     def postings(self, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The lengths of some lists, their postings' seats, and their weights times `factors`."""
+        """How many seats some lists have, those seats, and their weights times `factors`."""
         starts = self.starts.take(lists)
         lengths = self.starts[1:].take(lists) - starts
-        places = joined_ranges(starts, lengths)
-        weights = self.levels.take(self.codes.take(places))
-        weights *= factors.repeat(lengths)
-        return lengths, self.seats.take(places), weights
+        benches = joined_ranges(starts, lengths)
+        weights = self.levels.take(self.codes.take(benches)) * factors.repeat(lengths)
+        seats = self.seats.take(benches, axis=0).ravel()
+        return lengths * _BENCH_SEATS, seats, weights.repeat(_BENCH_SEATS)
+
+    def totals(self, seats: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The sum of the values at each example's seat."""
+        return np.bincount(seats, values, len(self.examples) + 1)[:-1]
 
     def products(self, vectors: Sequence[_Vector], n_terms: int) -> Iterator[np.ndarray]:
         """Each vector's dot products with all examples.
@@ -92,14 +108,13 @@ class Block:
             for row, broad, (home, weights) in zip(asked, is_broad, some):
                 dense = next(broad_sums) if broad else row[row > 0] @ matrix[row > 0]
                 _, seats, products = self.postings(home[home > 0] - 1, weights[home > 0])
-                yield dense + np.bincount(seats, products, len(dense))
+                yield dense + self.totals(seats, products)
 
     @cached_property
     def _matrix(self) -> np.ndarray:
-        lists = self.dense_lists
-        matrix = np.zeros((len(lists), len(self.examples)))
-        for row, start, stop in zip(matrix, self.starts[lists], self.starts[lists + 1]):
-            row[self.seats[start:stop]] = self.levels[self.codes[start:stop]]
+        matrix = np.zeros((len(self.dense_lists), len(self.examples)))
+        for row, own in zip(matrix, self.dense_lists[:, None]):
+            row[:] = self.totals(*self.postings(own, np.ones(1))[1:])
         return matrix
 
 
@@ -135,7 +150,7 @@ class BlockMaxIndex:
         def of_block(block: Block) -> np.ndarray:
             squares = np.zeros(len(block.examples))
             for _, seats, weights in self._weighted_postings(block):
-                squares += np.bincount(seats, weights * weights, len(squares))
+                squares += block.totals(seats, weights * weights)
             return self.eligible[block.examples] / np.sqrt(np.where(squares > 0, squares, 1))
 
         return [of_block(block) for block in self.blocks]
@@ -145,6 +160,7 @@ class BlockMaxIndex:
         """For each block, the largest weight of each list, rounded up."""
 
         def of_block(block: Block, scales: np.ndarray) -> np.ndarray:
+            scales = np.append(scales, 0)
             parts = [
                 np.maximum.reduceat(weights * scales[seats], offsets_of(lengths)[:-1])
                 for lengths, seats, weights in self._weighted_postings(block)
@@ -173,8 +189,10 @@ class BlockMaxIndex:
         """Merge the examples of one block into the sorted `hits` of each query."""
         block, scales = self.blocks[number], self._scales[number]
         for own, sums in zip(hits, block.products(vectors, len(self.term_weights))):
-            cosines = sums * scales
-            if len(seats := np.flatnonzero(cosines >= _least_useful(int(own[0])))):
+            cosines, least = sums * scales, _least_useful(int(own[0]))
+            if not own[0] and len(cosines) > len(own):
+                least = max(least, np.partition(cosines, -len(own))[-len(own)] - 2 / _SCORE_STEPS)
+            if len(seats := np.flatnonzero(cosines >= least)):
                 steps = np.rint(cosines[seats] * _SCORE_STEPS).astype(np.int64)
                 found = steps << _EXAMPLE_BITS | _LAST_EXAMPLE - block.examples[seats]
                 own[:] = np.partition(np.concatenate([own, found]), len(found))[len(found) :]
