@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from pricetide.llm.arrays import joined_ranges, offsets_of, run_starts
 
@@ -21,9 +23,9 @@ from pricetide.llm.arrays import joined_ranges, offsets_of, run_starts
 _EXAMPLE_BITS = 24
 _LAST_EXAMPLE = (1 << _EXAMPLE_BITS) - 1
 _SCORE_STEPS = 1 << 38
-_QUERIES_AT_ONCE = 128
+_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_FETCH = 32
 _LISTS_AT_ONCE = 16_384
-_BENCH_SEATS = 8
 # A term that this share of all pairs of query and example have in common gets a row of a matrix.
 _DENSE_SHARE = 1 / 64
 # A query that has at least this share of those terms is multiplied with the whole matrix.
@@ -37,16 +39,39 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def between(self, first: int, stop: int) -> SparseRows:
+        """A range of the rows, numbered from 0."""
+        own = slice(*np.searchsorted(self.rows, np.array([first, stop], self.rows.dtype)))
+        return SparseRows(self.rows[own] - first, self.terms[own], self.weights[own])
 
-# The terms of one query, and their weights.
-_Vector = tuple[np.ndarray, np.ndarray]
+    def of_rows(self, rows: np.ndarray) -> SparseRows:
+        """Some of the rows, numbered from 0."""
+        starts, stops = np.searchsorted(self.rows, np.array([rows, rows + 1], self.rows.dtype))
+        own = joined_ranges(starts, stops - starts)
+        numbers = np.arange(len(rows)).repeat(stops - starts)
+        return SparseRows(numbers, self.terms.take(own), self.weights.take(own))
+
+
+class _Lists:
+    """Consecutive ranges of an array. As Arrow byte strings, each is fetched with one copy."""
+
+    def __init__(self, values: np.ndarray, starts: np.ndarray):
+        offsets = np.append(starts, len(values)) * values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+        strings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+        self.dtype, self.strings = values.dtype, strings.cast(pa.binary())
+
+    def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of some lists when laid end to end, and their values."""
+        _, offsets, values = self.strings.take(lists).buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(lists) + 1) // self.dtype.itemsize
+        return offsets, np.frombuffer(values, self.dtype, offsets[-1])
 
 
 class Block:
-    """The posting lists of some `examples`, whose `entries` have their places there as rows.
+    """The posting lists of some `examples`, whose `entries` have their places (seats) as rows.
 
-    Term frequencies take few values, so a list is stored as benches of eight seats with one weight,
-    each of which is fetched in one step. A seat beyond the last example fills the spare places.
+    Term frequencies take few values, so a list is ordered by weight and stores each weight once.
     `popularity` is the share of queries that are expected to have each term. It affects only speed.
     """
 
@@ -55,68 +80,112 @@ class Block:
             raise ValueError(f"An index holds at most {_LAST_EXAMPLE + 1} examples")
         self.examples, self.levels = examples, np.unique(entries.weights)
         kinds = np.searchsorted(self.levels, entries.weights)
-        kinds += entries.terms * np.int64(len(self.levels))
+        # The lists that most queries read lie together, where they stay in the processor's cache.
+        ranked = np.argsort(-popularity, kind="stable")
+        kinds += (np.argsort(ranked) * len(self.levels))[entries.terms]
         order = np.argsort(kinds, kind="stable")
         firsts = np.flatnonzero(run_starts(kinds[order]))
-        terms, codes = np.divmod(kinds[order[firsts]], len(self.levels))
+        ranks, codes = np.divmod(kinds[order[firsts]], len(self.levels))
         lengths = np.diff(firsts, append=len(order))
-        benches = offsets_of(-(-lengths // _BENCH_SEATS))
-
-        is_taken = np.ones((benches[-1], _BENCH_SEATS), bool)
-        is_taken[benches[1:] - 1] = np.arange(_BENCH_SEATS) <= (lengths[:, None] - 1) % _BENCH_SEATS
-        self.seats = np.full(is_taken.shape, len(examples), np.min_scalar_type(len(examples)))
-        self.seats[is_taken] = entries.rows.astype(self.seats.dtype)[order]
-        self.codes = codes.astype(np.min_scalar_type(len(self.levels))).repeat(np.diff(benches))
-        lists = np.flatnonzero(run_starts(terms))
-        self.terms = terms[lists].astype(np.int32)
-        self.starts = benches[np.append(lists, -1)].astype(np.int32)
+        lists = np.flatnonzero(run_starts(ranks))
+
+        seat_type, code_type = map(np.min_scalar_type, (len(examples), len(self.levels)))
+        self.terms = ranked[ranks[lists]].astype(np.int32)
+        self.run_offsets = np.append(lists, len(firsts)).astype(np.int32)
+        self.run_codes, self.run_lengths = codes.astype(code_type), lengths.astype(seat_type)
+        self.seats = _Lists(entries.rows.astype(seat_type)[order], firsts[lists])
         pair_shares = popularity[self.terms] * np.add.reduceat(lengths, lists) / len(examples)
         self.dense_lists = np.flatnonzero(pair_shares >= _DENSE_SHARE)
 
     def postings(self, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """How many seats some lists have, those seats, and their weights times `factors`."""
-        starts = self.starts.take(lists)
-        lengths = self.starts[1:].take(lists) - starts
-        benches = joined_ranges(starts, lengths)
-        weights = self.levels.take(self.codes.take(benches)) * factors.repeat(lengths)
-        seats = self.seats.take(benches, axis=0).ravel()
-        return lengths * _BENCH_SEATS, seats, weights.repeat(_BENCH_SEATS)
+        """The offsets of some lists, their seats, and their weights times `factors`."""
+        _, weights, lengths = self._weighted_runs(lists, factors)
+        return *self.seats.take(lists), weights.repeat(lengths)
 
     def totals(self, seats: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The sum of the values at each example's seat."""
-        return np.bincount(seats, values, len(self.examples) + 1)[:-1]
+        return np.bincount(seats, values, len(self.examples))
 
-    def products(self, vectors: Sequence[_Vector], n_terms: int) -> Iterator[np.ndarray]:
-        """Each vector's dot products with all examples.
+    def products(self, queries: SparseRows, n_queries: int, n_terms: int) -> Iterator[_Products]:
+        """Each query's dot products with all examples.
 
-        Long lists are summed as rows of a matrix, and the others posting by posting. That is done
-        for one vector at a time, so that the working arrays stay in the processor's cache.
+        Long lists are summed as rows of a matrix, and the others posting by posting.
         """
-        matrix = self._matrix
         # A term has a row of the matrix (below 0), a list (above 0), or nothing.
-        homes = np.zeros(n_terms, np.int32)
+        homes, n_dense = np.zeros(n_terms, np.int32), len(self.dense_lists)
         homes[self.terms] = 1 + np.arange(len(self.terms))
-        homes[self.terms[self.dense_lists]] = np.arange(len(matrix)) - len(matrix)
-        sums = np.empty((_QUERIES_AT_ONCE, len(self.examples)))
-        for first in range(0, len(vectors), _QUERIES_AT_ONCE):
-            some = [(homes.take(t), w) for t, w in vectors[first : first + _QUERIES_AT_ONCE]]
-            asked = np.zeros((len(some), len(matrix)))
-            for row, (home, weights) in zip(asked, some):
-                row[home[home < 0]] = weights[home < 0]
-            is_broad = np.count_nonzero(asked, axis=1) >= _PRODUCT_SHARE * len(matrix)
-            broad_sums = iter(np.matmul(asked[is_broad], matrix, out=sums[: is_broad.sum()]))
-            for row, broad, (home, weights) in zip(asked, is_broad, some):
-                dense = next(broad_sums) if broad else row[row > 0] @ matrix[row > 0]
-                _, seats, products = self.postings(home[home > 0] - 1, weights[home > 0])
-                yield dense + self.totals(seats, products)
+        homes[self.terms[self.dense_lists]] = np.arange(n_dense) - n_dense
+        for first in range(0, n_queries, _QUERIES_PER_PRODUCT):
+            asked = np.zeros((min(_QUERIES_PER_PRODUCT, n_queries - first), n_dense))
+            rows, terms, weights = queries.between(first, first + len(asked))
+            home = homes.take(terms)
+            dense, listed = np.flatnonzero(home < 0), np.flatnonzero(home > 0)
+            asked[rows[dense], home[dense]] = weights[dense]
+            lists = SparseRows(rows[listed], home[listed] - 1, weights[listed])
+            sums = zip(self._list_sums(lists, len(asked)), self._matrix_sums(asked), asked)
+            yield from (_Products(*own, self._by_example) for own in sums)
+
+    def _list_sums(self, lists: SparseRows, n_queries: int) -> Iterator[np.ndarray]:
+        """Summed for one query at a time, so that the arrays stay in the processor's cache."""
+        for first in range(0, n_queries, _QUERIES_PER_FETCH):
+            some = lists.between(first, first + _QUERIES_PER_FETCH)
+            cuts = np.searchsorted(some.rows, range(min(_QUERIES_PER_FETCH, n_queries - first) + 1))
+            seat_offsets, seats = self.seats.take(some.terms)
+            run_offsets, weights, lengths = self._weighted_runs(some.terms, some.weights)
+            for own, runs in zip(_slices(seat_offsets[cuts]), _slices(run_offsets[cuts])):
+                yield self.totals(seats[own], weights[runs].repeat(lengths[runs]))
+
+    def _matrix_sums(self, asked: np.ndarray) -> Iterator[np.ndarray]:
+        matrix, asked = self._by_term, asked.astype(np.float32)
+        is_broad = np.count_nonzero(asked, axis=1) >= _PRODUCT_SHARE * len(matrix)
+        broad_sums = iter(asked[is_broad] @ matrix)
+        for row, broad in zip(asked, is_broad):
+            yield next(broad_sums) if broad else np.dot(row[row > 0], matrix[row > 0])
+
+    def _weighted_runs(self, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        starts = self.run_offsets.take(lists)
+        n_runs = self.run_offsets[1:].take(lists) - starts
+        runs = joined_ranges(starts, n_runs)
+        weights = self.levels.take(self.run_codes.take(runs)) * factors.repeat(n_runs)
+        return offsets_of(n_runs), weights, self.run_lengths.take(runs).astype(np.intp)
 
     @cached_property
-    def _matrix(self) -> np.ndarray:
-        matrix = np.zeros((len(self.dense_lists), len(self.examples)))
-        for row, own in zip(matrix, self.dense_lists[:, None]):
-            row[:] = self.totals(*self.postings(own, np.ones(1))[1:])
+    def _by_example(self) -> np.ndarray:
+        matrix = np.zeros((len(self.examples), len(self.dense_lists)))
+        for column, own in zip(matrix.T, self.dense_lists[:, None]):
+            _, seats, weights = self.postings(own, np.ones(1))
+            column[seats] = weights
         return matrix
 
+    @cached_property
+    def _by_term(self) -> np.ndarray:
+        return np.ascontiguousarray(self._by_example.T, np.float32)
+
+
+class _Products(NamedTuple):
+    """One query's dot products in a block, of which the matrix's part is in single precision.
+
+    That is twice as fast, and close enough to tell which examples need the `exact` sum.
+    """
+
+    list_sums: np.ndarray
+    matrix_sums: np.ndarray
+    asked: np.ndarray
+    by_example: np.ndarray
+
+    @property
+    def error(self) -> float:
+        """A bound on the relative error of `estimates`, whose terms are all positive."""
+        return (len(self.asked) + 2) * 2.0**-23
+
+    def estimates(self) -> np.ndarray:
+        """The products with all examples."""
+        return self.list_sums + self.matrix_sums
+
+    def exact(self, seats: np.ndarray) -> np.ndarray:
+        """The products with some examples, in double precision."""
+        return self.list_sums.take(seats) + self.by_example.take(seats, axis=0) @ self.asked
+
 
 class BlockMaxIndex:
     """Blocks under one set of `term_weights`. Only the examples that are `eligible` are found.
@@ -132,14 +201,12 @@ class BlockMaxIndex:
         hits = np.zeros((n_queries, k), np.int64)
         bounds = self._bounds(queries, n_queries)
         best = bounds.argmax(axis=0) if self.blocks else None
-        cuts = np.searchsorted(queries.rows, np.arange(1, n_queries))
-        factors = queries.weights * self.term_weights[queries.terms]
-        vectors = list(zip(np.split(queries.terms, cuts), np.split(factors, cuts)))
+        weighted = queries._replace(weights=queries.weights * self.term_weights[queries.terms])
         for is_first in (True, False):
             for number, bound in enumerate(bounds):
                 is_due = ((best == number) == is_first) & (bound >= _least_useful(hits[:, 0]))
-                if due := np.flatnonzero(is_due).tolist():
-                    self._score(number, [vectors[row] for row in due], [hits[row] for row in due])
+                if len(due := np.flatnonzero(is_due)):
+                    hits[due] = self._score(number, weighted.of_rows(due), hits[due])
         cosines = (hits[:, ::-1] >> _EXAMPLE_BITS) / _SCORE_STEPS
         return np.where(cosines > 0, _LAST_EXAMPLE - (hits[:, ::-1] & _LAST_EXAMPLE), 0), cosines
 
@@ -160,10 +227,9 @@ class BlockMaxIndex:
         """For each block, the largest weight of each list, rounded up."""
 
         def of_block(block: Block, scales: np.ndarray) -> np.ndarray:
-            scales = np.append(scales, 0)
             parts = [
-                np.maximum.reduceat(weights * scales[seats], offsets_of(lengths)[:-1])
-                for lengths, seats, weights in self._weighted_postings(block)
+                np.maximum.reduceat(weights * scales[seats], offsets[:-1])
+                for offsets, seats, weights in self._weighted_postings(block)
             ]
             return np.concatenate([[], *parts], dtype=np.float32) * np.float32(1 + 1e-6)
 
@@ -185,18 +251,25 @@ class BlockMaxIndex:
             highest[block.terms] = 0
         return bounds
 
-    def _score(self, number: int, vectors: Sequence[_Vector], hits: Sequence[np.ndarray]) -> None:
-        """Merge the examples of one block into the sorted `hits` of each query."""
-        block, scales = self.blocks[number], self._scales[number]
-        for own, sums in zip(hits, block.products(vectors, len(self.term_weights))):
-            cosines, least = sums * scales, _least_useful(int(own[0]))
-            if not own[0] and len(cosines) > len(own):
-                least = max(least, np.partition(cosines, -len(own))[-len(own)] - 2 / _SCORE_STEPS)
-            if len(seats := np.flatnonzero(cosines >= least)):
-                steps = np.rint(cosines[seats] * _SCORE_STEPS).astype(np.int64)
-                found = steps << _EXAMPLE_BITS | _LAST_EXAMPLE - block.examples[seats]
-                own[:] = np.partition(np.concatenate([own, found]), len(found))[len(found) :]
-                own.sort()
+    def _score(self, number: int, queries: SparseRows, hits: np.ndarray) -> np.ndarray:
+        """The sorted `hits` of each query, with the examples of one block merged in."""
+        block, scales, k = self.blocks[number], self._scales[number], hits.shape[1]
+        tie_breaks = _LAST_EXAMPLE - block.examples
+        products = block.products(queries, len(hits), len(self.term_weights))
+        for own, least, sums in zip(hits, _least_useful(hits[:, 0]).tolist(), products):
+            cosines, margin = sums.estimates(), 1 - 2 * sums.error
+            cosines *= scales
+            if not own[0]:
+                least = max(least, _reached_by(cosines, k) - 2 / _SCORE_STEPS)
+            [seats] = (cosines >= least * margin).nonzero()
+            if len(seats) > k:
+                cosines = cosines.take(seats)
+                seats = seats[cosines >= _reached_by(cosines, k) * margin - 2 / _SCORE_STEPS]
+            if len(seats):
+                steps = np.rint(sums.exact(seats) * scales.take(seats) * _SCORE_STEPS)
+                found = steps.astype(np.int64) << _EXAMPLE_BITS | tie_breaks.take(seats)
+                own[:] = np.sort(np.concatenate([own, found]))[-k:]
+        return hits
 
 
 def group_alike(profiles: np.ndarray, size: int) -> list[np.ndarray]:
@@ -219,7 +292,18 @@ def group_alike(profiles: np.ndarray, size: int) -> list[np.ndarray]:
     return groups
 
 
-def _least_useful(worst_hit: np.ndarray | int) -> np.ndarray | float:
+def _reached_by(values: np.ndarray, k: int) -> float:
+    """A high value that at least `k` of the values reach, or 0 if they are fewer."""
+    if height := len(values) // (8 * k):
+        values = values[: height * 8 * k].reshape(height, -1).max(axis=0)
+    return np.partition(values, -k)[-k] if len(values) >= k else 0.0
+
+
+def _slices(offsets: np.ndarray) -> Iterator[slice]:
+    return (slice(*ends) for ends in pairwise(offsets.tolist()))
+
+
+def _least_useful(worst_hit: np.ndarray) -> np.ndarray:
     """A positive cosine below which no example can displace a hit."""
     steps = worst_hit >> _EXAMPLE_BITS
     return (steps + (steps == 0) - 0.75) / _SCORE_STEPS

@@ -246,6 +246,21 @@ def test_block_max_search_equals_scoring_every_example(seed, n_examples, k, bloc
         assert cosines[row][: len(best)] == pytest.approx(exact[best])
 
 
+@pytest.mark.parametrize("share", [0, 0.6])
+def test_cosines_too_close_for_single_precision_are_ranked_exactly(monkeypatch, share):
+    random = np.random.default_rng(0)
+    examples = 1 + 1e-6 * random.random((900, 12))
+    examples[::2, :3] = 0
+    asked = random.random((600, 12))
+    asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+    monkeypatch.setattr(block_max, "_DENSE_SHARE", share)
+    index = index_of(examples, np.split(np.arange(900), 3), np.ones(900, bool))
+    nearest, cosines = index.top(sparse_rows(asked), len(asked), 5)
+    exact = asked @ examples.T / np.linalg.norm(examples, axis=1)
+    assert np.abs(cosines - np.sort(exact)[:, :-6:-1]).max() < 1e-11
+    assert np.abs(cosines - np.take_along_axis(exact, nearest, 1)).max() < 1e-11
+
+
 def test_blocks_that_cannot_matter_are_not_scored(monkeypatch):
     examples = np.tile(np.column_stack([np.full(10, 0.6), 0.8 * np.eye(10)]), (64, 1))
     index = index_of(examples, np.arange(640).reshape(64, 10).T, np.ones(640, bool))
