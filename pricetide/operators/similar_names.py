@@ -5,6 +5,9 @@ on the other three, and meet in a bucket keyed by those. Small buckets are compa
 Names in a crowded bucket, such as a numbered series behind one long prefix, are keyed again by
 every way of deleting up to two characters. That takes more keys, but only nearly equal names
 share one. Both routes are exact.
+
+Spark takes the keys to be as small as the names that they come from, and would broadcast them.
+Every join on them is therefore asked to sort and merge.
 """
 
 from __future__ import annotations
@@ -31,12 +34,12 @@ def similar_names(products: DataFrame, crowded_above: int = 32) -> DataFrame:
     names = _spread(products.select("product").dropna())
     keys = _piece_keys(names)
     shared = materialize(keys.groupBy("key").count().where(F.col("count") > 1))
-    members = materialize(keys.join(shared, "key"))
+    members = materialize(keys.join(shared.hint("merge"), "key"))
     crowded = F.col("count") > crowded_above
     recut = _deletion_keys(_spread(members.where(crowded).select("product")))
     candidates = _bucket_mates(members.where(~crowded)).unionByName(_bucket_mates(recut))
     distance = once(F.levenshtein("product_a", "product_b", MAX_DISTANCE))
-    return candidates.distinct().withColumn("distance", distance).where(F.col("distance") > 0)
+    return candidates.withColumn("distance", distance).where(F.col("distance") > 0).distinct()
 
 
 def _spread(names: DataFrame) -> DataFrame:
@@ -74,17 +77,24 @@ def _deletion_keys(names: DataFrame) -> DataFrame:
     def without(text: str, place: str) -> Column:
         return F.overlay(text, F.lit(""), place, F.lit(1))
 
+    def is_new(text: str, place: str, lowest: Column) -> Column:
+        """Deleting any of a run of equal characters leaves the same text, so one will do."""
+        own, before = (F.substring(text, F.col(place) - back, 1) for back in (0, 1))
+        return (F.col(place) == lowest) | (own != before)
+
     # Deleting past the end deletes nothing, which covers one deletion and none.
     past_end = F.length("product") + 1
     return (
         names.withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
+        .where(is_new("product", "first", F.lit(1)))
         .withColumn("shorter", without("product", "first"))
         .withColumn("second", F.explode(F.sequence("first", past_end)))
+        .where(is_new("shorter", "second", F.col("first")))
         .select("product", F.xxhash64(without("shorter", "second")).alias("key"))
-        .distinct()
     )
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
     one, other = (buckets.select("key", F.col("product").alias(f"product_{n}")) for n in "ab")
-    return one.join(other, "key").where(F.col("product_a") < F.col("product_b")).drop("key")
+    mates = one.join(other.hint("merge"), "key")
+    return mates.where(F.col("product_a") < F.col("product_b")).drop("key")
