@@ -25,7 +25,7 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     following = last + timedelta(days=1)
     for run_date in (last, following, following):
         daily.back_up(raw, warehouse, run_date)
-    return backups.snapshot_contents(read_snapshots(spark, warehouse.path(daily.SNAPSHOTS)))
+    return read_snapshots(spark, warehouse.path(daily.SNAPSHOTS), backups.snapshot_contents)
 
 
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ that the nearest labels lack. Storage thus grows with what changes, not with day
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -64,8 +65,14 @@ def read_snapshot(spark: SparkSession, path: str, label: date) -> DataFrame:
     return _read(spark, path, set(_months_of(spark, path, label).values()))
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All snapshots, as observations with their `snapshot_date`. A shared file is read once."""
+def read_snapshots(
+    spark: SparkSession, path: str, summarize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """All snapshots, as observations with their `snapshot_date`. A shared file is read once.
+
+    With `summarize`, which must treat each `snapshot_date` and `price_date` alike and by itself,
+    its result is returned instead. A shared month is then also summarized once.
+    """
     uses = [
         {"folder": folder, "snapshot_date": label}
         for label in list_labels(spark, path)
@@ -73,8 +80,10 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     ]
     schema = pa.schema({"folder": pa.string(), "snapshot_date": pa.date32()})
     labels = spark.createDataFrame(pa.Table.from_pylist(uses, schema))
-    folder = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)/[^/]+\z", 1)
+    folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -3), "/", 2)
     rows = _read(spark, path, {use["folder"] for use in uses}).withColumn("folder", folder)
+    if summarize:
+        return _summarize_once(rows, labels, summarize)
     return rows.join(F.broadcast(labels), "folder").drop("folder")
 
 
@@ -86,6 +95,23 @@ def obsolete_months(spark: SparkSession, path: str, before: datetime) -> list[st
     return unused_folders(spark, path, used, before)
 
 
+def _summarize_once(
+    rows: DataFrame, labels: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Summarize each `folder` under its first label, and repeat the result for its others."""
+    folders = labels.groupBy("folder").agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.collect_list("snapshot_date").alias("all")
+    )
+    summary = summarize(rows.join(F.broadcast(folders.drop("all")), "folder").drop("folder"))
+    month = dates.month_start(F.substring_index("folder", "=", -1).cast("date"))
+    return (
+        summary.withColumn("_month", dates.month_start("price_date"))
+        .join(F.broadcast(folders.withColumn("_month", month)), ["snapshot_date", "_month"])
+        .withColumn("snapshot_date", F.explode("all"))
+        .select(*summary.columns)
+    )
+
+
 def _measure(rows: DataFrame) -> tuple[dict[date, int], dict[date, str]]:
     """The rows of each day, and a digest of each month that their order does not affect."""
     wide, narrow = F.xxhash64(*rows.columns), F.hash(*rows.columns)

@@ -45,3 +45,27 @@ def test_keys_of_names_are_never_broadcast(spark, written):
     pairs = similar_names(names, crowded_above=2)
     assert len(pairs.collect()) == 10
     assert not any("Broadcast" in plan for plan in [plan_of(pairs), *dict(written).values()])
+
+
+def test_a_month_that_snapshots_share_is_summarized_once(spark, raw, tmp_path):
+    summarized = []
+
+    def summarize(rows):
+        summarized.append(rows.count())
+        return backups.snapshot_contents(rows)
+
+    for n_days in (69, 70, 71):
+        write_snapshot(raw, FIRST + timedelta(n_days), str(tmp_path))
+    snapshots = read_snapshots(spark, str(tmp_path))
+    summary = read_snapshots(spark, str(tmp_path), summarize)
+    assert rows_of(summary) == rows_of(backups.snapshot_contents(snapshots))
+    assert summary.count() == 69 + 70 + 70 and summarized[0] < snapshots.count() / 2
+    assert "regexp" not in plan_of(snapshots)
+
+
+def test_large_inputs_are_dealt_to_more_tasks(spark, raw, tmp_path, monkeypatch):
+    folder = tmp_path / "100% año"
+    raw.coalesce(1).write.parquet(str(folder))
+    [size] = (file.stat().st_size for file in folder.glob("*.parquet"))
+    monkeypatch.setattr(skew, "TASK_INPUT_BYTES", size // 20)
+    assert skew.deal(spark.read.parquet(str(folder)), "seq").rdd.getNumPartitions() == 20
