@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,8 +35,11 @@ def add_prices(prices: DataFrame, source: str, warehouse: Warehouse) -> None:
 
 def import_history(observations: DataFrame, warehouse: Warehouse) -> None:
     """Store the first valid price of every date and product of a raw history."""
-    prices = first_prices(observations).withColumn("source", F.lit(IMPORTED))
-    warehouse.history.insert_absent(prices, reduced_from=observations.dropna(subset=KEY))
+
+    def prices(rows: DataFrame, dealt_by: Sequence[str]) -> DataFrame:
+        return first_prices(rows, dealt_by=dealt_by).withColumn("source", F.lit(IMPORTED))
+
+    warehouse.history.insert_reduced(observations.dropna(subset=KEY), "product", prices)
 
 
 def ensure_history(observations: DataFrame, warehouse: Warehouse) -> None:

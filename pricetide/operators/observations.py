@@ -2,41 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import is_valid, to_amount, to_cents
 
 KEY = ["price_date", "product"]
 
+_BUCKET = "_bucket"
+_BUCKETS_PER_DAY = 1024
+
 
-def first_prices(observations: DataFrame, *more_aggregates: Column) -> DataFrame:
+def first_prices(
+    observations: DataFrame, *more_aggregates: Column, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """Each key's first valid price in `cents`, its `seq`, and the key's `n_rows`.
 
     A first price of 0 stays 0. A key without a valid price keeps its row, with nulls.
+    Observations that are `dealt_by` columns which follow from the key are not shuffled again. The
+    result then keeps those columns, and a product's rows lie together in each task.
     """
     price = F.col("price")
     valid_seq = F.when(is_valid(price), F.col("seq"))
     # Joins would infer this filter for some uses only. With it, all uses share one shuffle.
     keyed = observations.where(F.isnotnull("price_date") & F.isnotnull("product"))
-    return keyed.groupBy(*KEY).agg(
-        F.min_by(to_cents(price), valid_seq).alias("cents"),
+    firsts = _by_key(keyed, dealt_by).agg(
+        _first(to_cents(price), valid_seq, by_sorting=bool(dealt_by)).alias("cents"),
         F.min(valid_seq).alias("seq"),
         F.count("*").alias("n_rows"),
         *more_aggregates,
     )
+    return firsts.drop(_BUCKET)
 
 
-def first_observations(observations: DataFrame) -> DataFrame:
+def first_observations(observations: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The one observation per key that decides its day price: the first valid, else the first.
 
     Parts of a history can be reduced this way one by one without changing its day prices.
+    `dealt_by` is as for `first_prices`.
     """
     valid_seq = F.when(is_valid(F.col("price")), F.col("seq"))
-    return observations.groupBy(*KEY).agg(
+    firsts = _by_key(observations, dealt_by).agg(
         F.coalesce(F.min(valid_seq), F.min("seq")).alias("seq"),
-        F.min_by("price", valid_seq).alias("price"),
+        _first(F.col("price"), valid_seq, by_sorting=bool(dealt_by)).alias("price"),
     )
+    return firsts.drop(_BUCKET)
 
 
 def day_prices(observations: DataFrame) -> DataFrame:
@@ -113,3 +125,18 @@ def latest_real_prices(observations: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.max_by("cents", "seq").alias("cents"), F.max("seq").alias("seq"))
     )
+
+
+def _by_key(observations: DataFrame, dealt_by: Sequence[str]) -> GroupedData:
+    if dealt_by:
+        # Sorting by a number first spares nearly all comparisons of names.
+        place = F.shiftleft(F.hash("product").cast("long"), 31) + F.unix_date("price_date")
+        return observations.withColumn(_BUCKET, place).groupBy(_BUCKET, *KEY, *dealt_by)
+    return observations.groupBy(*KEY)
+
+
+def _first(value: Column, seq: Column, by_sorting: bool) -> Column:
+    """Spark aggregates a struct with one sort, in half the memory of its two hash tables."""
+    if by_sorting:
+        return F.min_by(F.struct(value.alias("value")), seq)["value"]
+    return F.min_by(value, seq)

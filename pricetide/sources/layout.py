@@ -6,7 +6,7 @@ is cut into as many buckets as it fills files. One task writes each file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate, groupby
 from typing import Literal, NamedTuple
@@ -22,8 +22,11 @@ TARGET_FILE_BYTES = 64 * 1024 * 1024
 USUAL_ROW_BYTES = 16
 
 Period = Literal["month", "day"]
+# Sorts or groups rows, given the columns by which they are dealt. Groups must include those.
+Arranger = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _FOLDER_COLUMN = "from"
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 class Stretch(NamedTuple):
@@ -77,16 +80,8 @@ def write_stretches(
     same ones. Without a column that they are `dated_by`, there must be one stretch.
     """
     firsts = [stretch.days[0] for stretch in stretches]
-    number = dates.count_days_reached(dated_by, firsts[1:])
-
-    def of_stretch(values: Sequence[int]) -> Column:
-        return F.expr(f"array({', '.join(map(str, values))})")[F.col("_stretch")]
-
-    counts = [stretch.n_files for stretch in stretches]
-    bucket = F.pmod(F.xxhash64(*spread_by), of_stretch(counts))
-    file = (of_stretch([0, *accumulate(counts)]) + bucket).cast("int")
-    dealt = rows.withColumn("_stretch", number).repartitionById(sum(counts), file)
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **(options or {})}
+    dealt = _deal_to_files(rows, stretches, dated_by, spread_by).drop("_file")
+    options = {**_NO_SUCCESS_MARK, **(options or {})}
     if len(stretches) == 1:
         writer = dealt.drop("_stretch").sortWithinPartitions(*sort_by).write
         path = filesystem.join(path, stretches[0].folder)
@@ -95,3 +90,43 @@ def write_stretches(
         writer = named.drop("_stretch").sortWithinPartitions(_FOLDER_COLUMN, *sort_by).write
         writer = writer.partitionBy(_FOLDER_COLUMN)
     writer.options(**options).parquet(path, "append")
+
+
+def write_arranged(
+    rows: DataFrame,
+    path: str,
+    stretches: Sequence[Stretch],
+    dated_by: str | None,
+    spread_by: Sequence[str],
+    arrange: Arranger,
+) -> None:
+    """The same for what `arrange` makes of each file's rows, so that one shuffle serves both.
+
+    The rows keep the order that `arrange` gives them. Writing by folder would sort them again,
+    so the files are written side by side into the empty `path`, and then put in their folders.
+    """
+    spark, dealt = rows.sparkSession, _deal_to_files(rows, stretches, dated_by, spread_by)
+    arranged = arrange(dealt, ["_file"]).drop("_stretch", "_file")
+    arranged.write.options(**_NO_SUCCESS_MARK).parquet(path, "append")
+    folders = [stretch.folder for stretch in stretches for _ in range(stretch.n_files)]
+    for name in filesystem.names_in(spark, path):
+        if name.startswith("part-"):
+            task = int(name.split("-")[1])
+            place = filesystem.join(path, folders[task], name)
+            filesystem.rename(spark, filesystem.join(path, name), place)
+
+
+def _deal_to_files(
+    rows: DataFrame, stretches: Sequence[Stretch], dated_by: str | None, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the numbers of each row's `_stretch` and `_file`, and send it to that file's task."""
+    number = dates.count_days_reached(dated_by, [stretch.days[0] for stretch in stretches[1:]])
+
+    def of_stretch(values: Sequence[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, values))})")[F.col("_stretch")]
+
+    counts = [stretch.n_files for stretch in stretches]
+    bucket = F.pmod(F.xxhash64(*spread_by), of_stretch(counts))
+    file = (of_stretch([0, *accumulate(counts)]) + bucket).cast("int")
+    placed = rows.withColumn("_stretch", number).withColumn("_file", file)
+    return placed.repartitionById(sum(counts), F.col("_file"))

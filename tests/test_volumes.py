@@ -69,3 +69,15 @@ def test_large_inputs_are_dealt_to_more_tasks(spark, raw, tmp_path, monkeypatch)
     [size] = (file.stat().st_size for file in folder.glob("*.parquet"))
     monkeypatch.setattr(skew, "TASK_INPUT_BYTES", size // 20)
     assert skew.deal(spark.read.parquet(str(folder)), "seq").rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.load_and_refresh,
+    ],
+)
+def test_a_whole_history_is_stored_with_one_shuffle_and_one_sort(spark, shop, written, query):
+    query(spark, shop.folder)
+    plan = next(plan for path, plan in written if re.search("/(history|observation_log)/", path))
+    assert [plan.count(step) for step in ("Exchange", "Sort [", "HashAggregate")] == [1, 1, 0]
