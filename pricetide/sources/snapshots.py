@@ -8,7 +8,7 @@ that the nearest labels lack. Storage thus grows with what changes, not with day
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -136,10 +136,15 @@ def _write_months(
     name, due = new_write_name(), rows.where(dates.on_days("price_date", day_rows))
     folder = filesystem.NewFolder(rows.sparkSession, filesystem.join(path, name))
     with folder.removed_on_failure():
-        layout.write_stretches(due, folder.path, months, "price_date", rows.columns, ["price_date"])
+        layout.write_arranged(due, folder.path, months, "price_date", rows.columns, _by_product)
     return {month.days[0].replace(day=1): f"{name}/{month.folder}" for month in months}
 
 
+def _by_product(rows: DataFrame, _dealt_by: Sequence[str]) -> DataFrame:
+    """A name's repeats compress only side by side, once there are too many for a dictionary."""
+    return rows.sortWithinPartitions(F.hash("product"))
+
+
 def _log(spark: SparkSession, path: str, label: date) -> CommitLog:
     return CommitLog(spark, filesystem.join(path, _LABELS, str(label)))
 

@@ -81,3 +81,12 @@ def test_a_whole_history_is_stored_with_one_shuffle_and_one_sort(spark, shop, wr
     query(spark, shop.folder)
     plan = next(plan for path, plan in written if re.search("/(history|observation_log)/", path))
     assert [plan.count(step) for step in ("Exchange", "Sort [", "HashAggregate")] == [1, 1, 0]
+
+
+def test_months_are_exported_without_a_partitioned_write(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    export = tmp_path / "long.csv"
+    csv_files.export_months(observations.day_prices(raw), str(export))
+    expected = raw.where("seq % 4 < 2").drop("seq")
+    assert rows_of(csv_files.read_long_csv(spark, str(export))) == rows_of(expected)
+    assert len([*export.glob("month=*-01")]) == 3
