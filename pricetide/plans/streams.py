@@ -12,6 +12,7 @@ from pricetide.jobs import history
 from pricetide.operators.captures import retry_bursts
 from pricetide.operators.extraction import daily_readings, price_offers
 from pricetide.operators.observations import KEY, day_prices, known
+from pricetide.operators.skew import deal
 from pricetide.plans.trial import imported_warehouse, latest_date, prices_from
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, tracked = imported_warehouse(shop), shop.tracked()
     run_date = latest_date(shop.table("price_history")) + timedelta(days=1)
     loading.load_side_by_side(shop, tracked, warehouse, run_date)
-    stored = warehouse.history.read().groupBy(*KEY).agg(
+    stored = deal(warehouse.history.read(), *KEY).groupBy(*KEY).agg(
         F.max("cents").alias("cents"),
         F.count("*").alias("n_rows"),
         F.bool_and(F.col("source") != history.IMPORTED).alias("is_added"),

@@ -90,3 +90,8 @@ def test_months_are_exported_without_a_partitioned_write(spark, raw, tmp_path, m
     expected = raw.where("seq % 4 < 2").drop("seq")
     assert rows_of(csv_files.read_long_csv(spark, str(export))) == rows_of(expected)
     assert len([*export.glob("month=*-01")]) == 3
+
+
+def test_the_stored_history_is_shuffled_before_its_keys_are_counted(spark, shop):
+    steps = plan_of(streams.concurrent_loads(spark, shop.folder)).partition("FileScan")[0]
+    assert steps.count("Exchange") == 1 and "Aggregate" not in steps.partition("Exchange")[2]
