@@ -95,3 +95,20 @@ def test_months_are_exported_without_a_partitioned_write(spark, raw, tmp_path, m
 def test_the_stored_history_is_shuffled_before_its_keys_are_counted(spark, shop):
     steps = plan_of(streams.concurrent_loads(spark, shop.folder)).partition("FileScan")[0]
     assert steps.count("Exchange") == 1 and "Aggregate" not in steps.partition("Exchange")[2]
+
+
+def test_a_task_holds_the_readings_of_few_pages_at_once(spark):
+    class Reading(list):
+        alive = 0
+
+        def __init__(self, page):
+            Reading.alive += 1
+            super().__init__([Reading.alive, int(page.texts[1])])
+
+        def __del__(self):
+            Reading.alive -= 1
+
+    pages = spark.range(3000, numPartitions=1).selectExpr("id", "concat('<p>', id) AS html")
+    found = rows_of(read_markup(pages, Reading, "array<int>"))
+    assert [(page, number) for page, (_, number) in found] == [(n, n) for n in range(3000)]
+    assert max(alive for _, (alive, _) in found) < 1000
