@@ -34,7 +34,7 @@ def track_month_to_date(
     """
 
     def revise(batch: DataFrame) -> None:
-        warehouse.observation_log.insert_absent(first_observations(batch))
+        warehouse.observation_log.insert_reduced(batch, "product", first_observations)
         affected = days_depending_on(list_days(batch))
         logged = warehouse.observation_log.read(with_month_starts(affected))
         warehouse.live_figures.upsert(month_to_date(day_prices(logged), list_days(logged)))
