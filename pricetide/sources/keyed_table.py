@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from pricetide.functions import dates
 from pricetide.functions.text import quote_identifier
 from pricetide.scratch import cached
+from pricetide.session import side_by_side
 from pricetide.sources import compaction, filesystem, layout
 from pricetide.sources.manifest import (
     MANIFESTS,
@@ -230,9 +231,26 @@ class KeyedTable:
         if not old:
             return ()
         sizes = compaction.day_rows(old), compaction.day_bytes(old)
-        write = self._write_counted(self._read(old), *sizes)
+        stretches = layout.plan_stretches(sizes[1], self.file_bytes, self.period)
+        if self.dated_by and not self.clustered_by and all(one.n_files == 1 for one in stretches):
+            write = self._concatenate(old, stretches)
+        else:
+            write = self._write_counted(self._read(old), *sizes)
         return write.segments if self._commit_replacement(self.manifest(), old, write, ()) else ()
 
+    def _concatenate(self, old: Collection[Segment], stretches: Sequence[layout.Stretch]) -> _Write:
+        """Make the one file of each stretch straight from the old files that hold its days."""
+
+        def copy(stretch: layout.Stretch, path: str) -> None:
+            own = [segment for segment in old if segment.day_rows.keys() & stretch.days]
+            layout.write_one_file(self._read(own).where(self._on(stretch.days)), path, stretch)
+
+        def fill(path: str) -> None:
+            copies = (partial(copy, stretch, path) for stretch in stretches)
+            side_by_side(self.spark, *copies, at_most=self.spark.sparkContext.defaultParallelism)
+
+        return self._write_folder(stretches, compaction.day_rows(old), fill)
+
     def _read(self, segments: Collection[Segment]) -> DataFrame:
         folders = (filesystem.join(self.path, segment.folder) for segment in segments)
         return filesystem.read_parquet(self.spark, folders, self.schema)

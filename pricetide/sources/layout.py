@@ -116,6 +116,12 @@ def write_arranged(
             filesystem.rename(spark, filesystem.join(path, name), place)
 
 
+def write_one_file(rows: DataFrame, path: str, stretch: Stretch) -> None:
+    """Write a stretch that fills one file in the order of reading, without a shuffle or a sort."""
+    writer = rows.coalesce(1).write.options(**_NO_SUCCESS_MARK)
+    writer.parquet(filesystem.join(path, stretch.folder), "append")
+
+
 def _deal_to_files(
     rows: DataFrame, stretches: Sequence[Stretch], dated_by: str | None, spread_by: Sequence[str]
 ) -> DataFrame:

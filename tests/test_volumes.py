@@ -114,3 +114,13 @@ def test_a_task_holds_the_readings_of_few_pages_at_once(spark):
     found = rows_of(read_markup(pages, Reading, "array<int>"))
     assert [(page, number) for page, (_, number) in found] == [(n, n) for n in range(3000)]
     assert max(alive for _, (alive, _) in found) < 1000
+
+
+def test_small_files_are_merged_without_a_shuffle_or_a_sort(raw, warehouse, written):
+    prices = observations.day_prices(raw)
+    replace(warehouse.history, period="day").insert_absent(prices)
+    written.clear()
+    warehouse.history.compact()
+    assert written and not any(re.search("Exchange|Sort", plan) for _, plan in written)
+    assert len(warehouse.prices().inputFiles()) == 3
+    assert rows_of(warehouse.prices()) == rows_of(prices)
