@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import is_valid, to_amount, to_cents
+from pricetide.operators.skew import deal
 
 KEY = ["price_date", "product"]
 
@@ -84,7 +85,8 @@ def distinct_observations(observations: DataFrame) -> DataFrame:
     """One row per group of equal date, product and unrounded price. NaN counts as null."""
     price = F.when(~F.isnan("price"), F.col("price")).alias("price")
     return (
-        observations.groupBy(*KEY, price)
+        deal(observations, *KEY)
+        .groupBy(*KEY, price)
         .agg(F.min("seq").alias("first_id"), F.count("*").alias("n_copies"))
         .select("first_id", *KEY, "price", "n_copies")
     )

@@ -127,3 +127,15 @@ def test_small_files_are_merged_without_a_shuffle_or_a_sort(raw, warehouse, writ
     assert written and not any(re.search("Exchange|Sort", plan) for _, plan in written)
     assert len(warehouse.prices().inputFiles()) == 3
     assert rows_of(warehouse.prices()) == rows_of(prices)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.distinct_history,
+    ],
+)
+def test_scan_tasks_do_not_hold_the_raw_history(spark, shop, written, query):
+    plans = [plan_of(query(spark, shop.folder)), *dict(written).values()]
+    scans = [step for plan in plans for step in plan.split("Exchange") if "precio" in step]
+    assert scans and not any("Aggregate" in step.partition("FileScan")[0] for step in scans)
