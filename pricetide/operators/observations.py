@@ -134,7 +134,10 @@ def _by_key(observations: DataFrame, dealt_by: Sequence[str]) -> GroupedData:
         # Sorting by a number first spares nearly all comparisons of names.
         place = F.shiftleft(F.hash("product").cast("long"), 31) + F.unix_date("price_date")
         return observations.withColumn(_BUCKET, place).groupBy(_BUCKET, *KEY, *dealt_by)
-    return observations.groupBy(*KEY)
+    # With a number in place of the product, a use that wants only the days shuffles no names.
+    bucket = F.pmod(F.hash("product"), F.lit(_BUCKETS_PER_DAY))
+    dealt = deal(observations.withColumn(_BUCKET, bucket), "price_date", _BUCKET)
+    return dealt.groupBy(*KEY, _BUCKET)
 
 
 def _first(value: Column, seq: Column, by_sorting: bool) -> Column:

@@ -133,9 +133,15 @@ def test_small_files_are_merged_without_a_shuffle_or_a_sort(raw, warehouse, writ
     "query",
     [
         loading.distinct_history,
+        products.impute_missing_prices,
     ],
 )
 def test_scan_tasks_do_not_hold_the_raw_history(spark, shop, written, query):
     plans = [plan_of(query(spark, shop.folder)), *dict(written).values()]
     scans = [step for plan in plans for step in plan.split("Exchange") if "precio" in step]
     assert scans and not any("Aggregate" in step.partition("FileScan")[0] for step in scans)
+
+
+def test_day_prices_are_grouped_only_after_their_shuffle(shop):
+    grouping, scan = plan_of(shop.prices()).split("Exchange")
+    assert "Aggregate" in grouping and "Aggregate" not in scan
