@@ -15,6 +15,7 @@ from pricetide.operators.days import list_days
 from pricetide.operators.identity import rekey
 from pricetide.operators.observations import KEY, first_prices, latest_real_prices
 from pricetide.operators.series import price_outliers
+from pricetide.operators.skew import deal
 from pricetide.scratch import discard, materialize
 from pricetide.sources.shop import ShopData
 from pricetide.sources.warehouse import Warehouse
@@ -40,7 +41,8 @@ def curate_history(shop: ShopData, warehouse: Warehouse) -> DataFrame:
         backup=recoverable_prices(mended(lines.withColumn("seq", F.col("line_no")))),
         repairs=latest_real_prices(incoming),
     )
-    prices = materialize(merged)
+    # In this order a product's name and price repeat, so every later file and shuffle is small.
+    prices = materialize(merged.sortWithinPartitions("product", "price_date"))
     curated = warehouse.publish(CURATED, set_outliers_aside(prices, warehouse))
     discard(prices)
     return curated
@@ -63,7 +65,7 @@ def merge_sources(
     is_repaired = (F.col("rank") == 0) & is_unpriced & F.isnotnull("repair")
     origin = F.lit(list(_ORIGINS))[F.col("rank")]
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
+        deal(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers), "product")
         .groupBy(*KEY)
         .agg(
             F.min("rank").alias("rank"),
@@ -84,6 +86,11 @@ def set_outliers_aside(prices: DataFrame, warehouse: Warehouse) -> DataFrame:
     quarantine = warehouse.rejected_outliers
     outliers = price_outliers(prices).withColumn("reason", F.lit("far_from_neighbours"))
     quarantine.replace_days({*quarantine.days(), *list_days(prices)}, outliers)
-    rejected = quarantine.read().select(*KEY, F.col("price").alias("rejected_price"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("price_date", "price")))
+    rejected = quarantine.read().groupBy("product").agg(by_day.alias("rejected"))
     price = F.when(F.isnull("rejected_price"), to_amount("cents")).alias("price")
-    return prices.join(rejected, KEY, "left").select(*KEY, price, "origin", "rejected_price")
+    return (
+        prices.join(rejected, "product", "left")
+        .withColumn("rejected_price", F.try_element_at("rejected", "price_date"))
+        .select(*KEY, price, "origin", "rejected_price")
+    )

@@ -145,3 +145,10 @@ def test_scan_tasks_do_not_hold_the_raw_history(spark, shop, written, query):
 def test_day_prices_are_grouped_only_after_their_shuffle(shop):
     grouping, scan = plan_of(shop.prices()).split("Exchange")
     assert "Aggregate" in grouping and "Aggregate" not in scan
+
+
+def test_merged_sources_keep_each_product_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    prices = prices_of(spark, [(FIRST + timedelta(n), "a", n + 1) for n in range(40)])
+    merged = curation.merge_sources(prices, prices, prices, prices)
+    assert max(map(len, merged.rdd.glom().collect())) == 40
