@@ -80,6 +80,7 @@ def test_large_inputs_are_dealt_to_more_tasks(spark, raw, tmp_path, monkeypatch)
         loading.refreshed_dashboard,
         loading.ingest_day,
         loading.first_price,
+        loading.ingest_backfill,
     ],
 )
 def test_a_whole_history_is_stored_with_one_shuffle_and_one_sort(spark, shop, written, query):
