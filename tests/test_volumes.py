@@ -137,6 +137,7 @@ def test_small_files_are_merged_without_a_shuffle_or_a_sort(raw, warehouse, writ
         products.impute_missing_prices,
         products.carry_forward_prices,
         products.dashboard_rollup,
+        products.moving_average,
     ],
 )
 def test_scan_tasks_do_not_hold_the_raw_history(spark, shop, written, query):
