@@ -138,6 +138,7 @@ def test_small_files_are_merged_without_a_shuffle_or_a_sort(raw, warehouse, writ
         products.carry_forward_prices,
         products.dashboard_rollup,
         products.moving_average,
+        products.price_path_clusters,
     ],
 )
 def test_scan_tasks_do_not_hold_the_raw_history(spark, shop, written, query):
