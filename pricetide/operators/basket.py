@@ -24,6 +24,7 @@ from pricetide.operators.days import (
     with_month_starts,
 )
 from pricetide.operators.observations import priced
+from pricetide.operators.skew import widen
 
 PERIOD = ["start_date", "end_date"]
 FIGURES = ["status", "n_products", "start_total", "end_total", "change_pct", "midpoint"]
@@ -46,7 +47,7 @@ def pairs_since(prices: DataFrame, start_of: Callable[[str], Column]) -> DataFra
     """The pairs of every day with the start of its week or month, as `start_of` gives it."""
     # A key that cannot be null lets the join add no filter to the scan, which others can share.
     start = F.coalesce(start_of("price_date"), F.lit(date(1970, 1, 1)))
-    rows = priced(prices).withColumn("start_date", start)
+    rows = widen(priced(prices).withColumn("start_date", start), "start_date", "product")
     starts = rows.where(F.datediff("price_date", start_of("price_date")) == 0).select(
         "start_date", "product", F.col("cents").alias("start_cents")
     )

@@ -23,12 +23,21 @@ def deal(rows: DataFrame, *by: str) -> DataFrame:
     Left alone, Spark first groups within each scan task, which then holds all that it reads and
     spills it for next to no gain. Large inputs get more tasks than the session's shuffles have.
     """
-    n_tasks = input_bytes(rows) // TASK_INPUT_BYTES
-    if n_tasks > shuffle_width(rows.sparkSession):
+    if n_tasks := _wider_shuffle(rows):
         return rows.repartition(n_tasks, *by)
     return rows.repartition(*by)
 
 
+def widen(rows: DataFrame, *by: str) -> DataFrame:
+    """Give the window or join on these columns that follows as many tasks as the input calls for.
+
+    Left alone, each of the session's fixed number of tasks sorts a share that grows with the
+    input. Rows for which that number is enough stay as they are.
+    """
+    n_tasks = _wider_shuffle(rows)
+    return rows.repartition(n_tasks, *by) if n_tasks else rows
+
+
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a `SALT` column that spreads equal keys over all shuffle partitions.
 
@@ -116,3 +125,9 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         .withColumn("position", F.col("_row") + F.col("_shift"))
         .drop("_slice", "_row", "_shift")
     )
+
+
+def _wider_shuffle(rows: DataFrame) -> int | None:
+    """The number of tasks that the rows' files call for, if the session's shuffles have fewer."""
+    n_tasks = input_bytes(rows) // TASK_INPUT_BYTES
+    return n_tasks if n_tasks > shuffle_width(rows.sparkSession) else None
