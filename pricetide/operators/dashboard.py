@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.observations import known
-from pricetide.operators.skew import fits_broadcast, salted_join
+from pricetide.operators.skew import deal, fits_broadcast, salted_join
 
 
 def requested_series(prices: DataFrame, requests: DataFrame) -> DataFrame:
@@ -16,16 +16,25 @@ def requested_series(prices: DataFrame, requests: DataFrame) -> DataFrame:
 
     Both dates are included and a null one is open. The join is salted, because a popular
     product multiplies its whole series by the number of requests. If the requested products are
-    few enough to broadcast, all others are dropped before the history's first shuffle.
+    few enough to broadcast, all others are dropped before the history's first shuffle. A series
+    passes the join as one row, so its name is not copied, shuffled and sorted with every price.
     """
     asked = requests.withColumn("product", F.explode(F.array_distinct("products"))).drop("products")
     products = asked.select("product").distinct()
     if fits_broadcast(products):
         prices = prices.join(F.broadcast(products), "product", "left_semi")
     # A filter of its own for unknown prices would keep the semi-join above their aggregation.
-    day = F.when(F.isnotnull("cents"), F.col("price_date"))
+    point = F.when(F.isnotnull("cents"), F.struct("price_date", "cents"))
+    series = (
+        deal(prices, "product")
+        .groupBy("product")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("product", "points.price_date", "points.cents")
+    )
+    day = F.col("price_date")
     return (
-        salted_join(asked, prices, "product", spread_by="request_id")
+        salted_join(asked, series, "product", spread_by="request_id")
+        .select(*asked.columns, F.inline(F.arrays_zip("price_date", "cents")))
         .where(day.between(F.coalesce("from_date", day), F.coalesce("to_date", day)))
         .select("request_id", "product", "price_date", to_amount("cents").alias("price"))
     )

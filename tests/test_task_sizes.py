@@ -6,9 +6,9 @@ from datetime import timedelta
 
 import pytest
 
-from pricetide.operators import basket, skew
+from pricetide.operators import basket, dashboard, skew
 from pricetide.sources.filesystem import input_bytes
-from tests.support import prices_of, rows_of
+from tests.support import prices_of, rows_of, shop_table
 from tests.tiny_shop import FIRST
 
 N_TASKS = 20
@@ -37,3 +37,20 @@ def assert_same_rows_from_more_tasks(operator, prices, large):
 def test_a_large_history_is_paired_by_more_tasks(prices, large, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same_rows_from_more_tasks(basket.month_pairs, prices, large)
+
+
+def test_a_series_is_joined_to_its_requests_as_one_row(spark, prices, monkeypatch):
+    joined = []
+
+    def noted(asked, table, *more, **options):
+        joined.append(table.count())
+        return skew.salted_join(asked, table, *more, **options)
+
+    monkeypatch.setattr(dashboard, "salted_join", noted)
+    last = FIRST + timedelta(69)
+    asked = [(1, ["a", "a", "c", None], None, FIRST), (2, ["b"], last, None), (3, [], None, None)]
+    unread = prices_of(spark, [(last + timedelta(1), "b", None), (FIRST, "c", None)])
+    requests = shop_table(spark, "dashboard_requests", asked)
+    answers = dashboard.requested_series(prices.union(unread), requests)
+    assert rows_of(answers) == [(1, "a", FIRST, 0), (2, "b", last, 1.39)]
+    assert joined == [3]
