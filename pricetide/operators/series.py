@@ -12,7 +12,7 @@ from pricetide.functions import dates
 from pricetide.functions.money import to_amount
 from pricetide.operators.days import observed_days
 from pricetide.operators.observations import known, positive, priced
-from pricetide.operators.skew import lookup
+from pricetide.operators.skew import lookup, widen
 from pricetide.scratch import materialize
 
 
@@ -120,7 +120,7 @@ def carry_forward(prices: DataFrame, max_age_days: int = 14) -> DataFrame:
     replaced_on = F.coalesce("next_date", day_after_history)
     oldest = F.least(F.datediff(replaced_on, "price_date") - 1, F.lit(max_age_days))
     return (
-        priced(prices)
+        widen(priced(prices), "product")
         .withColumn("next_date", F.lead("price_date").over(by_product()))
         .withColumn("ages", F.sequence(F.lit(0), oldest))
         .withColumn("age_days", F.explode("ages"))

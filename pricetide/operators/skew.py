@@ -16,6 +16,11 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 TASK_INPUT_BYTES = 6 * 1024 * 1024
 SALT = "_salt"
 
+# By default, Spark streams a shuffle to this many tasks. For more, each sender buffers its rows.
+_STREAMED_TASKS = 200
+# To keep within that number, a task may take this many times its usual share.
+_MOST_SHARES = 4
+
 
 def deal(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle the rows ahead of a grouping that leaves most of them, by some of its columns.
@@ -129,5 +134,6 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
 def _wider_shuffle(rows: DataFrame) -> int | None:
     """The number of tasks that the rows' files call for, if the session's shuffles have fewer."""
-    n_tasks = input_bytes(rows) // TASK_INPUT_BYTES
+    n_shares = input_bytes(rows) // TASK_INPUT_BYTES
+    n_tasks = max(min(n_shares, _STREAMED_TASKS), n_shares // _MOST_SHARES)
     return n_tasks if n_tasks > shuffle_width(rows.sparkSession) else None

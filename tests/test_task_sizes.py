@@ -6,9 +6,9 @@ from datetime import timedelta
 
 import pytest
 
-from pricetide.operators import basket, dashboard, skew
+from pricetide.operators import basket, dashboard, series, skew
 from pricetide.sources.filesystem import input_bytes
-from tests.support import prices_of, rows_of, shop_table
+from tests.support import plan_of, prices_of, rows_of, shop_table
 from tests.tiny_shop import FIRST
 
 N_TASKS = 20
@@ -54,3 +54,13 @@ def test_a_series_is_joined_to_its_requests_as_one_row(spark, prices, monkeypatc
     answers = dashboard.requested_series(prices.union(unread), requests)
     assert rows_of(answers) == [(1, "a", FIRST, 0), (2, "b", last, 1.39)]
     assert joined == [3]
+
+
+def test_a_large_history_is_carried_forward_by_more_tasks(prices, large):
+    assert_same_rows_from_more_tasks(series.carry_forward, prices, large)
+
+
+@pytest.mark.parametrize(("n_shares", "n_tasks"), [(150, 150), (500, 200), (4000, 1000)])
+def test_shuffles_stay_streamed_while_tasks_stay_small(prices, monkeypatch, n_shares, n_tasks):
+    monkeypatch.setattr(skew, "input_bytes", lambda _: n_shares * skew.TASK_INPUT_BYTES)
+    assert f", {n_tasks}), REPARTITION" in plan_of(skew.deal(prices, "product"))
