@@ -47,8 +47,7 @@ def price_summaries(prices: DataFrame) -> DataFrame:
     is_priced = F.col("cents") != 0
     cents, day = F.when(is_priced, F.col("cents")), F.when(is_priced, F.col("price_date"))
     return (
-        known(prices)
-        .repartition("product")
+        deal(known(prices), "product")
         .select("*", F.explode(grains).alias("grain", "period_start"))
         .groupBy("product", "grain", "period_start")
         .agg(

@@ -64,3 +64,7 @@ def test_a_large_history_is_carried_forward_by_more_tasks(prices, large):
 def test_shuffles_stay_streamed_while_tasks_stay_small(prices, monkeypatch, n_shares, n_tasks):
     monkeypatch.setattr(skew, "input_bytes", lambda _: n_shares * skew.TASK_INPUT_BYTES)
     assert f", {n_tasks}), REPARTITION" in plan_of(skew.deal(prices, "product"))
+
+
+def test_a_large_history_is_summarized_by_more_tasks(prices, large):
+    assert_same_rows_from_more_tasks(dashboard.price_summaries, prices, large)
