@@ -13,6 +13,7 @@ from pricetide.functions import dates
 from pricetide.operators.days import observed_days
 from pricetide.operators.observations import positive
 from pricetide.operators.series import by_product
+from pricetide.operators.skew import deal
 from pricetide.scratch import materialize
 
 BASE_VALUE = 100.0
@@ -162,7 +163,7 @@ def _normal_equations(prices: DataFrame, days: np.ndarray) -> DataFrame:
 
     point = F.struct(F.unix_date("price_date").alias("day"), "cents")
     return (
-        positive(prices)
+        deal(positive(prices), "product")
         .groupBy("product")
         .agg(F.collect_list(point).alias("series"))
         .select("series")

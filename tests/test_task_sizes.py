@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
-from pricetide.operators import basket, dashboard, series, skew
+from pricetide.operators import basket, dashboard, indexes, series, skew
 from pricetide.sources.filesystem import input_bytes
-from tests.support import plan_of, prices_of, rows_of, shop_table
+from tests.support import assert_same_table, plan_of, prices_of, rows_of, shop_table
 from tests.tiny_shop import FIRST
 
 N_TASKS = 20
@@ -68,3 +70,9 @@ def test_shuffles_stay_streamed_while_tasks_stay_small(prices, monkeypatch, n_sh
 
 def test_a_large_history_is_summarized_by_more_tasks(prices, large):
     assert_same_rows_from_more_tasks(dashboard.price_summaries, prices, large)
+
+
+def test_the_series_of_a_large_history_are_gathered_by_more_tasks(prices, large):
+    plan = plan_of(indexes._normal_equations(large, np.arange(0)))
+    assert re.search(rf"hashpartitioning\(product#\d+, {N_TASKS}\)", plan)
+    assert_same_table(*(indexes.fixed_effects_index(rows).toArrow() for rows in (large, prices)))
