@@ -208,7 +208,7 @@ def product_trends(prices: DataFrame) -> DataFrame:
 
 
 def _with_day_number(prices: DataFrame) -> DataFrame:
-    return prices.withColumn("day_number", F.unix_date("price_date"))
+    return widen(prices, "product").withColumn("day_number", F.unix_date("price_date"))
 
 
 def _days_around(first: int, last: int) -> WindowSpec:

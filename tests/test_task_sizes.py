@@ -76,3 +76,7 @@ def test_the_series_of_a_large_history_are_gathered_by_more_tasks(prices, large)
     plan = plan_of(indexes._normal_equations(large, np.arange(0)))
     assert re.search(rf"hashpartitioning\(product#\d+, {N_TASKS}\)", plan)
     assert_same_table(*(indexes.fixed_effects_index(rows).toArrow() for rows in (large, prices)))
+
+
+def test_a_large_history_is_averaged_by_more_tasks(prices, large):
+    assert_same_rows_from_more_tasks(series.moving_averages, prices, large)
