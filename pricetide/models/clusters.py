@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import dates
 from pricetide.operators.observations import positive
-from pricetide.operators.skew import rank_within
+from pricetide.operators.skew import deal, rank_within
 from pricetide.scratch import cached, materialize
 
 Centers = dict[int, list[float]]
@@ -19,14 +19,14 @@ def price_paths(prices: DataFrame) -> DataFrame:
     The path is the logarithms of the monthly medians minus their mean, so it ignores the level.
     """
     medians = materialize(
-        positive(prices)
-        .repartition("product")
+        deal(positive(prices), "product")
         .groupBy("product", dates.month_start("price_date").alias("month"))
         .agg(F.median("cents").alias("median"))
     )
     n_months = medians.agg(F.count_distinct("month")).scalar()
     return (
-        medians.groupBy("product")
+        deal(medians, "product")
+        .groupBy("product")
         .agg(
             F.sort_array(F.collect_list(F.struct("month", "median")))["median"].alias("medians"),
             F.avg(F.log("median")).alias("level"),

@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from pricetide.models import clusters
 from pricetide.operators import basket, dashboard, indexes, series, skew
 from pricetide.sources.filesystem import input_bytes
 from tests.support import assert_same_table, plan_of, prices_of, rows_of, shop_table
@@ -80,3 +81,16 @@ def test_the_series_of_a_large_history_are_gathered_by_more_tasks(prices, large)
 
 def test_a_large_history_is_averaged_by_more_tasks(prices, large):
     assert_same_rows_from_more_tasks(series.moving_averages, prices, large)
+
+
+def test_the_medians_of_a_large_history_are_taken_by_more_tasks(prices, large, monkeypatch):
+    n_tasks, materialize = [], clusters.materialize
+
+    def noted(medians):
+        n_tasks.append(medians.rdd.getNumPartitions())
+        return materialize(medians)
+
+    expected = rows_of(clusters.price_paths(prices), "product", "growth")
+    monkeypatch.setattr(clusters, "materialize", noted)
+    assert rows_of(clusters.price_paths(large), "product", "growth") == expected != []
+    assert n_tasks == [N_TASKS]
